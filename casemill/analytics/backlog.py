@@ -20,7 +20,9 @@ def daily_backlog(complaints: DataFrame) -> DataFrame:
     spans = complaints.dropna(subset=["log_date"]).select("region", "log_date", closing.alias("closing_date"))
     events = spans.unpivot("region", ["log_date", "closing_date"], "event", "event_date").dropna(subset=["event_date"])
     opens = F.col("event") == "log_date"
-    days = events.groupBy("region", "event_date").agg(F.count_if(opens).alias("opened"), F.count_if(~opens).alias("closed"))
+    days = events.groupBy("region", "event_date").agg(
+        F.count_if(opens).alias("opened"), F.count_if(~opens).alias("closed")
+    )
     so_far = Window.partitionBy("region").orderBy("event_date")
     return days.withColumn("backlog", F.sum(F.col("opened") - F.col("closed")).over(so_far))
 

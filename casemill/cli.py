@@ -89,7 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--source", required=True, help="path of the sheets")
     run.add_argument("--format", default="table", choices=("table", "csv", "xlsx"), help="how the sheets are stored")
     run.add_argument("--clients", required=True, help="path of the client list, as Parquet")
-    run.add_argument("--exclude-sheets", nargs="*", default=EXCLUDED_SHEETS, metavar="SHEET", help="sheets to leave out")
+    run.add_argument("--exclude-sheets", nargs="*", default=EXCLUDED_SHEETS, metavar="SHEET", help="sheets to skip")
     run.add_argument("--run-date", type=date.fromisoformat, help="date for undated complaints (default: today)")
     run.add_argument("--run-id", help="name of the run; that of a stopped run resumes it")
     run.add_argument("--last-phase", default=PHASES[-1], choices=PHASES, help="stop after this phase")

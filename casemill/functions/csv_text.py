@@ -32,8 +32,12 @@ def csv_problem(content: Column) -> Column:
 
 def csv_records(content: Column) -> Column:
     """The text of each record, without empty lines; null if the file is broken anywhere."""
-    text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    return F.when(content.rlike(_WELL_FORMED), F.regexp_extract_all(text, F.lit(_RECORD), 0))
+    return F.when(content.rlike(_WELL_FORMED), F.regexp_extract_all(_without_mark(content), F.lit(_RECORD), 0))
+
+
+def csv_headers(content: Column) -> Column:
+    """The cells of the first record of a file that has no ``csv_problem``."""
+    return csv_cells(F.regexp_extract(_without_mark(content), _RECORD, 0))
 
 
 def csv_cells(record: Column) -> Column:
@@ -48,3 +52,7 @@ def csv_width(record: Column) -> Column:
 
 def _cell_bodies(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL_BODY), 1)
+
+
+def _without_mark(content: Column) -> Column:
+    return F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)

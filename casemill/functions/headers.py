@@ -9,14 +9,19 @@ from casemill.functions.text import strip_space, title_case
 ABBREVIATIONS = {"tat": "turnaroundTime", "dob": "dateOfBirth"}
 
 
-def standard_name(header: Column) -> Column:
-    """A header in lower camel case, so ``NAME OF CC REP`` gives ``nameOfCcRep``; null if it is blank."""
-    words = F.split(strip_space(header), " ")
-    name = F.array_join(F.transform(words, lambda word, i: F.when(i == 0, F.lower(word)).otherwise(title_case(word))), "")
-    special_cases = (F.lit(text) for pair in {**ABBREVIATIONS, "": None}.items() for text in pair)
-    return F.call_function("decode", name, *special_cases, name)
+def standard_names(headers: Column) -> Column:
+    """An array of headers in lower camel case, so ``NAME OF CC REP`` gives ``nameOfCcRep``; null for blank ones."""
+    spelt_out = F.map_from_arrays(F.lit(list(ABBREVIATIONS)), F.lit(list(ABBREVIATIONS.values())))
+    names = F.transform(F.transform(headers, strip_space), _lower_camel_case)
+    return F.transform(names, lambda name: F.coalesce(F.try_element_at(spelt_out, name), F.when(name != "", name)))
 
 
 def standard_name_of(column: str) -> str:
     """The standard header name that feeds a model column: ``logDate`` for ``log_date``."""
     return column[0] + column.title().replace("_", "")[1:]
+
+
+def _lower_camel_case(words: Column) -> Column:
+    first = F.substring_index(words, " ", 1)
+    others = F.substr(words, F.length(first) + 1)
+    return F.concat(F.lower(first), F.replace(title_case(others), F.lit(" ")))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.measures import is_resolved
+from casemill.learning.clustering import with_clusters
 from casemill.sources.scratch import materialize
 
 _RECENT_DAYS = (90, 365)
@@ -52,15 +53,16 @@ def segment_customers(complaints: DataFrame, report_date: date, segments: int =
         return customers.withColumn("segment", F.lit(0))
     scaled = ((axis - mean) / (deviation or 1) for axis, (mean, deviation) in zip(coordinates, scales, strict=True))
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, initSteps=3, maxIter=30, tol=1e-2, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    means = KMeans(k=segments, seed=seed, initSteps=3, maxIter=30, tol=1e-2, predictionCol="segment")
+    return with_clusters(points, means).drop("features")
 
 
 def _history_and_outcome(complaints: DataFrame, start: date, stop: date) -> DataFrame:
     """Per customer with complaints before ``start``: ``features`` of those, and whether more came before ``stop``."""
     days_ago = F.datediff(F.lit(start), "log_date")
     past = F.when(days_ago > 0, days_ago)
-    measures = (F.count(past), F.count_distinct(past), *(F.count_if(past <= days) for days in _RECENT_DAYS), F.min(past), F.max(past))
+    recent = (F.count_if(past <= days) for days in _RECENT_DAYS)
+    measures = (F.count(past), *recent, F.min(past), F.max(past))
     return (
         complaints.where(F.col("customer_id").isNotNull() & (F.col("log_date") < stop))
         .groupBy("customer_id")

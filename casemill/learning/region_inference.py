@@ -50,9 +50,8 @@ def suggest_regions(
         .withColumn("odds", F.when(F.col("all_reviews") > 0, F.transform_values("overall", odds)))
     )
     best = F.array_max(F.arrays_zip(F.map_values("odds").alias("odds"), F.map_keys("odds").alias("region")))
-    return weighed.select(
-        "row_id", best["region"].alias("predicted_region"), F.zeroifnull(best["odds"] / _sum_of_values("odds")).alias("confidence")
-    )
+    confidence = F.zeroifnull(best["odds"] / _sum_of_values("odds"))
+    return weighed.select("row_id", best["region"].alias("predicted_region"), confidence.alias("confidence"))
 
 
 def _sum_of_values(numbers: str) -> Column:

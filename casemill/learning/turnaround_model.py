@@ -34,12 +34,14 @@ def predict_turnaround(complaints: DataFrame, trained_until: date) -> DataFrame:
     later = described.where(F.col("log_date") >= trained_until)
 
     # Complaints with the same inputs are one weighted row, which leaves the least-squares fit unchanged.
-    cells = materialize(settled.groupBy(*inputs).agg(F.avg(F.log1p("actual_days")).alias("label"), F.count("*").alias("weight")))
+    label = F.avg(F.log1p("actual_days")).alias("label")
+    cells = materialize(settled.groupBy(*inputs).agg(label, F.count("*").alias("weight")))
     examples = cells.agg(F.sum("weight")).first()[0]
     if not examples:
         return later.select("complaint_id", "actual_days", F.lit(None).cast("double").alias("predicted_days"))
     hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_FEATURES)
-    ridge = LinearRegression(weightCol="weight", regParam=_PRIOR_COMPLAINTS / examples, standardization=False, maxIter=25, tol=1e-4)
+    penalty = _PRIOR_COMPLAINTS / examples
+    ridge = LinearRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=25, tol=1e-4)
     predicted = ridge.fit(hasher.transform(cells)).transform(hasher.transform(later))
     days = F.round(F.greatest(F.expm1("prediction"), F.lit(0.0)), 2)
     return predicted.select("complaint_id", "actual_days", days.alias("predicted_days"))

@@ -23,7 +23,8 @@ def forecast_volume(complaints: DataFrame, start: date, end: date) -> DataFrame:
     weekday and the month's end. Growth and factors are pooled over all regions, since most are too small to
     show their own.
     """
-    daily = materialize(complaints.dropna(subset=["region", "log_date"]).groupBy("region", F.col("log_date").alias("day")).count())
+    located = complaints.dropna(subset=["region", "log_date"])
+    daily = materialize(located.groupBy("region", F.col("log_date").alias("day")).count())
     history = daily.where(F.col("day") < start)
     days_ago = F.datediff(F.lit(start), "day")
     known_days = history.agg(F.max(days_ago)).first()[0] or 1

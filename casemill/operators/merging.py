@@ -37,8 +37,9 @@ def upsert_customers(customers: DataFrame, callers: DataFrame) -> DataFrame:
     on a checksum of the stored ids, so that it cannot be the id of an earlier insert whose phone was since edited.
     """
     stored = customers.drop("action")
-    given = callers.withColumn("name", F.nullif("name", F.lit(UNKNOWN)))
-    matched = lookup(stored, given.select("number", F.struct(*CALLER_DETAILS).alias("given")), ["number"], ["record_id"])
+    named = callers.withColumn("name", F.nullif("name", F.lit(UNKNOWN)))
+    given = named.select("number", F.struct(*CALLER_DETAILS).alias("given"))
+    matched = lookup(stored, given, ["number"], ["record_id"])
     details = {name: F.coalesce(F.col("given")[name], name) for name in CALLER_DETAILS}
     is_same = reduce(operator.and_, (value.eqNullSafe(F.col(name)) for name, value in details.items()))
     updated = matched.withColumns({**details, "action": F.when(is_same, "unchanged").otherwise("updated")})

@@ -94,7 +94,9 @@ def _described(names: DataFrame) -> DataFrame:
     """Add the struct ``name`` with what ``_may_reach`` needs. Repeats of a letter are numbered, to make a set."""
     texts = names.withColumn("text", F.array_join("words", " "))
     coded = texts.withColumn("codes", F.sort_array(F.transform(F.split("text", ""), F.ascii)))
-    letters = F.transform("codes", lambda code, at: F.shiftleft(code.cast("bigint"), 32) + at - F.array_position("codes", code))
+    letters = F.transform(
+        "codes", lambda code, at: F.shiftleft(code.cast("bigint"), 32) + at - F.array_position("codes", code)
+    )
     name = F.struct(
         F.length("text").alias("length"),
         _bits("letters").alias("letter_bits"),

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.errors import NoSheetsError
-from casemill.functions.csv_text import csv_cells, csv_problem, csv_records, csv_width
-from casemill.functions.headers import standard_name, standard_name_of
+from casemill.functions.csv_text import csv_cells, csv_headers, csv_problem, csv_records, csv_width
+from casemill.functions.headers import standard_name_of, standard_names
 from casemill.operators.turnaround import TURNAROUND_COLUMNS
 from casemill.schema import CASE_COLUMNS, EXCLUDED_SHEETS
 
@@ -46,7 +46,7 @@ def merge_sheets(
     per file; each record then only picks its cells by place.
     """
     parsed = files.where(~is_excluded(excluded_sheets)).select("file_id", _records().alias("records"))
-    named = parsed.withColumn("names", F.transform(csv_cells(F.get("records", 0)), standard_name))
+    named = parsed.withColumn("names", standard_names(csv_cells(F.get("records", 0))))
     places = F.array(*(F.array_position("names", standard_name_of(name)) - 1 for name in columns))
     placed = named.select("file_id", "records", places.cast("array<int>").alias("places"))
     body = F.slice("records", 2, F.array_size("records"))
@@ -85,26 +85,25 @@ def sheet_inventory(files: DataFrame, excluded_sheets: Sequence[str] = EXCLUDED_
 
 def normalize_headers(files: DataFrame) -> DataFrame:
     """Every header of every readable file with its standard name, and whether one further left has it too."""
-    headers = _with_headers(files).select("file_id", "names", F.posexplode(_whole("headers")).alias("index", "header"))
-    name = F.get("names", "index")
+    named = _with_headers(files.where(F.isnull(_reason(files))))
+    headers = named.select("file_id", "names", F.posexplode_outer("headers").alias("index", "header"))
     return headers.select(
         "file_id",
         (F.col("index") + 1).alias("column_no"),
         "header",
-        name.alias("column_name"),
+        F.get("names", "index").alias("column_name"),
         _clashes(F.col("index")).alias("clash"),
     )
 
 
 def check_sheet_columns(files: DataFrame, columns: Sequence[str] = CASE_COLUMNS) -> DataFrame:
     """Per readable file: the expected columns that it lacks, and the ones that nobody expects."""
-    found = _with_headers(files).select("file_id", F.array_compact("names").alias("names"))
-    expected = _standard_names(columns)
-    return found.where(F.col("names").isNotNull()).select(
+    expected = _expected_names(columns)
+    return _with_headers(files.where(F.isnull(_reason(files)))).select(
         "file_id",
         F.sort_array(F.array_except(expected, "names")).alias("missing_columns"),
-        F.sort_array(F.array_except("names", expected)).alias("unknown_columns"),
-        (F.size(F.array_except(_standard_names(TURNAROUND_COLUMNS), "names")) == 0).alias("can_repair_turnaround"),
+        F.sort_array(F.array_except(F.array_compact("names"), expected)).alias("unknown_columns"),
+        (F.size(F.array_except(_expected_names(TURNAROUND_COLUMNS), "names")) == 0).alias("can_repair_turnaround"),
     )
 
 
@@ -112,29 +111,22 @@ def screen_files(files: DataFrame, columns: Sequence[str] = CASE_COLUMNS) -> Dat
     """All that a load passes over, from one scan, with one row per file.
 
     A rejected file has a ``reason`` and keeps its ``content``. A readable one lists the headers that feed no
-    column and those that lose to one further left. A reader that has already failed on a file says so in a
-    ``problem`` column.
+    column and those that lose to one further left.
     """
-    reason = csv_problem(F.col("content"))
-    if "problem" in files.columns:
-        reason = F.coalesce("problem", reason)
-    expected = _standard_names(columns)
+    expected = _expected_names(columns)
 
     def is_ignored(_: Column, index: Column) -> Column:
         return ~F.array_contains(expected, F.get("names", index)).eqNullSafe(True)
 
-    return (
-        _with_headers(files)
-        .withColumn("reason", reason)
-        .select(
-            "file_id",
-            "workbook",
-            "sheet",
-            "reason",
-            F.when(F.col("reason").isNotNull(), F.col("content")).alias("content"),
-            F.filter("headers", is_ignored).alias("ignored_headers"),
-            F.filter("headers", lambda _, index: _clashes(index)).alias("clashing_headers"),
-        )
+    is_readable = F.isnull("reason")
+    return _with_headers(files.withColumn("reason", _reason(files))).select(
+        "file_id",
+        "workbook",
+        "sheet",
+        "reason",
+        F.when(~is_readable, F.col("content")).alias("content"),
+        F.when(is_readable, F.filter("headers", is_ignored)).alias("ignored_headers"),
+        F.when(is_readable, F.filter("headers", lambda _, index: _clashes(index))).alias("clashing_headers"),
     )
 
 
@@ -147,20 +139,20 @@ def _records() -> Column:
     return csv_records(F.col("content"))
 
 
+def _reason(files: DataFrame) -> Column:
+    """Why a file is rejected. A reader that has already failed on a file says so in a ``problem`` column."""
+    reason = csv_problem(F.col("content"))
+    return F.coalesce("problem", reason) if "problem" in files.columns else reason
+
+
 def _with_headers(files: DataFrame) -> DataFrame:
-    """Add each file's ``headers`` and their standard ``names``, both null if it is rejected."""
-    headers = files.withColumn("headers", csv_cells(F.get(_records(), 0)))
-    return headers.withColumn("names", F.transform("headers", standard_name))
+    headers = files.withColumn("headers", csv_headers(F.col("content")))
+    return headers.withColumn("names", standard_names(F.col("headers")))
 
 
 def _clashes(index: Column) -> Column:
     return F.coalesce(F.array_position("names", F.get("names", index)) <= index, F.lit(False))
 
 
-def _standard_names(columns: Sequence[str]) -> Column:
+def _expected_names(columns: Sequence[str]) -> Column:
     return F.lit([standard_name_of(name) for name in columns])
-
-
-def _whole(array: str) -> Column:
-    """An array column as an expression. Exploding the bare column makes Spark compute it again in a filter."""
-    return F.slice(array, 1, F.array_size(array))

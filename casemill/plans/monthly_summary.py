@@ -22,7 +22,8 @@ def refresh_summary(load: DataFrame, load_id: str, warehouse: Warehouse) -> None
     Distinct customers cannot be added up across loads, so each load leaves a tally per month and customer. The
     touched months are summed up again from those, and earlier complaints are never read.
     """
-    tallies = load.dropna(subset=["log_date"]).groupBy(log_month(), "customer_id").agg(F.count("*").alias("logged"), *turnaround_parts())
+    dated = load.dropna(subset=["log_date"])
+    tallies = dated.groupBy(log_month(), "customer_id").agg(F.count("*").alias("logged"), *turnaround_parts())
     by_month = tallies.withColumn("load_id", F.lit(load_id)).sortWithinPartitions("month_start")
     warehouse.write(MONTHLY_TALLIES, by_month, "append", load_id)
 
@@ -46,5 +47,6 @@ def backfill_summary(complaints: DataFrame, warehouse: Warehouse, loads: int = 3
     lowest, highest = (bound or 0 for bound in complaints.agg(F.min("complaint_id"), F.max("complaint_id")).first())
     starts = [lowest + (highest - lowest + 1) * load // loads for load in range(loads + 1)]
     for start, end in pairwise(starts):
-        refresh_summary(complaints.where(F.col("complaint_id").between(start, end - 1)), f"{start}_{end - 1}", warehouse)
+        load = complaints.where(F.col("complaint_id").between(start, end - 1))
+        refresh_summary(load, f"{start}_{end - 1}", warehouse)
     return summary_table(warehouse).read()

@@ -35,7 +35,7 @@ def publish_reports(warehouse: Warehouse, refresh_summary: bool = True) -> Count
     for name, statement in statements.items():
         try:
             if name != MONTHLY_SUMMARY:
-                warehouse.create_view(name, statement)
+                warehouse.catalog.put_view(name, statement)
                 continue
             if refresh_summary or not warehouse.exists(name):
                 warehouse.write(name, warehouse.spark.sql(statement))
@@ -57,7 +57,7 @@ def publish_model(warehouse: Warehouse) -> Counts:
 
 def open_for_sql(warehouse: Warehouse) -> None:
     """Give the catalog whatever it lacks of a warehouse. Without a metastore, a new session starts with nothing."""
-    known, stored = warehouse.views(), warehouse.tables()
+    known, stored = warehouse.catalog.names(), warehouse.tables()
     for table in stored:
         if table not in known:
             warehouse.expose(table)
@@ -71,27 +71,23 @@ def report_sizes(warehouse: Warehouse) -> DataFrame:
     def size(name: str) -> DataFrame:
         kind = "table" if name == MONTHLY_SUMMARY else "view"
         labels = (F.lit(name).alias("report"), F.lit(kind).alias("kind"))
-        return read_report(warehouse, name).agg(*labels, F.count("*").alias("row_count"))
+        return warehouse.catalog.read(name).agg(*labels, F.count("*").alias("row_count"))
 
     return reduce(DataFrame.union, map(size, _statements(warehouse)))
 
 
-def read_report(warehouse: Warehouse, name: str) -> DataFrame:
-    return warehouse.spark.table(warehouse.qualified(name))
-
-
 def run_sql(warehouse: Warehouse, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
     """Run a user's statement, in which bare names mean this warehouse's tables and reports.
 
     Values for ``:name`` markers are bound, not pasted into the text. Spark's errors reach the caller unchanged.
     """
-    warehouse.use()
+    warehouse.catalog.use()
     return warehouse.spark.sql(statement, dict(parameters or {}))
 
 
 def _statements(warehouse: Warehouse) -> dict[str, str]:
-    tables = {name: warehouse.qualified(name) for name in (CUSTOMERS, COMPLAINTS)}
-    keys = [name for name in warehouse.spark.table(tables[COMPLAINTS]).columns if name in _COMPLAINT_KEYS]
+    tables = {name: warehouse.catalog.qualified(name) for name in (CUSTOMERS, COMPLAINTS)}
+    keys = [name for name in warehouse.catalog.read(COMPLAINTS).columns if name in _COMPLAINT_KEYS]
     templates = {
         "vw_customer_overview": reports.CUSTOMER_OVERVIEW,
         "vw_complaint_summary": reports.complaint_summary_view(keys),

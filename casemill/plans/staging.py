@@ -36,7 +36,7 @@ def log_sheets(files: DataFrame, warehouse: Warehouse) -> Counts:
     warehouse.write(SHEET_LOG, screened)
     findings = {name: count for name, count in seen.get.items() if count and name != "files"}
     if findings:
-        log.warning("Parts of the source are not loaded: %s; see %s", findings, warehouse.qualified(SHEET_LOG))
+        log.warning("Parts of the source are not loaded: %s; see %s.%s", findings, warehouse.namespace, SHEET_LOG)
     return seen.get
 
 

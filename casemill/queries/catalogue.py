@@ -5,7 +5,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casemill.queries import analytics, cleaning, identities, jobs, loading, predictions, quality, reports, streams, upkeep
+from casemill.queries import (
+    analytics,
+    cleaning,
+    identities,
+    jobs,
+    loading,
+    predictions,
+    quality,
+    reports,
+    streams,
+    upkeep,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -156,7 +156,9 @@ PARSE_TYPED_CELLS = f"""
 
 CLEANED_ROWS = cleaned("case_rows")
 
-CLEAN_CASES = f"SELECT min(row_id) AS row_id, {CASE_LIST} FROM ({CLEANED_ROWS}) WHERE sheet <> 'Unresolved' GROUP BY ALL"
+CLEAN_CASES = f"""
+    SELECT min(row_id) AS row_id, {CASE_LIST} FROM ({CLEANED_ROWS}) WHERE sheet <> 'Unresolved' GROUP BY ALL
+"""
 
 REPAIRED_CASES = repaired(CLEAN_CASES)
 

@@ -29,7 +29,7 @@ SLOW_BRANCHES = """
 def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job on the sheet files, and return the customer overview that it publishes."""
     run = _run_job(data_dir, Warehouse.fresh(spark, "full_run"))
-    overview = publishing.read_report(run.warehouse, "vw_customer_overview")
+    overview = run.warehouse.catalog.read("vw_customer_overview")
     return overview.select(identity_key(F.col("profile_id"), F.col("number")).alias("identity_key"), "*")
 
 
@@ -37,7 +37,7 @@ def resume_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the whole job after staging, start it again, and return the monthly trends that it publishes."""
     stopped = _run_job(data_dir, Warehouse.fresh(spark, "resumed_run"), last_phase="stage")
     resumed = _run_job(data_dir, stopped.warehouse, run_id=stopped.run_id)
-    return publishing.read_report(resumed.warehouse, "vw_monthly_trends")
+    return resumed.warehouse.catalog.read("vw_monthly_trends")
 
 
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +104,7 @@ def _publish_records(spark: SparkSession, data_dir: str) -> Warehouse:
     target = Warehouse.fresh(spark, "reports")
     target.write(CUSTOMERS, inputs.customers(spark, data_dir))
     target.expose(CUSTOMERS)
-    target.expose_files(COMPLAINTS, table_path(spark, data_dir, "complaint_records"))
+    complaints = table_path(spark, data_dir, "complaint_records")
+    target.catalog.put_table(COMPLAINTS, complaints, spark.read.parquet(complaints).schema)
     publishing.publish_reports(target)
     return target

@@ -29,7 +29,8 @@ def linked(rows: str) -> str:
 
 
 _FIRST_COPIES = f"""
-    SELECT * FROM ({cleaned("merged")}) QUALIFY row_number() OVER (PARTITION BY {CASE_LIST} ORDER BY file_id, row_no) = 1
+    SELECT * FROM ({cleaned("merged")})
+    QUALIFY row_number() OVER (PARTITION BY {CASE_LIST} ORDER BY file_id, row_no) = 1
 """
 
 LOAD_AND_CLEAN = f"WITH merged AS ({MERGE_SHEETS}) SELECT * EXCLUDE (repair) FROM ({repaired(_FIRST_COPIES)})"

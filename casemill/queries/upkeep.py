@@ -67,6 +67,6 @@ def merge_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sync(spark: SparkSession, data_dir: str, sync: upkeep.Sync, column: str) -> DataFrame:
-    tables = inputs.customer_records(spark, data_dir), inputs.complaints(spark, data_dir), inputs.clients(spark, data_dir)
-    synced = upkeep.sync_with_clients(sync, *tables, Warehouse.fresh(spark, "sync"))
+    tables = inputs.customer_records(spark, data_dir), inputs.complaints(spark, data_dir)
+    synced = upkeep.sync_with_clients(sync, *tables, inputs.clients(spark, data_dir), Warehouse.fresh(spark, "sync"))
     return synced.select("table_name", "source_id", column, "changed")

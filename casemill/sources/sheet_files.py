@@ -60,7 +60,7 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _numbered_files(spark: SparkSession, path: str, names: str) -> DataFrame:
-    """Files with a ``file_id`` that rises with the path. Only the listing is sorted, and it is stored to fix the ids."""
+    """Files with a ``file_id`` that rises with the path. Only the listing is sorted, and stored to fix the ids."""
     reader = spark.read.format("binaryFile").options(pathGlobFilter=names, recursiveFileLookup=True)
     files = reader.load(require_path(spark, path))
     listing = files.select("path").orderBy("path").withColumn("file_id", F.monotonically_increasing_id())

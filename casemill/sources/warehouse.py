@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from casemill.errors import ColumnError, SourceMissingError, TableExistsError
 from casemill.sources.files import Folder
+from casemill.sources.namespace import Namespace
 from casemill.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
@@ -26,6 +27,10 @@ log = logging.getLogger(__name__)
 WriteMode = Literal["replace", "append", "fail"]
 
 _FINISHED = "_SUCCESS"
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    "parquet.bloom.filter.adaptive.enabled": True,
+}
 _NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
 _TAG = re.compile(r"[\w.-]*", re.ASCII)
 
@@ -53,6 +58,7 @@ class Warehouse:
         self.spark = spark
         self.namespace = _checked(namespace, _NAME)
         self.folder = Folder(spark, f"{root}/{namespace}")
+        self.catalog = Namespace(spark, namespace, self.folder.path)
         self._schemas: dict[str, StructType] = {}
 
     @classmethod
@@ -78,8 +84,7 @@ class Warehouse:
             frame = _aligned(frame, self.read(name), name)
 
         path = self._path(name, Write(self.next_serial(name), "append" if mode == "append" else "replace", tag))
-        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "parquet.bloom.filter.adaptive.enabled": True}
-        options |= {f"parquet.bloom.filter.enabled#{column}": True for column in searched_by}
+        options = _WRITE_OPTIONS | {f"parquet.bloom.filter.enabled#{column}": True for column in searched_by}
         written = Observation()
         frame.observe(written, F.count("*").alias("rows")).write.options(**options).parquet(path)
         self._schemas[path] = frame.schema
@@ -123,43 +128,18 @@ class Warehouse:
         """A number above that of every write to the table so far, finished or not."""
         return 1 + max((Write.of(path).serial for path in self.folder.find(f"{_checked(name, _NAME)}/*-*")), default=0)
 
-    def create_view(self, name: str, statement: str) -> None:
-        """Create or replace a view in the catalog's namespace, and under its bare name in this session."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION :path", {"path": self.folder.path})
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {statement}")
-        self.spark.table(self.qualified(name)).createOrReplaceTempView(name)
-
     def expose(self, name: str) -> None:
         """Let SQL read a table, as it stands now, by its name."""
-        if not self.exists(name):
-            raise SourceMissingError(f"There is no table {name} in {self.folder.path}")
+        schema = self.read(name).schema
         folders = ",".join(map(str, self.current_writes(name)))
-        self.expose_files(name, f"{self.folder.path}/{name}/{{{folders}}}")
-
-    def expose_files(self, name: str, path: str) -> None:
-        """Let SQL read Parquet files that lie anywhere by a name in this namespace, without copying them."""
-        self.create_view(name, f"SELECT * FROM parquet.`{path.replace('`', '``')}`")
-
-    def views(self) -> list[str]:
-        if not self.spark.catalog.databaseExists(self.namespace):
-            return []
-        return [view.viewName for view in self.spark.sql(f"SHOW VIEWS IN {self.namespace}").collect() if not view.isTemporary]
-
-    def use(self) -> None:
-        """Make this session's bare names mean this namespace's views."""
-        for name in self.views():
-            self.spark.table(self.qualified(name)).createOrReplaceTempView(name)
-
-    def qualified(self, name: str) -> str:
-        return f"{self.namespace}.{_checked(name, _NAME)}"
+        pattern = f"{{{folders}}}" if "," in folders else folders
+        self.catalog.put_table(name, f"{self.folder.path}/{name}/{pattern}", schema)
 
     def reset(self) -> None:
-        """Empty the namespace: drop its views and mark its tables as dropped. Their files stay."""
+        """Empty the namespace. Its tables are marked as dropped and their files stay."""
         for name in self.tables():
             self.folder.touch(f"{name}/{Write(self.next_serial(name), 'drop', '')}/{_FINISHED}")
-        for name in self.views():
-            self.spark.sql(f"DROP VIEW {self.qualified(name)}")
-            self.spark.catalog.dropTempView(name)
+        self.catalog.clear()
 
     def _history(self, name: str) -> list[Write]:
         """The finished writes since the table was last dropped."""

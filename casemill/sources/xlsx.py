@@ -12,7 +12,16 @@ from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
 # What reading a damaged, encrypted or foreign file can raise.
-UNREADABLE = (zipfile.BadZipFile, zlib.error, SyntaxError, LookupError, ValueError, ArithmeticError, RuntimeError, EOFError)
+UNREADABLE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    ValueError,
+    ArithmeticError,
+    RuntimeError,
+)
 
 # The ids of the built-in number formats that show a date.
 _DATE_FORMAT_IDS = ("14", "15", "16", "17", "22")

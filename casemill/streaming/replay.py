@@ -17,7 +17,8 @@ StreamJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
 def watch_folder(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
     """A stream of the rows of the Parquet files that are moved to anywhere below a folder."""
-    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(path)
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return reader.parquet(path)
 
 
 def replay(table: DataFrame, schema: str, row_key: str, job: StreamJob, target: Warehouse, batches: int = 3) -> None:

@@ -16,7 +16,11 @@ CUSTOMER_IDS = [*(f"C{n}" for n in range(150)), "", "é", "\U0001f64f", "\uff21"
 PROFILES = [*(f"P{n}" for n in range(60)), "", "p1", *[None] * 60]
 REGIONS = ["Volta Region", "Oti Region", "volta region", "Unknown", "", None]
 STATUSES = ["Resolved", "Resolved", "Resolved.", "resolved", "Open", "", None]
-NAMES = ["Ama Kofi", "Kofi Ama", "Ama  Kofi Ama", "Ama Koffi", "Ama", "ama kofi", "Yaw Ɔsei", "Yaw Osei", "Unknown", " ", None]
+NAMES = [
+    *("Ama Kofi", "Kofi Ama", "Ama  Kofi Ama", "Ama Koffi", "Ama", "ama kofi", "Yaw Ɔsei", "Yaw Osei"),
+    *("Unknown", " ", None),
+]
+CATEGORIES = ["complaint_source", "nature_of_complaint", "reason_for_reversal_request", "assign", "name_of_cc_rep"]
 BIRTH_DATES = [date(2000, 2, 29), date(1964, 2, 29), date(1900, 1, 1), date(1913, 3, 1), date(2024, 12, 30), None]
 
 TYPED_DATES = [
@@ -25,7 +29,10 @@ TYPED_DATES = [
     *("2261-12-31", "2025-1-5", "5-Jan-2025", "45000", "", None),
 ]
 TYPED_CELLS = {
-    "number": ["0600000000", "600000000", "+233 (60) 000-0001", "233600000002", "0600000059", "0700000000", "n/a", "12", "", None],
+    "number": [
+        *("0600000000", "600000000", "+233 (60) 000-0001", "233600000002", "0600000059", "0700000000"),
+        *("n/a", "12", "", None),
+    ],
     "name": ["o'neil", " O'NEIL\t", " NaN ", "none", "unknown", "ɔsei-ɛfua", "", None],
     "branch": ["Main", " Main", "MAIN", "", None],
     "region": ["volta", "VOLTA REG", "Western North Region", "Ho Region", "region", "Kumasi", "é", "\u3000", "", None],
@@ -40,7 +47,8 @@ TYPED_CELLS = {
 OTHER_TEXT = ["a b", "A B ", "x", " ", "", None]
 
 ODD_FILES = [
-    *(None, "", "\ufeff", "\n\r\n", "NAME", '""', ",,\n,", "\ufeff\ufeffNAME\nx", '\ufeff"NAME"\nx\n\n\ny', "NAME\n \n"),
+    *(None, "", "\ufeff", "\n\r\n", "NAME", '""', ",,\n,"),
+    *("\ufeff\ufeffNAME\nx", '\ufeff"NAME"\nx\n\n\ny', "NAME\n \n"),
     *('NAME\n"cut off', 'NAME\nst"ray', 'NAME\n"a"b', "NAME\na\rb", "NAME\na\r", 'NAME\n "a"'),
     'NUMBER,number ,,Name,LOGDATE,tat,TURNAROUND TIME\n,0600000001,x,"""",2025-01-01,3,4,extra\n0600000002\n""\n',
 ]
@@ -55,10 +63,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "client_profiles": [_client(draw) for _ in range(90)],
         "customer_records": [_customer(draw, record_id) for record_id in draw.sample(range(-50, 10_000), 160)],
         "complaint_records": [_complaint(draw, complaint_id) for complaint_id in draw.sample(range(-50, 99_000), 1500)],
-        "region_reviews": [
-            {"review_id": n, "row_id": draw.choice(cases)["row_id"] + draw.choice([0, 0, 1]), "confirmed_region": draw.choice(REGIONS)}
-            for n in range(400)
-        ],
+        "region_reviews": [_review(draw, review_id, cases) for review_id in range(400)],
     }
 
 
@@ -69,7 +74,7 @@ def _case_rows(draw: random.Random, count: int) -> list[dict]:
         if cases and draw.random() < 0.3:
             retyped = draw.choice(CASE_COLUMNS)
             cells = {**draw.choice(cases[:30]), retyped: cells[retyped]}
-        delay = timedelta(days=draw.choice([0, 3, 4, 9]), minutes=15 * draw.randrange(24), microseconds=draw.choice([0, 0, 1]))
+        delay = timedelta(draw.choice([0, 3, 4, 9]), 900 * draw.randrange(24), draw.choice([0, 0, 1]))
         entered_at = datetime(2025, 3, 28, tzinfo=UTC) + delay if draw.random() < 0.95 else None
         sheet = draw.choice(["January", "March", "October", "Unresolved", "unresolved"])
         cases.append({**cells, "row_id": row_id, "sheet": sheet, "entered_at": entered_at})
@@ -92,9 +97,15 @@ def _sheet_files(draw: random.Random) -> list[dict]:
     ]
 
 
+def _review(draw: random.Random, review_id: int, cases: list[dict]) -> dict:
+    row_id = draw.choice(cases)["row_id"] + draw.choice([0, 0, 1])
+    return {"review_id": review_id, "row_id": row_id, "confirmed_region": draw.choice(REGIONS)}
+
+
 def _client(draw: random.Random) -> dict:
     second = draw.choice([draw.choice(STORED_PHONES), "0700000000", f"{PHONES[2]}\t", None, None, None])
-    return {"profile_id": draw.choice(PROFILES[:70]), "phone_number": draw.choice(STORED_PHONES), "phone_number2": second}
+    profile_id, first = draw.choice(PROFILES[:70]), draw.choice(STORED_PHONES)
+    return {"profile_id": profile_id, "phone_number": first, "phone_number2": second}
 
 
 def _customer(draw: random.Random, record_id: int) -> dict:
@@ -128,8 +139,5 @@ def _complaint(draw: random.Random, complaint_id: int) -> dict:
         "log_date": logged if draw.random() < 0.95 else None,
         "turnaround_time": draw.choice([-3, 0, 1, 24, 25, 72, 73, None]),
         "resolution_date": draw.choice([logged + timedelta(draw.choice([-2, 0, 1, 2, 30])), None]),
-        **{
-            name: draw.choice(["A", "b", "", None])
-            for name in ("complaint_source", "nature_of_complaint", "reason_for_reversal_request", "assign", "name_of_cc_rep")
-        },
+        **{name: draw.choice(["A", "b", "", None]) for name in CATEGORIES},
     }

@@ -1,5 +1,5 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -7,8 +7,8 @@ from pyspark.sql import SparkSession
 
 from casemill.session import start_session
 from casemill.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_tables import awkward_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,8 +27,18 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
 @pytest.fixture
@@ -39,8 +49,20 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Iterator[Warehouse]:
 
 
 @pytest.fixture
-def without_broadcast(spark: SparkSession) -> Iterator[None]:
+def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Change session settings for one test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    change(before)
+
+
+@pytest.fixture
+def without_broadcast(settings: Callable[[dict[str, str]], None]) -> None:
     """Make every join take the way that it takes when both sides are large."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -23,7 +23,8 @@ SCHEMAS = {
     "case_rows": CASE_ROWS_SCHEMA,
     "sheet_files": SHEET_FILES_SCHEMA,
     "complaint_records": COMPLAINT_RECORDS_SCHEMA,
-    "customer_records": ", ".join(["record_id bigint", *(f"{c} {COLUMN_TYPES.get(c, 'string')}" for c in CUSTOMER_COLUMNS)]),
+    "customer_records": "record_id bigint, "
+    + ", ".join(f"{name} {COLUMN_TYPES.get(name, 'string')}" for name in CUSTOMER_COLUMNS),
     "client_profiles": "profile_id string, phone_number string, phone_number2 string",
     "region_reviews": "review_id bigint, row_id bigint, confirmed_region string",
 }
@@ -47,6 +48,11 @@ def arrow_table(schema: str, records: Records) -> pa.Table:
     return pa.Table.from_pylist(named, pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()}))
 
 
+def numbered(key: str, columns: tuple[str, ...], records: Iterable[tuple]) -> list[dict[str, Any]]:
+    """Records of a few of a table's columns, with a ``key`` that counts from 1."""
+    return [{key: number, **dict(zip(columns, row, strict=True))} for number, row in enumerate(records, 1)]
+
+
 def frame(spark: SparkSession, schema: str, records: Records) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, records))
 

@@ -22,8 +22,7 @@ from casemill.queries import (
     upkeep,
     upkeep_sql,
 )
-from tests.awkward_tables import awkward_tables
-from tests.support import assert_same, run_duckdb, write_tables
+from tests.support import assert_same, run_duckdb
 
 STATEMENTS = {
     jobs.full_run: jobs_sql.FULL_RUN_OVERVIEW,
@@ -105,17 +104,11 @@ STATEMENTS = {
 each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
-
-
 @each_query
-def test_on_the_sample_tables(spark, data_root, query):
-    data_dir = str(data_root / "sf0.01")
-    expected = run_duckdb(STATEMENTS[query], data_dir)
+def test_on_the_sample_tables(spark, sample_dir, query):
+    expected = run_duckdb(STATEMENTS[query], sample_dir)
     assert expected.num_rows > 0
-    assert_same(query(spark, data_dir), expected)
+    assert_same(query(spark, sample_dir), expected)
 
 
 @each_query
