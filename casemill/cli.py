@@ -1,7 +1,8 @@
-"""The command line: run the whole job, ask SQL of its result, or run a ready-made query."""
+"""The command line: run the whole job, ask SQL of its result, export that, or run a ready-made query."""
 
 import argparse
 import logging
+import os
 from collections.abc import Sequence
 from datetime import date
 
@@ -15,11 +16,15 @@ from casemill.plans.publishing import open_for_sql, run_sql
 from casemill.queries.catalogue import all_queries
 from casemill.schema import EXCLUDED_SHEETS
 from casemill.session import start_session
+from casemill.sources.database import Database
 from casemill.sources.files import require_path
 from casemill.sources.warehouse import Warehouse
 
 log = logging.getLogger("casemill")
 
+# A password on the command line would show in the list of processes.
+PASSWORD_VARIABLE = "CASEMILL_DB_PASSWORD"
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status."""
@@ -57,6 +62,14 @@ def _sql(options: argparse.Namespace) -> None:
     _deliver(run_sql(warehouse, options.statement), options)
 
 
+def _export(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(start_session(), options.target, options.namespace)
+    database = Database(options.url, options.user, os.environ.get(PASSWORD_VARIABLE))
+    open_for_sql(warehouse)
+    for name in options.names:
+        database.write(f"{options.namespace}.{name}", warehouse.catalog.read(name), options.mode)
+
+
 def _query(options: argparse.Namespace) -> None:
     _deliver(all_queries()[options.name](start_session(), options.data), options)
 
@@ -100,6 +113,13 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.set_defaults(command=_sql)
 
+    export = commands.add_parser("export", parents=[target], help="copy tables or reports to a relational database")
+    export.add_argument("names", nargs="+", metavar="NAME", help="what to copy to the schema named like the namespace")
+    export.add_argument("--url", required=True, help="JDBC address of the database")
+    export.add_argument("--user", help=f"its user, whose password is read from ${PASSWORD_VARIABLE}")
+    export.add_argument("--mode", default="fail", choices=("fail", "replace", "append"), help="if a table is present")
+    export.set_defaults(command=_export)
+
     query = commands.add_parser("query", parents=[output], help="run a ready-made query")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the names that 'list' prints")
     query.add_argument("--data", required=True, help="folder of the input tables")

@@ -1,39 +1,35 @@
 """Dates and whole numbers from typed text. An unreadable cell gives null and never stops a job."""
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, StringType, TimestampNTZType, TimestampType
 
-from casemill.functions.text import captured, strip_space
+from casemill.functions.text import captured
+
+# 1678 to 2261: the whole years that a nanosecond timestamp can hold, so that every stored date also loads in pandas.
+_YEAR = r"(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
+_TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
-# The accepted forms of a date: a pattern for the whole cell, and the format of the part that it captures.
-# A slashed date is read month first unless its first number cannot be a month.
+# The accepted forms of a date: a pattern for the whole cell, and the format of the part that it captures, which
+# ISO dates do not need. A slashed date is read month first unless its first number cannot be a month.
 DATE_FORMS = (
-    (r"(\d{4}-\d\d-\d\d)(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?", "yyyy-MM-dd"),
-    (r"((?:0?\d|1[0-2])/\d\d?/\d{4})", "M/d/yyyy"),
-    (r"((?:1[3-9]|[23]\d)/\d\d?/\d{4})", "d/M/yyyy"),
-    (r"(\d\d-[A-Za-z]{3}-\d{4})", "dd-MMM-yyyy"),
+    (rf"({_YEAR}-\d\d-\d\d)(?:[ T]{_TIME_OF_DAY})?", None),
+    (rf"((?:0?\d|1[0-2])/\d\d?/{_YEAR})", "M/d/yyyy"),
+    (rf"((?:1[3-9]|[23]\d)/\d\d?/{_YEAR})", "d/M/yyyy"),
+    (rf"(\d\d-[A-Za-z]{{3}}-{_YEAR})", "dd-MMM-yyyy"),
 )
 
-# The whole years that a nanosecond timestamp can hold, so that every stored date also loads in pandas.
-EARLIEST_DATE = date(1678, 1, 1)
-LATEST_DATE = date(2261, 12, 31)
-
-_WHOLE_NUMBER = r"\A([+-]?\d{1,18})(?:\.0+)?\z"
+_WHOLE_NUMBER = r"([+-]?\d{1,18})(?:\.0+)?"
 
 
 def parse_date(cell: Column) -> Column:
     """The day that a cell names in one of ``DATE_FORMS``. A time of day is dropped."""
-    text = strip_space(cell)
-    day = F.coalesce(*(F.try_to_date(captured(text, rf"\A{pattern}\z"), form) for pattern, form in DATE_FORMS))
-    return F.when(day.between(EARLIEST_DATE.isoformat(), LATEST_DATE.isoformat()), day)
+    return F.coalesce(*(F.try_to_date(captured(cell, _whole_cell(pattern)), form) for pattern, form in DATE_FORMS))
 
 
 def parse_whole_number(cell: Column) -> Column:
     """A whole number such as ``4``, ``-4`` or ``4.0``. Fractions and words give null."""
-    return captured(strip_space(cell), _WHOLE_NUMBER).cast("bigint")
+    return captured(cell, _whole_cell(_WHOLE_NUMBER)).cast("bigint")
 
 
 def cell_text(cell: Column, kind: DataType) -> Column:
@@ -49,3 +45,7 @@ def cell_text(cell: Column, kind: DataType) -> Column:
     if isinstance(kind, TimestampType | TimestampNTZType):
         return F.date_format(cell, "yyyy-MM-dd HH:mm:ss")
     return cell.cast("string")
+
+
+def _whole_cell(pattern: str) -> str:
+    return rf"\A\p{{IsWhite_Space}}*+{pattern}\p{{IsWhite_Space}}*+\z"

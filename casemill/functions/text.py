@@ -1,5 +1,7 @@
 """White space, title case and missing names."""
 
+from string import ascii_letters
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ WHITE_SPACE = (
 # What exports leave in a cell whose name was never filled in, in lower case.
 MISSING_NAMES = ("nan", "none", "null", "")
 
-_UNCASED_RUN = r"[^ \p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]++"
+# A character that is neither a space nor cased. Ruling out A to Z first spares most Unicode lookups.
+_UNCASED = rf"[^ {ascii_letters}](?<![\p{{IsLowercase}}\p{{IsUppercase}}\p{{IsTitlecase}}])"
 _WORD_BREAK = "\x01 "
 
 
@@ -26,10 +29,10 @@ def strip_space(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalize every run of cased letters: ``o'neil`` gives ``O'Neil`` and ``3rd FLOOR`` gives ``3Rd Floor``.
 
-    ``initcap`` starts a word only after a space, so a marked space is put after every other run of uncased
-    characters and taken out again afterwards. The mark is itself uncased, so text that holds it is unharmed.
+    ``initcap`` starts a word only after a space, so a marked space is put after every other uncased character
+    and taken out again afterwards. The mark is itself uncased, so text that holds it is unharmed.
     """
-    marked = F.regexp_replace(text, _UNCASED_RUN, "$0" + _WORD_BREAK)
+    marked = F.regexp_replace(text, _UNCASED, "$0" + _WORD_BREAK)
     return F.replace(F.initcap(marked), F.lit(_WORD_BREAK))
 
 

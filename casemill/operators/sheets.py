@@ -130,6 +130,30 @@ def screen_files(files: DataFrame, columns: Sequence[str] = CASE_COLUMNS) -> Dat
     )
 
 
+def unloaded_cells(
+    files: DataFrame, excluded_sheets: Sequence[str] = EXCLUDED_SHEETS, columns: Sequence[str] = CASE_COLUMNS
+) -> DataFrame:
+    """The filled cells that ``merge_sheets`` passes over, counted by standard header name and ``cause``.
+
+    This shows which header drift costs data: a header can be ``unknown``, ``clashing`` with one further left, or
+    ``missing``, which includes cells beyond the last header.
+    """
+    named = _with_headers(files.where(~is_excluded(excluded_sheets)))
+    records = named.select("file_id", "names", F.posexplode(_records()).alias("row_no", "record")).where("row_no > 0")
+    cells = records.select("file_id", "names", F.posexplode(csv_cells(F.col("record"))).alias("index", "cell"))
+    name = F.get("names", "index")
+    cause = (
+        F.when(name.isNull(), "missing")
+        .when(~name.isin([standard_name_of(column) for column in columns]), "unknown")
+        .when(_clashes(F.col("index")), "clashing")
+    )
+    return (
+        cells.where(F.col("cell").isNotNull() & cause.isNotNull())
+        .groupBy(name.alias("column_name"), cause.alias("cause"))
+        .agg(F.count_distinct("file_id").alias("file_count"), F.count("*").alias("cell_count"))
+    )
+
+
 def rejected_files(screened: DataFrame) -> DataFrame:
     """The files of ``screen_files`` that give no rows, each with the reason and its content."""
     return screened.where(F.col("reason").isNotNull()).select("file_id", "workbook", "sheet", "reason", "content")

@@ -57,3 +57,26 @@ def turnaround_counts() -> list[Column]:
         "valid_after": ~missing,
     }
     return [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+
+
+def turnaround_agreement(cases: DataFrame, *by: str) -> DataFrame:
+    """Per group, how the repaired times of cases with both dates and a time compare with the days between the dates.
+
+    Repair leaves every time of zero or more alone, so a team that types hours inflates each mean unnoticed. A time
+    is ``in_hours`` if it is not the number of days, but as hours comes within a day of one or more days.
+    """
+    days, time = F.datediff("resolution_date", "log_date"), F.col("turnaround_time")
+    in_hours = (time != days) & (days > 0) & (F.abs(time - 24 * days) < 24)
+    return (
+        repair_turnaround(cases)
+        .dropna(subset=list(TURNAROUND_COLUMNS))
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("cases"),
+            F.count_if(time == days).alias("agreeing"),
+            F.count_if(in_hours).alias("in_hours"),
+            F.count_if(days < 0).alias("dates_reversed"),
+            F.avg(time).alias("avg_turnaround_time"),
+            F.avg(F.abs(days)).alias("avg_days_between_dates"),
+        )
+    )

@@ -61,17 +61,16 @@ def build_model(
 def store_model(warehouse: Warehouse, customers: DataFrame, complaints: DataFrame | None = None) -> Counts:
     """Replace the model tables, then fail unless what was written meets every constraint."""
     tables = {CUSTOMERS: customers} if complaints is None else {CUSTOMERS: customers, COMPLAINTS: complaints}
-    counts = {
-        table: warehouse.write(table, in_order(rows, COLUMN_ORDER[table]), searched_by=SEARCH_COLUMNS)
-        for table, rows in tables.items()
-    }
+    ordered = {table: in_order(rows, COLUMN_ORDER[table]) for table, rows in tables.items()}
+    counts = warehouse.write_all(ordered, searched_by=SEARCH_COLUMNS)
     enforce_constraints(*map(warehouse.read, tables))
     return counts
 
 
 def integrate_records(customers: DataFrame, complaints: DataFrame, warehouse: Warehouse, run_date: date) -> Counts:
     """Rebuild the ids of stored customer and complaint records from their profiles and phones."""
-    before = {"customers_before": customers.count(), "complaints_before": complaints.count()}
+    rows, linked = customers.agg(F.count("*"), F.count("profile_id")).first()
+    before = {"customer_rows": rows, "customer_rows_with_profile": linked, "complaint_rows": complaints.count()}
     order = ["record_id"]
     tied = integrate_complaints(complaints, customers, order, "complaint_id", run_date)
     return {**before, **store_model(warehouse, integrate_customers(customers, order), tied)}

@@ -24,14 +24,13 @@ def refresh_summary(load: DataFrame, load_id: str, warehouse: Warehouse) -> None
     """
     dated = load.dropna(subset=["log_date"])
     tallies = dated.groupBy(log_month(), "customer_id").agg(F.count("*").alias("logged"), *turnaround_parts())
-    by_month = tallies.withColumn("load_id", F.lit(load_id)).sortWithinPartitions("month_start")
-    warehouse.write(MONTHLY_TALLIES, by_month, "append", load_id)
+    warehouse.write(MONTHLY_TALLIES, tallies.sortWithinPartitions("month_start"), "append", load_id)
 
-    stored = warehouse.read(MONTHLY_TALLIES)
     # The calendar bounds this list. As literals, the months let the scan skip the pages of all others.
-    touched = stored.where(F.col("load_id") == load_id).agg(F.collect_set("month_start")).first()[0]
+    touched = warehouse.read(MONTHLY_TALLIES, load_id).agg(F.collect_set("month_start")).first()[0]
     months = (
-        stored.where(F.col("month_start").isin(touched))
+        warehouse.read(MONTHLY_TALLIES)
+        .where(F.col("month_start").isin(touched))
         .groupBy("month_start", F.expr(month_label_sql("month_start")).alias("month"))
         .agg(
             F.sum("logged").alias("total_complaints"),

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from casemill.concurrency import concurrently
 from casemill.functions.measures import total
 from casemill.functions.regions import STANDARD_REGION_RULE, RegionRule
 from casemill.operators.cleaning import clean_columns, drop_repeats
@@ -24,7 +25,6 @@ REJECTED_FILES = "rejected_files"
 
 def log_sheets(files: DataFrame, warehouse: Warehouse) -> Counts:
     """Write what a load passes over in each file to the sheet log, and warn if there is anything."""
-    require_sheets(files)
     seen = Observation()
     screened = screen_files(files).observe(
         seen,
@@ -47,10 +47,19 @@ def stage_sheets(
     regions: RegionRule = STANDARD_REGION_RULE,
 ) -> Counts:
     """Set rejected files aside, and replace the staging table by the cases of all others, in one shuffle."""
-    file_counts = log_sheets(files, warehouse)
-    warehouse.write(REJECTED_FILES, rejected_files(warehouse.read(SHEET_LOG)))
-    cases = drop_repeats(clean_columns(merge_sheets(files, excluded_sheets), regions), RECORD_ORDER)
-    return {**file_counts, **stage_cases(cases, warehouse)}
+    require_sheets(files)
+
+    def screen() -> Counts:
+        counts = log_sheets(files, warehouse)
+        warehouse.write(REJECTED_FILES, rejected_files(warehouse.read(SHEET_LOG)))
+        return counts
+
+    def load() -> Counts:
+        cases = clean_columns(merge_sheets(files, excluded_sheets), regions)
+        return stage_cases(drop_repeats(cases, RECORD_ORDER), warehouse)
+
+    file_counts, row_counts = concurrently(warehouse.spark, screen, load)
+    return {**file_counts, **row_counts}
 
 
 def stage_cases(cases: DataFrame, warehouse: Warehouse) -> Counts:

@@ -48,8 +48,7 @@ def sync_with_clients(
         CUSTOMERS: sync(customers, clients, ROW_KEYS[CUSTOMERS]),
         COMPLAINTS: sync(complaints, clients, ROW_KEYS[COMPLAINTS]),
     }
-    for table, rows in synced.items():
-        warehouse.write(table, rows.drop("changed"))
+    warehouse.write_all({table: rows.drop("changed") for table, rows in synced.items()})
     return stack_tables(*synced.values())
 
 
@@ -59,11 +58,10 @@ def repair_nulls(customers: DataFrame, complaints: DataFrame, warehouse: Warehou
         CUSTOMERS: constraints.fill_customer_ids(constraints.repair_customer_nulls(customers), ROW_KEYS[CUSTOMERS]),
         COMPLAINTS: constraints.repair_complaint_nulls(complaints, run_date),
     }
-    remaining: dict[str, int] = {}
-    for table, rows in repaired.items():
-        seen = Observation()
-        warehouse.write(table, rows.observe(seen, *constraints.null_counts(table)))
-        remaining |= seen.get
+    seen = {table: Observation() for table in repaired}
+    observed = {table: rows.observe(seen[table], *constraints.null_counts(table)) for table, rows in repaired.items()}
+    warehouse.write_all(observed)
+    remaining = seen[CUSTOMERS].get | seen[COMPLAINTS].get
     if any(remaining.values()):
         log.warning("Required columns still hold nulls: %s", {name: n for name, n in remaining.items() if n})
     return remaining
@@ -75,6 +73,7 @@ def relink_orphans(customers: DataFrame, complaints: DataFrame, warehouse: Wareh
     judged = complaints.join(orphans.select("complaint_id", "reason", "new_customer_id"), "complaint_id", "left")
     is_lost = F.col("reason").isNotNull() & F.isnull("new_customer_id")
     relinked = judged.where(~is_lost).withColumn("customer_id", F.coalesce("new_customer_id", "customer_id"))
+    # The quarantine comes first, so that a stop between the two writes leaves no complaint in neither table.
     warehouse.write(QUARANTINED_COMPLAINTS, judged.where(is_lost).select(*complaints.columns, "reason"))
     warehouse.write(COMPLAINTS, relinked.select(*complaints.columns))
     return orphans

@@ -43,10 +43,16 @@ def check_sheet_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_sheets(spark: SparkSession, data_dir: str, excluded_sheets: Sequence[str] = EXCLUDED_SHEETS) -> DataFrame:
     """All sheets stacked under the case columns. Ignored and clashing headers go to the sheet log."""
     files = inputs.sheet_files(spark, data_dir)
+    sheets.require_sheets(files)
     staging.log_sheets(files, Warehouse.fresh(spark, "intake"))
     return sheets.merge_sheets(files, excluded_sheets)
 
 
+def unloaded_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many filled cells the merge passes over under each unknown, clashing or missing header."""
+    return sheets.unloaded_cells(inputs.sheet_files(spark, data_dir))
+
+
 def write_staging_table(
     spark: SparkSession, data_dir: str, target: Warehouse | None = None, table: str = "raw_cases"
 ) -> DataFrame:

@@ -81,6 +81,19 @@ MERGE_SHEETS = f"""
     WHERE row_no > 0 AND sheet <> 'Unresolved'
 """
 
+UNLOADED_CELLS = f"""
+    SELECT column_name,
+           CASE WHEN column_name IS NULL THEN 'missing' WHEN column_name NOT IN {_EXPECTED} THEN 'unknown'
+                WHEN clash THEN 'clashing' END AS cause,
+           count(DISTINCT file_id) AS file_count, count(*) AS cell_count
+    FROM (
+        SELECT file_id, generate_subscripts(cells, 1) AS column_no, unnest(cells) AS cell
+        FROM ({READ_SHEET_FILES}) WHERE row_no > 0 AND sheet <> 'Unresolved')
+    LEFT JOIN ({NORMALIZE_HEADERS}) USING (file_id, column_no)
+    WHERE cell IS NOT NULL AND cause IS NOT NULL
+    GROUP BY ALL
+"""
+
 WRITE_STAGING_TABLE = """
     SELECT unnest(CASE WHEN sheet = 'Unresolved' THEN [2, 3] ELSE [1, 2, 3, 4] END) AS write_no, sheet,
            count(*) AS row_count, coalesce(sum(length(details_of_complaint)), 0)::BIGINT AS detail_characters

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.analytics import phones
-from casemill.operators import quality, regions
+from casemill.operators import quality, regions, turnaround
+from casemill.operators.cleaning import clean_columns
 from casemill.queries import inputs
 from casemill.sources.warehouse import Warehouse
 
@@ -52,6 +53,12 @@ def region_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.rule_accuracy(inputs.case_rows(spark, data_dir), inputs.region_reviews(spark, data_dir))
 
 
+def turnaround_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team, how many turnaround times agree with their dates, and how many look as if typed in hours."""
+    rows = inputs.rows_to_clean(spark, data_dir).select("assign", *turnaround.TURNAROUND_COLUMNS)
+    return turnaround.turnaround_agreement(clean_columns(rows), "assign")
+
+
 def profile_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sheet, how many rows find a client profile, and by which phone."""
     return phones.profile_match_stats(inputs.case_rows(spark, data_dir), inputs.clients(spark, data_dir))

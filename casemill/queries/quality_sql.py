@@ -95,6 +95,16 @@ REGION_RULE_ACCURACY = f"""
         FROM range(50, 101, 5) AS levels(threshold))
 """
 
+TURNAROUND_AGREEMENT = f"""
+    SELECT assign, count(*) AS cases, count(*) FILTER (typed = days) AS agreeing,
+           count(*) FILTER (days > 0 AND typed <> days AND typed BETWEEN 24 * days - 23 AND 24 * days + 23) AS in_hours,
+           count(*) FILTER (days < 0) AS dates_reversed,
+           avg(typed) AS avg_turnaround_time, avg(abs(days)) AS avg_days_between_dates
+    FROM (SELECT assign, turnaround_time AS typed, resolution_date - log_date AS days FROM ({repaired(CLEANED_ROWS)}))
+    WHERE typed IS NOT NULL AND days IS NOT NULL
+    GROUP BY assign
+"""
+
 PROFILE_MATCH_STATS = f"""
     WITH clients AS (FROM client_profiles WHERE profile_id IS NOT NULL), outcomes AS (
         SELECT *, CASE WHEN number IS NULL THEN 'no_number'

@@ -10,13 +10,15 @@ one writer at a time.
 import logging
 import re
 import uuid
-from collections.abc import Sequence
-from typing import Literal, NamedTuple
+from collections.abc import Mapping, Sequence
+from functools import partial
+from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from casemill.concurrency import concurrently
 from casemill.errors import ColumnError, SourceMissingError, TableExistsError
 from casemill.sources.files import Folder
 from casemill.sources.namespace import Namespace
@@ -90,11 +92,19 @@ class Warehouse:
         self._schemas[path] = frame.schema
         rows = written.get["rows"]
         log.info("Wrote %d rows and %d columns to %s.%s (%s)", rows, len(frame.columns), self.namespace, name, mode)
+        if log.isEnabledFor(logging.DEBUG):
+            log.debug("First rows of %s: %s", name, self.read(name).take(3))
         return rows
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it stands now. Later writes do not change the returned frame."""
-        paths = [self._path(name, write) for write in self.current_writes(name)]
+    def write_all(self, frames: Mapping[str, DataFrame], **options: Any) -> dict[str, int]:
+        """``write`` several tables side by side, and return the rows written to each."""
+        writes = (partial(self.write, name, frame, **options) for name, frame in frames.items())
+        return dict(zip(frames, concurrently(self.spark, *writes), strict=True))
+
+    def read(self, name: str, tag: str = "") -> DataFrame:
+        """The table as it stands now, or just its write with that tag. Later writes do not change the frame."""
+        writes = [write for write in self._history(name) if write.tag == tag] if tag else self.current_writes(name)
+        paths = [self._path(name, write) for write in writes]
         if not paths:
             raise SourceMissingError(f"There is no table {name} in {self.folder.path}")
         schema = self._schemas.get(paths[-1])

@@ -1,6 +1,7 @@
 """What the streaming jobs share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +14,24 @@ _DEDUPLICATION_LANES = 256
 
 
 def batch_writer(
-    stream: DataFrame, warehouse: Warehouse, job: str, write: Callable[[DataFrame, str], object], mode: str = "append"
+    stream: DataFrame, warehouse: Warehouse, table: str, write: Callable[[DataFrame, str], object], mode: str = "append"
 ) -> DataStreamWriter:
-    """Have ``write`` called with each batch and its tag. Progress is saved beside the tables that it describes."""
-    return (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{warehouse.folder.path}/_streams/{job}")
-        .foreachBatch(lambda batch, batch_id: _write_batch(batch, f"{job}.{batch_id}", write))
-    )
+    """Have ``write`` called with each batch and its tag, until ``table``, which it must write last, has that tag.
+
+    Progress is saved beside the tables that it describes, and belongs with them: batches count from zero again
+    without it.
+    """
+
+    def write_once(batch: DataFrame, batch_id: int) -> None:
+        tag = f"{table}.{batch_id}"
+        if warehouse.has_tag(table, tag):
+            # Spark saves a batch's state only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            write(batch, tag)
+
+    progress = f"{warehouse.folder.path}/_streams/{table}"
+    return stream.writeStream.outputMode(mode).option("checkpointLocation", progress).foreachBatch(write_once)
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
@@ -33,11 +44,10 @@ def first_sightings(stream: DataFrame, keys: Sequence[str], salt: str) -> DataFr
     return dealt.dropDuplicates([*keys, "_lane"]).dropDuplicates(list(keys)).drop("_lane")
 
 
-def _write_batch(batch: DataFrame, tag: str, write: Callable[[DataFrame, str], object]) -> None:
-    """Compute a batch exactly once: that commits its state even if every write turns out to be done already."""
-    batch.persist()
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """A batch that is computed once, for a job that reads it several times."""
     try:
-        batch.count()
-        write(batch, tag)
+        yield batch.persist()
     finally:
         batch.unpersist()

@@ -13,7 +13,7 @@ from casemill.operators.merging import is_identifiable
 from casemill.schema import CASE_KEY
 from casemill.sources.keyed_table import KeyedTable
 from casemill.sources.warehouse import Warehouse
-from casemill.streaming.batches import batch_writer
+from casemill.streaming.batches import batch_writer, cached
 
 TIME_TO_RESOLVE = timedelta(hours=72)
 
@@ -59,20 +59,24 @@ def keep_overdue_alerts(
             F.max("entered_at").alias("last_entry"),
         )
     )
-    alerts = overdue_alerts(warehouse)
-
-    def write(changed: DataFrame, tag: str) -> None:
-        warehouse.write(ENTRY_CLOCK, _advanced_clock(changed, warehouse), "replace", tag)
-        known = changed.drop("last_entry")
-        if warehouse.exists(WATCHED_CASES):
-            known = known.unionByName(warehouse.read(WATCHED_CASES).join(changed, "case", "anti"))
-        is_due = F.col("deadline") < warehouse.read(ENTRY_CLOCK).scalar()
-        in_time = (F.col("resolved_at") <= F.col("deadline")).eqNullSafe(True)
-        # The watch list is replaced last, so that a replay of this batch finds the one that it started from.
-        alerts.upsert(known.where(is_due).withColumn("in_time", in_time), tag, remove="in_time")
-        warehouse.write(WATCHED_CASES, known.where(~is_due & ~in_time), "replace", tag)
-
-    return batch_writer(cases, warehouse, alerts.name, write, "update")
+
+    def write(batch: DataFrame, tag: str) -> None:
+        with cached(batch) as changed:
+            _update_alerts(changed, warehouse, tag)
+
+    return batch_writer(cases, warehouse, WATCHED_CASES, write, "update")
+
+
+def _update_alerts(changed: DataFrame, warehouse: Warehouse, tag: str) -> None:
+    warehouse.write(ENTRY_CLOCK, _advanced_clock(changed, warehouse), "replace", tag)
+    known = changed.drop("last_entry")
+    if warehouse.exists(WATCHED_CASES):
+        known = known.unionByName(warehouse.read(WATCHED_CASES).join(changed, "case", "anti"))
+    is_due = F.col("deadline") < warehouse.read(ENTRY_CLOCK).scalar()
+    in_time = (F.col("resolved_at") <= F.col("deadline")).eqNullSafe(True)
+    # The watch list is replaced last, so that a replay of this batch finds the one that it started from.
+    overdue_alerts(warehouse).upsert(known.where(is_due).withColumn("in_time", in_time), tag, remove="in_time")
+    warehouse.write(WATCHED_CASES, known.where(~is_due & ~in_time), "replace", tag)
 
 
 def _case_entries(rows: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from casemill.plans.staging import REJECTED_FILES, STAGED_CASES
 from casemill.schema import EXCLUDED_SHEETS
 from casemill.sources.keyed_table import KeyedTable
 from casemill.sources.warehouse import Warehouse
-from casemill.streaming.batches import batch_writer, first_sightings
+from casemill.streaming.batches import batch_writer, cached, first_sightings
 
 RAW_CASES = "raw_cases"
 LINKED_CASES = "linked_cases"
@@ -34,7 +34,7 @@ def load_sheet_inbox(
         warehouse.write(REJECTED_FILES, rejected_files(screen_files(batch)), "append", tag)
         warehouse.write(RAW_CASES, merge_sheets(batch, excluded_sheets), "append", tag)
 
-    return batch_writer(files, warehouse, "sheet_inbox", write)
+    return batch_writer(files, warehouse, RAW_CASES, write)
 
 
 def stage_new_cases(
@@ -45,7 +45,7 @@ def stage_new_cases(
     cases = clean_columns(rows.where(~is_excluded(excluded_sheets))).withColumn("case", fingerprint(*columns))
     new_cases = repair_turnaround(first_sightings(cases, ["case"], "row_id")).select(*columns)
     return batch_writer(
-        new_cases, warehouse, "new_cases", lambda batch, tag: warehouse.write(STAGED_CASES, batch, "append", tag)
+        new_cases, warehouse, STAGED_CASES, lambda batch, tag: warehouse.write(STAGED_CASES, batch, "append", tag)
     )
 
 
@@ -61,14 +61,14 @@ def link_arriving_cases(
     Profiles come from the warehouse's phone directory as it stands when the job starts. Ids follow from the
     identity alone, so the job needs no state. Rows without a usable phone are set aside as they came.
     """
-    directory = warehouse.read(PHONE_DIRECTORY)
+    directory, customers = warehouse.read(PHONE_DIRECTORY), linked_customers(warehouse)
+    number = format_phone(F.col("number"))
 
     def write(batch: DataFrame, tag: str) -> None:
-        warehouse.write(UNLINKED_CASES, batch.where(F.isnull("formatted")).drop("formatted"), "append", tag)
-        usable = batch.dropna(subset=["formatted"]).select("row_id", F.col("formatted").alias("number"))
-        linked = with_customer_id(link_profiles(usable, directory))
-        warehouse.write(LINKED_CASES, linked, "append", tag)
-        linked_customers(warehouse).upsert(linked.drop("row_id", "number").distinct(), tag)
-
-    cases = rows.where(~is_excluded(excluded_sheets)).withColumn("formatted", format_phone(F.col("number")))
-    return batch_writer(cases, warehouse, "link_cases", write)
+        with cached(batch.select("row_id", number.alias("number"))) as calls:
+            linked = with_customer_id(link_profiles(calls.dropna(), directory))
+            unlinked = batch.where(number.isNull())
+            warehouse.write_all({LINKED_CASES: linked, UNLINKED_CASES: unlinked}, mode="append", tag=tag)
+        customers.upsert(warehouse.read(LINKED_CASES, tag).drop("row_id", "number").distinct(), tag)
+
+    return batch_writer(rows.where(~is_excluded(excluded_sheets)), warehouse, customers.name, write)

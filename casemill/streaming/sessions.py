@@ -14,7 +14,7 @@ from casemill.operators.cleaning import clean_columns
 from casemill.operators.sheets import is_excluded
 from casemill.sources.keyed_table import KeyedTable
 from casemill.sources.warehouse import Warehouse
-from casemill.streaming.batches import batch_writer
+from casemill.streaming.batches import batch_writer, cached
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -29,13 +29,13 @@ def keep_contact_sessions(rows: DataFrame, warehouse: Warehouse, gap: timedelta
     gap_micros = gap // timedelta(microseconds=1)
 
     def write(entries: DataFrame, tag: str) -> None:
-        spans = _spans(entries, gap_micros).withColumn("is_stored", F.lit(False))
-        if sessions.exists():
-            earliest = entries.agg(F.min(F.unix_micros("entered_at"))).first()[0] or 0
-            recent = sessions.read(where=F.col("last_entry") >= F.timestamp_micros(F.lit(earliest - gap_micros)))
-            touched = recent.join(entries.select("number").distinct(), "number", "semi")
-            spans = spans.unionByName(touched.withColumn("is_stored", F.lit(True)))
-        sessions.upsert(_session_changes(spans, gap_micros), tag, remove="is_replaced")
+        with cached(_spans(entries, gap_micros)) as new:
+            spans = new.withColumn("is_stored", F.lit(False))
+            if sessions.exists():
+                earliest = new.agg(F.min(F.unix_micros("first_entry"))).first()[0] or 0
+                recent = sessions.read(where=F.col("last_entry") >= F.timestamp_micros(F.lit(earliest - gap_micros)))
+                spans = spans.unionByName(recent.join(new, "number", "semi").withColumn("is_stored", F.lit(True)))
+            sessions.upsert(_session_changes(spans, gap_micros), tag, remove="is_replaced")
 
     entries = clean_columns(rows.where(~is_excluded()).select("number", "entered_at")).dropna()
     return batch_writer(entries, warehouse, sessions.name, write)

@@ -63,7 +63,8 @@ def test_complaints_find_their_customer_by_profile_and_then_by_phone(spark, ware
     complaints = frame(spark, "complaint_records", numbered("complaint_id", ("profile_id", "number"), claims))
     counts = modelling.integrate_records(customers, complaints, warehouse, RUN_DATE)
 
-    assert counts == {"customers_before": 6, "complaints_before": 5, "customers": 2, "complaints": 2}
+    before = {"customer_rows": 6, "customer_rows_with_profile": 4, "complaint_rows": 5}
+    assert counts == {**before, "customers": 2, "complaints": 2}
     customers, complaints = warehouse.read("customers"), warehouse.read("complaints")
     assert customers.columns == [*CUSTOMER_COLUMNS, "identity_key", "record_id"]
     assert complaints.columns == [*COMPLAINT_COLUMNS, "identity_key", "complaint_id"]

@@ -40,6 +40,7 @@ STATEMENTS = {
     loading.normalize_headers: loading_sql.NORMALIZE_HEADERS,
     loading.check_sheet_columns: loading_sql.CHECK_SHEET_COLUMNS,
     loading.merge_sheets: loading_sql.MERGE_SHEETS,
+    loading.unloaded_cells: loading_sql.UNLOADED_CELLS,
     loading.write_staging_table: loading_sql.WRITE_STAGING_TABLE,
     cleaning.clean_text: cleaning_sql.CLEAN_TEXT,
     cleaning.format_phones: cleaning_sql.FORMAT_PHONES,
@@ -57,6 +58,7 @@ STATEMENTS = {
     quality.reconcile_unresolved: quality_sql.RECONCILE_UNRESOLVED,
     quality.doubtful_region_spellings: quality_sql.DOUBTFUL_REGION_SPELLINGS,
     quality.region_rule_accuracy: quality_sql.REGION_RULE_ACCURACY,
+    quality.turnaround_agreement: quality_sql.TURNAROUND_AGREEMENT,
     quality.profile_match_stats: quality_sql.PROFILE_MATCH_STATS,
     quality.shared_client_phones: quality_sql.SHARED_CLIENT_PHONES,
     quality.frequent_callers: quality_sql.FREQUENT_CALLERS,
