@@ -33,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(options.log_level)
     try:
         options.command(options)
-    except (CasemillError, AnalysisException) as error:
+    except (CasemillError, AnalysisException, ValueError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -67,7 +67,7 @@ def _export(options: argparse.Namespace) -> None:
     database = Database(options.url, options.user, os.environ.get(PASSWORD_VARIABLE))
     open_for_sql(warehouse)
     for name in options.names:
-        database.write(f"{options.namespace}.{name}", warehouse.catalog.read(name), options.mode)
+        database.write(f"{options.namespace}.{name}", warehouse.spark.table(name), options.mode)
 
 
 def _query(options: argparse.Namespace) -> None:

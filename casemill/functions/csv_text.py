@@ -8,11 +8,11 @@ quantifier is possessive: matching takes linear time and constant stack, however
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "\ufeff"
+BYTE_ORDER_MARK = "\ufeff"
 
 _CELL = r'(?:(?:"[^"]*+")++|[^",\r\n]*+)'
-_WELL_FORMED = rf"\A{_BYTE_ORDER_MARK}?+{_CELL}(?:(?:,|\r?\n){_CELL})*+\z"
-_NO_RECORD = rf"\A{_BYTE_ORDER_MARK}?+(?:\r?\n)*+\z"
+_WELL_FORMED = rf"\A{BYTE_ORDER_MARK}?+{_CELL}(?:(?:,|\r?\n){_CELL})*+\z"
+_NO_RECORD = rf"\A{BYTE_ORDER_MARK}?+(?:\r?\n)*+\z"
 
 # These two hold in well-formed text only. The second captures a cell, without its quotes, up to a comma.
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++)++'
@@ -55,4 +55,4 @@ def _cell_bodies(record: Column) -> Column:
 
 
 def _without_mark(content: Column) -> Column:
-    return F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+    return F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)

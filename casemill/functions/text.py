@@ -17,7 +17,7 @@ WHITE_SPACE = (
 MISSING_NAMES = ("nan", "none", "null", "")
 
 # A character that is neither a space nor cased. Ruling out A to Z first spares most Unicode lookups.
-_UNCASED = rf"[^ {ascii_letters}](?<![\p{{IsLowercase}}\p{{IsUppercase}}\p{{IsTitlecase}}])"
+_UNCASED = rf"[[^ {ascii_letters}]&&[^\p{{IsLowercase}}\p{{IsUppercase}}\p{{IsTitlecase}}]]"
 _WORD_BREAK = "\x01 "
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from casemill.functions.identifiers import fingerprint
 from casemill.functions.similarity import token_set_score
 from casemill.functions.text import word_set
-from casemill.operators.skew import lookup
+from casemill.operators.skew import lookup, shuffle_partitions
 from casemill.schema import UNKNOWN
 from casemill.sources.scratch import materialize
 
@@ -151,6 +151,6 @@ def _every_lane() -> Column:
 
 def _join_lanes(copied: DataFrame, dealt: DataFrame, keys: list[str]) -> DataFrame:
     """A many-to-many join does far more work than its input's size shows, so its tasks are not left to be merged."""
-    tasks = int(copied.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(copied)
     keys = [*keys, "lane"]
     return copied.repartition(tasks, *keys).join(dealt.repartition(tasks, *keys).hint("merge"), keys)

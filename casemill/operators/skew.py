@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key, such as the switchboard's phone, is on a large share of all rows."""
 
+import re
 from collections.abc import Sequence
 from typing import Literal
 
@@ -21,18 +22,22 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether a frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(frame) <= _settings(frame).autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) <= _byte_setting(frame, "spark.sql.autoBroadcastJoinThreshold")
 
 
-def spread(frame: DataFrame, key: str) -> DataFrame:
+def shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal out an input that has fewer file splits than the cluster has cores, ahead of heavy work per row.
 
     A larger input keeps every core busy as it is, and is not shuffled.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(frame) >= cores * _settings(frame).filesMaxPartitionBytes():
+    if estimated_bytes(frame) >= cores * _byte_setting(frame, "spark.sql.files.maxPartitionBytes"):
         return frame
-    return frame.repartition(cores, key)
+    return frame.repartition(cores, *keys)
 
 
 def lane_count(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -43,7 +48,7 @@ def lane_count(rows: DataFrame, keys: Sequence[str]) -> Column:
     """
     key_hash = F.xxhash64(*keys)
     sizes = rows.select(key_hash.alias("key")).sample(_PROBE_SHARE, seed=0).groupBy("key").count()
-    lanes = _LANES_PER_PARTITION * _settings(rows).numShufflePartitions()
+    lanes = _LANES_PER_PARTITION * shuffle_partitions(rows)
     lane_size = sizes.agg(F.greatest(F.sum("count") / lanes, F.lit(_MIN_LANE_ROWS * _PROBE_SHARE))).scalar()
     hot = dict(sizes.select("key", F.ceil(F.col("count") / lane_size).alias("lanes")).where("lanes > 1").collect())
     if not hot:
@@ -81,5 +86,6 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def _settings(frame: DataFrame):
-    return frame.sparkSession._jsparkSession.sessionState().conf()
+def _byte_setting(frame: DataFrame, name: str) -> int:
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", frame.sparkSession.conf.get(name).strip().lower()).groups()
+    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

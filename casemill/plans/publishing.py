@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.errors import PublishError
+from casemill.errors import PublishError, SourceMissingError
 from casemill.operators import reports
 from casemill.plans.modelling import COMPLAINTS, CUSTOMERS
 from casemill.plans.run_log import Counts
@@ -56,13 +56,17 @@ def publish_model(warehouse: Warehouse) -> Counts:
 
 
 def open_for_sql(warehouse: Warehouse) -> None:
-    """Give the catalog whatever it lacks of a warehouse. Without a metastore, a new session starts with nothing."""
-    known, stored = warehouse.catalog.names(), warehouse.tables()
-    for table in stored:
-        if table not in known:
-            warehouse.expose(table)
-    if MONTHLY_SUMMARY in stored and MONTHLY_SUMMARY not in known:
+    """Make a warehouse readable in a new session: the model as last published, and other tables as they stand."""
+    stored = warehouse.tables()
+    if not stored:
+        raise SourceMissingError(f"There are no tables in {warehouse.folder.path}")
+    if MONTHLY_SUMMARY in stored and MONTHLY_SUMMARY not in warehouse.catalog.names():
+        # Without a metastore, the catalog ends with the session that filled it.
+        warehouse.restore_catalog()
         publish_reports(warehouse, refresh_summary=False)
+    for table in set(stored) - {CUSTOMERS, COMPLAINTS, MONTHLY_SUMMARY}:
+        warehouse.read(table).createOrReplaceTempView(table)
+    warehouse.catalog.use()
 
 
 def report_sizes(warehouse: Warehouse) -> DataFrame:

@@ -36,9 +36,9 @@ class Run:
     def __init__(self, warehouse: Warehouse, run_id: str | None = None) -> None:
         self.warehouse = warehouse
         self.run_id = run_id or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        runs = [tag.rpartition(".")[0] for tag in warehouse.tags(RUN_LOG)]
-        if self.run_id in runs and self.run_id != runs[-1]:
-            raise RunOvertakenError(f"Run {self.run_id} cannot resume: run {runs[-1]} has since replaced its tables")
+        runs = [write.tag.rpartition(".")[0] for write in warehouse.current_writes(RUN_LOG)]
+        if self.run_id in runs and self.run_id != runs[0]:
+            raise RunOvertakenError(f"Run {self.run_id} cannot resume: run {runs[0]} has since replaced its tables")
 
     def has_finished(self, phase: str) -> bool:
         return self.warehouse.has_tag(RUN_LOG, self._tag(phase))

@@ -11,6 +11,7 @@ from casemill.functions.measures import total
 from casemill.functions.regions import STANDARD_REGION_RULE, RegionRule
 from casemill.operators.cleaning import clean_columns, drop_repeats
 from casemill.operators.sheets import RECORD_ORDER, merge_sheets, rejected_files, require_sheets, screen_files
+from casemill.operators.skew import spread
 from casemill.operators.turnaround import repair_turnaround, turnaround_counts
 from casemill.plans.run_log import Counts
 from casemill.schema import EXCLUDED_SHEETS
@@ -46,7 +47,7 @@ def stage_sheets(
     excluded_sheets: Sequence[str] = EXCLUDED_SHEETS,
     regions: RegionRule = STANDARD_REGION_RULE,
 ) -> Counts:
-    """Set rejected files aside, and replace the staging table by the cases of all others, in one shuffle."""
+    """Set rejected files aside, and replace the staging table by the cases of all others."""
     require_sheets(files)
 
     def screen() -> Counts:
@@ -55,8 +56,9 @@ def stage_sheets(
         return counts
 
     def load() -> Counts:
-        cases = clean_columns(merge_sheets(files, excluded_sheets), regions)
-        return stage_cases(drop_repeats(cases, RECORD_ORDER), warehouse)
+        # In a small delivery, a single file can hold most of the records.
+        records = spread(merge_sheets(files, excluded_sheets), *RECORD_ORDER)
+        return stage_cases(drop_repeats(clean_columns(records, regions), RECORD_ORDER), warehouse)
 
     file_counts, row_counts = concurrently(warehouse.spark, screen, load)
     return {**file_counts, **row_counts}

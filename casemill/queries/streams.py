@@ -1,11 +1,13 @@
 """Each streaming job, backfilled from a stored table with a stop midway, and the table that it leaves."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casemill.plans.modelling import store_phone_directory
 from casemill.plans.staging import STAGED_CASES
 from casemill.queries import inputs
-from casemill.schema import CASE_ROWS_SCHEMA, COMPLAINT_RECORDS_SCHEMA, SHEET_FILES_SCHEMA
+from casemill.schema import CASE_COLUMNS, CASE_ROWS_SCHEMA, COMPLAINT_RECORDS_SCHEMA, SHEET_FILES_SCHEMA
 from casemill.sources.warehouse import Warehouse
 from casemill.streaming import cases, figures, intake, sessions
 from casemill.streaming.replay import StreamJob, replay
@@ -20,7 +22,7 @@ def stream_sheet_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after every case row has been cleaned, and repeats dropped, on arrival."""
-    return _replay_case_rows(spark, data_dir, intake.stage_new_cases).read(STAGED_CASES)
+    return _replay_case_rows(spark, data_dir, intake.stage_new_cases, CASE_COLUMNS).read(STAGED_CASES)
 
 
 def stream_link_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,33 +36,38 @@ def stream_link_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_regional_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live regional figures after every stored complaint has arrived."""
     target = Warehouse.fresh(spark, "stream")
-    complaints = inputs.complaints(spark, data_dir)
+    columns = ("complaint_id", "customer_id", "region", "status", "turnaround_time")
+    complaints = inputs.complaints(spark, data_dir).select(*columns)
     replay(complaints, COMPLAINT_RECORDS_SCHEMA, "complaint_id", figures.keep_regional_figures, target)
     return figures.regional_figures(target).read()
 
 
 def stream_intake_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries and unusable phones per channel in sliding one-hour windows."""
-    return figures.intake_windows(_replay_case_rows(spark, data_dir, figures.keep_intake_windows)).read()
+    target = _replay_case_rows(spark, data_dir, figures.keep_intake_windows, ["number", "complaint_source"])
+    return figures.intake_windows(target).read()
 
 
 def stream_case_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current status of every case, after its entries have arrived out of order."""
-    return cases.case_statuses(_replay_case_rows(spark, data_dir, cases.keep_case_statuses)).read()
+    target = _replay_case_rows(spark, data_dir, cases.keep_case_statuses, cases.FOLLOWED_COLUMNS)
+    return cases.case_statuses(target).read()
 
 
 def stream_overdue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing alerts for cases that were not entered as resolved within 72 hours."""
-    alerts = cases.overdue_alerts(_replay_case_rows(spark, data_dir, cases.keep_overdue_alerts))
-    return alerts.read().select("first_row_id", "number", "deadline", "resolved_at")
+    target = _replay_case_rows(spark, data_dir, cases.keep_overdue_alerts, cases.FOLLOWED_COLUMNS)
+    return cases.overdue_alerts(target).read().select("first_row_id", "number", "deadline", "resolved_at")
 
 
 def stream_contact_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each phone's bursts of contact."""
-    return sessions.contact_sessions(_replay_case_rows(spark, data_dir, sessions.keep_contact_sessions)).read()
+    target = _replay_case_rows(spark, data_dir, sessions.keep_contact_sessions, ["number"])
+    return sessions.contact_sessions(target).read()
 
 
-def _replay_case_rows(spark: SparkSession, data_dir: str, job: StreamJob) -> Warehouse:
+def _replay_case_rows(spark: SparkSession, data_dir: str, job: StreamJob, columns: Sequence[str]) -> Warehouse:
     target = Warehouse.fresh(spark, "stream")
-    replay(inputs.case_rows(spark, data_dir), CASE_ROWS_SCHEMA, "row_id", job, target)
+    rows = inputs.case_rows(spark, data_dir).select("row_id", "sheet", "entered_at", *columns)
+    replay(rows, CASE_ROWS_SCHEMA, "row_id", job, target)
     return target

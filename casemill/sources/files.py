@@ -13,18 +13,18 @@ class Folder:
         self._files = self._as_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(self._as_path(path)).toString()
 
-    def exists(self) -> bool:
-        return self._files.exists(self._as_path(self.path))
+    def exists(self, name: str = "") -> bool:
+        """Whether this folder exists, or something of that name in it."""
+        return self._files.exists(self._as_path(f"{self.path}/{name}"))
 
     def find(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob pattern, relative to it and sorted."""
-        escaped = "".join(f"\\{letter}" if letter in r"\*?[]{}" else letter for letter in self.path)
-        found = self._files.globStatus(self._as_path(f"{escaped}/{pattern}")) or ()
+        found = self._files.globStatus(self._as_path(f"{self.path}/{pattern}")) or ()
         return sorted(status.getPath().toString().removeprefix(f"{self.path}/") for status in found)
 
     def touch(self, name: str) -> None:
-        """Make a new empty file, and any folders above it."""
-        self._files.create(self._as_path(f"{self.path}/{name}"), False).close()
+        """Make an empty file, and any folders above it, unless it exists."""
+        self._files.createNewFile(self._as_path(f"{self.path}/{name}"))
 
     def move(self, name: str, new_name: str) -> None:
         """Move a file or folder to another place within this folder."""

@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemill.errors import ColumnError
+from casemill.functions.csv_text import BYTE_ORDER_MARK
 from casemill.schema import SHEET_FILES_SCHEMA
 from casemill.sources.files import require_path
 from casemill.sources.scratch import materialize
@@ -20,6 +22,8 @@ from casemill.sources.xlsx import UNREADABLE, Workbook
 
 SourceFormat = Literal["table", "csv", "xlsx"]
 
+_COLUMNS = ("file_id", "workbook", "sheet", "content")
+
 # The file ids that are kept free for the sheets of each workbook.
 _IDS_PER_WORKBOOK = 1 << 14
 
@@ -34,7 +38,10 @@ def read_sheet_source(spark: SparkSession, path: str, source_format: SourceForma
 
 def read_sheet_table(spark: SparkSession, path: str) -> DataFrame:
     """Sheets that were landed in a Parquet table, the form that suits very many small files best."""
-    return spark.read.parquet(require_path(spark, path))
+    files = spark.read.parquet(require_path(spark, path))
+    if not set(_COLUMNS) <= set(files.columns):
+        raise ColumnError(f"{path} is not a table of sheets, which has the columns {', '.join(_COLUMNS)}")
+    return files
 
 
 def read_csv_exports(spark: SparkSession, path: str) -> DataFrame:
@@ -72,11 +79,10 @@ def _file_stem() -> Column:
 
 
 def _export(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["file_id", "workbook", "sheet", "content", "problem"]
     for batch in batches:
         for first_id, workbook, content in batch.itertuples(index=False):
             for file_id, sheet in enumerate(_sheets_as_csv(content), first_id):
-                yield pd.DataFrame([(file_id, workbook, *sheet)], columns=columns)
+                yield pd.DataFrame([(file_id, workbook, *sheet)], columns=[*_COLUMNS, "problem"])
 
 
 def _sheets_as_csv(content: bytes) -> Iterator[tuple[str, str | None, str | None]]:
@@ -86,14 +92,14 @@ def _sheets_as_csv(content: bytes) -> Iterator[tuple[str, str | None, str | None
     except UNREADABLE:
         yield "", None, "unreadable_workbook"
         return
-    if len(book.sheets()) > _IDS_PER_WORKBOOK:
+    if len(book.sheets) > _IDS_PER_WORKBOOK:
         yield "", None, "too_many_sheets"
         return
-    for sheet in book.sheets():
+    for sheet in book.sheets:
         text = io.StringIO()
         try:
             csv.writer(text).writerows(book.rows(sheet))
         except UNREADABLE:
-            yield sheet, None, "unreadable_sheet"
+            yield sheet.name, None, "unreadable_sheet"
         else:
-            yield sheet, text.getvalue(), None
+            yield sheet.name, BYTE_ORDER_MARK + text.getvalue(), None

@@ -10,9 +10,9 @@ one writer at a time.
 import logging
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from typing import Any, Literal, NamedTuple
+from typing import Any, Literal, NamedTuple, Self, get_args
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,25 +29,21 @@ log = logging.getLogger(__name__)
 WriteMode = Literal["replace", "append", "fail"]
 
 _FINISHED = "_SUCCESS"
+_EXPOSED = "_EXPOSED"
+_NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
+_TAG = re.compile(r"[\w.-]*", re.ASCII)
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
     "parquet.bloom.filter.adaptive.enabled": True,
 }
-_NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
-_TAG = re.compile(r"[\w.-]*", re.ASCII)
 
 
 class Write(NamedTuple):
-    """One write to a table, as the name of its folder records it."""
+    """One write to a table. As text, it is the name of its folder."""
 
     serial: int
     mode: str
-    tag: str
-
-    @classmethod
-    def of(cls, path: str) -> "Write":
-        serial, mode, tag = path.split("/")[1].split("-", 2)
-        return cls(int(serial), mode, tag)
+    tag: str = ""
 
     def __str__(self) -> str:
         return f"{self.serial:08d}-{self.mode}-{self.tag}"
@@ -61,10 +57,10 @@ class Warehouse:
         self.namespace = _checked(namespace, _NAME)
         self.folder = Folder(spark, f"{root}/{namespace}")
         self.catalog = Namespace(spark, namespace, self.folder.path)
-        self._schemas: dict[str, StructType] = {}
+        self._schemas: dict[tuple[str, Write], StructType] = {}
 
     @classmethod
-    def fresh(cls, spark: SparkSession, purpose: str) -> "Warehouse":
+    def fresh(cls, spark: SparkSession, purpose: str) -> Self:
         """A new, empty namespace in the shared folder, for a job that was given no target."""
         return cls(spark, f"{shared_folder(spark)}/casemill", f"{purpose}_{uuid.uuid4().hex}")
 
@@ -76,24 +72,24 @@ class Warehouse:
         A write whose ``tag`` the table already has is skipped, which makes a replayed batch harmless. Columns in
         ``searched_by`` get Bloom filters, so that a search for one value skips the row groups without it.
         """
-        if mode not in ("replace", "append", "fail"):
+        if mode not in get_args(WriteMode):
             raise ValueError(f"Unknown write mode {mode!r}: use replace, append or fail")
         if tag and self.has_tag(name, tag):
             return 0
         if mode == "fail" and self.exists(name):
             raise TableExistsError(f"The table {self.namespace}.{name} is already present")
-        if mode == "append" and self.exists(name):
-            frame = _aligned(frame, self.read(name), name)
+        if mode == "append" and (latest := next(self._finished(name), None)):
+            frame = _aligned(frame, self._read(name, [latest]), name)
 
-        path = self._path(name, Write(self.next_serial(name), "append" if mode == "append" else "replace", tag))
+        write = Write(self.next_serial(name), "append" if mode == "append" else "replace", tag)
         options = _WRITE_OPTIONS | {f"parquet.bloom.filter.enabled#{column}": True for column in searched_by}
         written = Observation()
-        frame.observe(written, F.count("*").alias("rows")).write.options(**options).parquet(path)
-        self._schemas[path] = frame.schema
+        frame.observe(written, F.count("*").alias("rows")).write.options(**options).parquet(self._path(name, write))
+        self._schemas[name, write] = frame.schema
         rows = written.get["rows"]
-        log.info("Wrote %d rows and %d columns to %s.%s (%s)", rows, len(frame.columns), self.namespace, name, mode)
+        log.info("Wrote %s.%s (%s): %d rows, %d columns", self.namespace, name, mode, rows, len(frame.columns))
         if log.isEnabledFor(logging.DEBUG):
-            log.debug("First rows of %s: %s", name, self.read(name).take(3))
+            log.debug("First rows: %s", self._read(name, [write]).take(3))
         return rows
 
     def write_all(self, frames: Mapping[str, DataFrame], **options: Any) -> dict[str, int]:
@@ -101,61 +97,78 @@ class Warehouse:
         writes = (partial(self.write, name, frame, **options) for name, frame in frames.items())
         return dict(zip(frames, concurrently(self.spark, *writes), strict=True))
 
-    def read(self, name: str, tag: str = "") -> DataFrame:
-        """The table as it stands now, or just its write with that tag. Later writes do not change the frame."""
-        writes = [write for write in self._history(name) if write.tag == tag] if tag else self.current_writes(name)
-        paths = [self._path(name, write) for write in writes]
-        if not paths:
-            raise SourceMissingError(f"There is no table {name} in {self.folder.path}")
-        schema = self._schemas.get(paths[-1])
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
-
     def store(self, name: str, frame: DataFrame) -> DataFrame:
         """Replace a table and read it back."""
         self.write(name, frame)
         return self.read(name)
 
+    def read(self, name: str, tag: str = "") -> DataFrame:
+        """The table as it stands now, or just its write with that tag. Later writes do not change the frame."""
+        return self._read(name, list(self._finished(name, tag)) if tag else self.current_writes(name))
+
     def exists(self, name: str) -> bool:
-        return bool(self.current_writes(name))
+        return any(self._finished(name))
 
     def tables(self) -> list[str]:
         return [name for name in self.folder.find("*") if _NAME.fullmatch(name) and self.exists(name)]
 
-    def tags(self, name: str) -> list[str]:
-        """The tags of a table's finished writes, oldest first."""
-        return [write.tag for write in self._history(name) if write.tag]
-
     def has_tag(self, name: str, tag: str) -> bool:
-        return _checked(tag, _TAG) in self.tags(name)
+        return any(self._finished(name, _checked(tag, _TAG)))
 
     def current_writes(self, name: str) -> list[Write]:
-        """The writes that make up a table now. Its other folders may be left to a retention policy."""
-        history = self._history(name)
-        start = max((write.serial for write in history if write.mode == "replace"), default=0)
-        return [write for write in history if write.serial >= start]
+        """The writes that make up a table now, newest first. Its other folders may go to a retention policy."""
+        writes = []
+        for write in self._finished(name):
+            writes.append(write)
+            if write.mode == "replace":
+                break
+        return writes
 
     def next_serial(self, name: str) -> int:
         """A number above that of every write to the table so far, finished or not."""
-        return 1 + max((Write.of(path).serial for path in self.folder.find(f"{_checked(name, _NAME)}/*-*")), default=0)
+        return 1 + max((write.serial for write in self._writes(name)), default=0)
 
     def expose(self, name: str) -> None:
-        """Let SQL read a table, as it stands now, by its name."""
+        """Let SQL read a table, as it stands now, by its name. The catalog can point at a single folder only."""
         schema = self.read(name).schema
-        folders = ",".join(map(str, self.current_writes(name)))
-        pattern = f"{{{folders}}}" if "," in folders else folders
-        self.catalog.put_table(name, f"{self.folder.path}/{name}/{pattern}", schema)
+        write, *earlier = self.current_writes(name)
+        if earlier:
+            raise ValueError(f"The table {name} has been appended to: replace it by its own rows to expose it")
+        self.catalog.put_table(name, self._path(name, write), schema)
+        self.folder.touch(f"{name}/{write}/{_EXPOSED}")
+
+    def restore_catalog(self) -> None:
+        """Give the catalog the tables that it has forgotten, each as it was last exposed."""
+        known = self.catalog.names()
+        for name in self.tables():
+            exposed = (write for write in self._finished(name) if self.folder.exists(f"{name}/{write}/{_EXPOSED}"))
+            if name not in known and (write := next(exposed, None)):
+                self.catalog.put_table(name, self._path(name, write), self._read(name, [write]).schema)
 
     def reset(self) -> None:
         """Empty the namespace. Its tables are marked as dropped and their files stay."""
         for name in self.tables():
-            self.folder.touch(f"{name}/{Write(self.next_serial(name), 'drop', '')}/{_FINISHED}")
+            self.folder.touch(f"{name}/{Write(self.next_serial(name), 'drop')}/{_FINISHED}")
         self.catalog.clear()
 
-    def _history(self, name: str) -> list[Write]:
-        """The finished writes since the table was last dropped."""
-        writes = [Write.of(path) for path in self.folder.find(f"{_checked(name, _NAME)}/*-*/{_FINISHED}")]
-        dropped = max((write.serial for write in writes if write.mode == "drop"), default=0)
-        return [write for write in writes if write.serial > dropped]
+    def _writes(self, name: str) -> list[Write]:
+        folders = (path.split("/")[1].split("-", 2) for path in self.folder.find(f"{_checked(name, _NAME)}/*-*-*"))
+        return sorted((Write(int(serial), mode, tag) for serial, mode, tag in folders), reverse=True)
+
+    def _finished(self, name: str, tag: str | None = None) -> Iterator[Write]:
+        """The finished writes since the table was last dropped, newest first, checked only as far as needed."""
+        for write in self._writes(name):
+            if write.mode == "drop":
+                return
+            if tag in (None, write.tag) and self.folder.exists(f"{name}/{write}/{_FINISHED}"):
+                yield write
+
+    def _read(self, name: str, writes: Sequence[Write]) -> DataFrame:
+        if not writes:
+            raise SourceMissingError(f"There is no table {name} in {self.folder.path}")
+        schema = self._schemas.get((name, writes[0]))
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*(self._path(name, write) for write in writes))
 
     def _path(self, name: str, write: Write) -> str:
         return f"{self.folder.path}/{name}/{write}"

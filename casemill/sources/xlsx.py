@@ -8,6 +8,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
+from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -30,6 +31,11 @@ _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^]]*]|\\.')
 _ESCAPED_LETTER = re.compile(r"_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
 
 
+class Sheet(NamedTuple):
+    name: str
+    part: str
+
+
 class Workbook:
     """Gives every cell as the text that an export to CSV would hold, with dates in ISO form."""
 
@@ -37,23 +43,20 @@ class Workbook:
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         book = ElementTree.fromstring(self._archive.read("xl/workbook.xml"))
         targets = {link.get("Id"): link.get("Target") for link in self._part("xl/_rels/workbook.xml.rels")}
-        self._sheet_parts = {
-            sheet.attrib["name"]: posixpath.join("/xl", targets[link]).lstrip("/")
+        self.sheets = [
+            Sheet(sheet.attrib["name"], posixpath.join("/xl", targets[link]).lstrip("/"))
             for sheet in book.iterfind("{*}sheets/{*}sheet")
             for attribute, link in sheet.items()
             if attribute.endswith("}id")
-        }
+        ]
         counts_from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
         self._day_zero = datetime(1904, 1, 1) if counts_from_1904 else datetime(1899, 12, 30)
         self._shared_texts = [_text(item) for item in self._part("xl/sharedStrings.xml")]
         self._date_styles = _date_styles(self._part("xl/styles.xml"))
 
-    def sheets(self) -> list[str]:
-        return list(self._sheet_parts)
-
-    def rows(self, sheet: str) -> Iterator[list[str | None]]:
+    def rows(self, sheet: Sheet) -> Iterator[list[str | None]]:
         """The rows of a sheet that hold any cell, one at a time. Empty cells are None."""
-        with self._archive.open(self._sheet_parts[sheet]) as part:
+        with self._archive.open(sheet.part) as part:
             for _, element in ElementTree.iterparse(part):
                 if not element.tag.endswith("}row"):
                     continue

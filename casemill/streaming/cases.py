@@ -15,6 +15,8 @@ from casemill.sources.keyed_table import KeyedTable
 from casemill.sources.warehouse import Warehouse
 from casemill.streaming.batches import batch_writer, cached
 
+FOLLOWED_COLUMNS = (*CASE_KEY, "status", "resolution_date")
+
 TIME_TO_RESOLVE = timedelta(hours=72)
 
 # The latest entry time seen so far, and the cases whose deadline is yet to pass.
@@ -80,7 +82,7 @@ def _update_alerts(changed: DataFrame, warehouse: Warehouse, tag: str) -> None:
 
 
 def _case_entries(rows: DataFrame) -> DataFrame:
-    entries = clean_columns(rows.select("row_id", "entered_at", *CASE_KEY, "status", "resolution_date"))
+    entries = clean_columns(rows.select("row_id", "entered_at", *FOLLOWED_COLUMNS))
     return entries.where(is_identifiable())
 
 

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from casemill.operators.skew import spread
 from casemill.sources.files import Folder
@@ -15,7 +16,7 @@ from casemill.sources.warehouse import Warehouse
 StreamJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
 
-def watch_folder(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
+def watch_folder(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
     """A stream of the rows of the Parquet files that are moved to anywhere below a folder."""
     reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
     return reader.parquet(path)
@@ -25,7 +26,8 @@ def replay(table: DataFrame, schema: str, row_key: str, job: StreamJob, target:
     """Feed all rows of a table to a streaming job, out of order, in about so many batches.
 
     The job is stopped after the first half of the batches and started again from its saved progress, as it
-    would be by a scheduler, so a backfill also proves that the job can resume.
+    would be by a scheduler, so a backfill also proves that the job can resume. The table is copied to the shared
+    folder first, so pass only those columns of ``schema`` that the job reads.
     """
     spark = table.sparkSession
     folder = Folder(spark, new_shared_path(spark, "replay"))
@@ -36,13 +38,14 @@ def replay(table: DataFrame, schema: str, row_key: str, job: StreamJob, target:
         # An empty delivery still has the job create its tables.
         table.write.parquet(f"{folder.path}/waiting/delivery=0")
 
+    declared = StructType([field for field in StructType.fromDDL(schema) if field.name in table.columns])
     deliveries = folder.find("waiting/delivery=*")
     middle = len(deliveries) // 2
     for arrivals in filter(None, (deliveries[:middle], deliveries[middle:])):
         files = sum(len(folder.find(f"{delivery}/*.parquet")) for delivery in arrivals)
         for delivery in arrivals:
             folder.move(delivery, delivery.replace("waiting/", "inbox/"))
-        stream = watch_folder(spark, f"{folder.path}/inbox", schema, math.ceil(files / len(arrivals)))
+        stream = watch_folder(spark, f"{folder.path}/inbox", declared, math.ceil(files / len(arrivals)))
         query = job(stream, target).trigger(availableNow=True).start()
         try:
             query.awaitTermination()

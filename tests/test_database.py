@@ -26,11 +26,11 @@ def test_the_password_is_not_printed():
 
 @pytest.mark.parametrize(("mode", "save_mode"), [([], "errorifexists"), (["--mode", "replace"], "overwrite")])
 def test_the_command_line_exports_tables_in_batches(spark, warehouse, tmp_path, monkeypatch, mode, save_mode):
-    warehouse.write("customers", spark.range(2))
+    warehouse.write("staged_cases", spark.range(2))
     monkeypatch.setattr(DataFrameWriter, "jdbc", jdbc := Mock())
     monkeypatch.setenv(cli.PASSWORD_VARIABLE, "made-up")
-    command = ["export", "customers", "--target", str(tmp_path / "warehouse"), "--url", URL, "--user", "loader"]
+    command = ["export", "staged_cases", "--target", str(tmp_path / "warehouse"), "--url", URL, "--user", "loader"]
     assert cli.main([*command, *mode]) == 0
     *place, properties = jdbc.call_args.args
-    assert place == [URL, "support.customers", save_mode]
+    assert place == [URL, "support.staged_cases", save_mode]
     assert properties.items() >= {"user": "loader", "password": "made-up", "batchsize": "1000"}.items()

@@ -6,7 +6,14 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from casemill import cli
-from casemill.errors import IntegrityError, NoSheetsError, PublishError, RunOvertakenError, SourceMissingError
+from casemill.errors import (
+    ColumnError,
+    IntegrityError,
+    NoSheetsError,
+    PublishError,
+    RunOvertakenError,
+    SourceMissingError,
+)
 from casemill.plans import full_run as job
 from casemill.plans import publishing
 from casemill.plans.run_log import Run
@@ -112,11 +119,15 @@ def test_a_run_survives_a_stop_at_each_of_its_writes(spark, warehouse, start, mo
     assert spark.table("support.mv_monthly_complaint_summary").count() == 3
 
 
-def test_a_model_that_breaks_its_constraints_is_not_published(warehouse, start, monkeypatch):
+def test_a_model_that_breaks_its_constraints_leaves_the_earlier_one_published(spark, warehouse, start, monkeypatch):
+    start()
     monkeypatch.setattr(job, "repair_complaint_nulls", lambda complaints, _: complaints)
     with pytest.raises(IntegrityError, match="complaints.log_date"):
         start()
-    assert warehouse.catalog.names() == []
+    assert overview(spark) == OVERVIEW
+    warehouse.catalog.clear()
+    publishing.open_for_sql(warehouse)
+    assert overview(spark) == OVERVIEW
 
 
 def test_a_missing_or_empty_source_stops_the_run_before_it_writes(warehouse, start, tmp_path):
@@ -126,6 +137,8 @@ def test_a_missing_or_empty_source_stops_the_run_before_it_writes(warehouse, sta
         start(f"{write_tables(tmp_path / 'empty')}/sheet_files.parquet")
     with pytest.raises(NoSheetsError):
         start(str(tmp_path / "empty"), source_format="xlsx")
+    with pytest.raises(ColumnError, match="not a table of sheets"):
+        start(str(tmp_path / "empty" / "case_rows.parquet"))
     assert warehouse.tables() == []
 
 

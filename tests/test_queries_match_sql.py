@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from casemill.queries import (
@@ -103,18 +105,32 @@ STATEMENTS = {
     streams.stream_contact_sessions: streams_sql.CONTACT_SESSIONS,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+# On the awkward tables every join takes the way that it takes when both sides are large.
+SETTINGS = {"sample_dir": {}, "awkward_dir": {"spark.sql.autoBroadcastJoinThreshold": "-1"}}
 
 
-@each_query
-def test_on_the_sample_tables(spark, sample_dir, query):
-    expected = run_duckdb(STATEMENTS[query], sample_dir)
+def compare(session, query, data_dir: str, settings: dict[str, str]) -> None:
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    expected = run_duckdb(STATEMENTS[query], data_dir)
     assert expected.num_rows > 0
-    assert_same(query(spark, sample_dir), expected)
+    assert_same(query(session, data_dir), expected)
 
 
-@each_query
-def test_on_awkward_tables_without_broadcasts(spark, awkward_dir, without_broadcast, query):
-    expected = run_duckdb(STATEMENTS[query], awkward_dir)
-    assert expected.num_rows > 0
-    assert_same(query(spark, awkward_dir), expected)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Small jobs leave most cores idle, so the selected comparisons run side by side, each in its own session."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool, running = ThreadPoolExecutor(4), {}
+    for case in selected:
+        query, tables = case["query"], case["tables"]
+        data_dir = request.getfixturevalue(tables)
+        running[query, tables] = pool.submit(compare, spark.newSession(), query, data_dir, SETTINGS[tables])
+    yield running
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
+@pytest.mark.parametrize("tables", SETTINGS)
+def test_query_matches_its_sql(comparisons, query, tables):
+    comparisons[query, tables].result()

@@ -61,13 +61,14 @@ def workbook(sheets: dict[str, str], properties: str = "") -> bytes:
     ],
 )
 def test_cell_values(cell, text):
-    assert list(Workbook(workbook({"May": f"<row>{cell}</row>"})).rows("May")) == [[text]]
+    book = Workbook(workbook({"May": f"<row>{cell}</row>"}))
+    assert list(book.rows(book.sheets[0])) == [[text]]
 
 
 def test_skipped_cells_and_the_1904_date_system():
     sheet = '<row r="2"/><row r="7"><c r="B7" s="1"><v>1</v></c><c r="AA7"><v>5</v></c></row>'
     book = Workbook(workbook({"May": sheet}, 'date1904="1"'))
-    assert list(book.rows("May")) == [[None, "1904-01-02 00:00:00", *[None] * 24, "5"]]
+    assert list(book.rows(book.sheets[0])) == [[None, "1904-01-02 00:00:00", *[None] * 24, "5"]]
 
 
 def test_a_folder_of_workbooks_is_read_in_order_past_damaged_ones(spark, tmp_path):

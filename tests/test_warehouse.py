@@ -63,13 +63,19 @@ def test_sql_sees_a_table_as_it_was_last_exposed(spark, warehouse):
 
     warehouse.write("numbers", spark.range(1))
     warehouse.expose("numbers")
-    warehouse.write("numbers", spark.range(1, 2), "append")
+    warehouse.write("numbers", spark.range(2))
+    assert seen() == [(0,)]
+    warehouse.catalog.clear()
+    warehouse.restore_catalog()
     assert seen() == [(0,)]
     warehouse.expose("numbers")
     assert seen() == [(0,), (1,)]
     warehouse.write("numbers", frame(spark, NOTES, [(5, "wider")]))
     warehouse.expose("numbers")
     assert seen() == [(5, "wider")]
+    warehouse.write("numbers", frame(spark, NOTES, []), "append")
+    with pytest.raises(ValueError, match="appended"):
+        warehouse.expose("numbers")
 
 
 def test_reset_empties_one_namespace_and_removes_no_file(spark, warehouse, tmp_path):
