@@ -43,8 +43,21 @@ def tidy_text(text: Column) -> Column:
 
 def tidy_name(name: Column) -> Column:
     """Like ``tidy_text``, except that a missing name becomes Unknown."""
-    is_given = ~F.lower(strip_space(name)).isin(*MISSING_NAMES)
-    return F.when(is_given, tidy_text(name)).otherwise(UNKNOWN)
+    # The one-element array has the name tidied once. Spark would repeat that work in each branch.
+    tidied = F.array(tidy_text(name))
+    return F.transform(tidied, lambda text: F.when(~F.lower(text).isin(*MISSING_NAMES), text).otherwise(UNKNOWN))[0]
+
+
+def tidy_text_keys(texts: Column) -> Column:
+    """For an array of cells, texts that are equal exactly where their ``tidy_text`` is, but far cheaper for ASCII."""
+
+    def is_ascii(text: Column) -> Column:
+        return F.octet_length(text) == F.length(text)
+
+    stripped = F.transform(texts, strip_space)
+    titled = F.transform(stripped, lambda text: F.when(is_ascii(text), text).otherwise(title_case(text)))
+    # The test is made again because title case can give ASCII, as it gives Ss for ß.
+    return F.transform(titled, lambda text: F.when(is_ascii(text), F.lower(text)).otherwise(text))
 
 
 def word_set(text: Column) -> Column:

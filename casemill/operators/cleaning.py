@@ -10,7 +10,7 @@ from casemill.functions.cells import cell_text, parse_date, parse_whole_number
 from casemill.functions.identifiers import fingerprint
 from casemill.functions.phones import format_phone
 from casemill.functions.regions import STANDARD_REGION_RULE, RegionRule
-from casemill.functions.text import strip_space, tidy_name, tidy_text
+from casemill.functions.text import strip_space, tidy_name, tidy_text, tidy_text_keys
 from casemill.operators.sheets import is_excluded
 from casemill.schema import EXCLUDED_SHEETS
 
@@ -52,21 +52,33 @@ def clean_columns(rows: DataFrame, regions: RegionRule = STANDARD_REGION_RULE) -
     return _apply(rows, {**TEXT_RULES, **VALUE_RULES, "region": lambda cell: regions.correct(tidy_text(cell))})
 
 
-def drop_repeats(cases: DataFrame, order: Sequence[str], keep: Sequence[str] | None = None) -> DataFrame:
+def clean_for_comparison(
+    rows: DataFrame, keep: Sequence[str] = (), regions: RegionRule = STANDARD_REGION_RULE
+) -> DataFrame:
+    """Clean the columns in ``keep``, and replace the others by one fingerprint, ``rest``, of their cleaned values.
+
+    This is for jobs that only need to know which rows are the same: it shuffles 32 bytes in place of the texts.
+    """
+    others = [name for name in content_columns(rows) if name not in keep]
+    has_rule = {*TEXT_RULES, *VALUE_RULES, "region"}
+    plain = [name for name in others if name not in has_rule and isinstance(rows.schema[name].dataType, StringType)]
+    keys = tidy_text_keys(F.array(*map(_column, plain)).cast("array<string>"))
+    cleaned = clean_columns(rows.withColumn("rest", keys).drop(*plain), regions)
+    rest = fingerprint("rest", *(_column(name) for name in others if name not in plain))
+    return cleaned.withColumn("rest", rest).drop(*others)
+
+
+def drop_repeats(cases: DataFrame, order: Sequence[str]) -> DataFrame:
     """One row per distinct case, with the ``order`` columns of its first entry and its number of ``copies``.
 
-    This is an aggregation, so a row that is repeated very often collapses in each task before the shuffle. If
-    only the columns in ``keep`` are wanted, the others still count but cross the shuffle as one fingerprint.
+    This is an aggregation, so a row that is repeated very often collapses in each task before the shuffle.
     """
-    content = content_columns(cases)
-    kept = content if keep is None else list(keep)
-    others = [name for name in content if name not in kept]
-    groups = cases.groupBy(*kept, fingerprint(*others)) if others else cases.groupBy(*kept)
-    copies = F.count("*").alias("copies")
+    content = [_column(name) for name in content_columns(cases)]
+    groups, copies = cases.groupBy(*content), F.count("*").alias("copies")
     if len(order) == 1:
         # A plain minimum is aggregated by hashing, while that of a struct needs a sort.
-        return groups.agg(F.min(order[0]).alias(order[0]), copies).select(*order, *kept, "copies")
-    return groups.agg(F.min(F.struct(*order)).alias("first"), copies).select("first.*", *kept, "copies")
+        return groups.agg(F.min(order[0]).alias(order[0]), copies).select(*order, *content, "copies")
+    return groups.agg(F.min(F.struct(*order)).alias("first"), copies).select("first.*", *content, "copies")
 
 
 def clean_cases(
@@ -75,10 +87,15 @@ def clean_cases(
     excluded_sheets: Sequence[str] = EXCLUDED_SHEETS,
     regions: RegionRule = STANDARD_REGION_RULE,
 ) -> DataFrame:
-    """Cleaned, distinct cases from stacked sheets, each under its lowest ``row_id`` and with its ``copies``."""
+    """Cleaned, distinct cases from stacked sheets, each under its lowest ``row_id`` and with its ``copies``.
+
+    With ``keep``, only those columns are returned, although all of them still tell cases apart.
+    """
     if "sheet" in rows.columns:
         rows = rows.where(~is_excluded(excluded_sheets))
-    return drop_repeats(clean_columns(rows, regions), ["row_id"], keep)
+    if keep is None:
+        return drop_repeats(clean_columns(rows, regions), ["row_id"])
+    return drop_repeats(clean_for_comparison(rows, keep, regions), ["row_id"]).drop("rest")
 
 
 def content_columns(rows: DataFrame) -> list[str]:
@@ -89,7 +106,12 @@ def content_columns(rows: DataFrame) -> list[str]:
 def _apply(rows: DataFrame, rules: dict[str, Rule]) -> DataFrame:
     cleaned = {}
     for name in content_columns(rows):
-        cell, kind = F.col(f"`{name}`"), rows.schema[name].dataType
+        cell, kind = _column(name), rows.schema[name].dataType
         if name in rules or isinstance(kind, StringType):
             cleaned[name] = rules.get(name, tidy_text)(cell_text(cell, kind))
     return rows.withColumns(cleaned)
+
+
+def _column(name: str) -> Column:
+    """A column whose name, coming from a header, may hold dots."""
+    return F.col(f"`{name.replace('`', '``')}`")

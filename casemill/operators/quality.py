@@ -11,7 +11,7 @@ from casemill.functions.identifiers import fingerprint
 from casemill.functions.measures import is_resolved, total
 from casemill.functions.phones import format_phone
 from casemill.functions.text import strip_space
-from casemill.operators.cleaning import clean_columns, content_columns
+from casemill.operators.cleaning import clean_columns, clean_for_comparison, content_columns
 from casemill.operators.merging import is_identifiable
 from casemill.operators.sheets import is_excluded
 from casemill.operators.skew import lookup
@@ -66,9 +66,9 @@ def audit_trail(rows: DataFrame) -> DataFrame:
 
 def duplicate_cases(rows: DataFrame, excluded_sheets: Sequence[str] = EXCLUDED_SHEETS) -> DataFrame:
     """Each case that was entered more than once: how often, on how many sheets and in how many typed forms."""
-    content = fingerprint(*content_columns(rows))
-    cases = clean_columns(rows.where(~is_excluded(excluded_sheets)).withColumn("typed", content))
-    groups = cases.groupBy(content.alias("case")).agg(
+    typed = rows.where(~is_excluded(excluded_sheets)).withColumn("typed", fingerprint(*content_columns(rows)))
+    cases = clean_for_comparison(typed, keep=["typed"])
+    groups = cases.groupBy(F.col("rest").alias("case")).agg(
         F.min("row_id").alias("kept_row_id"),
         F.max("row_id").alias("last_row_id"),
         F.count("*").alias("copies"),
@@ -80,8 +80,8 @@ def duplicate_cases(rows: DataFrame, excluded_sheets: Sequence[str] = EXCLUDED_S
 
 def rejected_cases(rows: DataFrame, excluded_sheets: Sequence[str] = EXCLUDED_SHEETS) -> DataFrame:
     """The raw rows that do not become a complaint, with a ``reason`` and, for a repeat, its ``kept_row_id``."""
-    cases = clean_columns(rows.where(~is_excluded(excluded_sheets)))
-    entries = materialize(cases.select("row_id", fingerprint(*content_columns(rows)).alias("case")))
+    cases = clean_for_comparison(rows.where(~is_excluded(excluded_sheets)))
+    entries = materialize(cases.select("row_id", F.col("rest").alias("case")))
     groups = entries.groupBy("case").agg(F.min("row_id").alias("kept_row_id"), F.count("*").alias("copies"))
     repeated = lookup(entries, groups.where("copies > 1"), ["case"], ["row_id"], "inner")
     repeats = repeated.where("row_id > kept_row_id").select("row_id", "kept_row_id")

@@ -8,6 +8,7 @@ from casemill.operators.cleaning import clean_cases
 from casemill.operators.merging import OUTCOME_COLUMNS
 from casemill.plans import staging, upkeep
 from casemill.plans.modelling import COMPLAINTS, CUSTOMERS
+from casemill.plans.run_log import Run
 from casemill.queries import inputs
 from casemill.schema import CALLER_DETAILS
 from casemill.sources.warehouse import Warehouse
@@ -26,8 +27,8 @@ def sync_second_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of both tables after their required columns are filled, with stored and new ids side by side."""
     target = Warehouse.fresh(spark, "repair")
-    records = inputs.customer_records(spark, data_dir)
-    upkeep.repair_nulls(records, inputs.complaints(spark, data_dir), target, inputs.RUN_DATE)
+    records, complaints = inputs.customer_records(spark, data_dir), inputs.complaints(spark, data_dir)
+    Run(target).phase("repair_nulls", lambda: upkeep.repair_nulls(records, complaints, target, inputs.RUN_DATE))
     stored_id = F.col("customer_id").alias("stored_customer_id")
     customers = target.read(CUSTOMERS).join(records.select("record_id", stored_id), "record_id")
     both = upkeep.stack_tables(customers, target.read(COMPLAINTS).select("*", stored_id))

@@ -13,8 +13,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # The JVM never compiles a longer method, and cleaning all columns in one generated method would exceed it.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One run generates more classes than the default 100, so repeated runs would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every expression makes building the wide cleaning plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

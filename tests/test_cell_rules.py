@@ -2,6 +2,7 @@
 
 import re
 from datetime import date, timedelta
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -14,7 +15,7 @@ from casemill.functions.measures import month_label_sql, percentage_sql
 from casemill.functions.phones import format_phone
 from casemill.functions.regions import OFFICIAL_REGIONS, RegionRule
 from casemill.functions.similarity import common_length, score_texts, token_set_score
-from casemill.functions.text import WHITE_SPACE, strip_space, tidy_name, tidy_text, title_case
+from casemill.functions.text import WHITE_SPACE, strip_space, tidy_name, tidy_text, tidy_text_keys, title_case
 from tests.support import frame, rows
 
 on_spark = settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -53,6 +54,13 @@ def test_tidy_text_agrees_with_python(spark, cells):
     assert apply(spark, tidy_text, cells) == {cell: cell.strip().title() for cell in cells}
 
 
+def test_text_keys_are_equal_exactly_where_tidied_texts_are(spark):
+    cells = ["".join(letters) for size in range(4) for letters in product("sSßiIİı\u0307 \xa0'éÉ", repeat=size)]
+    keys = apply(spark, lambda cell: tidy_text_keys(F.array(cell))[0], cells)
+    pairs = {(keys[cell], cell.strip().title()) for cell in cells}
+    assert len(pairs) == len({key for key, _ in pairs}) == len({tidied for _, tidied in pairs})
+
+
 def test_long_text_is_cleaned_to_its_end(spark):
     text = "it's  the 3rd call, \r\n" * 20_000
     check(spark, tidy_text, {text: text.strip().title()})
