@@ -1,22 +1,22 @@
-"""Customers with the same birth date and branch whose names are alike, found without comparing all pairs.
+"""Customers with the same birth date and branch whose names are alike, found by equi-joins on signatures.
 
 No pair is missed, because each step only rules out pairs that provably score too low:
 
 1. Names with the same words score alike against any other, so each set of words is handled once.
-2. The letter pairs of a name, with a space around each word, do not depend on word order. If two names score
-   ``t`` or more, at most ``3 * (100 - t) %`` of the shorter one's length in letter pairs are absent from the
-   longer. The shorter therefore asks for just one more than that, rarest first, in an equi-join.
-3. The letters that two names share bound their score from above, which settles most pairs inside that join.
+2. Two similar names share a signature. Either they have a word in common, or their score is that of their sorted
+   texts, and then above 75 there are fewer than two stray letters for every three that match. Somewhere four
+   matching letters therefore follow each other in one name, with at most one letter among them in the other.
+3. Bit masks of the letters and words bound the score from above, which settles most pairs inside that join.
 4. What is left is scored exactly.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.identifiers import fingerprint
 from casemill.functions.similarity import token_set_score
 from casemill.functions.text import word_set
-from casemill.operators.skew import lookup, shuffle_partitions
+from casemill.operators.skew import join_many, lookup
 from casemill.schema import UNKNOWN
 from casemill.sources.scratch import materialize
 
@@ -25,8 +25,8 @@ NAME_THRESHOLD = 80
 # What staff enter when a caller's birth date is not known.
 PLACEHOLDER_BIRTH_DATE = "1900-01-01"
 
-# A join key that more rows have is cut into lanes of this size, which run in different tasks.
-_LANE_ROWS = 1000
+# Each mask is made under several hashes, because a collision in it only ever loosens the bound.
+_SEEDS = range(3)
 
 
 def comparable_names(customers: DataFrame) -> DataFrame:
@@ -45,43 +45,37 @@ def comparable_names(customers: DataFrame) -> DataFrame:
 def similar_names(named: DataFrame, threshold: int = NAME_THRESHOLD) -> DataFrame:
     """Each pair of different ``comparable_names`` in a block that reaches the threshold, once, with its score."""
     if not 67 <= threshold <= 100:
-        raise ValueError("The threshold must be from 67 to 100: names that score less need not share a letter pair")
-    names = _described(named.select("block", "name_id", "words").distinct())
-    padded = F.concat(F.lit(" "), "name.text", F.lit(" "))
-    letter_pairs = F.transform(F.sequence(F.lit(1), F.col("name.length") + 1), lambda at: F.substring(padded, at, 2))
-    entries = names.withColumn("letter_pair", F.explode(F.array_distinct(letter_pairs)))
-    keys = ["block", "letter_pair"]
-    offers = lookup(entries, entries.groupBy(*keys).count(), keys, ["name_id"])
-
-    rarest_first = Window.partitionBy("name_id").orderBy("count", "letter_pair")
-    may_be_absent = F.floor(3 * (100 - threshold) * F.col("name.length") / 100)
-    asks = offers.withColumn("place", F.row_number().over(rarest_first)).where(F.col("place") <= may_be_absent + 1)
-    shorter = asks.where("count > 1").select(*keys, F.col("name").alias("a"), _every_lane())
-    longer = offers.where("count > 1").select(*keys, F.col("name").alias("b"), _own_lane("name_id"))
-    candidates = _join_lanes(shorter, longer, keys).where(_may_reach(F.col("a"), F.col("b"), threshold))
-
-    pairs = candidates.selectExpr("a.name_id AS name_a", "b.name_id AS name_b", "a.text AS a", "b.text AS b").distinct()
-    return pairs.select("name_a", "name_b", token_set_score("a", "b").alias("score")).where(F.col("score") >= threshold)
+        raise ValueError("The threshold must be from 67 to 100: names that score less need not share a signature")
+    names = named.select("block", "name_id", "words").distinct().withColumn("text", F.array_join("words", " "))
+    masked = materialize(_with_masks(names))
+    # From 67 up to 75, the same argument promises three letters.
+    run_length = 4 if threshold > 75 else 3
+    plain, gapped = _signatures(masked, "a", run_length, gaps=False), _signatures(masked, "b", run_length, gaps=True)
+    met = join_many(plain, gapped, ["signature"], salt="name_id_b").where(_may_reach(threshold))
+
+    # Storing the candidates keeps Spark from moving the slower conditions below into that join.
+    ids = ("name_id_a", "name_id_b")
+    pairs = materialize(met.select(F.least(*ids).alias("name_a"), F.greatest(*ids).alias("name_b")).distinct())
+    for side in "ab":
+        texts = masked.selectExpr(f"name_id AS name_{side}", f"block AS block_{side}", f"text AS text_{side}")
+        pairs = pairs.join(texts, f"name_{side}")
+    score = token_set_score("text_a", "text_b").alias("score")
+    scored = pairs.where("name_a <> name_b AND block_a = block_b").select("name_a", "name_b", score)
+    return scored.where(F.col("score") >= threshold)
 
 
 def similar_customers(customers: DataFrame, threshold: int = NAME_THRESHOLD) -> DataFrame:
     """Every pair of customers who are probably one person, smaller id first, and whether they share a phone."""
     named = comparable_names(customers)
-    bearers = named.groupBy("name_id").count()
-    namesakes = bearers.where("count > 1").selectExpr("name_id AS name_a", "name_id AS name_b", "100D AS score")
-    name_pairs = similar_names(named, threshold).unionByName(namesakes)
-
-    customer = F.struct("customer_id", "number")
-    firsts = (
-        name_pairs.join(bearers.withColumnRenamed("name_id", "name_b"), "name_b")
-        .join(named.select(F.col("name_id").alias("name_a"), customer.alias("a")), "name_a")
-        .select("name_a", "name_b", "score", "a", _every_lane())
-    )
-    seconds = lookup(named, bearers, ["name_id"], ["customer_id"]).select(
-        F.col("name_id").alias("name_b"), customer.alias("b"), _own_lane("customer_id")
+    shared_names = named.groupBy("name_id").count().where("count > 1")
+    namesakes = shared_names.selectExpr("name_id AS name_a", "name_id AS name_b", "100D AS score")
+    firsts, seconds = (
+        named.select(F.col("name_id").alias(f"name_{side}"), F.struct("customer_id", "number").alias(side))
+        for side in "ab"
     )
+    halves = similar_names(named, threshold).unionByName(namesakes).join(firsts, "name_a")
+    pairs = join_many(halves, seconds, ["name_b"], salt="b").where("name_a <> name_b OR a.customer_id < b.customer_id")
     ids = ("a.customer_id", "b.customer_id")
-    pairs = _join_lanes(firsts, seconds, ["name_b"]).where("name_a <> name_b OR a.customer_id < b.customer_id")
     return pairs.select(
         F.least(*ids).alias("customer_id_a"),
         F.greatest(*ids).alias("customer_id_b"),
@@ -90,67 +84,66 @@ def similar_customers(customers: DataFrame, threshold: int = NAME_THRESHOLD) ->
     )
 
 
-def _described(names: DataFrame) -> DataFrame:
-    """Add the struct ``name`` with what ``_may_reach`` needs. Repeats of a letter are numbered, to make a set."""
-    texts = names.withColumn("text", F.array_join("words", " "))
-    coded = texts.withColumn("codes", F.sort_array(F.transform(F.split("text", ""), F.ascii)))
-    letters = F.transform(
-        "codes", lambda code, at: F.shiftleft(code.cast("bigint"), 32) + at - F.array_position("codes", code)
-    )
-    name = F.struct(
-        F.length("text").alias("length"),
-        _bits("letters").alias("letter_bits"),
-        _bits("words").alias("word_bits"),
-        "name_id",
-        "text",
-        "words",
-        "letters",
-    )
-    return coded.withColumn("letters", letters).select("block", "name_id", name.alias("name"))
+def _with_masks(names: DataFrame) -> DataFrame:
+    """Add each name's ``length`` and the masks of two sets that have one item per character.
+
+    In ``letters`` an item is a letter and which of its repeats it is. In ``places`` it is a word and a place in it.
+    """
+
+    def numbered(code: Column, at: Column) -> Column:
+        return F.hash(code, at - F.array_position("codes", code))
+
+    def places(word: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.length(word)), lambda place: F.hash(word, place))
 
+    coded = names.withColumn("codes", F.sort_array(F.transform(F.split("text", ""), F.ascii)))
+    sets = {"letters": F.transform("codes", numbered), "places": F.flatten(F.transform("words", places))}
+    masks = {f"{items}{seed}": _bits(items, seed) for items in sets for seed in _SEEDS}
+    return coded.withColumns(sets).withColumns({"length": F.length("text"), **masks}).drop("codes", *sets)
 
-def _bits(items: str) -> Column:
+
+def _bits(items: str, seed: int) -> Column:
     """A set hashed into 64 bits. Each bit that another set lacks stands for at least one item that it lacks."""
-    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
-    return F.aggregate(items, zero, lambda bits, item: bits.bitwiseOR(F.call_function("shiftleft", one, F.hash(item))))
 
+    def add(bits: Column, item: Column) -> Column:
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(F.lit(seed), item)))
 
-def _may_reach(a: Column, b: Column, threshold: int) -> Column:
-    """Whether ``a`` is the shorter name and upper bounds of the score reach the threshold, cheapest bound first."""
+    return F.aggregate(items, F.lit(0).cast("bigint"), add)
 
-    def at_most_shared(own: Column, other: Column) -> Column:
-        return own["length"] - F.bit_count(own["letter_bits"].bitwiseAND(F.bitwise_not(other["letter_bits"])))
 
-    def as_whole_texts(common: Column) -> Column:
-        return 200 * common >= threshold * (a["length"] + b["length"])
+def _signatures(masked: DataFrame, side: str, run_length: int, gaps: bool) -> DataFrame:
+    """One side of the join: a hash of the block with each word and run of letters, beside the name's masks.
 
-    def by_shared_words(common: Column) -> Column:
-        return (200 - threshold) * common >= threshold * a["length"]
+    With ``gaps``, a run may also skip one letter. Line breaks, which no word holds, mark both ends of the text.
+    """
+    padded = F.concat(F.lit("\n"), "text", F.lit("\n" * (run_length - 2)))
 
-    roughly = F.least(at_most_shared(a, b), at_most_shared(b, a))
-    shared_letters = F.size(F.array_intersect(a["letters"], b["letters"]))
-    shared_words = F.length(F.array_join(F.array_intersect(a["words"], b["words"]), " "))
-    may_share_word = a["word_bits"].bitwiseAND(b["word_bits"]) != 0
-    is_close = (as_whole_texts(roughly) & as_whole_texts(shared_letters)) | (
-        may_share_word & by_shared_words(roughly) & by_shared_words(shared_words)
-    )
-    return (a["length"] <= b["length"]) & is_close & ((a["length"] < b["length"]) | (a["text"] < b["text"]))
+    def runs(length: int) -> Column:
+        return F.transform(
+            F.sequence(F.lit(1), F.greatest(F.length(padded) - length + 1, F.lit(1))),
+            lambda at: F.substring(padded, at, length),
+        )
 
+    def skipping(place: int) -> Column:
+        return F.transform(runs(run_length + 1), lambda run: F.overlay(run, F.lit(""), place, 1))
 
-def _lanes() -> Column:
-    return F.ceil(F.col("count") / _LANE_ROWS).cast("int")
+    gapped = map(skipping, range(2, run_length + 1)) if gaps else ()
+    pieces = masked.withColumn("piece", F.explode(F.array_distinct(F.concat("words", runs(run_length), *gapped))))
+    traits = (F.col(name).alias(f"{name}_{side}") for name in masked.drop("block", "words", "text").columns)
+    return pieces.select(F.xxhash64("block", "piece").alias("signature"), *traits)
 
 
-def _own_lane(salt: str) -> Column:
-    return F.pmod(F.hash(salt), _lanes()).alias("lane")
+def _may_reach(threshold: int) -> Column:
+    """Whether ``a`` and ``b`` may reach the threshold against each other, or either against their shared words."""
 
+    def at_most_shared(items: str, own: str, other: str) -> Column:
+        absent = (F.expr(f"bit_count({items}{seed}_{own} & ~{items}{seed}_{other})") for seed in _SEEDS)
+        return F.col(f"length_{own}") - F.greatest(*absent)
 
-def _every_lane() -> Column:
-    return F.explode(F.sequence(F.lit(0), _lanes() - 1)).alias("lane")
+    def by_letters(own: str, other: str) -> Column:
+        return 200 * at_most_shared("letters", own, other) >= threshold * (F.col("length_a") + F.col("length_b"))
 
+    def by_words(own: str, other: str) -> Column:
+        return (200 - threshold) * at_most_shared("places", own, other) >= threshold * F.col(f"length_{own}")
 
-def _join_lanes(copied: DataFrame, dealt: DataFrame, keys: list[str]) -> DataFrame:
-    """A many-to-many join does far more work than its input's size shows, so its tasks are not left to be merged."""
-    tasks = shuffle_partitions(copied)
-    keys = [*keys, "lane"]
-    return copied.repartition(tasks, *keys).join(dealt.repartition(tasks, *keys).hint("merge"), keys)
+    return (by_letters("a", "b") & by_letters("b", "a")) | by_words("a", "b") | by_words("b", "a")

@@ -7,6 +7,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casemill.sources.scratch import materialize
+
 # A hot key is cut into lanes of a quarter of an average shuffle partition, but never of only a few rows.
 _LANES_PER_PARTITION = 4
 _MIN_LANE_ROWS = 1000
@@ -25,10 +27,6 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= _byte_setting(frame, "spark.sql.autoBroadcastJoinThreshold")
 
 
-def shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal out an input that has fewer file splits than the cluster has cores, ahead of heavy work per row.
 
@@ -48,7 +46,7 @@ def lane_count(rows: DataFrame, keys: Sequence[str]) -> Column:
     """
     key_hash = F.xxhash64(*keys)
     sizes = rows.select(key_hash.alias("key")).sample(_PROBE_SHARE, seed=0).groupBy("key").count()
-    lanes = _LANES_PER_PARTITION * shuffle_partitions(rows)
+    lanes = _LANES_PER_PARTITION * _shuffle_partitions(rows)
     lane_size = sizes.agg(F.greatest(F.sum("count") / lanes, F.lit(_MIN_LANE_ROWS * _PROBE_SHARE))).scalar()
     hot = dict(sizes.select("key", F.ceil(F.col("count") / lane_size).alias("lanes")).where("lanes > 1").collect())
     if not hot:
@@ -80,12 +78,34 @@ def lookup(
     return dealt.join(copied, [*keys, "_lane"], how).select(*columns)
 
 
+def join_many(copied: DataFrame, dealt: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
+    """An inner join in which a key may have very many rows on both sides.
+
+    The rows that a crowded key has in ``dealt`` are cut into lanes of fixed size, and its rows in ``copied`` go to
+    every lane. Such a join does far more work than its input's size shows, so its tasks are not left to be merged.
+    """
+    lanes = F.ceil(F.count("*") / _MIN_LANE_ROWS).cast("int").alias("_lanes")
+    crowded = materialize(dealt.groupBy(*keys).agg(lanes).where("_lanes > 1"))
+
+    def placed(rows: DataFrame, lane: Column) -> DataFrame:
+        counted = lookup(rows, crowded, keys, salt=rows.columns).fillna({"_lanes": 1})
+        return counted.withColumn("_lane", lane).drop("_lanes").repartition(_shuffle_partitions(rows), *keys, "_lane")
+
+    everywhere = placed(copied, F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
+    once = placed(dealt, F.pmod(F.hash(salt), "_lanes"))
+    return everywhere.join(once.hint("merge"), [*keys, "_lane"]).drop("_lane")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key. Spark keeps one row per key in each task before it shuffles."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def _shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _byte_setting(frame: DataFrame, name: str) -> int:
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", frame.sparkSession.conf.get(name).strip().lower()).groups()
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

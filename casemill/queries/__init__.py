@@ -3,6 +3,6 @@
 Each takes ``(spark, data_dir)`` and returns a DataFrame. ``data_dir`` holds the tables that ``inputs`` describes.
 A query that writes does so to a new namespace in the cluster's shared folder, and never changes its input.
 
-Beside each module, one ending in ``_sql`` states the same results in plain DuckDB SQL, which the tests hold the
-Spark jobs to.
+Where plain SQL can state a module's results, the module beside it that ends in ``_sql`` does so for DuckDB. The
+tests hold the Spark jobs to those statements.
 """

@@ -8,10 +8,13 @@ from itertools import combinations
 import pytest
 
 from casemill.functions.similarity import score_texts
-from casemill.operators import name_matching
+from casemill.operators import name_matching, skew
 from casemill.operators.components import connected_groups
 from tests.support import frame, rows
 
+# Pairs of these score exactly 80, with their stray letters spread so as to leave the fewest signatures.
+BORDERLINE = ["pq", "pXq", "pqrs", "pqXYrs", "pqXrs", "pqYrs", "pqrstuvw", "pqXYrstXYuvw", "pXqrXstXuvXw", "p"]
+
 
 def brute_force_groups(links) -> set[frozenset]:
     sharing = defaultdict(set)
@@ -57,8 +60,8 @@ def mangled_names(count: int) -> list[str]:
 
 @pytest.mark.parametrize("threshold", [67, 80, 95])
 def test_no_similar_pair_in_a_crowded_block_is_missed(spark, monkeypatch, threshold):
-    monkeypatch.setattr(name_matching, "_LANE_ROWS", 3)
-    people = {f"C{n:03d}": name for n, name in enumerate(mangled_names(400) + ["Ama Kofi"] * 10)}
+    monkeypatch.setattr(skew, "_MIN_LANE_ROWS", 3)
+    people = {f"C{n:03d}": name for n, name in enumerate(mangled_names(400) + ["Ama Kofi"] * 10 + BORDERLINE)}
     block = {"date_of_birth": date(1990, 1, 1), "branch": "Main"}
     customers = frame(spark, "customer_records", [{"customer_id": key, "name": people[key], **block} for key in people])
     scores = ((a, b, score_texts(people[a], people[b])) for a, b in combinations(people, 2))
