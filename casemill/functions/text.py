@@ -29,7 +29,7 @@ def strip_space(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalize every run of cased letters: ``o'neil`` gives ``O'Neil`` and ``3rd FLOOR`` gives ``3Rd Floor``.
 
-    ``initcap`` starts a word only after a space, so a marked space is put after every other uncased character
+    ``initcap`` starts a word only after a space, so a marked space is put after all other uncased characters
     and taken out again afterwards. The mark is itself uncased, so text that holds it is unharmed.
     """
     marked = F.regexp_replace(text, _UNCASED, "$0" + _WORD_BREAK)

@@ -1 +1 @@
-"""DataFrame transformations. They read no source and write no target."""
+"""DataFrame transformations. They write no target table, though a few store a step in scratch space."""

@@ -24,22 +24,20 @@ MONTHLY_SUMMARY = "mv_monthly_complaint_summary"
 _COMPLAINT_KEYS = ("complaint_id", "row_id", "file_id", "row_no")
 
 
-def publish_reports(warehouse: Warehouse, refresh_summary: bool = True) -> Counts:
+def publish_reports(warehouse: Warehouse) -> Counts:
     """Create or replace the report views and the stored summary over the exposed customers and complaints.
 
-    A report that fails does not hold up the others; afterwards the error names each one that did. Without
-    ``refresh_summary``, a summary that is already stored is only made readable.
+    A report that fails does not hold up the others; afterwards the error names each one that did.
     """
     failures = {}
     statements = _statements(warehouse)
     for name, statement in statements.items():
         try:
-            if name != MONTHLY_SUMMARY:
-                warehouse.catalog.put_view(name, statement)
-                continue
-            if refresh_summary or not warehouse.exists(name):
+            if name == MONTHLY_SUMMARY:
                 warehouse.write(name, warehouse.spark.sql(statement))
-            warehouse.expose(name)
+                warehouse.expose(name)
+            else:
+                warehouse.catalog.put_view(name, statement)
         except (PySparkException, Py4JJavaError) as error:
             log.error("Could not publish %s: %s", name, error)
             failures[name] = error
@@ -63,7 +61,9 @@ def open_for_sql(warehouse: Warehouse) -> None:
     if MONTHLY_SUMMARY in stored and MONTHLY_SUMMARY not in warehouse.catalog.names():
         # Without a metastore, the catalog ends with the session that filled it.
         warehouse.restore_catalog()
-        publish_reports(warehouse, refresh_summary=False)
+        for name, statement in _statements(warehouse).items():
+            if name != MONTHLY_SUMMARY:
+                warehouse.catalog.put_view(name, statement)
     for table in set(stored) - {CUSTOMERS, COMPLAINTS, MONTHLY_SUMMARY}:
         warehouse.read(table).createOrReplaceTempView(table)
     warehouse.catalog.use()

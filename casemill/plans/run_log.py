@@ -50,7 +50,11 @@ class Run:
             return
         log.info("Run %s: starting %s", self.run_id, name)
         started = time.monotonic()
-        counts = dict(work())
+        try:
+            counts = dict(work())
+        except Exception:
+            log.error("Run %s stopped in %s; start it again under that id to carry on", self.run_id, name)
+            raise
         seconds = time.monotonic() - started
         values = (self.run_id, name, datetime.now(UTC), seconds, counts)
         entry = self.warehouse.spark.createDataFrame(pa.table([[value] for value in values], schema=_ENTRY))

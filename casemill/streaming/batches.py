@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from casemill.errors import SourceMissingError
 from casemill.sources.warehouse import Warehouse
 
 # Fixed for the life of a stream, because the lanes are part of its saved state.
@@ -18,9 +19,12 @@ def batch_writer(
 ) -> DataStreamWriter:
     """Have ``write`` called with each batch and its tag, until ``table``, which it must write last, has that tag.
 
-    Progress is saved beside the tables that it describes, and belongs with them: batches count from zero again
-    without it.
+    Progress is saved beside the tables that it describes. Without it, batches would count from zero again and be
+    taken for written, so a job whose table has outlived its progress refuses to start.
     """
+    progress = f"_streams/{table}"
+    if warehouse.has_tag(table, f"{table}.0") and not warehouse.folder.exists(progress):
+        raise SourceMissingError(f"The saved progress {warehouse.folder.path}/{progress} of the table {table} is gone")
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
         tag = f"{table}.{batch_id}"
@@ -30,8 +34,8 @@ def batch_writer(
         else:
             write(batch, tag)
 
-    progress = f"{warehouse.folder.path}/_streams/{table}"
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", progress).foreachBatch(write_once)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write_once)
+    return writer.option("checkpointLocation", f"{warehouse.folder.path}/{progress}")
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:

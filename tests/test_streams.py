@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from casemill.errors import SourceMissingError
 from casemill.plans.modelling import store_phone_directory
 from casemill.sources.warehouse import Warehouse
 from casemill.streaming import cases, figures, intake, sessions
@@ -63,6 +64,12 @@ def test_the_inbox_loads_each_file_once_and_sets_broken_ones_aside(warehouse, de
     assert rows(warehouse.read("rejected_files"), "file_id", "reason") == [(2, "unclosed_quote")]
 
 
+def test_a_job_refuses_to_start_without_the_progress_of_its_table(spark, warehouse, deliver):
+    warehouse.write("staged_cases", spark.range(1), "append", "staged_cases.0")
+    with pytest.raises(SourceMissingError, match="_streams/staged_cases"):
+        deliver(intake.stage_new_cases, entry(1, 0))
+
+
 def test_repeats_are_dropped_across_batches_and_failures(warehouse, deliver):
     deliver(intake.stage_new_cases, entry(1, 5000, name="ama"), failing_after="staged_cases")
     deliver(intake.stage_new_cases, entry(2, 0, name=" AMA"), entry(3, None, name="Yaw"), entry(4, 1, name="yaw"))

@@ -2,6 +2,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +57,14 @@ def test_unsound_writes_are_refused(spark, warehouse):
             warehouse.write(*arguments)
 
 
+def test_searched_columns_get_bloom_filters(spark, warehouse):
+    notes = spark.range(5000, numPartitions=1).selectExpr("id", "md5(string(id)) AS note")
+    warehouse.write("notes", notes, searched_by=["note"])
+    [path] = stored_files(warehouse)
+    filtered = f"SELECT path_in_schema FROM parquet_metadata('{path}') WHERE bloom_filter_offset IS NOT NULL"
+    assert duckdb.sql(filtered).fetchall() == [("note",)]
+
+
 def test_sql_sees_a_table_as_it_was_last_exposed(spark, warehouse):
     def seen() -> list[tuple]:
         assert rows(spark.table("numbers")) == rows(spark.table("support.numbers"))
