@@ -75,12 +75,12 @@ def _label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     members, tokens = (links[name].combine_chunks().dictionary_encode() for name in ("member", "token"))
     member, token = members.indices.to_numpy(), tokens.indices.to_numpy()
     first_with_token = member[np.unique(token, return_index=True)[1]]
-    label = _lowest_connected(member, first_with_token[token], len(members.dictionary))
+    label = lowest_connected(member, first_with_token[token], len(members.dictionary))
     tied = np.flatnonzero(np.bincount(label)[label] > 1)
     yield pa.record_batch({"member": members.dictionary.take(tied), "label": members.dictionary.take(label[tied])})
 
 
-def _lowest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+def lowest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
     """For each node, the lowest node that the edges connect it with: hook roots together, then shorten paths."""
     root = np.arange(nodes)
     while (root[left] != root[right]).any():
