@@ -41,9 +41,12 @@ def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values, one to one."""
-    values = (values ^ values >> 30) * _MIXERS[0]
-    values = (values ^ values >> 27) * _MIXERS[1]
-    return values ^ values >> 31
+    shifted = values >> 30
+    values = values ^ shifted
+    for multiplier, shift in zip(_MIXERS, (27, 31), strict=True):
+        values *= multiplier
+        values ^= np.right_shift(values, shift, out=shifted)
+    return values
 
 
 def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -49,17 +49,16 @@ def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> Da
     return join_null_safe(docs.select(F.struct("*").alias("doc"), *document_key()), findings, DOCUMENT_KEY, how)
 
 
-def merged_spans(spans: DataFrame) -> DataFrame:
-    """Per document, its half-open (``start``, ``end``) rows as the sorted array ``spans`` of maximal runs.
+def merged_spans(spans: DataFrame, keys: Sequence[str] = DOCUMENT_KEY) -> DataFrame:
+    """Per document, or part of one, its half-open (``start``, ``end``) rows as the sorted maximal runs ``spans``.
 
     With starts and ends sorted apart, a run ends wherever the next start lies beyond the current end.
     """
-    edges = spans.groupBy(*DOCUMENT_KEY).agg(
-        F.sort_array(F.collect_list("start")).alias("starts"), F.sort_array(F.collect_list("end")).alias("ends")
-    )
+    gathered = spans.groupBy(*keys).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    edges = gathered.withColumns({"starts": F.sort_array("spans.start"), "ends": F.sort_array("spans.end")})
     starts = F.filter("starts", lambda start, at: F.coalesce(start > F.get("ends", at - 1), F.lit(True)))
     ends = F.filter("ends", lambda end, at: F.coalesce(end < F.get("starts", at + 1), F.lit(True)))
-    return edges.select(*DOCUMENT_KEY, F.arrays_zip(starts.alias("start"), ends.alias("end")).alias("spans"))
+    return edges.select(*keys, F.arrays_zip(starts.alias("start"), ends.alias("end")).alias("spans"))
 
 
 def bounded_sample(frame: DataFrame, size: Column, max_rows: int, max_size: int) -> pa.Table:

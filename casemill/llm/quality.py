@@ -33,6 +33,8 @@ _CHARACTER_CLASSES = (
     bytes(range(128, 256)),
 )
 _SHORT_WORD_BYTES = 3
+# Shares are taken as if a line had this many more plain letters, since one capital says little in a short line.
+_SHARE_PRIOR_BYTES = 30
 _TEXTS_PER_STEP = 128
 _WEIGHT_DECAY = 1e-4
 
@@ -47,12 +49,15 @@ class QualityModel:
     bias: np.ndarray
     transitions: np.ndarray
 
+    def inputs(self, features: np.ndarray, first: np.ndarray) -> np.ndarray:
+        return _with_neighbours((features - self.mean) / self.scale, first)
+
     def marginals(self, features: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Forward-backward over chains that start where ``first`` is true.
 
         Gives the probability that each line is good, and the expected count of each transition.
         """
-        good = sigmoid(np.clip((features - self.mean) / self.scale @ self.weights + self.bias, -25, 25))
+        good = sigmoid(np.clip(self.inputs(features, first) @ self.weights + self.bias, -25, 25))
         emissions, steps = np.stack([1 - good, good], axis=1), np.exp(self.transitions)
         forward = _messages(emissions, steps, first)
         backward = _messages(emissions[::-1], steps.T, np.roll(first, -1)[::-1])[::-1]
@@ -99,14 +104,14 @@ def _line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
     def per_byte(members: bytes) -> np.ndarray:
         found = np.frombuffer(words.data.translate(bytes(byte in members for byte in range(256))), np.uint8)
-        return np.add.reduceat(found, lines[:-1], dtype=np.int64) / lengths
+        return np.add.reduceat(found, lines[:-1], dtype=np.int64) / (lengths + _SHARE_PRIOR_BYTES)
 
     def per_word(values: np.ndarray) -> np.ndarray:
         return np.bincount(line_of_word, values, len(lengths)) / np.maximum(word_counts, 1)
 
     in_line = line_of_word.astype(np.uint64) << 32 | words.hashes() >> 32
     ends_sentence = np.isin(codes[words.ends - 1], list(b".?"))
-    own = np.stack(
+    features = np.stack(
         [
             *(np.sqrt(per_byte(members)) for members in _CHARACTER_CLASSES),
             np.log(lengths),
@@ -119,16 +124,13 @@ def _line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarr
         ],
         axis=1,
     )
+    return features, lengths, np.searchsorted(lines, words.text_offsets)
+
 
-    # At the edge of a text a line stands in for its missing neighbour.
-    offsets = np.searchsorted(lines, words.text_offsets)
-    line = np.arange(len(lengths))
-    previous, following = line - ~np.isin(line, offsets), line + ~np.isin(line + 1, offsets)
-    # How far a neighbour should sway a line depends on which of the two is longer.
-    swayed = [
-        (own[other] - own) * (lengths[other] / (lengths[other] + lengths))[:, None] for other in (previous, following)
-    ]
-    return np.hstack([own, *swayed]), lengths, offsets
+def _with_neighbours(own: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Add the features of the lines before and after, and whether a chain starts. At its edges a line stands in."""
+    line = np.arange(len(own))
+    return np.hstack([own, own[line - ~first], own[line + ~np.roll(first, -1)], first[:, None]])
 
 
 def _messages(emissions: np.ndarray, steps: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -156,7 +158,7 @@ def _train(texts: list[bytes], labels: np.ndarray, steps: int) -> QualityModel:
         documents += [features[start:end] for start, end in pairwise(offsets)]
     seen = np.vstack([_line_features([b""])[0], *documents])
     mean, scale = seen.mean(axis=0), np.maximum(seen.std(axis=0), 0.05)
-    model = QualityModel(mean, scale, np.zeros(len(mean)), np.zeros(1), np.zeros((2, 2)))
+    model = QualityModel(mean, scale, np.zeros(3 * len(mean)), np.zeros(1), np.zeros((2, 2)))
 
     optimizer = Adam([model.weights, model.bias, model.transitions], rate=0.03)
     for batch in minibatches(len(documents), _TEXTS_PER_STEP, steps, np.random.default_rng(0)):
@@ -167,6 +169,6 @@ def _train(texts: list[bytes], labels: np.ndarray, steps: int) -> QualityModel:
         good, expected = model.marginals(features, first)
         observed = np.bincount((2 * truth[:-1] + truth[1:])[~first[1:]], minlength=4).reshape(2, 2)
         error = (good - truth) / len(truth)
-        by_weight = error @ ((features - mean) / scale) + _WEIGHT_DECAY * model.weights
+        by_weight = error @ model.inputs(features, first) + _WEIGHT_DECAY * model.weights
         optimizer.step(by_weight, error.sum(keepdims=True), (expected - observed) / len(truth))
     return model

@@ -1,10 +1,11 @@
 """Exact removal of repeated byte strings, with a suffix array for each shard of the corpus.
 
 Shards must not hide a repeat from each other. Every window of ``min_bytes`` is therefore given an *anchor*, the least
-hash among the shorter strings inside it, which equal windows have in common. Neighbouring windows with one anchor form
-a *segment*, and segments are sharded by anchor. An anchor that occurs once rules out a repeat, so most text never
-travels. Of equal segments a shard gets two at most, which is all that it takes to see a repeat. Where very many
-different segments share an anchor, they are cut again with longer anchors until they spread.
+hash among the shorter strings inside it, which equal windows have in common. An anchor that occurs once rules out a
+repeat, so most text never travels. Any other anchor has a *home*, one of the places where it occurs, and its windows
+go to that home's shard. The anchors of one repeated passage mostly agree on their home, so the passage travels in one
+*piece*. Of equal pieces a shard gets two at most, which is all that it takes to see a repeat. Where very many
+different pieces have one home, they are cut again by longer and longer anchors until they spread.
 
 A shard is sorted on its executor's disk by ``suffix_sorting``, and a window repeats if its suffix shares
 ``min_bytes`` with a neighbour in the suffix array.
@@ -17,7 +18,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +31,11 @@ MIN_BYTES = 200
 SHARD_BYTES = 2 << 20
 
 _ANCHOR_BYTES = 48
+_STRETCH_BYTES = 8192
+# Hashing makes several arrays of eight times this size, which should stay in the processor's cache.
+_BATCH_BYTES = 1 << 15
 _DIGEST = ("digest_high", "digest_low")
-_SEGMENTS = "array<struct<anchor: long, digest_high: long, digest_low: long, offset: int, length: int>>"
+_SEGMENTS = "array<struct<anchor: long, stretch: int, start: int, end: int>>"
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -45,7 +48,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_byt
     """
     texts = docs.select(*document_key(), utf8("text").alias("data"))
     anchor_bytes = min(_ANCHOR_BYTES, math.ceil(min_bytes / 2))
-    spans = _repeated_spans(texts.withColumn("copies", F.lit(1)), min_bytes, anchor_bytes, shard_bytes)
+    place = F.xxhash64(*DOCUMENT_KEY, "stretch")
+    spans = _repeated_spans(texts.withColumn("copies", F.lit(1)), place, min_bytes, anchor_bytes, shard_bytes)
     marked = join_null_safe(texts, store(merged_spans(spans)), DOCUMENT_KEY, "left")
     marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
     return marked.select("doc_id", F.length("data").cast("long").alias("n_bytes"), "spans", _kept().alias("kept"))
@@ -59,76 +63,74 @@ def _kept() -> Column:
     return F.array_join(gaps, "").cast("binary")
 
 
-def _repeated_spans(texts: DataFrame, min_bytes: int, anchor_bytes: int, shard_bytes: int) -> DataFrame:
-    """Rows of document key, ``start`` and ``end`` that cover the repeats in ``data``, which occurs ``copies`` times."""
-    cut = over_texts(F.col("data"), partial(_segments, min_bytes=min_bytes, anchor_bytes=anchor_bytes), _SEGMENTS)
-    segments = store(texts.select(*DOCUMENT_KEY, "copies", F.inline(cut)))
-    shared = segments.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor")
-    candidates = store(lookup(segments, store(shared), ["anchor"], salt=[*DOCUMENT_KEY, "offset"], how="inner"))
-    distinct = store(_distinct_segments(candidates, texts))
+def _repeated_spans(texts: DataFrame, home: Column, min_bytes: int, anchor_bytes: int, shard_bytes: int) -> DataFrame:
+    """Rows of document key, ``start`` and ``end`` that cover the repeats in ``data``, which occurs ``copies`` times.
+
+    An anchor's home is the least value of ``home`` among its segments.
+    """
+    cut = partial(_segments, min_bytes=min_bytes, anchor_bytes=anchor_bytes)
+    segments = texts.select(*DOCUMENT_KEY, "copies", F.inline(over_texts(F.col("data"), cut, _SEGMENTS, _BATCH_BYTES)))
+    segments = store(segments)
+    anchors = segments.groupBy("anchor").agg(F.sum("copies").alias("n"), F.min(home).alias("home"))
+    shared = store(anchors.where("n > 1").drop("n"))
+    candidates = lookup(segments.drop("copies"), shared, ["anchor"], salt=[*DOCUMENT_KEY, "start"], how="inner")
+    pieces = store(_pieces(candidates, texts, min_bytes))
+    copies = F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies")
+    distinct = store(pieces.groupBy("home", *_DIGEST, "data").agg(copies))
 
     load = F.sum(F.col("copies") * F.length("data"))
-    # An anchor as long as the window has one distinct segment, which ends the recursion.
+    # An anchor as long as the window has next to no different pieces, which ends the recursion.
     too_many = (F.col("load") > shard_bytes // 2) & F.lit(anchor_bytes < min_bytes)
-    crowded = store(distinct.groupBy("anchor").agg(load.alias("load")).where(too_many))
-    marked = lookup(distinct, crowded, ["anchor"], salt=_DIGEST)
+    crowded = store(distinct.groupBy("home").agg(load.alias("load")).where(too_many))
+    marked = lookup(distinct, crowded, ["home"], salt=_DIGEST)
     ordinary = marked.where("load IS NULL").drop("load")
     shards = math.ceil((ordinary.agg(load).first()[0] or 1) / shard_bytes)
     schema = "digest_high long, digest_low long, start int, end int"
-    found = ordinary.repartition(shards, "anchor").mapInArrow(partial(_search_shard, min_bytes=min_bytes), schema)
+    found = ordinary.repartition(shards, "home").mapInArrow(partial(_search_shard, min_bytes=min_bytes), schema)
     if not crowded.isEmpty():
-        as_texts = marked.where("load IS NOT NULL").select(*_DIGEST, "data", "copies")
-        as_texts = as_texts.toDF(*DOCUMENT_KEY, "data", "copies")
-        found = found.union(_repeated_spans(as_texts, min_bytes, (anchor_bytes + min_bytes + 1) // 2, shard_bytes))
+        as_texts = marked.where("load IS NOT NULL").withColumnsRenamed(dict(zip(_DIGEST, DOCUMENT_KEY, strict=True)))
+        as_texts, longer = as_texts.select(*DOCUMENT_KEY, "data", "copies"), (anchor_bytes + min_bytes + 1) // 2
+        found = found.union(_repeated_spans(as_texts, F.col("anchor"), min_bytes, longer, shard_bytes))
 
-    placed = lookup(candidates, store(found), _DIGEST, salt=[*DOCUMENT_KEY, "offset"], how="inner")
+    placed = lookup(pieces.drop("data"), store(found), _DIGEST, salt=[*DOCUMENT_KEY, "offset"], how="inner")
     return placed.select(*DOCUMENT_KEY, *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
 
 
-def _distinct_segments(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each different segment with its bytes, taken from any one of its places, and whether it has 1 or 2+ copies."""
-    place = (F.first(name).alias(name) for name in (*DOCUMENT_KEY, "offset", "length"))
-    copies = F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies")
-    distinct = candidates.groupBy("anchor", *_DIGEST).agg(copies, *place)
-    request = F.struct("anchor", *_DIGEST, "copies", "offset", "length")
-    requests = store(distinct.groupBy(*DOCUMENT_KEY).agg(F.collect_list(request).alias("requests")))
-    holders = join_null_safe(texts.drop("copies").dropDuplicates(list(DOCUMENT_KEY)), requests, DOCUMENT_KEY)
-    data = F.substring("data", F.col("offset") + 1, F.col("length")).alias("data")
-    return holders.select("data", F.inline("requests")).select("anchor", *_DIGEST, "copies", data)
+def _pieces(segments: DataFrame, texts: DataFrame, min_bytes: int) -> DataFrame:
+    """Join neighbouring segments that have one home, and fetch their bytes with one request per text."""
+    runs = merged_spans(segments, [*DOCUMENT_KEY, "stretch", "home"]).select(*DOCUMENT_KEY, "home", F.inline("spans"))
+    requests = runs.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("home", "start", "end")).alias("requests"))
+    asked = join_null_safe(texts, store(requests), DOCUMENT_KEY).select(*texts.columns, F.inline("requests"))
+    data = F.substring("data", F.col("start") + 1, F.col("end") - F.col("start") + min_bytes - 1).alias("data")
+    pieces = asked.select(*DOCUMENT_KEY, "copies", "home", F.col("start").alias("offset"), data)
+    return pieces.withColumns({name: F.xxhash64(F.lit(name), "data") for name in _DIGEST})
 
 
 def _segments(texts: list[bytes], min_bytes: int, anchor_bytes: int) -> pa.ListArray:
-    """Cut the windows of each text into segments, each with its anchor and a 128-bit digest of its bytes."""
-    data, offsets = b"".join(texts), offsets_of([len(text) for text in texts])
-    choices = min_bytes - anchor_bytes + 1
-    hashes = gram_hashes(np.frombuffer(data, np.uint8).astype(np.uint64), anchor_bytes)
+    """Each text's segments: the ranges of neighbouring windows with one anchor. Pieces stay within a ``stretch``."""
+    offsets, choices = offsets_of([len(text) for text in texts]), min_bytes - anchor_bytes + 1
+    hashes = gram_hashes(np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64), anchor_bytes)
     anchors = sliding(hashes, choices, np.minimum)
 
     text_edges = np.clip(np.concatenate([offsets, offsets - min_bytes + 1]), 0, len(anchors))
     edges = np.union1d(np.flatnonzero(starts_run(anchors)), text_edges)
-    # In periodic text the anchor stays although it leaves the window. Cutting there now and then keeps segments short,
-    # and makes sure that the anchor of a segment which repeats itself occurs more than once.
-    stays = 1 + np.flatnonzero(hashes[: len(anchors)][:-1] == anchors[1:])
-    cuts = np.setdiff1d(stays, edges)
-    edges = np.union1d(edges, cuts[starts_run(edges.searchsorted(cuts)) | starts_run(cuts // choices)])
+    # In periodic text the anchor stays although it leaves the window. Cutting there now and then gives short, equal
+    # pieces, and makes sure that the anchor of a segment which repeats itself occurs more than once.
+    cuts = 1 + np.flatnonzero(hashes[: len(anchors)][:-1] == anchors[1:])
+    cuts = cuts[edges[edges.searchsorted(cuts)] != cuts]
+    edges = np.sort(np.append(edges, cuts[starts_run(edges.searchsorted(cuts)) | starts_run(cuts // choices)]))
 
     text = offsets.searchsorted(edges[:-1], "right") - 1
     within = edges[:-1] + min_bytes <= offsets[text + 1]
-    text, starts, ends = text[within], edges[:-1][within], edges[1:][within] + min_bytes - 1
-    digests = (xxhash.xxh3_128_digest(data[start:end]) for start, end in zip(starts.tolist(), ends.tolist(), strict=True))
-    high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
-    fields = structs_of(
-        anchor=anchors[starts].view(np.int64),
-        digest_high=high,
-        digest_low=low,
-        offset=(starts - offsets[text]).astype(np.int32),
-        length=(ends - starts).astype(np.int32),
-    )
-    return lists_of(text.searchsorted(np.arange(len(texts) + 1)), fields)
+    text, anchor = text[within], anchors[edges[:-1][within]].view(np.int64)
+    start, end = ((edge[within] - offsets[text]).astype(np.int32) for edge in (edges[:-1], edges[1:]))
+    first = text.searchsorted(np.arange(len(texts) + 1))
+    stretch = np.cumsum(starts_run(start // _STRETCH_BYTES) | ~starts_run(anchor), dtype=np.int32)
+    return lists_of(first, structs_of(anchor=anchor, stretch=stretch - stretch[first[text]], start=start, end=end))
 
 
 def _search_shard(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The byte ranges of each segment that repeated windows cover. Text and segment list both wait on disk."""
+    """The byte ranges of each piece that repeated windows cover. The text and the list of pieces both wait on disk."""
     with tempfile.TemporaryFile() as symbols, tempfile.TemporaryFile() as directory:
         size = parts = 0
         for batch in (batch for batch in batches if batch.num_rows):
@@ -145,23 +147,23 @@ def _search_shard(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator
         for _ in range(parts):
             (starts, high, low), end = np.load(directory), np.load(directory)
             first, last = (starts[0] + edges for edges in true_runs(repeats[starts[0] : end]))
-            segment = starts.searchsorted(first, "right") - 1
-            start, stop = ((edges - starts[segment]).astype(np.int32) for edges in (first, last + min_bytes - 1))
-            yield pa.record_batch([high[segment], low[segment], start, stop], [*_DIGEST, "start", "end"])
+            piece = starts.searchsorted(first, "right") - 1
+            start, stop = ((edges - starts[piece]).astype(np.int32) for edges in (first, last + min_bytes - 1))
+            yield pa.record_batch([high[piece], low[piece], start, stop], [*_DIGEST, "start", "end"])
 
 
-def _symbols(segments: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The segments followed by their second copies, as bytes plus 2 with a 1 after each, and where each starts."""
-    data = segments["data"].to_pylist()
-    data += [data[row] for row in np.flatnonzero(segments["copies"].to_numpy() > 1)]
-    offsets = offsets_of([len(segment) + 1 for segment in data])
+def _symbols(pieces: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces followed by their second copies, as bytes plus 2 with a 1 after each, and where each starts."""
+    data = pieces["data"].to_pylist()
+    data += [data[row] for row in np.flatnonzero(pieces["copies"].to_numpy() > 1)]
+    offsets = offsets_of([len(piece) + 1 for piece in data])
     text = np.frombuffer(b"\0".join([*data, b""]), np.uint8).astype(np.uint16) + 2
     text[offsets[1:] - 1] = 1
-    return text, offsets[: segments.num_rows]
+    return text, offsets[: pieces.num_rows]
 
 
 def _repeated_windows(text: np.ndarray, min_bytes: int) -> np.ndarray:
-    """Whether the ``min_bytes`` from each position lie within one segment and occur at another position too."""
+    """Whether the ``min_bytes`` from each position lie within one piece and occur at another position too."""
     repeats = disk_array(len(text), bool)
     for before, positions, common in with_previous(sorted_suffixes(text), len(text) - 1):
         long_enough = common >= min_bytes

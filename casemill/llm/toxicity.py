@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemill.llm.arrays import offsets_of, slices_by_size, span_hashes
+from casemill.llm.arrays import mix, offsets_of, slices_by_size, span_hashes
 from casemill.llm.fitting import Adam, minibatches, sigmoid
 from casemill.llm.frames import DOCUMENT_KEY, bounded_sample, document_key, store, utf8, with_findings
 from casemill.llm.labels import labelled_documents
@@ -27,7 +27,7 @@ _TABLE_ROWS = 1 << 19
 _DIMENSIONS = 8
 _FILTER_WIDTHS = np.repeat([1, 2, 3], 8)
 _WIDEST = int(_FILTER_WIDTHS.max())
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 6)
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 
 _TEXTS_PER_STEP = 32
@@ -123,21 +123,22 @@ def language_thresholds(known: DataFrame) -> DataFrame:
 
 
 def _table_rows(texts: list[bytes]) -> list[np.ndarray]:
-    """Per text, the three embedding rows that add up to each word's vector; row 0 is kept for padding.
+    """Per text, the embedding rows that add up to each word's vector; row 0 is kept for padding.
 
-    Two are independent hashes of the word, so that one collision does not make two words alike. The third is a
-    hash of its first bytes, which carries what was learnt over to unseen inflections.
+    Two are independent hashes of the word, so that one collision does not make two words alike. The others are
+    hashes of its first bytes, which carry what was learnt over to unseen inflections.
     """
     words = Words.of([lower_case(text) for text in texts], _SEPARATORS)
     whole = words.hashes()
-    stems = span_hashes(words.data, words.starts, np.minimum(words.ends, words.starts + _STEM_BYTES))
-    rows = np.maximum(np.stack([whole, whole >> 21, stems >> 42]) & _TABLE_ROWS - 1, 1).astype(np.int32)
+    ends = (np.minimum(words.ends, words.starts + size) for size in _STEM_BYTES)
+    stems = (mix(span_hashes(words.data, words.starts, end) + salt) for salt, end in enumerate(ends))
+    rows = np.maximum(np.stack([whole, whole >> 32, *stems]) & _TABLE_ROWS - 1, 1).astype(np.int32)
     return [rows[:, start:end] for start, end in pairwise(words.before(words.text_offsets))]
 
 
 def _end_to_end(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Join texts with enough padding that no window sees two of them, and that an empty one has a window too."""
-    padding = np.zeros((3, _WIDEST - 1), np.int32)
+    padding = np.zeros((len(texts[0]), _WIDEST - 1), np.int32)
     rows = np.concatenate([*(part for text in texts for part in (text, padding)), padding], axis=1)
     return rows, offsets_of([text.shape[1] + _WIDEST - 1 for text in texts])
 
