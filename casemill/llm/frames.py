@@ -37,16 +37,21 @@ def store(frame: DataFrame) -> DataFrame:
         settings.set(_FREE_SHUFFLE_FILES, before)
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which a null key matches a null key."""
-    renamed = {key: f"other_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+def join_by_document(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on the document key as the struct ``document``, inside which a null id matches a null id."""
+    document = F.struct(*DOCUMENT_KEY)
+    keyed = left if "document" in left.columns else left.withColumn("document", document)
+    return keyed.join(right.withColumn("document", document).drop(*DOCUMENT_KEY), "document", how).drop("document")
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """The document key beside the struct ``doc``, which keeps the documents' own columns from clashing with others."""
+    return docs.select(F.struct("*").alias("doc"), *document_key()).withColumn("document", F.struct(*DOCUMENT_KEY))
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join findings that are unique by document key. The documents' own columns stay apart, in the struct ``doc``."""
-    return join_null_safe(docs.select(F.struct("*").alias("doc"), *document_key()), findings, DOCUMENT_KEY, how)
+    """The ``packed`` documents with findings that are unique by document key."""
+    return join_by_document(packed(docs), findings, how)
 
 
 def merged_spans(spans: DataFrame, keys: Sequence[str] = DOCUMENT_KEY) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.llm.frames import DOCUMENT_KEY, document_key, join_null_safe, merged_spans, store, utf8, with_findings
+from casemill.llm.frames import DOCUMENT_KEY, document_key, join_by_document, merged_spans, store, utf8, with_findings
 from casemill.llm.minhash import PARAGRAPHS, RepeatRule
 from casemill.llm.texts import Words, over_texts
 from casemill.operators.components import connected_groups, lowest_connected
@@ -94,7 +94,7 @@ def _bucket_members(paragraphs: DataFrame) -> DataFrame:
 def _wording(paragraphs: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``wording`` of some paragraphs by ``number``, fetched with one request per document."""
     requests = paragraphs.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("number", "line")).alias("requests"))
-    holders = join_null_safe(texts.dropDuplicates(list(DOCUMENT_KEY)), store(requests), DOCUMENT_KEY)
+    holders = join_by_document(texts.dropDuplicates(list(DOCUMENT_KEY)), store(requests))
     lines = holders.select("requests", F.split(F.col("data").cast("string"), "\n").alias("lines"))
     wording = F.col("lines")[F.col("line")].cast("binary").alias("wording")
     return lines.select("lines", F.inline("requests")).select("number", wording)

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.llm.frames import DOCUMENT_KEY, document_key, store, utf8, with_findings
+from casemill.llm.frames import DOCUMENT_KEY, document_key, join_by_document, packed, store, utf8
 from casemill.llm.texts import over_texts
 from casemill.operators.components import connected_groups
 from casemill.operators.skew import first_per_key, lookup
@@ -51,7 +51,8 @@ def near_duplicate_groups(
     """
     prints = store(docs.select(*document_key(), simhash("text", shingle_words).alias("fingerprint")))
     links = store(close_pairs(prints.select("fingerprint"), max_distance))
-    tied = connected_groups(links.select(F.explode(F.array("left", "right")).alias("member"), links.left.alias("token")))
+    ends = F.explode(F.array("left", "right")).alias("member")
+    tied = connected_groups(links.select(ends, F.col("left").alias("token")))
 
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     grouped = distinct.join(tied.toDF("fingerprint", "group"), "fingerprint", "left")
@@ -70,8 +71,9 @@ def drop_near_duplicates(
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     keepers = first_per_key(groups, ["group"], [F.asc_nulls_last("doc_id"), "text_key"]).select(*DOCUMENT_KEY)
-    kept = with_findings(docs, store(keepers), "left_semi")
-    return first_per_key(kept, DOCUMENT_KEY, [F.xxhash64(F.to_json(F.col("doc").dropFields("text")))]).select("doc.*")
+    # Repeated rows collapse before the shuffle, whose partitioning the join then reuses.
+    distinct = first_per_key(packed(docs), ["document"], [F.xxhash64(F.to_json(F.col("doc").dropFields("text")))])
+    return join_by_document(distinct, store(keepers), "left_semi").select("doc.*")
 
 
 def close_pairs(

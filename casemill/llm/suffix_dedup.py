@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.llm.arrays import gram_hashes, offsets_of, sliding, starts_run, true_runs
-from casemill.llm.frames import DOCUMENT_KEY, document_key, join_null_safe, merged_spans, store, utf8
+from casemill.llm.frames import DOCUMENT_KEY, document_key, join_by_document, merged_spans, store, utf8
 from casemill.llm.suffix_sorting import disk_array, sorted_suffixes, with_previous
 from casemill.llm.texts import lists_of, over_texts, structs_of
 from casemill.operators.skew import lookup
@@ -50,7 +50,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_byt
     anchor_bytes = min(_ANCHOR_BYTES, math.ceil(min_bytes / 2))
     place = F.xxhash64(*DOCUMENT_KEY, "stretch")
     spans = _repeated_spans(texts.withColumn("copies", F.lit(1)), place, min_bytes, anchor_bytes, shard_bytes)
-    marked = join_null_safe(texts, store(merged_spans(spans)), DOCUMENT_KEY, "left")
+    marked = join_by_document(texts, store(merged_spans(spans)), "left")
     marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
     return marked.select("doc_id", F.length("data").cast("long").alias("n_bytes"), "spans", _kept().alias("kept"))
 
@@ -100,7 +100,7 @@ def _pieces(segments: DataFrame, texts: DataFrame, min_bytes: int) -> DataFrame:
     """Join neighbouring segments that have one home, and fetch their bytes with one request per text."""
     runs = merged_spans(segments, [*DOCUMENT_KEY, "stretch", "home"]).select(*DOCUMENT_KEY, "home", F.inline("spans"))
     requests = runs.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("home", "start", "end")).alias("requests"))
-    asked = join_null_safe(texts, store(requests), DOCUMENT_KEY).select(*texts.columns, F.inline("requests"))
+    asked = join_by_document(texts, store(requests)).select(*texts.columns, F.inline("requests"))
     data = F.substring("data", F.col("start") + 1, F.col("end") - F.col("start") + min_bytes - 1).alias("data")
     pieces = asked.select(*DOCUMENT_KEY, "copies", "home", F.col("start").alias("offset"), data)
     return pieces.withColumns({name: F.xxhash64(F.lit(name), "data") for name in _DIGEST})

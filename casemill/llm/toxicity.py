@@ -110,7 +110,8 @@ def language_thresholds(known: DataFrame) -> DataFrame:
     """
     step = F.least(F.floor(F.col("score") * _THRESHOLD_STEPS), F.lit(_THRESHOLD_STEPS - 1)).alias("step")
     histogram = known.groupBy("language", step).agg(F.sum(2 * F.col("label") - 1).alias("surplus"))
-    grid = histogram.groupBy("language").agg(F.map_from_entries(F.collect_list(F.struct("step", "surplus"))).alias("at"))
+    surplus_at = F.map_from_entries(F.collect_list(F.struct("step", "surplus"))).alias("at")
+    grid = histogram.groupBy("language").agg(surplus_at)
     grid = grid.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1))))
 
     # Raising the threshold past a step misses its toxic texts and spares its clean ones.

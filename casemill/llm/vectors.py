@@ -71,8 +71,8 @@ def best_in_groups(queries: DataFrame, rows: DataFrame, k: int, tile_rows: int =
     row with the query's id is no candidate. Each group is cut into tiles of about ``tile_rows`` queries by as many
     rows, and a tile passes on only its best ``k`` per query.
     """
-    sides = {"query": queries, "row": rows}
-    members = {name: side.select("vec_id", "embedding", F.explode("groups").alias("group")) for name, side in sides.items()}
+    membership = ("vec_id", "embedding", F.explode("groups").alias("group"))
+    members = {"query": queries.select(*membership), "row": rows.select(*membership)}
     counts = [
         side.groupBy("group").agg(F.ceil(F.count("*") / tile_rows).cast("int").alias(f"{name}_lanes"))
         for name, side in members.items()

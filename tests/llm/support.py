@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
-    *("score", "label", "data", "doc", "text_key", "other_doc_id", "spans", "fingerprint", "group", "groups", "rank"),
+    *("score", "label", "data", "doc", "text_key", "document", "spans", "fingerprint", "group", "groups", "rank"),
     *("copies", "rate", "number", "bucket", "word", "payload", "digest", "token_ids", "remaining", "lot", "_lane"),
 )
 

@@ -31,7 +31,8 @@ def held_out(spark, large_dir):
 
 @pytest.fixture(scope="module")
 def clean_text(held_out):
-    return next(row.text for row in held_out if (row.quality, row.toxic, row.lang) == (1, 0, "en") and row.n_chars > 900)
+    clean = (row.text for row in held_out if (row.quality, row.toxic, row.lang) == (1, 0, "en"))
+    return next(text for text in clean if len(text) > 900)
 
 
 def f1(predicted, actual):

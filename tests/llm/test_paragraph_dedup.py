@@ -74,7 +74,8 @@ def test_dropping_keeps_all_columns_and_loses_only_emptied_rows(spark):
 
 
 @pytest.mark.parametrize(
-    ("start", "end", "left"), [(0, 2, b"c d\ne"), (1, 3, b"a\nd\ne"), (2, 4, b"a b\n\ne"), (3, 5, b"a b\n\nc"), (0, 5, b"")]
+    ("start", "end", "left"),
+    [(0, 2, b"c d\ne"), (1, 3, b"a\nd\ne"), (2, 4, b"a b\n\ne"), (3, 5, b"a b\n\nc"), (0, 5, b"")],
 )
 def test_cutting_words_keeps_the_paragraph_breaks(start, end, left):
     assert cut_words(b"a b\n\nc d\ne", [{"start": start, "end": end}]) == left

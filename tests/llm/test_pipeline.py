@@ -59,10 +59,10 @@ def test_queries_match_sql(spark, sample_dir, query, statement):
 def test_token_digests_stand_for_the_ids_and_the_text(spark, sample_dir):
     ids, texts = zip(*rows(queries.documents(spark, sample_dir), "doc_id", "text"), strict=True)
     encoded = [text.encode() for text in texts]
-    expected = [
-        (doc_id, len(tokens), *(hashlib.sha256(part).hexdigest() for part in (",".join(map(str, tokens)).encode(), data)))
-        for doc_id, data, tokens in zip(ids, encoded, queries.tokenizer().encode(encoded).to_pylist(), strict=True)
-    ]
+    expected = []
+    for doc_id, data, tokens in zip(ids, encoded, queries.tokenizer().encode(encoded).to_pylist(), strict=True):
+        listed = ",".join(map(str, tokens)).encode()
+        expected.append((doc_id, len(tokens), hashlib.sha256(listed).hexdigest(), hashlib.sha256(data).hexdigest()))
     assert rows(queries.token_digests(spark, sample_dir)) == expected
 
 

@@ -29,10 +29,9 @@ def test_groups_are_the_components_of_all_close_fingerprints(spark):
     prints = [plain_simhash(text) for _, text in texts]
     links = ((a, b) for a, b in combinations(range(len(texts)), 2) if (prints[a] ^ prints[b]).bit_count() <= 2)
     group = components(len(texts), links)
-    expected = [
-        (doc_id, own, min((row[0] for row, at in zip(texts, group, strict=True) if at == home and row[0]), default=None))
-        for (doc_id, _), own, home in zip(texts, prints, group, strict=True)
-    ]
+    ids = [doc_id for doc_id, _ in texts]
+    members = ([doc_id for doc_id, at in zip(ids, group, strict=True) if at == home and doc_id] for home in group)
+    expected = zip(ids, prints, (min(own, default=None) for own in members), strict=True)
     found = rows(near_duplicate_groups(documents(spark, texts)), "doc_id", "fingerprint", "component_id")
     assert Counter((doc_id, bits % 2**64, first) for doc_id, bits, first in found) == Counter(expected)
     assert len(set(group)) < len(set(prints))
