@@ -138,7 +138,7 @@ def _shingles(words: list[bytes], width: int) -> Iterator[tuple[bytes, ...]]:
 
 def _incidence(columns: list[list[int]], width: int) -> Iterator[np.ndarray]:
     """The matrix with ones in each row's given columns, in strips of bounded width."""
-    row = enumerate_items(np.array([len(own) for own in columns]))[0]
+    row = enumerate_items(np.array([len(own) for own in columns], int))[0]
     strip, column = np.divmod(np.array([column for own in columns for column in own], int), _SHINGLES_PER_STEP)
     for number in range(math.ceil(width / _SHINGLES_PER_STEP)):
         matrix = np.zeros((len(columns), min(width, _SHINGLES_PER_STEP)), np.float32)
