@@ -158,7 +158,7 @@ def _train(texts: list[bytes], labels: np.ndarray, steps: int) -> QualityModel:
         documents += [features[start:end] for start, end in pairwise(offsets)]
     seen = np.vstack([_line_features([b""])[0], *documents])
     mean, scale = seen.mean(axis=0), np.maximum(seen.std(axis=0), 0.05)
-    model = QualityModel(mean, scale, np.zeros(3 * len(mean)), np.zeros(1), np.zeros((2, 2)))
+    model = QualityModel(mean, scale, np.zeros(3 * len(mean) + 1), np.zeros(1), np.zeros((2, 2)))
 
     optimizer = Adam([model.weights, model.bias, model.transitions], rate=0.03)
     for batch in minibatches(len(documents), _TEXTS_PER_STEP, steps, np.random.default_rng(0)):

@@ -71,7 +71,7 @@ def test_each_language_gets_the_threshold_that_separates_its_scores(spark):
 
 def test_forward_backward_matches_summing_over_all_labellings():
     draw = np.random.default_rng(0)
-    model = QualityModel(np.zeros(1), np.ones(1), np.array([1, 0, 0]), np.zeros(1), draw.normal(size=(2, 2)))
+    model = QualityModel(np.zeros(1), np.ones(1), np.array([1, 0, 0, 0]), np.zeros(1), draw.normal(size=(2, 2)))
     chains = [draw.normal(size=length) for length in (7, 1, 4)]
     good, transitions = [], np.zeros((2, 2))
     for odds in chains:
