@@ -1,5 +1,9 @@
 """Paths on whatever file system Spark is configured for: local, HDFS or an object store."""
 
+import re
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from casemill.errors import SourceMissingError
@@ -9,6 +13,7 @@ class Folder:
     """The few file operations that the DataFrame API lacks."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._jvm = spark._jvm
         self._as_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._as_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(self._as_path(path)).toString()
@@ -19,8 +24,13 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob pattern, relative to it and sorted."""
-        found = self._files.globStatus(self._as_path(f"{self.path}/{pattern}")) or ()
-        return sorted(status.getPath().toString().removeprefix(f"{self.path}/") for status in found)
+        found = self._files.globStatus(self._as_path(f"{self.path}/{pattern}"))
+        if not found:
+            return []
+        # Joined inside the JVM, the paths reach Python in one call rather than in several each.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listed[1:-1]}".split(f",{self.path}/")[1:])
 
     def touch(self, name: str) -> None:
         """Make an empty file, and any folders above it, unless it exists."""
@@ -49,6 +59,11 @@ def require_path(spark: SparkSession, path: str) -> str:
     return folder.path
 
 
+def locate(path: str) -> tuple[FileSystem, str]:
+    """For Python tasks, which cannot use Spark's file systems: pyarrow's for a full path, and the path within it."""
+    return FileSystem.from_uri(path if path.startswith("/") else quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
+
+
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where the input table of that name lies: ``<data_dir>/<name>.parquet``, one file or a folder of files."""
     return require_path(spark, f"{data_dir}/{name}.parquet")

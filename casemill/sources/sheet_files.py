@@ -6,26 +6,26 @@ That shape has one row per sheet: ``file_id``, which gives the order of delivery
 
 import csv
 import io
+import math
 from collections.abc import Iterator
+from itertools import dropwhile
 from typing import Literal
 
-import pandas as pd
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.errors import ColumnError
 from casemill.functions.csv_text import BYTE_ORDER_MARK
-from casemill.schema import SHEET_FILES_SCHEMA
-from casemill.sources.files import require_path
+from casemill.sources.files import locate, require_path
 from casemill.sources.scratch import materialize
 from casemill.sources.xlsx import UNREADABLE, Workbook
 
 SourceFormat = Literal["table", "csv", "xlsx"]
 
 _COLUMNS = ("file_id", "workbook", "sheet", "content")
-
-# The file ids that are kept free for the sheets of each workbook.
-_IDS_PER_WORKBOOK = 1 << 14
+_BYTES_PER_TASK = 32 << 20
 
 
 def read_sheet_source(spark: SparkSession, path: str, source_format: SourceFormat = "table") -> DataFrame:
@@ -45,60 +45,86 @@ def read_sheet_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv_exports(spark: SparkSession, path: str) -> DataFrame:
-    """UTF-8 files named ``<workbook>/<sheet>.csv`` anywhere below a path. Others are given a ``problem``."""
+    """UTF-8 files named ``<workbook>/<sheet>.csv`` anywhere below a path. Others are given a ``problem``.
+
+    The files are read once, into the shared folder.
+    """
     text = F.col("content").cast("string")
-    return _numbered_files(spark, path, "*.[cC][sS][vV]").select(
+    sheets = delivered_files(spark, path, (".csv",)).select(
         "file_id",
-        F.element_at(F.split("path", "/"), -2).alias("workbook"),
+        F.element_at(F.split("file_name", "/"), -2).alias("workbook"),
         _file_stem().alias("sheet"),
         F.try_validate_utf8(text).alias("content"),
         F.when(~F.is_valid_utf8(text), "not_utf8").alias("problem"),
     )
+    return materialize(sheets)
 
 
 def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """Every sheet of one ``.xlsx`` workbook, or of all below a path. Workbooks are opened in parallel, in tasks.
+    """Every sheet of one ``.xlsx`` workbook, or of all below a path, as ``open_workbooks`` gives them."""
+    return open_workbooks(delivered_files(spark, path, (".xlsx", ".xlsm")).withColumnRenamed("file_id", "workbook_id"))
+
+
+def open_workbooks(workbooks: DataFrame) -> DataFrame:
+    """Every sheet of rows of ``workbook_id``, ``file_name`` and binary ``content``, in the order of ids and tabs.
 
-    A sheet or a whole workbook that cannot be opened gives a row with a ``problem`` and does not stop the others.
+    Workbooks are opened in tasks, once, and their sheets kept in the shared folder. A sheet or a whole workbook
+    that cannot be opened gives a row with a ``problem`` and does not stop the others.
     """
-    files = _numbered_files(spark, path, "*.[xX][lL][sS][xXmM]")
-    named = files.select(F.col("file_id") * _IDS_PER_WORKBOOK, _file_stem(), "content")
-    return named.toDF("first_id", "workbook", "content").mapInPandas(_export, f"{SHEET_FILES_SCHEMA}, problem string")
+    schema = "workbook_id bigint, tab bigint, workbook string, sheet string, content string, problem string"
+    named = workbooks.select("workbook_id", _file_stem().alias("workbook"), "content")
+    sheets = materialize(named.mapInArrow(_export, schema))
+    most_tabs = sheets.agg(F.max("tab") + 1).first()[0] or 1
+    return sheets.select((F.col("workbook_id") * most_tabs + F.col("tab")).alias("file_id"), *_COLUMNS[1:], "problem")
 
 
-def _numbered_files(spark: SparkSession, path: str, names: str) -> DataFrame:
-    """Files with a ``file_id`` that rises with the path. Only the listing is sorted, and stored to fix the ids."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=names, recursiveFileLookup=True)
-    files = reader.load(require_path(spark, path))
-    listing = files.select("path").orderBy("path").withColumn("file_id", F.monotonically_increasing_id())
-    return files.join(materialize(listing), "path")
+def delivered_files(spark: SparkSession, path: str, endings: tuple[str, ...]) -> DataFrame:
+    """The ``file_name`` and ``content`` of the files with these endings, and a ``file_id`` that rises with the name.
+
+    Spark's own file readers pass over empty files and names that start with ``_`` or ``.``, without a trace. Here
+    every name is listed and numbered first, and the tasks then read the bytes, which are never shuffled.
+    """
+    files, root = locate(require_path(spark, path))
+    top = files.get_file_info(root)
+    listed = [top] if top.is_file else files.get_file_info(FileSelector(root, recursive=True))
+    sizes = {entry.path: entry.size for entry in listed if entry.is_file and entry.path.lower().endswith(endings)}
+    names = {"file_id": pa.array(range(len(sizes)), pa.int64()), "file_name": pa.array(sorted(sizes), pa.string())}
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, name in enumerate(batch["file_name"].to_pylist()):
+                with files.open_input_stream(name, compression=None) as stream:
+                    yield batch.slice(row, 1).append_column("content", pa.array([stream.read()], pa.binary()))
+
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(sum(sizes.values()) / _BYTES_PER_TASK))
+    listing = spark.createDataFrame(pa.table(names)).repartition(tasks, "file_id")
+    return listing.mapInArrow(read, "file_id bigint, file_name string, content binary")
 
 
 def _file_stem() -> Column:
-    return F.regexp_extract("path", r"([^/]*)\.[^./]*\z", 1)
+    return F.regexp_replace("file_name", r"(?s)^.*/|\.[^./]*\z", "")
 
 
-def _export(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _export(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first_id, workbook, content in batch.itertuples(index=False):
-            for file_id, sheet in enumerate(_sheets_as_csv(content), first_id):
-                yield pd.DataFrame([(file_id, workbook, *sheet)], columns=[*_COLUMNS, "problem"])
+        for workbook_id, workbook, content in zip(*batch.columns, strict=True):
+            for tab, sheet in enumerate(_sheets_as_csv(content.as_py() or b"")):
+                numbers = (pa.array([number], pa.int64()) for number in (workbook_id.as_py(), tab))
+                texts = (pa.array([text], pa.string()) for text in (workbook.as_py(), *sheet))
+                yield pa.record_batch([*numbers, *texts], ["workbook_id", "tab", *_COLUMNS[1:], "problem"])
 
 
 def _sheets_as_csv(content: bytes) -> Iterator[tuple[str, str | None, str | None]]:
-    """Each sheet's name, its text and its problem."""
+    """Each sheet's name, its text from the first row that holds a value, and its problem."""
     try:
         book = Workbook(content)
     except UNREADABLE:
         yield "", None, "unreadable_workbook"
         return
-    if len(book.sheets) > _IDS_PER_WORKBOOK:
-        yield "", None, "too_many_sheets"
-        return
     for sheet in book.sheets:
         text = io.StringIO()
         try:
-            csv.writer(text).writerows(book.rows(sheet))
+            csv.writer(text).writerows(dropwhile(lambda row: not any(row), book.rows(sheet)))
         except UNREADABLE:
             yield sheet.name, None, "unreadable_sheet"
         else:

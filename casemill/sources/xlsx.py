@@ -18,6 +18,7 @@ UNREADABLE = (
     zlib.error,
     ElementTree.ParseError,
     EOFError,
+    OSError,
     LookupError,
     ValueError,
     ArithmeticError,
