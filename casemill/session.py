@@ -4,15 +4,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Streams remember every case that they have seen, which has to live on disk rather than on the heap.
+# Streams remember every case that they have seen, which has to live on disk rather than on the heap.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+SETTINGS = {
+    **STATE_SETTINGS,
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     # One run generates more classes than the default 100, so repeated runs would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every expression makes building the wide cleaning plans several times slower.

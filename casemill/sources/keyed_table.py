@@ -5,17 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemill.sources.warehouse import Warehouse
+from casemill.sources.warehouse import FOLD_AFTER, Warehouse
+
+_MARKS = ("_serial", "_removed")
 
 
 class KeyedTable:
     """Changes are appended, and a reader takes the latest row of each key.
 
-    A change therefore costs what its own rows cost, however large the table is. After ``fold_after`` changes
-    they are folded into one write, which bounds the rows that a reader meets per key.
+    A change therefore costs what its own rows cost, however large the table is. Recent changes are folded together
+    by ``Warehouse.fold``, which bounds the rows that a reader meets per key and leaves older ones as they are. The
+    keys are stored in the table's schema, so ``current_rows`` can read it without being told them.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str], fold_after: int = 50) -> None:
+    def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str], fold_after: int = FOLD_AFTER) -> None:
         self.warehouse = warehouse
         self.name = name
         self.keys = keys
@@ -26,14 +29,13 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, tag: str, remove: str | None = None) -> None:
         """Apply rows with distinct keys, once per ``tag``. ``remove`` names a flag column that marks removals."""
-        marks = {
-            "_serial": F.lit(self.warehouse.next_serial(self.name)),
-            "_removed": F.col(remove) if remove else F.lit(False),
-        }
-        changes = rows.withColumns(marks)
-        self.warehouse.write(self.name, changes.drop(remove) if remove else changes, "append", tag)
-        if len(self.warehouse.current_writes(self.name)) > self.fold_after:
-            self.warehouse.write(self.name, self._latest(self.warehouse.read(self.name)))
+        changes = self._marked(rows, F.col(remove)).drop(remove) if remove else self._marked(rows, F.lit(False))
+        self.warehouse.write(self.name, changes, "append", tag)
+        self.warehouse.fold(self.name, self.fold_after, self._latest)
+
+    def replace(self, rows: DataFrame, tag: str) -> None:
+        """Make these rows, which have distinct keys, the whole table, once per ``tag``."""
+        self.warehouse.write(self.name, self._marked(rows, F.lit(False)), "replace", tag)
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows.
@@ -42,9 +44,21 @@ class KeyedTable:
         once true of a key's row, is true of its later rows too; filter the result for anything else.
         """
         changes = self.warehouse.read(self.name)
-        return self._latest(changes if where is None else changes.where(where)).drop("_serial", "_removed")
+        return self._latest(changes if where is None else changes.where(where), is_whole=True).drop(*_MARKS)
+
+    def _marked(self, rows: DataFrame, is_removed: Column) -> DataFrame:
+        serial = F.lit(self.warehouse.next_serial(self.name)).alias("_serial", metadata={"keys": list(self.keys)})
+        return rows.select("*", serial, is_removed.alias("_removed"))
 
-    def _latest(self, changes: DataFrame) -> DataFrame:
+    def _latest(self, changes: DataFrame, is_whole: bool) -> DataFrame:
+        """The latest change of each key. A removal stays as long as an older write may hold its key."""
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_serial"))
-        ranked = changes.withColumn("_age", F.row_number().over(newest_first))
-        return ranked.where("_age = 1 AND NOT _removed").drop("_age")
+        latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+        return latest.where("NOT _removed") if is_whole else latest
+
+
+def current_rows(warehouse: Warehouse, name: str) -> DataFrame:
+    """Any table as its users should see it: a keyed one resolved, and another as it is stored."""
+    stored = warehouse.read(name)
+    keys = stored.schema["_serial"].metadata.get("keys") if "_serial" in stored.columns else None
+    return KeyedTable(warehouse, name, keys).read() if keys else stored

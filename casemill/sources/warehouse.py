@@ -3,15 +3,18 @@
 Spark's overwrite mode empties a folder before it writes, so a job that stops midway loses the old table, and a
 table cannot be rebuilt from itself. Here every write goes to a folder of its own,
 ``<root>/<namespace>/<table>/<serial>-<mode>-<tag>``, and counts once Spark has put its success marker there. A
-table is its last finished replacement and the appends after it. No file is ever changed or removed. A table has
-one writer at a time.
+table is its last finished replacement and the appends after it, where a *fold* stands in for the writes that it
+merged. No file is ever changed or removed. A table has one writer at a time.
 """
 
+import copy
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
+from itertools import takewhile
 from typing import Any, Literal, NamedTuple, Self, get_args
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,6 +31,8 @@ log = logging.getLogger(__name__)
 
 WriteMode = Literal["replace", "append", "fail"]
 
+FOLD_AFTER = 50
+
 _FINISHED = "_SUCCESS"
 _EXPOSED = "_EXPOSED"
 _NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
@@ -39,7 +44,7 @@ _WRITE_OPTIONS = {
 
 
 class Write(NamedTuple):
-    """One write to a table. As text, it is the name of its folder."""
+    """One write to a table. As text, it is the name of its folder. A fold's tag is ``<level>.<first serial>``."""
 
     serial: int
     mode: str
@@ -48,22 +53,66 @@ class Write(NamedTuple):
     def __str__(self) -> str:
         return f"{self.serial:08d}-{self.mode}-{self.tag}"
 
+    @property
+    def level(self) -> int:
+        """How many times its rows have been folded."""
+        return int(self.tag.partition(".")[0]) if self.mode == "fold" else 0
+
+
+@dataclass
+class _History:
+    """A table's finished writes since it was last dropped: ``all`` of them and the ``current`` ones, oldest first."""
+
+    last_serial: int = 0
+    dropped_at: int = 0
+    all: list[Write] = field(default_factory=list)
+    current: list[Write] = field(default_factory=list)
+    by_tag: dict[str, Write] = field(default_factory=dict)
+
+    def add(self, write: Write) -> None:
+        if write.mode == "drop":
+            self.dropped_at, self.all, self.current, self.by_tag = write.serial, [], [], {}
+            return
+        if write.mode == "fold":
+            self.current = [kept for kept in self.current if kept.serial < int(write.tag.partition(".")[2])]
+        else:
+            self.by_tag[write.tag] = write
+        if write.mode == "replace":
+            self.current = []
+        self.current.append(write)
+        self.all.append(write)
+
+    def latest_level(self) -> list[Write]:
+        """The newest current write and those before it that have its level, newest first."""
+        return list(takewhile(lambda write: write.level == self.current[-1].level, reversed(self.current)))
+
 
 class Warehouse:
-    """The tables of one namespace below a root folder."""
+    """The tables of one namespace below a root folder. ``written`` has this object's latest serial per table."""
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = "support") -> None:
         self.spark = spark
         self.namespace = _checked(namespace, _NAME)
         self.folder = Folder(spark, f"{root}/{namespace}")
         self.catalog = Namespace(spark, namespace, self.folder.path)
-        self._schemas: dict[tuple[str, Write], StructType] = {}
+        self.written: dict[str, int] = {}
+        self._schemas: dict[str, tuple[Write, StructType]] = {}
+        self._remembered: dict[str, _History] | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str) -> Self:
         """A new, empty namespace in the shared folder, for a job that was given no target."""
         return cls(spark, f"{shared_folder(spark)}/casemill", f"{purpose}_{uuid.uuid4().hex}")
 
+    def as_sole_writer(self) -> Self:
+        """This warehouse for a long-running job, which lists each table once and from then on counts its own writes.
+
+        A write then costs the same however many came before it, but those of others go unseen.
+        """
+        own = copy.copy(self)
+        own._remembered = {}
+        return own
+
     def write(
         self, name: str, frame: DataFrame, mode: WriteMode = "replace", tag: str = "", searched_by: Sequence[str] = ()
     ) -> int:
@@ -74,23 +123,28 @@ class Warehouse:
         """
         if mode not in get_args(WriteMode):
             raise ValueError(f"Unknown write mode {mode!r}: use replace, append or fail")
-        if tag and self.has_tag(name, tag):
+        history = self._history(name)
+        if _checked(tag, _TAG) and tag in history.by_tag:
             return 0
-        if mode == "fail" and self.exists(name):
+        if mode == "fail" and history.current:
             raise TableExistsError(f"The table {self.namespace}.{name} is already present")
-        if mode == "append" and (latest := next(self._finished(name), None)):
-            frame = _aligned(frame, self._read(name, [latest]), name)
+        if mode == "append" and history.current:
+            frame = _aligned(frame, self._read(name, history.current[-1:]), name)
+        return self._write(name, frame, history, "append" if mode == "append" else "replace", tag, searched_by)
 
-        write = Write(self.next_serial(name), "append" if mode == "append" else "replace", tag)
-        options = _WRITE_OPTIONS | {f"parquet.bloom.filter.enabled#{column}": True for column in searched_by}
-        written = Observation()
-        frame.observe(written, F.count("*").alias("rows")).write.options(**options).parquet(self._path(name, write))
-        self._schemas[name, write] = frame.schema
-        rows = written.get["rows"]
-        log.info("Wrote %s.%s (%s): %d rows, %d columns", self.namespace, name, mode, rows, len(frame.columns))
-        if log.isEnabledFor(logging.DEBUG):
-            log.debug("First rows: %s", self._read(name, [write]).take(3))
-        return rows
+    def fold(
+        self, name: str, after: int = FOLD_AFTER, condense: Callable[[DataFrame, bool], DataFrame] | None = None
+    ) -> None:
+        """Merge a table's latest writes into one whenever more than ``after`` of them were folded equally often.
+
+        Of n appends a reader then meets about ``after`` times log n, and a row is rewritten log n times.
+        ``condense`` may shrink the merged rows, and is told whether they are the whole table.
+        """
+        history = self._history(name)
+        while len(writes := history.latest_level()) > after:
+            rows = self._read(name, writes)
+            rows = condense(rows, len(writes) == len(history.current)) if condense else rows
+            self._write(name, rows, history, "fold", f"{writes[0].level + 1}.{writes[-1].serial}")
 
     def write_all(self, frames: Mapping[str, DataFrame], **options: Any) -> dict[str, int]:
         """``write`` several tables side by side, and return the rows written to each."""
@@ -104,29 +158,31 @@ class Warehouse:
 
     def read(self, name: str, tag: str = "") -> DataFrame:
         """The table as it stands now, or just its write with that tag. Later writes do not change the frame."""
-        return self._read(name, list(self._finished(name, tag)) if tag else self.current_writes(name))
+        history = self._history(name)
+        if tag:
+            return self._read(name, [history.by_tag[tag]] if tag in history.by_tag else [])
+        return self._read(name, history.current[::-1])
 
     def exists(self, name: str) -> bool:
-        return any(self._finished(name))
+        return bool(self._history(name).current)
 
     def tables(self) -> list[str]:
         return [name for name in self.folder.find("*") if _NAME.fullmatch(name) and self.exists(name)]
 
     def has_tag(self, name: str, tag: str) -> bool:
-        return any(self._finished(name, _checked(tag, _TAG)))
+        return _checked(tag, _TAG) in self._history(name).by_tag
 
     def current_writes(self, name: str) -> list[Write]:
         """The writes that make up a table now, newest first. Its other folders may go to a retention policy."""
-        writes = []
-        for write in self._finished(name):
-            writes.append(write)
-            if write.mode == "replace":
-                break
-        return writes
+        return self._history(name).current[::-1]
 
     def next_serial(self, name: str) -> int:
         """A number above that of every write to the table so far, finished or not."""
-        return 1 + max((write.serial for write in self._writes(name)), default=0)
+        return self._history(name).last_serial + 1
+
+    def generation(self, name: str) -> int:
+        """A number that changes whenever a reset drops the table, and is 0 until then."""
+        return self._history(name).dropped_at
 
     def expose(self, name: str) -> None:
         """Let SQL read a table, as it stands now, by its name. The catalog can point at a single folder only."""
@@ -141,7 +197,8 @@ class Warehouse:
         """Give the catalog the tables that it has forgotten, each as it was last exposed."""
         known = self.catalog.names()
         for name in self.tables():
-            exposed = (write for write in self._finished(name) if self.folder.exists(f"{name}/{write}/{_EXPOSED}"))
+            writes = reversed(self._history(name).all)
+            exposed = (write for write in writes if self.folder.exists(f"{name}/{write}/{_EXPOSED}"))
             if name not in known and (write := next(exposed, None)):
                 self.catalog.put_table(name, self._path(name, write), self._read(name, [write]).schema)
 
@@ -151,23 +208,47 @@ class Warehouse:
             self.folder.touch(f"{name}/{Write(self.next_serial(name), 'drop')}/{_FINISHED}")
         self.catalog.clear()
 
-    def _writes(self, name: str) -> list[Write]:
-        folders = (path.split("/")[1].split("-", 2) for path in self.folder.find(f"{_checked(name, _NAME)}/*-*-*"))
-        return sorted((Write(int(serial), mode, tag) for serial, mode, tag in folders), reverse=True)
+    def _write(
+        self, name: str, frame: DataFrame, history: _History, mode: str, tag: str, searched_by: Sequence[str] = ()
+    ) -> int:
+        history.last_serial += 1
+        write = Write(history.last_serial, mode, tag)
+        options = _WRITE_OPTIONS | {f"parquet.bloom.filter.enabled#{column}": True for column in searched_by}
+        seen = Observation()
+        frame.observe(seen, F.count("*").alias("rows")).write.options(**options).parquet(self._path(name, write))
+        history.add(write)
+        self.written[name], self._schemas[name] = write.serial, (write, frame.schema)
+        rows = seen.get["rows"]
+        log.info("Wrote %s.%s (%s): %d rows, %d columns", self.namespace, name, mode, rows, len(frame.columns))
+        if log.isEnabledFor(logging.DEBUG):
+            log.debug("First rows: %s", self._read(name, [write]).take(3))
+        return rows
 
-    def _finished(self, name: str, tag: str | None = None) -> Iterator[Write]:
-        """The finished writes since the table was last dropped, newest first, checked only as far as needed."""
-        for write in self._writes(name):
-            if write.mode == "drop":
-                return
-            if tag in (None, write.tag) and self.folder.exists(f"{name}/{write}/{_FINISHED}"):
-                yield write
+    def _history(self, name: str) -> _History:
+        if self._remembered is None:
+            return self._list(name)
+        if name not in self._remembered:
+            self._remembered[name] = self._list(name)
+        return self._remembered[name]
+
+    def _list(self, name: str) -> _History:
+        def writes(pattern: str) -> list[Write]:
+            folders = (path.split("/")[1].split("-", 2) for path in self.folder.find(pattern))
+            return sorted(Write(int(serial), mode, tag) for serial, mode, tag in folders)
+
+        begun = writes(f"{_checked(name, _NAME)}/*-*-*")
+        if not begun:
+            return _History()
+        history = _History(begun[-1].serial)
+        for write in writes(f"{name}/*-*-*/{_FINISHED}"):
+            history.add(write)
+        return history
 
     def _read(self, name: str, writes: Sequence[Write]) -> DataFrame:
         if not writes:
             raise SourceMissingError(f"There is no table {name} in {self.folder.path}")
-        schema = self._schemas.get((name, writes[0]))
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        known_for, schema = self._schemas.get(name, (None, None))
+        reader = self.spark.read.schema(schema) if known_for == writes[0] else self.spark.read
         return reader.parquet(*(self._path(name, write) for write in writes))
 
     def _path(self, name: str, write: Write) -> str:

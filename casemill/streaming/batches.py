@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from casemill.errors import SourceMissingError
+from casemill.session import STATE_SETTINGS
+from casemill.sources.keyed_table import KeyedTable
 from casemill.sources.warehouse import Warehouse
 
 # Fixed for the life of a stream, because the lanes are part of its saved state.
@@ -15,27 +17,51 @@ _DEDUPLICATION_LANES = 256
 
 
 def batch_writer(
-    stream: DataFrame, warehouse: Warehouse, table: str, write: Callable[[DataFrame, str], object], mode: str = "append"
+    stream: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    write: Callable[[DataFrame, Warehouse, str], object],
+    mode: str = "append",
 ) -> DataStreamWriter:
-    """Have ``write`` called with each batch and its tag, until ``table``, which it must write last, has that tag.
+    """Have ``write`` called with each batch, a target and a tag, until ``table``, written last, has that tag.
 
-    Progress is saved beside the tables that it describes. Without it, batches would count from zero again and be
-    taken for written, so a job whose table has outlived its progress refuses to start.
+    Progress is saved beside the tables that it describes, and starts afresh when a reset drops them. Without it,
+    batches would count from zero again and be taken for written, so a job whose table has outlived its progress
+    refuses to start. State is kept in RocksDB unless the session names another provider.
     """
-    progress = f"_streams/{table}"
-    if warehouse.has_tag(table, f"{table}.0") and not warehouse.folder.exists(progress):
-        raise SourceMissingError(f"The saved progress {warehouse.folder.path}/{progress} of the table {table} is gone")
+    target = warehouse.as_sole_writer()
+    progress = f"_streams/{table}.{generation}" if (generation := target.generation(table)) else f"_streams/{table}"
+    if target.has_tag(table, f"{table}.0") and not target.folder.exists(progress):
+        raise SourceMissingError(f"The saved progress {target.folder.path}/{progress} of the table {table} is gone")
+    for setting, value in STATE_SETTINGS.items():
+        if stream.sparkSession.conf.get(setting, None) is None:
+            stream.sparkSession.conf.set(setting, value)
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
         tag = f"{table}.{batch_id}"
-        if warehouse.has_tag(table, tag):
+        if target.has_tag(table, tag):
             # Spark saves a batch's state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            write(batch, tag)
+            write(batch, target, tag)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_once)
-    return writer.option("checkpointLocation", f"{warehouse.folder.path}/{progress}")
+    return writer.option("checkpointLocation", f"{target.folder.path}/{progress}")
+
+
+def upsert_writer(changes: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    """Keep a keyed table equal to a streaming aggregation."""
+
+    def write(batch: DataFrame, target: Warehouse, tag: str) -> None:
+        KeyedTable(target, table.name, table.keys, table.fold_after).upsert(batch, tag)
+
+    return batch_writer(changes, table.warehouse, table.name, write, "update")
+
+
+def append_batch(table: str, batch: DataFrame, target: Warehouse, tag: str) -> None:
+    """Append once per tag, and merge the appends now and then, so that readers never meet very many."""
+    target.write(table, batch, "append", tag)
+    target.fold(table)
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:

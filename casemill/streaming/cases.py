@@ -13,7 +13,7 @@ from casemill.operators.merging import is_identifiable
 from casemill.schema import CASE_KEY
 from casemill.sources.keyed_table import KeyedTable
 from casemill.sources.warehouse import Warehouse
-from casemill.streaming.batches import batch_writer, cached
+from casemill.streaming.batches import batch_writer, cached, upsert_writer
 
 FOLLOWED_COLUMNS = (*CASE_KEY, "status", "resolution_date")
 
@@ -33,8 +33,7 @@ def keep_case_statuses(rows: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     latest = F.max(F.struct("entered_at", "row_id", "status", "resolution_date"))
     cases = _case_entries(rows).groupBy(*CASE_KEY).agg(F.count("*").alias("entries"), latest.alias("latest"))
     statuses = cases.select(*CASE_KEY, "entries", "latest.row_id", "latest.status", "latest.resolution_date")
-    table = case_statuses(warehouse)
-    return batch_writer(statuses, warehouse, table.name, table.upsert, "update")
+    return upsert_writer(statuses, case_statuses(warehouse))
 
 
 def overdue_alerts(warehouse: Warehouse) -> KeyedTable:
@@ -62,9 +61,9 @@ def keep_overdue_alerts(
         )
     )
 
-    def write(batch: DataFrame, tag: str) -> None:
+    def write(batch: DataFrame, target: Warehouse, tag: str) -> None:
         with cached(batch) as changed:
-            _update_alerts(changed, warehouse, tag)
+            _update_alerts(changed, target, tag)
 
     return batch_writer(cases, warehouse, WATCHED_CASES, write, "update")
 

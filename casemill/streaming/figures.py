@@ -9,7 +9,7 @@ from casemill.operators.cleaning import clean_columns
 from casemill.schema import UNKNOWN
 from casemill.sources.keyed_table import KeyedTable
 from casemill.sources.warehouse import Warehouse
-from casemill.streaming.batches import batch_writer, first_sightings
+from casemill.streaming.batches import first_sightings, upsert_writer
 
 
 def regional_figures(warehouse: Warehouse) -> KeyedTable:
@@ -37,8 +37,7 @@ def keep_regional_figures(complaints: DataFrame, warehouse: Warehouse) -> DataSt
         )
         .withColumn("resolution_rate", F.expr(percentage_sql("resolved_count", "total_complaints")))
     )
-    table = regional_figures(warehouse)
-    return batch_writer(figures, warehouse, table.name, table.upsert, "update")
+    return upsert_writer(figures, regional_figures(warehouse))
 
 
 def intake_windows(warehouse: Warehouse) -> KeyedTable:
@@ -54,5 +53,4 @@ def keep_intake_windows(
         F.count("*").alias("entries"), F.count_if(F.isnull("number")).alias("without_number")
     )
     windows = counts.select(F.col("window.start").alias("window_start"), *counts.drop("window").columns)
-    table = intake_windows(warehouse)
-    return batch_writer(windows, warehouse, table.name, table.upsert, "update")
+    return upsert_writer(windows, intake_windows(warehouse))

@@ -1,11 +1,13 @@
 """Loading, cleaning and linking cases as they arrive."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from casemill.concurrency import concurrently
 from casemill.functions.identifiers import fingerprint
 from casemill.functions.phones import format_phone
 from casemill.operators.cleaning import clean_columns, content_columns
@@ -18,7 +20,7 @@ from casemill.plans.staging import REJECTED_FILES, STAGED_CASES
 from casemill.schema import EXCLUDED_SHEETS
 from casemill.sources.keyed_table import KeyedTable
 from casemill.sources.warehouse import Warehouse
-from casemill.streaming.batches import batch_writer, cached, first_sightings
+from casemill.streaming.batches import append_batch, batch_writer, cached, first_sightings
 
 RAW_CASES = "raw_cases"
 LINKED_CASES = "linked_cases"
@@ -30,9 +32,9 @@ def load_sheet_inbox(
 ) -> DataStreamWriter:
     """Append the aligned rows of each delivered sheet file to the raw table, and set rejected files aside."""
 
-    def write(batch: DataFrame, tag: str) -> None:
-        warehouse.write(REJECTED_FILES, rejected_files(screen_files(batch)), "append", tag)
-        warehouse.write(RAW_CASES, merge_sheets(batch, excluded_sheets), "append", tag)
+    def write(batch: DataFrame, target: Warehouse, tag: str) -> None:
+        append_batch(REJECTED_FILES, rejected_files(screen_files(batch)), target, tag)
+        append_batch(RAW_CASES, merge_sheets(batch, excluded_sheets), target, tag)
 
     return batch_writer(files, warehouse, RAW_CASES, write)
 
@@ -44,9 +46,7 @@ def stage_new_cases(
     columns = content_columns(rows)
     cases = clean_columns(rows.where(~is_excluded(excluded_sheets))).withColumn("case", fingerprint(*columns))
     new_cases = repair_turnaround(first_sightings(cases, ["case"], "row_id")).select(*columns)
-    return batch_writer(
-        new_cases, warehouse, STAGED_CASES, lambda batch, tag: warehouse.write(STAGED_CASES, batch, "append", tag)
-    )
+    return batch_writer(new_cases, warehouse, STAGED_CASES, partial(append_batch, STAGED_CASES))
 
 
 def linked_customers(warehouse: Warehouse) -> KeyedTable:
@@ -61,14 +61,14 @@ def link_arriving_cases(
     Profiles come from the warehouse's phone directory as it stands when the job starts. Ids follow from the
     identity alone, so the job needs no state. Rows without a usable phone are set aside as they came.
     """
-    directory, customers = warehouse.read(PHONE_DIRECTORY), linked_customers(warehouse)
+    directory = warehouse.read(PHONE_DIRECTORY)
     number = format_phone(F.col("number"))
 
-    def write(batch: DataFrame, tag: str) -> None:
+    def write(batch: DataFrame, target: Warehouse, tag: str) -> None:
         with cached(batch.select("row_id", number.alias("number"))) as calls:
             linked = with_customer_id(link_profiles(calls.dropna(), directory))
-            unlinked = batch.where(number.isNull())
-            warehouse.write_all({LINKED_CASES: linked, UNLINKED_CASES: unlinked}, mode="append", tag=tag)
-        customers.upsert(warehouse.read(LINKED_CASES, tag).drop("row_id", "number").distinct(), tag)
+            tables = {LINKED_CASES: linked, UNLINKED_CASES: batch.where(number.isNull())}
+            concurrently(target.spark, *(partial(append_batch, *table, target, tag) for table in tables.items()))
+        linked_customers(target).upsert(target.read(LINKED_CASES, tag).drop("row_id", "number").distinct(), tag)
 
-    return batch_writer(rows.where(~is_excluded(excluded_sheets)), warehouse, customers.name, write)
+    return batch_writer(rows.where(~is_excluded(excluded_sheets)), warehouse, linked_customers(warehouse).name, write)

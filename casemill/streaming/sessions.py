@@ -25,10 +25,10 @@ def contact_sessions(warehouse: Warehouse) -> KeyedTable:
 
 def keep_contact_sessions(rows: DataFrame, warehouse: Warehouse, gap: timedelta = SESSION_GAP) -> DataStreamWriter:
     """Keep each phone's sessions, in which every entry follows the one before by at most ``gap``."""
-    sessions = contact_sessions(warehouse)
     gap_micros = gap // timedelta(microseconds=1)
 
-    def write(entries: DataFrame, tag: str) -> None:
+    def write(entries: DataFrame, target: Warehouse, tag: str) -> None:
+        sessions = contact_sessions(target)
         with cached(_spans(entries, gap_micros)) as new:
             spans = new.withColumn("is_stored", F.lit(False))
             if sessions.exists():
@@ -38,7 +38,7 @@ def keep_contact_sessions(rows: DataFrame, warehouse: Warehouse, gap: timedelta
             sessions.upsert(_session_changes(spans, gap_micros), tag, remove="is_replaced")
 
     entries = clean_columns(rows.where(~is_excluded()).select("number", "entered_at")).dropna()
-    return batch_writer(entries, warehouse, sessions.name, write)
+    return batch_writer(entries, warehouse, contact_sessions(warehouse).name, write)
 
 
 def _spans(entries: DataFrame, gap_micros: int) -> DataFrame:

@@ -1,3 +1,4 @@
+import logging
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casemill.errors import ColumnError, SourceMissingError, TableExistsError
-from casemill.sources.keyed_table import KeyedTable
+from casemill.sources.keyed_table import KeyedTable, current_rows
 from casemill.sources.scratch import materialize, shared_folder
 from casemill.sources.warehouse import Warehouse
 from tests.support import frame, rows
@@ -126,6 +127,33 @@ def test_keyed_table_replaces_removes_and_folds(spark, warehouse):
     assert len(warehouse.current_writes("notes")) == 2
 
 
+def test_folding_leaves_older_writes_alone_and_keeps_their_removals(spark, warehouse, tmp_path):
+    table = KeyedTable(warehouse.as_sole_writer(), "notes", ["id"], fold_after=2)
+    for batch in range(9):
+        changes = [(batch, "new", False), (batch - 3, None, True)]
+        table.upsert(frame(spark, f"{NOTES}, gone boolean", changes), str(batch), remove="gone")
+        if batch in (6, 8):
+            reopened = Warehouse(spark, str(tmp_path / "warehouse"))
+            assert [write.level for write in reopened.current_writes("notes")] == {6: [0, 1, 1], 8: [2]}[batch]
+            assert rows(current_rows(reopened, "notes")) == [(key, "new") for key in range(batch - 2, batch + 1)]
+
+
+def test_folded_appends_keep_their_rows_and_tags(spark, warehouse):
+    for batch in (0, 1, 2, 3, 1):
+        warehouse.write("numbers", spark.range(batch, batch + 1), "append", str(batch))
+        warehouse.fold("numbers", after=2)
+    assert rows(warehouse.read("numbers")) == [(0,), (1,), (2,), (3,)]
+    assert len(warehouse.current_writes("numbers")) == 2
+
+
+def test_each_write_logs_its_shape_and_on_request_three_rows(spark, warehouse, caplog):
+    with caplog.at_level(logging.DEBUG, "casemill"):
+        warehouse.write("numbers", spark.range(5, numPartitions=1))
+    shape, sample = caplog.messages
+    assert shape.endswith("support.numbers (replace): 5 rows, 1 columns")
+    assert sample == "First rows: [Row(id=0), Row(id=1), Row(id=2)]"
+
+
 def test_materialized_frames_lie_in_the_shared_folder(spark):
     shared = urlparse(shared_folder(spark)).path
     assert all(urlparse(path).path.startswith(shared) for path in materialize(spark.range(3)).inputFiles())
