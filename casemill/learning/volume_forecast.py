@@ -5,49 +5,49 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.functions.measures import total
 from casemill.sources.scratch import materialize
 
 # The day of the month from which payday traffic sets in.
 MONTH_END_FROM = 26
 
-# Whole weeks, so that every weekday weighs the same.
-_HALF_YEAR = 182
-_YEAR = 364
 
-
-def forecast_volume(complaints: DataFrame, start: date, end: date) -> DataFrame:
+def forecast_volume(
+    complaints: DataFrame,
+    start: date,
+    end: date,
+    half_life_days: float = 182,
+    trend_inertia_days: float = 120,
+    daily_damping: float = 0.995,
+) -> DataFrame:
     """Each region's forecast and actual complaints per day from ``start`` to ``end``, learned from before ``start``.
 
-    The forecast is the region's level over the last half year, times the growth since, times a factor for the
-    weekday and the month's end. Growth and factors are pooled over all regions, since most are too small to
-    show their own.
+    The forecast is the region's level, times the growth since, times a factor for the weekday and the month's end.
+    Every earlier day takes part, with a weight that halves every ``half_life_days``. Growth and factors are pooled
+    over all regions, since most are too small to show their own. The trend is a ridge regression, which fades out
+    smoothly for histories that are short beside ``trend_inertia_days``, and each day ahead damps it further.
     """
     located = complaints.dropna(subset=["region", "log_date"])
     daily = materialize(located.groupBy("region", F.col("log_date").alias("day")).count())
     history = daily.where(F.col("day") < start)
-    days_ago = F.datediff(F.lit(start), "day")
-    known_days = history.agg(F.max(days_ago)).first()[0] or 1
-    level_days, pattern_days = min(known_days, _HALF_YEAR), min(known_days, 2 * _YEAR)
-
-    def logged(first_ago: int, last_ago: int) -> Column:
-        return total(F.when(days_ago.between(first_ago, last_ago), F.col("count")))
+    time = F.datediff("day", F.lit(start))
+    weight = F.pow(F.lit(2.0), time / half_life_days)
 
-    yearly_growth = F.lit(1.0)
-    if known_days >= _YEAR + _HALF_YEAR:
-        ratio = F.try_divide(logged(1, _HALF_YEAR), logged(_YEAR + 1, _YEAR + _HALF_YEAR))
-        # A larger step than a doubling or a halving is a one-off change, which does not go on.
-        yearly_growth = history.agg(F.when(ratio.between(0.5, 2), ratio).otherwise(1.0)).scalar()
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(weight * value), F.sum(weight))
 
-    calendar = daily.sparkSession.range(1).select(_each_day(start - timedelta(pattern_days), start - timedelta(1)))
+    eve, count = start - timedelta(1), F.col("count").cast("double")
+    calendar = daily.sparkSession.range(1).select(_each_day(history.agg(F.min("day")).first()[0] or eve, eve))
     national = calendar.join(history.groupBy("day").agg(F.sum("count").alias("count")), "day", "left").fillna(0)
-    factors = national.groupBy(_kind_of_day()).agg(F.avg("count").alias("mean"))
-    factor = F.try_divide("mean", history.agg(logged(1, pattern_days) / pattern_days).scalar())
+    moments = (F.sum(weight), mean(count), mean(time), mean(time * count), mean(F.pow(time, 2)))
+    all_weight, usual, centre, product, square = national.agg(*moments).first()
+    slope = (product - centre * usual) / (square - centre**2 + trend_inertia_days**2)
 
-    levels = history.groupBy("region").agg((logged(1, level_days) / level_days).alias("level"))
+    factors = national.groupBy(_kind_of_day()).agg(mean(count).alias("mean"))
+    levels = history.groupBy("region").agg((F.sum(weight * count) / all_weight).alias("level"))
     days = levels.select("*", _each_day(start, end)).select("*", _kind_of_day())
-    years_ahead = (level_days / 2 - days_ago) / _YEAR
-    expected = F.col("level") * F.pow(yearly_growth, years_ahead) * F.coalesce(factor, F.lit(1.0))
+    ahead = (1 - F.pow(F.lit(daily_damping), time)) / (1 - daily_damping) - centre
+    growth = F.greatest(1 + F.try_divide(slope * ahead, F.lit(usual)), F.lit(0.0))
+    expected = F.col("level") * growth * F.coalesce(F.try_divide("mean", F.lit(usual)), F.lit(1.0))
     return (
         days.join(factors, "kind_of_day", "left")
         .join(daily, ["region", "day"], "left")

@@ -1,6 +1,6 @@
 """Each model's accuracy on held-out rows, that those rows teach it nothing, and that it copes with little data."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -8,7 +8,8 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from casemill.learning.complaint_texts import complaint_topics
+from casemill.learning.complaint_texts import classify_complaints, complaint_topics
+from casemill.learning.volume_forecast import forecast_volume
 from casemill.queries import cleaning_sql, predictions
 from tests.support import SCHEMAS, assert_same, frame, rows, run_duckdb, write_tables
 
@@ -73,11 +74,42 @@ def test_topics_find_a_theme_that_cuts_across_types(spark):
     logged = [{"details_of_complaint": text, "nature_of_complaint": nature} for text, nature in texts * 5]
     topics = complaint_topics(frame(spark, "complaint_records", logged), topics=2, terms_shown=2)
     assert rows(topics, "terms", "complaints", "leading_type_share") == [
+        ([], 10, 0.5),
         (["code", "pin"], 20, 1),
         (["counter", "long"], 20, 0.25),
     ]
 
 
+def test_topics_of_the_sample_count_every_complaint_and_hold_together(spark, sample_dir):
+    topics = predictions.complaint_topics(spark, sample_dir).toPandas()
+    everything = pq.read_metadata(f"{sample_dir}/complaint_records.parquet").num_rows
+    assert topics.complaints.sum() == everything
+    assert topics.complaints.max() < everything / 6
+    assert (topics.complaints * topics.leading_type_share).sum() > 0.7 * everything
+    assert not {"screenshot", "promised", "holder", "thanks"} & {term for terms in topics.terms for term in terms[:3]}
+
+
+def test_the_case_of_a_text_does_not_change_its_type(spark):
+    # These complaints are made up.
+    texts = [("pin lost", "Pin Reset", 2023), ("menu loops", "App Fault", 2023)]
+    texts += [(text, None, 2024) for text in ("the pin is lost", "THE PIN IS LOST", "The pIN Is Lost")]
+    logged = [{"subject": text, "nature_of_complaint": kind, "log_date": date(y, 5, 1)} for text, kind, y in texts]
+    predicted = classify_complaints(frame(spark, "complaint_records", logged), date(2024, 1, 1))
+    [(nature, _)] = set(rows(predicted, "predicted_nature", "confidence"))
+    assert nature == "Pin Reset"
+
+
+def test_even_the_oldest_day_reaches_the_forecast(spark):
+    start = date(2024, 10, 1)
+    steady = [{"region": "Oti", "log_date": start - timedelta(age)} for age in range(1, 1001)]
+    [(plain,)], [(with_old_peak,)] = (
+        rows(forecast_volume(frame(spark, "complaint_records", logged), start, start), "forecast_count")
+        for logged in (steady, steady + steady[-1:] * 500)
+    )
+    assert plain == pytest.approx(1)
+    assert with_old_peak != pytest.approx(1)
+
+
 FACTS = {
     predictions.classify_complaints: """
         SELECT complaint_id, nature_of_complaint FROM complaint_records
@@ -107,7 +139,7 @@ SOUND_PREDICTIONS = {
     predictions.predict_repeat_complaint: "risk BETWEEN 0 AND 1",
     predictions.forecast_volume: "forecast_count BETWEEN 0 AND 1000",
     predictions.segment_customers: "segment BETWEEN 0 AND 4",
-    predictions.complaint_topics: "size(terms) > 0",
+    predictions.complaint_topics: "(size(terms) > 0) = (topic IS NOT NULL)",
 }
 
 
@@ -148,15 +180,17 @@ def test_without_examples_rows_stay_and_predictions_are_null(spark, tmp_path):
     assert rows(predictions.predict_turnaround(spark, data_dir)) == [(1, None, None)]
     for query in (predictions.predict_repeat_complaint, predictions.forecast_volume, predictions.segment_customers):
         assert query(spark, data_dir).isEmpty()
-    assert predictions.complaint_topics(spark, data_dir).isEmpty()
+    assert rows(predictions.complaint_topics(spark, data_dir)) == [(None, [], 1, None, None)]
 
 
-def with_other_outcomes(data_dir: str, folder: Path, since: date) -> str:
+def with_other_outcomes(data_dir: str, folder: Path, since: date, relabel: bool) -> str:
     """The same tables, except for what became of the complaints since a date and for the held-out call-backs."""
     tables = {name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in SCHEMAS}
     for complaint in tables["complaint_records"]:
         if complaint["log_date"] and complaint["log_date"] >= since:
             complaint.update(turnaround_time=99, status="Resolved", customer_id="other", region="Oti Region")
+            if relabel:
+                complaint["nature_of_complaint"] = "Other"
     held_out = {row["row_id"] for row in tables["case_rows"] if row["sheet"] in predictions.LAST_QUARTER_SHEETS}
     for review in tables["region_reviews"]:
         if review["row_id"] in held_out:
@@ -168,11 +202,12 @@ def with_other_outcomes(data_dir: str, folder: Path, since: date) -> str:
     ("query", "since", "outcome"),
     [
         (predictions.infer_region, predictions.LAST_QUARTER, "confirmed_region"),
+        (predictions.classify_complaints, predictions.LAST_YEAR, "nature_of_complaint"),
         (predictions.predict_turnaround, predictions.LAST_YEAR, "actual_days"),
         (predictions.predict_repeat_complaint, predictions.LAST_HALF_YEAR, "complained_again"),
         (predictions.forecast_volume, predictions.LAST_QUARTER, "actual_count"),
     ],
 )
 def test_later_outcomes_do_not_change_a_prediction(spark, sample_dir, tmp_path, query, since, outcome):
-    altered = with_other_outcomes(sample_dir, tmp_path, since)
+    altered = with_other_outcomes(sample_dir, tmp_path, since, relabel=outcome == "nature_of_complaint")
     assert_same(query(spark, altered).drop(outcome), query(spark, sample_dir).drop(outcome))
