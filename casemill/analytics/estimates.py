@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from casemill.functions.measures import log_month
+from casemill.functions.measures import log_month, total
 
 # 2 ** 14 HyperLogLog registers give a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -29,7 +29,7 @@ def customer_sketches(complaints: DataFrame) -> DataFrame:
 def estimate_customers(sketches: GroupedData) -> DataFrame:
     """Complaints and distinct customers for any grouping of ``customer_sketches``, such as by quarter or a cube."""
     return sketches.agg(
-        F.sum("total_complaints").alias("total_complaints"),
+        total("total_complaints").alias("total_complaints"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_customers"),
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from casemill.functions.phones import format_phone
 from casemill.operators.clients import client_phones, identified
+from casemill.operators.skew import lookup
 
 
 def frequent_callers(rows: DataFrame, one_in: int = 1000) -> DataFrame:
@@ -49,10 +50,11 @@ def caller_history(rows: DataFrame, complaints: DataFrame, places: int = 3) -> D
     callers = rows.select(format_phone(F.col("number")).alias("number")).distinct()
     shown = ("complaint_id", "customer_id", "log_date", "nature_of_complaint", "status")
     phones = F.explode(F.array("number", F.nullif("number2", "number"))).alias("number")
-    by_phone = complaints.select(phones, *shown).dropna(subset=["number"])
+    listed = complaints.select(phones, *shown).dropna(subset=["number"])
+    by_phone = lookup(listed, callers, ["number"], ["complaint_id"], "inner")
     latest_first = Window.partitionBy("number").orderBy(F.desc_nulls_last("log_date"), F.desc("complaint_id"))
     latest = by_phone.withColumn("place", F.row_number().over(latest_first)).where(F.col("place") <= places)
-    totals = by_phone.groupBy("number").agg(F.count("*").alias("total_complaints")).join(callers, "number")
+    totals = by_phone.groupBy("number").agg(F.count("*").alias("total_complaints"))
     return latest.join(totals, "number").select("number", "place", "total_complaints", *shown)
 
 

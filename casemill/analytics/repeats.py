@@ -25,8 +25,10 @@ def repeat_complaints(complaints: DataFrame, within_days: int = 30, block_bits:
     in_day = Window.partitionBy(*_DAY).orderBy("block")
     in_series = Window.partitionBy(*_SERIES).orderBy(F.unix_date("log_date"))
 
-    blocks = _earlier(rows, _BLOCK, in_day, in_day.rowsBetween(Window.unboundedPreceding, -1), "blocks")
-    days = _earlier(rows, _DAY, in_series, in_series.rangeBetween(-within_days, -1), "days")
+    per_block = rows.groupBy(*_BLOCK).agg(F.count("*").alias("size"), F.max("entry").alias("last"))
+    per_day = per_block.groupBy(*_DAY).agg(F.sum("size").alias("size"), F.max("last").alias("last"))
+    blocks = _earlier(per_block, _BLOCK, in_day, in_day.rowsBetween(Window.unboundedPreceding, -1), "blocks")
+    days = _earlier(per_day, _DAY, in_series, in_series.rangeBetween(-within_days, -1), "days")
     own_block = {"in_block": F.row_number().over(in_block) - 1, "last_in_block": F.lag("entry").over(in_block)}
     carried = blocks.join(days.where("in_days > 0"), _DAY, "left").where("in_blocks > 0 OR in_days > 0")
     placed = rows.withColumns(own_block).join(carried, _BLOCK, "left").fillna(0, ["in_blocks", "in_days"])
@@ -42,9 +44,8 @@ def repeat_complaints(complaints: DataFrame, within_days: int = 30, block_bits:
     ).where("earlier_count > 0")
 
 
-def _earlier(rows: DataFrame, unit: list[str], order: WindowSpec, reach: WindowSpec, name: str) -> DataFrame:
+def _earlier(units: DataFrame, unit: list[str], order: WindowSpec, reach: WindowSpec, name: str) -> DataFrame:
     """Per unit, the number of complaints in the earlier units within reach, and the last complaint before it."""
-    units = rows.groupBy(*unit).agg(F.count("*").alias("size"), F.max("entry").alias("last"))
     return units.select(
         *unit, F.sum("size").over(reach).alias(f"in_{name}"), F.lag("last").over(order).alias(f"last_in_{name}")
     )

@@ -12,18 +12,17 @@ def regional_dashboard(complaints: DataFrame) -> DataFrame:
     ``level`` tells a summed-over dimension from a null value: 4 for region, 2 for month and 1 for channel.
     """
     dimensions = ("region", "month_start", "complaint_source")
-    figures = {
-        "total_complaints": F.count("*"),
-        "unique_customers": F.count_distinct("customer_id"),
-        "resolved_count": F.count_if(is_resolved()),
-        "avg_turnaround_time": F.avg("turnaround_time"),
-    }
-    return (
-        complaints.withColumn("month_start", log_month())
-        .cube(*dimensions)
-        .agg(F.grouping_id().cast("int").alias("level"), *(figure.alias(name) for name, figure in figures.items()))
-        .select("level", *dimensions, *figures)
+    counts = (F.count("*").alias("logged"), F.count_if(is_resolved()).alias("resolved"), *turnaround_parts())
+    # The cube makes eight copies of its input, so that is first reduced to a row per customer and cell.
+    cells = complaints.withColumn("month_start", log_month()).groupBy(*dimensions, "customer_id").agg(*counts)
+    figures = cells.cube(*dimensions).agg(
+        F.grouping_id().cast("int").alias("level"),
+        F.sum("logged").alias("total_complaints"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+        F.sum("resolved").alias("resolved_count"),
+        mean_turnaround(),
     )
+    return figures.select("level", *figures.drop("level").columns)
 
 
 def complaint_type_trends(complaints: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The command line: run the whole job, ask SQL of its result, export that, or run a ready-made query."""
+"""The command line: build or update the model, ask SQL of it, export it, or run a ready-made query."""
 
 import argparse
 import logging
@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from casemill.errors import CasemillError
 from casemill.functions.regions import RegionRule
 from casemill.plans.full_run import PHASES, audit_run, full_run
-from casemill.plans.publishing import open_for_sql, run_sql
+from casemill.plans.incremental_run import incremental_run
+from casemill.plans.modelling import COMPLAINTS, CUSTOMERS
+from casemill.plans.publishing import export, open_for_sql, run_sql
 from casemill.queries.catalogue import all_queries
 from casemill.schema import EXCLUDED_SHEETS
 from casemill.session import start_session
@@ -43,12 +45,13 @@ def _run(options: argparse.Namespace) -> None:
     spark = start_session()
     run = full_run(
         options.source,
-        spark.read.parquet(require_path(spark, options.clients)),
+        _clients(spark, options),
         Warehouse(spark, options.target, options.namespace),
         source_format=options.format,
         excluded_sheets=options.exclude_sheets,
         run_date=options.run_date,
         regions=RegionRule(exact_first=options.keep_exact_regions),
+        keep_extra_columns=options.keep_extra_columns,
         run_id=options.run_id,
         last_phase=options.last_phase,
     )
@@ -56,6 +59,27 @@ def _run(options: argparse.Namespace) -> None:
         audit_run(run).show(truncate=False)
 
 
+def _update(options: argparse.Namespace) -> None:
+    spark = start_session()
+    target = Warehouse(spark, options.target, options.namespace)
+    if not (options.customers and options.complaints):
+        open_for_sql(target)
+    stored = (
+        spark.read.parquet(require_path(spark, path)) if path else target.catalog.read(table)
+        for table, path in ((CUSTOMERS, options.customers), (COMPLAINTS, options.complaints))
+    )
+    cases, clients = spark.read.parquet(require_path(spark, options.cases)), _clients(spark, options)
+    run = incremental_run(cases, *stored, clients, target, run_date=options.run_date, run_id=options.run_id)
+    run.counts().show(100, truncate=False)
+
+
+def _clients(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if not options.clients_url:
+        return spark.read.parquet(require_path(spark, options.clients))
+    database = Database(options.clients_url, options.clients_user, os.environ.get(PASSWORD_VARIABLE))
+    return database.read(spark, options.clients, options.clients_hash)
+
+
 def _sql(options: argparse.Namespace) -> None:
     warehouse = Warehouse(start_session(), options.target, options.namespace)
     open_for_sql(warehouse)
@@ -65,9 +89,7 @@ def _sql(options: argparse.Namespace) -> None:
 def _export(options: argparse.Namespace) -> None:
     warehouse = Warehouse(start_session(), options.target, options.namespace)
     database = Database(options.url, options.user, os.environ.get(PASSWORD_VARIABLE))
-    open_for_sql(warehouse)
-    for name in options.names:
-        database.write(f"{options.namespace}.{name}", warehouse.spark.table(name), options.mode)
+    export(warehouse, options.names, database, options.mode)
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -90,6 +112,13 @@ def _parser() -> argparse.ArgumentParser:
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("--target", required=True, help="root folder of the warehouse")
     target.add_argument("--namespace", default="support", help="namespace in the warehouse (default: %(default)s)")
+    job = argparse.ArgumentParser(add_help=False, parents=[target])
+    job.add_argument("--clients", required=True, help="path of the client list as Parquet, or its table in a database")
+    job.add_argument("--clients-url", help="JDBC address of the database that holds the client list")
+    job.add_argument("--clients-user", help=f"its user, whose password is read from ${PASSWORD_VARIABLE}")
+    job.add_argument("--clients-hash", default="hashtext(profile_id)", help="its SQL for a number to share rows out by")
+    job.add_argument("--run-date", type=date.fromisoformat, help="date for undated complaints (default: today)")
+    job.add_argument("--run-id", help="name of the run; that of a stopped run resumes it")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="new folder to write the result to as Parquet, instead of printing it")
     output.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: %(default)s)")
@@ -98,27 +127,31 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--log-level", default="INFO", choices=("DEBUG", "INFO", "WARNING", "ERROR"))
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", parents=[target], help="load sheets into a checked model and publish its reports")
+    run = commands.add_parser("run", parents=[job], help="load sheets into a checked model and publish its reports")
     run.add_argument("--source", required=True, help="path of the sheets")
     run.add_argument("--format", default="table", choices=("table", "csv", "xlsx"), help="how the sheets are stored")
-    run.add_argument("--clients", required=True, help="path of the client list, as Parquet")
     run.add_argument("--exclude-sheets", nargs="*", default=EXCLUDED_SHEETS, metavar="SHEET", help="sheets to skip")
-    run.add_argument("--run-date", type=date.fromisoformat, help="date for undated complaints (default: today)")
-    run.add_argument("--run-id", help="name of the run; that of a stopped run resumes it")
     run.add_argument("--last-phase", default=PHASES[-1], choices=PHASES, help="stop after this phase")
     run.add_argument("--keep-exact-regions", action="store_true", help="never change a region that is spelt officially")
+    run.add_argument("--keep-extra-columns", action="store_true", help="stage the columns that desks have added too")
     run.set_defaults(command=_run)
 
+    update = commands.add_parser("update", parents=[job], help="merge new cases into a stored model and republish it")
+    update.add_argument("--cases", required=True, help="path of the new case rows, as Parquet")
+    update.add_argument("--customers", help="path of the stored customers (default: those that the target published)")
+    update.add_argument("--complaints", help="path of the stored complaints (default: likewise)")
+    update.set_defaults(command=_update)
+
     sql = commands.add_parser("sql", parents=[target, output], help="run SQL on a warehouse's tables and reports")
     sql.add_argument("statement")
     sql.set_defaults(command=_sql)
 
-    export = commands.add_parser("export", parents=[target], help="copy tables or reports to a relational database")
-    export.add_argument("names", nargs="+", metavar="NAME", help="what to copy to the schema named like the namespace")
-    export.add_argument("--url", required=True, help="JDBC address of the database")
-    export.add_argument("--user", help=f"its user, whose password is read from ${PASSWORD_VARIABLE}")
-    export.add_argument("--mode", default="fail", choices=("fail", "replace", "append"), help="if a table is present")
-    export.set_defaults(command=_export)
+    copy = commands.add_parser("export", parents=[target], help="copy tables or reports to a relational database")
+    copy.add_argument("names", nargs="+", metavar="NAME", help="what to copy to the schema named like the namespace")
+    copy.add_argument("--url", required=True, help="JDBC address of the database")
+    copy.add_argument("--user", help=f"its user, whose password is read from ${PASSWORD_VARIABLE}")
+    copy.add_argument("--mode", default="fail", choices=("fail", "replace", "append"), help="if a table is present")
+    copy.set_defaults(command=_export)
 
     query = commands.add_parser("query", parents=[output], help="run a ready-made query")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the names that 'list' prints")

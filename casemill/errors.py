@@ -31,3 +31,7 @@ class PublishError(CasemillError):
 
 class RunOvertakenError(CasemillError):
     """A stopped run cannot resume, because a later run has written to the same target."""
+
+
+class RunSettingsError(CasemillError, ValueError):
+    """A stopped run cannot resume, because it was started with another source or other settings."""

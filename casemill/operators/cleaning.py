@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from casemill.functions.cells import cell_text, parse_date, parse_whole_number
+from casemill.functions.headers import standard_name_of
 from casemill.functions.identifiers import fingerprint
 from casemill.functions.phones import format_phone
 from casemill.functions.regions import STANDARD_REGION_RULE, RegionRule
 from casemill.functions.text import strip_space, tidy_name, tidy_text, tidy_text_keys
-from casemill.operators.sheets import is_excluded
-from casemill.schema import EXCLUDED_SHEETS
+from casemill.operators.sheets import RECORD_ORDER, is_excluded
+from casemill.operators.skew import lowest_per_group
+from casemill.schema import EXCLUDED_SHEETS, EXTRA
 
 Rule = Callable[[Column], Column]
 
@@ -74,11 +76,21 @@ def drop_repeats(cases: DataFrame, order: Sequence[str]) -> DataFrame:
     This is an aggregation, so a row that is repeated very often collapses in each task before the shuffle.
     """
     content = [_column(name) for name in content_columns(cases)]
-    groups, copies = cases.groupBy(*content), F.count("*").alias("copies")
-    if len(order) == 1:
-        # A plain minimum is aggregated by hashing, while that of a struct needs a sort.
-        return groups.agg(F.min(order[0]).alias(order[0]), copies).select(*order, *content, "copies")
-    return groups.agg(F.min(F.struct(*order)).alias("first"), copies).select("first.*", *content, "copies")
+    firsts = lowest_per_group(cases.groupBy(*content), order, F.count("*").alias("copies"))
+    return firsts.select(*order, *content, "copies")
+
+
+def distinct_records(records: DataFrame, regions: RegionRule = STANDARD_REGION_RULE) -> DataFrame:
+    """Clean the rows of ``merge_sheets`` and drop repeats. Extra cells, if kept, are tidied and must agree too."""
+    cases = clean_columns(records, regions)
+    if EXTRA not in records.columns:
+        return drop_repeats(cases, RECORD_ORDER)
+    codes = [standard_name_of(name) for name, rule in TEXT_RULES.items() if rule is strip_space]
+    tidied = F.transform_values(
+        EXTRA, lambda name, cell: F.when(name.isin(codes), strip_space(cell)).otherwise(tidy_text(cell))
+    )
+    distinct = drop_repeats(cases.withColumn(EXTRA, F.map_entries(tidied)), RECORD_ORDER)
+    return distinct.withColumn(EXTRA, F.map_from_entries(EXTRA))
 
 
 def clean_cases(

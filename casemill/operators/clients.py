@@ -8,7 +8,7 @@ phone" is done by listing both phones as rows, which keeps it an equi-join.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.operators.skew import lookup
+from casemill.operators.skew import lookup, row_salt
 
 CLIENT_PHONES = ("phone_number", "phone_number2")
 
@@ -43,7 +43,7 @@ def phone_directory(clients: DataFrame) -> DataFrame:
 def link_profiles(rows: DataFrame, directory: DataFrame) -> DataFrame:
     """Give newly cleaned rows the ``profile_id`` and ``number2`` of their formatted ``number``, or nulls."""
     unlinked = rows.drop("profile_id", "number2")
-    return lookup(unlinked, directory, ["number"], salt=unlinked.columns)
+    return lookup(unlinked, directory, ["number"], row_salt(unlinked))
 
 
 def sync_profile_ids(table: DataFrame, clients: DataFrame, row_key: str) -> DataFrame:
@@ -53,7 +53,7 @@ def sync_profile_ids(table: DataFrame, clients: DataFrame, row_key: str) -> Data
     """
     rows = _with_column(table, "profile_id").withColumn("_phone", F.trim("number"))
     owners = phone_owners(clients).select(F.col("phone").alias("_phone"), F.struct("profile_id").alias("_listed"))
-    return _take_listed(lookup(rows, owners, ["_phone"], [row_key]).drop("_phone"), "profile_id")
+    return _take_listed(lookup(rows, owners, ["_phone"], [row_key, *row_salt(table)]).drop("_phone"), "profile_id")
 
 
 def sync_second_numbers(table: DataFrame, clients: DataFrame, row_key: str) -> DataFrame:
@@ -63,7 +63,8 @@ def sync_second_numbers(table: DataFrame, clients: DataFrame, row_key: str) -> D
     The column is added if the table lacks it.
     """
     listed = second_phones(clients).select("profile_id", F.struct("number2").alias("_listed"))
-    return _take_listed(lookup(_with_column(table, "number2"), listed, ["profile_id"], [row_key]), "number2")
+    joined = lookup(_with_column(table, "number2"), listed, ["profile_id"], [row_key, *row_salt(table)])
+    return _take_listed(joined, "number2")
 
 
 def _with_column(table: DataFrame, name: str) -> DataFrame:

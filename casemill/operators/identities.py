@@ -8,7 +8,7 @@ from casemill.functions.phones import format_phone
 from casemill.operators.clients import CLIENT_PHONES, identified
 from casemill.operators.components import connected_groups
 from casemill.operators.name_matching import NAME_THRESHOLD, comparable_names, similar_names
-from casemill.operators.skew import lookup
+from casemill.operators.skew import lookup, row_salt
 from casemill.sources.scratch import materialize
 
 
@@ -30,7 +30,10 @@ def profile_clusters(clients: DataFrame) -> DataFrame:
 
 
 def surviving_ids(customers: DataFrame, complaints: DataFrame, threshold: int = NAME_THRESHOLD) -> DataFrame:
-    """For each customer, the oldest id among all who are tied to it by profile, phone or a similar name."""
+    """For each customer, the oldest id among all who are tied to it by profile, phone or a similar name.
+
+    Customers that a merge inserted have no ``record_id``. They count as the newest, in the order of their ids.
+    """
     member = F.col("customer_id").alias("member")
     contacts = F.array(_token("profile", "profile_id"), _token("phone", "number"), _token("phone", "number2"))
     by_contact = customers.select(member, F.explode(contacts).alias("token")).dropna()
@@ -47,16 +50,16 @@ def surviving_ids(customers: DataFrame, complaints: DataFrame, threshold: int =
     return _with_group_facts(
         customers.join(logged, "customer_id", "left").select(member, "record_id", "count"),
         by_contact.unionByName(by_name),
-        F.min_by("member", "record_id").alias("surviving_id"),
+        F.min_by("member", F.struct(F.isnull("record_id"), "record_id", "member")).alias("surviving_id"),
         F.count("*").alias("group_size"),
         total("count").alias("group_complaints"),
     ).withColumnRenamed("member", "customer_id")
 
 
-def move_complaints(complaints: DataFrame, survivors: DataFrame) -> DataFrame:
-    """The complaints under the ``surviving_ids`` of their customers. Orphans stay as they are."""
+def under_surviving_ids(rows: DataFrame, survivors: DataFrame) -> DataFrame:
+    """Complaints or customer rows under the ``surviving_id`` of their customers. Ids that are not listed stay."""
     moves = survivors.where("customer_id <> surviving_id").select("customer_id", "surviving_id")
-    moved = lookup(complaints, moves, ["customer_id"], ["complaint_id"])
+    moved = lookup(rows, moves, ["customer_id"], row_salt(rows))
     return moved.withColumn("customer_id", F.coalesce("surviving_id", "customer_id")).drop("surviving_id")
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.identifiers import fingerprint, phone_key, ulid_of
-from casemill.operators.skew import first_per_key, lookup
+from casemill.operators.skew import first_per_key, lookup, row_salt
 from casemill.schema import CALLER_DETAILS, CASE_KEY, UNKNOWN
+from casemill.sources.scratch import materialize
 
 # What a follow-up entry changes in a stored complaint.
 OUTCOME_COLUMNS = ("status", "resolution_date", "turnaround_time")
@@ -19,6 +20,12 @@ def is_identifiable() -> Column:
     return F.col("number").isNotNull() & F.col("log_date").isNotNull()
 
 
+def unidentified(cases: DataFrame) -> DataFrame:
+    """The cleaned entries that are not identifiable, each with the ``reason``."""
+    reason = F.when(F.isnull("number"), "no_number").otherwise("no_log_date")
+    return cases.where(~is_identifiable()).withColumn("reason", reason)
+
+
 def latest_callers(cases: DataFrame) -> DataFrame:
     """Per phone, the caller's details on its last entry."""
     callers = cases.select("row_id", "number", *CALLER_DETAILS).dropna(subset=["number"])
@@ -39,7 +46,7 @@ def upsert_customers(customers: DataFrame, callers: DataFrame) -> DataFrame:
     stored = customers.drop("action")
     named = callers.withColumn("name", F.nullif("name", F.lit(UNKNOWN)))
     given = named.select("number", F.struct(*CALLER_DETAILS).alias("given"))
-    matched = lookup(stored, given, ["number"], ["record_id"])
+    matched = lookup(stored, given, ["number"], row_salt(stored))
     details = {name: F.coalesce(F.col("given")[name], name) for name in CALLER_DETAILS}
     is_same = reduce(operator.and_, (value.eqNullSafe(F.col(name)) for name, value in details.items()))
     updated = matched.withColumns({**details, "action": F.when(is_same, "unchanged").otherwise("updated")})
@@ -62,7 +69,7 @@ def merge_complaints(complaints: DataFrame, entries: DataFrame) -> DataFrame:
     outcomes = source.select("case", "row_id", F.struct(*OUTCOME_COLUMNS).alias("outcome"))
     is_matched = F.col("row_id").isNotNull()
     taken = {name: F.when(is_matched, F.col("outcome")[name]).otherwise(F.col(name)) for name in OUTCOME_COLUMNS}
-    updated = lookup(stored, outcomes, ["case"], ["complaint_id"]).withColumns(
+    updated = lookup(stored, outcomes, ["case"], row_salt(stored)).withColumns(
         {**taken, "action": F.when(is_matched, "matched").otherwise("kept")}
     )
     shared_columns = [name for name in stored.columns if name in source.columns]
@@ -71,17 +78,21 @@ def merge_complaints(complaints: DataFrame, entries: DataFrame) -> DataFrame:
     return updated.unionByName(inserted, allowMissingColumns=True).drop("case", "outcome")
 
 
-def find_orphans(complaints: DataFrame, customers: DataFrame) -> DataFrame:
-    """The complaints without a customer: why, how many customers have their phone, and that one if it is alone."""
+def split_orphans(complaints: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The complaints that have a customer, and those that do not. Rows are judged by their values, not by a key.
+
+    An orphan also has a ``reason``, the number of ``candidates`` with its phone, and as ``new_customer_id`` that
+    customer if there is just one.
+    """
     identified = customers.dropna(subset=["customer_id"])
     known = identified.select("customer_id", F.lit(True).alias("is_known")).distinct()
     owners = identified.groupBy("number").agg(
         F.count_distinct("customer_id").alias("candidates"), F.min("customer_id").alias("owner")
     )
-    links = complaints.select("complaint_id", "customer_id", "number")
-    orphans = lookup(links, known, ["customer_id"], ["complaint_id"]).where(F.isnull("is_known"))
-    return lookup(orphans, owners, ["number"], ["complaint_id"]).select(
-        *links.columns,
+    judged = lookup(complaints, known, ["customer_id"], row_salt(complaints))
+    orphans = materialize(judged.where(F.isnull("is_known")).drop("is_known"))
+    return judged.where("is_known").drop("is_known"), lookup(orphans, owners, ["number"], row_salt(orphans)).select(
+        *complaints.columns,
         F.when(F.isnull("customer_id"), "missing_id").otherwise("unknown_id").alias("reason"),
         F.coalesce("candidates", F.lit(0)).alias("candidates"),
         F.when(F.col("candidates") == 1, F.col("owner")).alias("new_customer_id"),

@@ -3,14 +3,15 @@
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.identifiers import identity_key, phone_key, ulid_of
 from casemill.operators.cleaning import ORIGIN_COLUMNS
 from casemill.operators.constraints import repair_complaint_nulls, repair_customer_nulls
-from casemill.operators.skew import first_per_key, fits_broadcast, lookup
+from casemill.operators.skew import first_per_key, lookup, lowest_per_group
 from casemill.schema import CALLER_DETAILS, COMPLAINT_DETAILS
+from casemill.sources.scratch import materialize
 
 # Takes cleaned cases and returns their customers and their complaints, both with a ``number`` column.
 SplitRule = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
@@ -22,16 +23,17 @@ def split_cases(cases: DataFrame, order: Sequence[str] = ()) -> tuple[DataFrame,
     With ``order``, each set of caller details also says where it was first seen.
     """
     caller = _present(cases, ("number", *CALLER_DETAILS))
-    if order:
-        customers = cases.groupBy(*caller).agg(F.min(F.struct(*order)).alias("first")).select(*caller, "first.*")
-    else:
-        customers = cases.select(*caller).distinct()
+    customers = lowest_per_group(cases.groupBy(*caller), order) if order else cases.select(*caller).distinct()
     return customers, cases.select(*_present(cases, (*ORIGIN_COLUMNS, "number", *COMPLAINT_DETAILS)))
 
 
+def with_identity_key(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("identity_key", identity_key(F.col("profile_id"), F.col("number")))
+
+
 def with_customer_id(rows: DataFrame) -> DataFrame:
     """Add the ``identity_key`` of each row's own profile or phone, and the ``customer_id`` that follows from it."""
-    return _with_identity_key(rows).withColumn("customer_id", ulid_of(F.col("identity_key")))
+    return with_identity_key(rows).withColumn("customer_id", ulid_of(F.col("identity_key")))
 
 
 def integrate_customers(customers: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -52,19 +54,32 @@ def integrate_complaints(
     """
     known = _first_rows(customers, order).select("identity_key", F.col("number").isNotNull().alias("is_kept"))
     rows = repair_complaint_nulls(complaints, run_date).drop("identity_key")
-    if fits_broadcast(known):
-        keyed = _resolve(rows, known, [row_key])
-    else:
-        # Resolving takes two joins. The distinct claims go through those, and the wide rows through only one.
-        claim = F.struct("profile_id", "number").alias("claim")
-        claims = _resolve(rows.select("profile_id", "number").distinct(), known, ["profile_id", "number"])
-        keyed = lookup(rows.select("*", claim), claims.select(claim, "identity_key"), ["claim"], [row_key], "inner")
+    # Resolving takes two joins. The distinct claims go through those, and the wide rows through only one.
+    claim = F.struct("profile_id", "number").alias("claim")
+    claims = _resolve(rows.select("profile_id", "number").distinct(), known, ["profile_id", "number"])
+    resolved = materialize(claims.select(claim, "identity_key"))
+    keyed = lookup(rows.select("*", claim), resolved, ["claim"], [row_key], "inner")
     return keyed.drop("claim").withColumn("customer_id", ulid_of(F.col("identity_key")))
 
 
 def current_customers(records: DataFrame) -> DataFrame:
     """One row per ``customer_id`` of a stored table that may repeat ids: the one that was stored first."""
-    return first_per_key(records.where(F.col("customer_id").isNotNull()), ["customer_id"], ["record_id"])
+    return first_per_key(records.where(F.col("customer_id").isNotNull()), ["customer_id"], seniority())
+
+
+def seniority() -> list[Column]:
+    """The order in which customer rows were stored. Those that a merge inserted have no ``record_id`` and come last."""
+    return [F.asc_nulls_last("record_id"), F.asc("number")]
+
+
+def retired_ids(records: DataFrame) -> DataFrame:
+    """Each ``customer_id`` whose profile or phone is that of a more senior customer, with the ``surviving_id``."""
+    keyed = with_identity_key(current_customers(records))
+    customers = materialize(keyed.select("identity_key", "customer_id", "record_id", "number"))
+    firsts = first_per_key(customers, ["identity_key"], seniority())
+    survivors = firsts.select("identity_key", F.col("customer_id").alias("surviving_id"))
+    paired = lookup(customers, survivors, ["identity_key"], ["customer_id"], "inner")
+    return paired.where("customer_id <> surviving_id").select("customer_id", "surviving_id")
 
 
 def in_order(table: DataFrame, leading: Sequence[str]) -> DataFrame:
@@ -76,12 +91,8 @@ def _present(table: DataFrame, names: Sequence[str]) -> list[str]:
     return [name for name in names if name in table.columns]
 
 
-def _with_identity_key(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("identity_key", identity_key(F.col("profile_id"), F.col("number")))
-
-
 def _first_rows(customers: DataFrame, order: Sequence[str]) -> DataFrame:
-    keyed = _with_identity_key(customers).where(F.col("identity_key").isNotNull())
+    keyed = with_identity_key(customers).where(F.col("identity_key").isNotNull())
     return first_per_key(keyed, ["identity_key"], order)
 
 

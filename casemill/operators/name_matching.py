@@ -73,7 +73,8 @@ def similar_customers(customers: DataFrame, threshold: int = NAME_THRESHOLD) ->
         named.select(F.col("name_id").alias(f"name_{side}"), F.struct("customer_id", "number").alias(side))
         for side in "ab"
     )
-    halves = similar_names(named, threshold).unionByName(namesakes).join(firsts, "name_a")
+    alike = materialize(similar_names(named, threshold).unionByName(namesakes))
+    halves = materialize(join_many(alike, firsts, ["name_a"], salt="a"))
     pairs = join_many(halves, seconds, ["name_b"], salt="b").where("name_a <> name_b OR a.customer_id < b.customer_id")
     ids = ("a.customer_id", "b.customer_id")
     return pairs.select(

@@ -123,12 +123,18 @@ def complaint_summary(
     return joined.selectExpr(*_summary_fields(row_keys, limits))
 
 
-def complaint_summary_view(row_keys: Sequence[str], limits: tuple[int, int] = TURNAROUND_LIMITS) -> str:
-    """``complaint_summary`` as a view. A view cannot know today's hot keys, so Spark's skew join splits them."""
+def complaint_summary_view(
+    row_keys: Sequence[str], lanes: str = "1", limits: tuple[int, int] = TURNAROUND_LIMITS
+) -> str:
+    """``complaint_summary`` as a view. ``lanes`` is SQL for the number of tasks that share a ``customer_id``."""
+    complaints, callers, keys = "* EXCEPT (number)", "customer_id, name, number", "customer_id"
+    if lanes != "1":
+        complaints += f", pmod(hash({', '.join([*row_keys, 'log_date'])}), {lanes}) AS _lane"
+        callers += f", explode(sequence(0, {lanes} - 1)) AS _lane"
+        keys += ", _lane"
     return f"""
         SELECT {", ".join(_summary_fields(row_keys, limits))}
-        FROM (SELECT * EXCEPT (number) FROM {{complaints}})
-        JOIN (SELECT customer_id, name, number FROM {{customers}}) USING (customer_id)
+        FROM (SELECT {complaints} FROM {{complaints}}) JOIN (SELECT {callers} FROM {{customers}}) USING ({keys})
     """
 
 

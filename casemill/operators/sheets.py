@@ -13,7 +13,7 @@ from casemill.errors import NoSheetsError
 from casemill.functions.csv_text import csv_cells, csv_headers, csv_problem, csv_records, csv_width
 from casemill.functions.headers import standard_name_of, standard_names
 from casemill.operators.turnaround import TURNAROUND_COLUMNS
-from casemill.schema import CASE_COLUMNS, EXCLUDED_SHEETS
+from casemill.schema import CASE_COLUMNS, EXCLUDED_SHEETS, EXTRA
 
 # Where a record stands in the order of delivery.
 RECORD_ORDER = ("file_id", "row_no")
@@ -37,24 +37,41 @@ def read_records(files: DataFrame) -> DataFrame:
     return records.select("file_id", F.col("row_no").cast("bigint"), "workbook", "sheet", cells)
 
 
+def records_or_reasons(files: DataFrame) -> DataFrame:
+    """``read_records``, and for each file that gives none a row without cells that has the ``reason``."""
+    rejected = rejected_files(screen_files(files)).drop("content")
+    return read_records(files).unionByName(rejected, allowMissingColumns=True)
+
+
 def merge_sheets(
-    files: DataFrame, excluded_sheets: Sequence[str] = EXCLUDED_SHEETS, columns: Sequence[str] = CASE_COLUMNS
+    files: DataFrame,
+    excluded_sheets: Sequence[str] = EXCLUDED_SHEETS,
+    columns: Sequence[str] = CASE_COLUMNS,
+    keep_extra_columns: bool = False,
 ) -> DataFrame:
     """Stack the records of all readable files as raw text under ``columns``, which are found by header.
 
     A column is null where a file lacks it, and of clashing headers the leftmost wins. Headers are resolved once
     per file; each record then only picks its cells by place.
+
+    ``keep_extra_columns`` adds the map ``extra``, with a record's filled cells under any other standard name. Unlike
+    columns, its keys may differ only in case, may equal a name of ours, and need not be gathered beforehand.
     """
     parsed = files.where(~is_excluded(excluded_sheets)).select("file_id", _records().alias("records"))
     named = parsed.withColumn("names", standard_names(csv_cells(F.get("records", 0))))
     places = F.array(*(F.array_position("names", standard_name_of(name)) - 1 for name in columns))
-    placed = named.select("file_id", "records", places.cast("array<int>").alias("places"))
+    others = F.sort_array(F.array_except(F.array_compact("names"), _expected_names(columns)))
+    other_places = F.map_from_arrays(others, F.transform(others, lambda name: F.array_position("names", name) - 1))
+    placed = named.withColumns({"places": places.cast("array<int>"), "others": other_places.cast("map<string, int>")})
     body = F.slice("records", 2, F.array_size("records"))
-    records = placed.select("file_id", "places", F.posexplode(body).alias("index", "record"))
+    records = placed.select("file_id", "places", "others", F.posexplode(body).alias("index", "record"))
+    other_cells = F.transform_values("others", lambda _, place: F.get("cells", place))
+    extra = F.map_filter(other_cells, lambda _, cell: cell.isNotNull()).alias(EXTRA)
     return records.withColumn("cells", csv_cells(F.col("record"))).select(
         "file_id",
         (F.col("index").cast("bigint") + 1).alias("row_no"),
         *(F.get("cells", F.get("places", i)).alias(name) for i, name in enumerate(columns)),
+        *([extra] if keep_extra_columns else []),
     )
 
 
@@ -107,7 +124,9 @@ def check_sheet_columns(files: DataFrame, columns: Sequence[str] = CASE_COLUMNS)
     )
 
 
-def screen_files(files: DataFrame, columns: Sequence[str] = CASE_COLUMNS) -> DataFrame:
+def screen_files(
+    files: DataFrame, columns: Sequence[str] = CASE_COLUMNS, keep_extra_columns: bool = False
+) -> DataFrame:
     """All that a load passes over, from one scan, with one row per file.
 
     A rejected file has a ``reason`` and keeps its ``content``. A readable one lists the headers that feed no
@@ -116,7 +135,8 @@ def screen_files(files: DataFrame, columns: Sequence[str] = CASE_COLUMNS) -> Dat
     expected = _expected_names(columns)
 
     def is_ignored(_: Column, index: Column) -> Column:
-        return ~F.array_contains(expected, F.get("names", index)).eqNullSafe(True)
+        name = F.get("names", index)
+        return name.isNull() if keep_extra_columns else ~F.array_contains(expected, name).eqNullSafe(True)
 
     is_readable = F.isnull("reason")
     return _with_headers(files.withColumn("reason", _reason(files))).select(

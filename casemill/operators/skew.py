@@ -4,9 +4,10 @@ import re
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from casemill.schema import ROW_KEY_COLUMNS
 from casemill.sources.scratch import materialize
 
 # A hot key is cut into lanes of a quarter of an average shuffle partition, but never of only a few rows.
@@ -39,20 +40,32 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
 
 def lane_count(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.expr(lane_count_sql(rows, keys))
+
+
+def lane_count_sql(rows: DataFrame, keys: Sequence[str]) -> str:
     """An expression over ``keys`` that says into how many lanes to cut each key: one, unless it is hot.
 
     The number of hot keys, and of all their lanes, is bounded by that of the shuffle partitions. Key sizes are
     estimated; a wrong estimate can cost balance but never a row.
     """
-    key_hash = F.xxhash64(*keys)
-    sizes = rows.select(key_hash.alias("key")).sample(_PROBE_SHARE, seed=0).groupBy("key").count()
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    sizes = rows.selectExpr(f"{key_hash} AS key").sample(_PROBE_SHARE, seed=0).groupBy("key").count()
     lanes = _LANES_PER_PARTITION * _shuffle_partitions(rows)
     lane_size = sizes.agg(F.greatest(F.sum("count") / lanes, F.lit(_MIN_LANE_ROWS * _PROBE_SHARE))).scalar()
     hot = dict(sizes.select("key", F.ceil(F.col("count") / lane_size).alias("lanes")).where("lanes > 1").collect())
     if not hot:
-        return F.lit(1)
-    lanes_of = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    return F.when(key_hash.isin(*hot), lanes_of[key_hash]).otherwise(1)
+        return "1"
+    hashes, counts = ", ".join(f"{key}L" for key in hot), ", ".join(map(str, hot.values()))
+    return f"if({key_hash} IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[{key_hash}], 1)"
+
+
+def row_salt(rows: DataFrame) -> list[str]:
+    """Narrow columns of a case, customer or complaint table that between them vary from row to row.
+
+    Any one row key can be null on all the rows that a merge inserted, so none is enough alone.
+    """
+    return [name for name in rows.columns if name in (*ROW_KEY_COLUMNS, "name", "number", "log_date")] or rows.columns
 
 
 def lookup(
@@ -102,6 +115,20 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def lowest_per_group(groups: GroupedData, order: Sequence[str], *more: Column) -> DataFrame:
+    """Each group with the ``order`` columns of its first row: one whole number, or two whose second is not negative.
+
+    Two are packed into one decimal, whose minimum Spark finds by hashing. That of a struct would need a sort.
+    """
+    if len(order) == 1:
+        return groups.agg(F.min(order[0]).alias(order[0]), *more)
+    (major, minor), base = order, f"{10**19}BD"
+    packed = groups.agg(F.min(F.expr(f"{major} * {base} + {minor}")).alias("_first"), *more)
+    rest = f"pmod(_first, {base})"
+    unpacked = {major: F.expr(f"(_first - {rest}) DIV {base}"), minor: F.expr(f"bigint({rest})")}
+    return packed.withColumns(unpacked).drop("_first")
+
+
 def _shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

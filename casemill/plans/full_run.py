@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemill.errors import IntegrityError
 from casemill.functions.regions import STANDARD_REGION_RULE, RegionRule
 from casemill.operators.clients import link_profiles
 from casemill.operators.constraints import repair_complaint_nulls
@@ -17,6 +18,7 @@ from casemill.plans.publishing import open_for_sql, publish_model
 from casemill.plans.run_log import Counts, Run
 from casemill.plans.staging import STAGED_CASES, stage_sheets
 from casemill.schema import EXCLUDED_SHEETS
+from casemill.sources.files import Folder
 from casemill.sources.sheet_files import SourceFormat, read_sheet_source
 from casemill.sources.warehouse import Warehouse
 
@@ -49,20 +51,22 @@ def full_run(
     excluded_sheets: Sequence[str] = EXCLUDED_SHEETS,
     run_date: date | None = None,
     regions: RegionRule = STANDARD_REGION_RULE,
+    keep_extra_columns: bool = False,
     run_id: str | None = None,
     last_phase: str = PHASES[-1],
 ) -> Run:
     """Load the sheets at ``source`` into ``target``, up to and including ``last_phase``.
 
     Undated complaints get ``run_date``, today by default. Each phase reads only what earlier ones have stored,
-    so a run that stopped anywhere carries on from its first unfinished phase when started with its ``run_id``.
+    so a run that stopped anywhere carries on from its first unfinished phase when started with its ``run_id``
+    and the same source and settings. ``keep_extra_columns`` keeps the columns that desks have added in staging.
     """
     if last_phase not in PHASES:
         raise ValueError(f"Unknown phase {last_phase!r}: use one of {', '.join(PHASES)}")
 
     def stage() -> Counts:
         files = spread(read_sheet_source(target.spark, source, source_format), "file_id")
-        return stage_sheets(files, target, excluded_sheets, regions)
+        return stage_sheets(files, target, excluded_sheets, regions, keep_extra_columns)
 
     work = {
         "stage": stage,
@@ -70,7 +74,15 @@ def full_run(
         "integrate": lambda: _integrate(target, run_date or date.today()),
         "publish": lambda: publish_model(target),
     }
-    run = Run(target, run_id)
+    settings = {
+        "source": Folder(target.spark, source).path,
+        "source_format": source_format,
+        "excluded_sheets": sorted(excluded_sheets),
+        "run_date": run_date,
+        "regions": regions,
+        "keep_extra_columns": keep_extra_columns,
+    }
+    run = Run(target, run_id, settings)
     if run.has_finished("publish"):
         open_for_sql(target)
     for phase in PHASES[: PHASES.index(last_phase) + 1]:
@@ -79,12 +91,20 @@ def full_run(
 
 
 def audit_run(run: Run) -> DataFrame:
-    """Append an integrated run's ``AUDIT_METRICS`` to the audit table, once, and return its rows there."""
+    """Append an integrated run's ``AUDIT_METRICS`` to the audit table, once, and return its rows there.
+
+    Fails, after appending them, if they do not account for every merged row.
+    """
     if not run.has_finished("integrate"):
         raise ValueError(f"Run {run.run_id} cannot be audited before it has finished the phase integrate")
     counts = run.counts().where(F.col("metric").isin(*AUDIT_METRICS))
     run.warehouse.write(RUN_AUDIT, counts.select(F.lit(run.run_id).alias("run_id"), "*"), "append", run.run_id)
-    return run.warehouse.read(RUN_AUDIT).where(F.col("run_id") == run.run_id)
+    audit = run.warehouse.read(RUN_AUDIT).where(F.col("run_id") == run.run_id)
+    totals = dict(audit.select("metric", "total").collect())
+    accounted = totals["duplicates_removed"] + totals["rows_without_number"] + totals["complaints"]
+    if accounted != totals["rows_merged"]:
+        raise IntegrityError(f"Run {run.run_id} merged {totals['rows_merged']} rows but accounts for {accounted}")
+    return audit
 
 
 def _link_callers(clients: DataFrame, target: Warehouse) -> Counts:

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from casemill.concurrency import concurrently
 from casemill.operators.clients import link_profiles, phone_directory
 from casemill.operators.constraints import enforce_constraints
 from casemill.operators.model import SplitRule, in_order, integrate_complaints, integrate_customers, split_cases
@@ -62,6 +63,9 @@ def store_model(warehouse: Warehouse, customers: DataFrame, complaints: DataFram
     """Replace the model tables, then fail unless what was written meets every constraint."""
     tables = {CUSTOMERS: customers} if complaints is None else {CUSTOMERS: customers, COMPLAINTS: complaints}
     ordered = {table: in_order(rows, COLUMN_ORDER[table]) for table, rows in tables.items()}
+    if complaints is not None:
+        # In date order, a filter on a month skips the pages of all others.
+        ordered[COMPLAINTS] = ordered[COMPLAINTS].sortWithinPartitions("log_date")
     counts = warehouse.write_all(ordered, searched_by=SEARCH_COLUMNS)
     enforce_constraints(*map(warehouse.read, tables))
     return counts
@@ -69,8 +73,15 @@ def store_model(warehouse: Warehouse, customers: DataFrame, complaints: DataFram
 
 def integrate_records(customers: DataFrame, complaints: DataFrame, warehouse: Warehouse, run_date: date) -> Counts:
     """Rebuild the ids of stored customer and complaint records from their profiles and phones."""
-    rows, linked = customers.agg(F.count("*"), F.count("profile_id")).first()
-    before = {"customer_rows": rows, "customer_rows_with_profile": linked, "complaint_rows": complaints.count()}
-    order = ["record_id"]
-    tied = integrate_complaints(complaints, customers, order, "complaint_id", run_date)
-    return {**before, **store_model(warehouse, integrate_customers(customers, order), tied)}
+
+    def count() -> Counts:
+        rows, linked = customers.agg(F.count("*"), F.count("profile_id")).first()
+        return {"customer_rows": rows, "customer_rows_with_profile": linked, "complaint_rows": complaints.count()}
+
+    def rebuild() -> Counts:
+        order = ["record_id"]
+        tied = integrate_complaints(complaints, customers, order, "complaint_id", run_date)
+        return store_model(warehouse, integrate_customers(customers, order), tied)
+
+    before, after = concurrently(warehouse.spark, count, rebuild)
+    return {**before, **after}

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.measures import log_month, mean_turnaround, month_label_sql, turnaround_parts
+from casemill.plans.modelling import COMPLAINTS
+from casemill.plans.publishing import MONTHLY_SUMMARY, open_for_sql
 from casemill.sources.keyed_table import KeyedTable
 from casemill.sources.warehouse import Warehouse
 
@@ -20,25 +22,24 @@ def refresh_summary(load: DataFrame, load_id: str, warehouse: Warehouse) -> None
     """Add a load of complaints to the summary, once per ``load_id``, changing only the months that it touches.
 
     Distinct customers cannot be added up across loads, so each load leaves a tally per month and customer. The
-    touched months are summed up again from those, and earlier complaints are never read.
+    touched months are summed up again from those, and the published summary, a row per month, is replaced by the
+    result. Earlier complaints are read only once after each publication of the model, to take over its figures.
     """
-    dated = load.dropna(subset=["log_date"])
-    tallies = dated.groupBy(log_month(), "customer_id").agg(F.count("*").alias("logged"), *turnaround_parts())
-    warehouse.write(MONTHLY_TALLIES, tallies.sortWithinPartitions("month_start"), "append", load_id)
+    summary = summary_table(warehouse)
+    published = warehouse.current_writes(MONTHLY_SUMMARY)
+    if published and not published[0].tag:
+        open_for_sql(warehouse)
+        takeover = f"published.{published[0].serial}"
+        warehouse.write(MONTHLY_TALLIES, _tallies(warehouse.catalog.read(COMPLAINTS)), "replace", takeover)
+        summary.replace(_months(warehouse.read(MONTHLY_TALLIES, takeover)), takeover)
+    warehouse.write(MONTHLY_TALLIES, _tallies(load), "append", load_id)
 
     # The calendar bounds this list. As literals, the months let the scan skip the pages of all others.
     touched = warehouse.read(MONTHLY_TALLIES, load_id).agg(F.collect_set("month_start")).first()[0]
-    months = (
-        warehouse.read(MONTHLY_TALLIES)
-        .where(F.col("month_start").isin(touched))
-        .groupBy("month_start", F.expr(month_label_sql("month_start")).alias("month"))
-        .agg(
-            F.sum("logged").alias("total_complaints"),
-            F.count_distinct("customer_id").alias("unique_customers"),
-            mean_turnaround(),
-        )
-    )
-    summary_table(warehouse).upsert(months, load_id)
+    summary.upsert(_months(warehouse.read(MONTHLY_TALLIES).where(F.col("month_start").isin(touched))), load_id)
+    warehouse.write(MONTHLY_SUMMARY, summary.read().orderBy(F.desc("month_start")), "replace", load_id)
+    warehouse.expose(MONTHLY_SUMMARY)
+    warehouse.fold(MONTHLY_TALLIES)
 
 
 def backfill_summary(complaints: DataFrame, warehouse: Warehouse, loads: int = 3) -> DataFrame:
@@ -49,3 +50,17 @@ def backfill_summary(complaints: DataFrame, warehouse: Warehouse, loads: int = 3
         load = complaints.where(F.col("complaint_id").between(start, end - 1))
         refresh_summary(load, f"{start}_{end - 1}", warehouse)
     return summary_table(warehouse).read()
+
+
+def _tallies(complaints: DataFrame) -> DataFrame:
+    dated = complaints.dropna(subset=["log_date"])
+    tallies = dated.groupBy(log_month(), "customer_id").agg(F.count("*").alias("logged"), *turnaround_parts())
+    return tallies.sortWithinPartitions("month_start")
+
+
+def _months(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("month_start", F.expr(month_label_sql("month_start")).alias("month")).agg(
+        F.sum("logged").alias("total_complaints"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+        mean_turnaround(),
+    )

@@ -1,7 +1,7 @@
 """Phase four: the report views and the stored monthly summary, and users' own SQL over them."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import Any
 
@@ -12,16 +12,24 @@ from pyspark.sql import functions as F
 
 from casemill.errors import PublishError, SourceMissingError
 from casemill.operators import reports
+from casemill.operators.skew import fits_broadcast, lane_count_sql
 from casemill.plans.modelling import COMPLAINTS, CUSTOMERS
 from casemill.plans.run_log import Counts
-from casemill.sources.warehouse import Warehouse
+from casemill.schema import ROW_KEY_COLUMNS
+from casemill.sources.database import Database
+from casemill.sources.keyed_table import current_rows
+from casemill.sources.warehouse import Warehouse, WriteMode
 
 log = logging.getLogger(__name__)
 
 MONTHLY_SUMMARY = "mv_monthly_complaint_summary"
-
-# The columns that identify a complaint, depending on how it was loaded.
-_COMPLAINT_KEYS = ("complaint_id", "row_id", "file_id", "row_no")
+VIEWS = (
+    "vw_customer_overview",
+    "vw_complaint_summary",
+    "vw_regional_stats",
+    "vw_complaint_status",
+    "vw_monthly_trends",
+)
 
 
 def publish_reports(warehouse: Warehouse) -> Counts:
@@ -61,11 +69,12 @@ def open_for_sql(warehouse: Warehouse) -> None:
     if MONTHLY_SUMMARY in stored and MONTHLY_SUMMARY not in warehouse.catalog.names():
         # Without a metastore, the catalog ends with the session that filled it.
         warehouse.restore_catalog()
-        for name, statement in _statements(warehouse).items():
-            if name != MONTHLY_SUMMARY:
-                warehouse.catalog.put_view(name, statement)
+        if COMPLAINTS in warehouse.catalog.names():
+            statements = _statements(warehouse)
+            for name in VIEWS:
+                warehouse.catalog.put_view(name, statements[name])
     for table in set(stored) - {CUSTOMERS, COMPLAINTS, MONTHLY_SUMMARY}:
-        warehouse.read(table).createOrReplaceTempView(table)
+        current_rows(warehouse, table).createOrReplaceTempView(table)
     warehouse.catalog.use()
 
 
@@ -77,7 +86,7 @@ def report_sizes(warehouse: Warehouse) -> DataFrame:
         labels = (F.lit(name).alias("report"), F.lit(kind).alias("kind"))
         return warehouse.catalog.read(name).agg(*labels, F.count("*").alias("row_count"))
 
-    return reduce(DataFrame.union, map(size, _statements(warehouse)))
+    return reduce(DataFrame.union, map(size, (*VIEWS, MONTHLY_SUMMARY)))
 
 
 def run_sql(warehouse: Warehouse, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
@@ -89,15 +98,27 @@ def run_sql(warehouse: Warehouse, statement: str, parameters: Mapping[str, Any]
     return warehouse.spark.sql(statement, dict(parameters or {}))
 
 
+def export(warehouse: Warehouse, names: Sequence[str], database: Database, mode: WriteMode = "fail") -> None:
+    """Copy tables or reports, as SQL sees them, to the schema named like the namespace, which is made if missing."""
+    open_for_sql(warehouse)
+    frames = {name: warehouse.spark.table(name) for name in names}
+    database.create_schema(warehouse.spark, warehouse.namespace)
+    for name, rows in frames.items():
+        database.write(f"{warehouse.namespace}.{name}", rows, mode)
+
+
 def _statements(warehouse: Warehouse) -> dict[str, str]:
+    """Each report's SQL. The complaint view splits the customers that are hot now; a stale list costs only balance."""
+    complaints = warehouse.catalog.read(COMPLAINTS)
+    keys = [name for name in complaints.columns if name in ROW_KEY_COLUMNS]
+    lanes = "1" if fits_broadcast(warehouse.catalog.read(CUSTOMERS)) else lane_count_sql(complaints, ["customer_id"])
+    templates = (
+        reports.CUSTOMER_OVERVIEW,
+        reports.complaint_summary_view(keys, lanes),
+        reports.REGIONAL_STATS,
+        reports.COMPLAINT_STATUS,
+        reports.MONTHLY_TRENDS,
+        reports.MONTHLY_SUMMARY,
+    )
     tables = {name: warehouse.catalog.qualified(name) for name in (CUSTOMERS, COMPLAINTS)}
-    keys = [name for name in warehouse.catalog.read(COMPLAINTS).columns if name in _COMPLAINT_KEYS]
-    templates = {
-        "vw_customer_overview": reports.CUSTOMER_OVERVIEW,
-        "vw_complaint_summary": reports.complaint_summary_view(keys),
-        "vw_regional_stats": reports.REGIONAL_STATS,
-        "vw_complaint_status": reports.COMPLAINT_STATUS,
-        "vw_monthly_trends": reports.MONTHLY_TRENDS,
-        MONTHLY_SUMMARY: reports.MONTHLY_SUMMARY,
-    }
-    return {name: template.format(**tables) for name, template in templates.items()}
+    return {name: text.format(**tables) for name, text in zip((*VIEWS, MONTHLY_SUMMARY), templates, strict=True)}

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.errors import RunOvertakenError
+from casemill.errors import RunOvertakenError, RunSettingsError
 from casemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,19 +26,30 @@ _ENTRY = pa.schema(
         "finished_at": pa.timestamp("us", "UTC"),
         "seconds": pa.float64(),
         "counts": pa.map_(pa.string(), pa.int64()),
+        "writes": pa.map_(pa.string(), pa.int64()),
+        "settings": pa.map_(pa.string(), pa.string()),
     }
 )
 
 
 class Run:
-    """One run against a warehouse. Give the id of a run that stopped to carry on with it."""
+    """One run against a warehouse. Give the id of a run that stopped to carry on with it.
 
-    def __init__(self, warehouse: Warehouse, run_id: str | None = None) -> None:
+    Each finished phase logs the run's ``settings`` and the writes that it made. A run resumes only with the same
+    settings, and only while those writes still stand, even if whoever replaced them left no log entry.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, run_id: str | None = None, settings: Mapping[str, object] | None = None
+    ) -> None:
         self.warehouse = warehouse
         self.run_id = run_id or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        self.settings = {name: str(value) for name, value in (settings or {}).items()}
         runs = [write.tag.rpartition(".")[0] for write in warehouse.current_writes(RUN_LOG)]
-        if self.run_id in runs and self.run_id != runs[0]:
-            raise RunOvertakenError(f"Run {self.run_id} cannot resume: run {runs[0]} has since replaced its tables")
+        if self.run_id in runs:
+            if self.run_id != runs[0]:
+                raise RunOvertakenError(f"Run {self.run_id} cannot resume: run {runs[0]} has since replaced its tables")
+            self._check_resumable()
 
     def has_finished(self, phase: str) -> bool:
         return self.warehouse.has_tag(RUN_LOG, self._tag(phase))
@@ -49,14 +60,15 @@ class Run:
             log.info("Run %s: skipping %s, which has finished before", self.run_id, name)
             return
         log.info("Run %s: starting %s", self.run_id, name)
-        started = time.monotonic()
+        started, earlier = time.monotonic(), dict(self.warehouse.written)
         try:
             counts = dict(work())
         except Exception:
             log.error("Run %s stopped in %s; start it again under that id to carry on", self.run_id, name)
             raise
         seconds = time.monotonic() - started
-        values = (self.run_id, name, datetime.now(UTC), seconds, counts)
+        writes = dict(self.warehouse.written.items() - earlier.items())
+        values = (self.run_id, name, datetime.now(UTC), seconds, counts, writes, self.settings)
         entry = self.warehouse.spark.createDataFrame(pa.table([[value] for value in values], schema=_ENTRY))
         self.warehouse.write(RUN_LOG, entry, "append", self._tag(name))
         log.info("Run %s: finished %s in %.1f s with %s", self.run_id, name, seconds, counts)
@@ -69,5 +81,15 @@ class Run:
         """One row per ``metric`` that a phase has reported, with its ``total``."""
         return self.entries().select(F.explode("counts").alias("metric", "total"))
 
+    def _check_resumable(self) -> None:
+        serials: dict[str, int] = {}
+        for entry in self.entries().orderBy("finished_at").collect():
+            serials |= entry.writes
+            if changed := [name for name, value in self.settings.items() if entry.settings.get(name) != value]:
+                raise RunSettingsError(f"Run {self.run_id} cannot resume with another {', '.join(changed)}")
+        for table, serial in serials.items():
+            if [write.serial for write in self.warehouse.current_writes(table)[:1]] != [serial]:
+                raise RunOvertakenError(f"Run {self.run_id} cannot resume: its table {table} has since been changed")
+
     def _tag(self, phase: str) -> str:
         return f"{self.run_id}.{phase}"

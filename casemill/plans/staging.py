@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from casemill.concurrency import concurrently
 from casemill.functions.measures import total
 from casemill.functions.regions import STANDARD_REGION_RULE, RegionRule
-from casemill.operators.cleaning import clean_columns, drop_repeats
+from casemill.operators.cleaning import distinct_records
 from casemill.operators.sheets import RECORD_ORDER, merge_sheets, rejected_files, require_sheets, screen_files
 from casemill.operators.skew import spread
 from casemill.operators.turnaround import repair_turnaround, turnaround_counts
@@ -24,10 +24,10 @@ SHEET_LOG = "sheet_log"
 REJECTED_FILES = "rejected_files"
 
 
-def log_sheets(files: DataFrame, warehouse: Warehouse) -> Counts:
+def log_sheets(files: DataFrame, warehouse: Warehouse, keep_extra_columns: bool = False) -> Counts:
     """Write what a load passes over in each file to the sheet log, and warn if there is anything."""
     seen = Observation()
-    screened = screen_files(files).observe(
+    screened = screen_files(files, keep_extra_columns=keep_extra_columns).observe(
         seen,
         F.count("*").alias("files"),
         F.count("reason").alias("files_rejected"),
@@ -46,19 +46,23 @@ def stage_sheets(
     warehouse: Warehouse,
     excluded_sheets: Sequence[str] = EXCLUDED_SHEETS,
     regions: RegionRule = STANDARD_REGION_RULE,
+    keep_extra_columns: bool = False,
 ) -> Counts:
-    """Set rejected files aside, and replace the staging table by the cases of all others."""
+    """Set rejected files aside, and replace the staging table by the cases of all others.
+
+    With ``keep_extra_columns``, a column that a desk has added can be read as ``extra['ticketNo']``.
+    """
     require_sheets(files)
 
     def screen() -> Counts:
-        counts = log_sheets(files, warehouse)
+        counts = log_sheets(files, warehouse, keep_extra_columns)
         warehouse.write(REJECTED_FILES, rejected_files(warehouse.read(SHEET_LOG)))
         return counts
 
     def load() -> Counts:
         # In a small delivery, a single file can hold most of the records.
-        records = spread(merge_sheets(files, excluded_sheets), *RECORD_ORDER)
-        return stage_cases(drop_repeats(clean_columns(records, regions), RECORD_ORDER), warehouse)
+        records = spread(merge_sheets(files, excluded_sheets, keep_extra_columns=keep_extra_columns), *RECORD_ORDER)
+        return stage_cases(distinct_records(records, regions), warehouse)
 
     file_counts, row_counts = concurrently(warehouse.spark, screen, load)
     return {**file_counts, **row_counts}

@@ -1,7 +1,8 @@
 """Jobs that keep stored customer and complaint records sound and current.
 
-Customer rows are told apart by ``record_id`` and complaint rows by ``complaint_id``. The input may be the
-warehouse's own tables: these stay readable until their replacements are complete.
+Customer rows are told apart by ``record_id`` and complaint rows by ``complaint_id``, except those that a merge
+inserted, which have none. The input may be the warehouse's own tables: these stay readable until their replacements
+are complete.
 """
 
 import logging
@@ -15,6 +16,7 @@ from casemill.operators import constraints, identities, merging
 from casemill.operators.model import current_customers
 from casemill.plans.modelling import COMPLAINTS, CUSTOMERS
 from casemill.plans.run_log import Counts
+from casemill.schema import ROW_KEY_COLUMNS
 from casemill.sources.scratch import materialize
 from casemill.sources.warehouse import Warehouse
 
@@ -69,14 +71,20 @@ def repair_nulls(customers: DataFrame, complaints: DataFrame, warehouse: Warehou
 
 def relink_orphans(customers: DataFrame, complaints: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write the complaints that have or can be given a customer, quarantine the rest, and return the orphans."""
-    orphans = warehouse.store(ORPHAN_LOG, merging.find_orphans(complaints, customers))
-    judged = complaints.join(orphans.select("complaint_id", "reason", "new_customer_id"), "complaint_id", "left")
-    is_lost = F.col("reason").isNotNull() & F.isnull("new_customer_id")
-    relinked = judged.where(~is_lost).withColumn("customer_id", F.coalesce("new_customer_id", "customer_id"))
     # The quarantine comes first, so that a stop between the two writes leaves no complaint in neither table.
-    warehouse.write(QUARANTINED_COMPLAINTS, judged.where(is_lost).select(*complaints.columns, "reason"))
-    warehouse.write(COMPLAINTS, relinked.select(*complaints.columns))
-    return orphans
+    warehouse.write(COMPLAINTS, quarantine_orphans(customers, complaints, warehouse))
+    return warehouse.read(ORPHAN_LOG)
+
+
+def quarantine_orphans(customers: DataFrame, complaints: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Log all orphans, quarantine those whose phone does not identify a customer, and return the other complaints."""
+    sound, orphans = merging.split_orphans(complaints, customers)
+    logged = [name for name in complaints.columns if name in (*ROW_KEY_COLUMNS, "customer_id", "number")]
+    lost = orphans.where(F.isnull("new_customer_id")).select(*complaints.columns, "reason")
+    findings = orphans.select(*logged, "reason", "candidates", "new_customer_id")
+    warehouse.write_all({ORPHAN_LOG: findings, QUARANTINED_COMPLAINTS: lost})
+    relinked = orphans.dropna(subset=["new_customer_id"]).withColumn("customer_id", F.col("new_customer_id"))
+    return sound.unionByName(relinked.select(*complaints.columns))
 
 
 def merge_callers(cases: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -87,7 +95,7 @@ def merge_callers(cases: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def merge_cases(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge staged cases into the warehouse's complaints, set aside those without phone or date, and return it."""
-    warehouse.write(UNIDENTIFIED_CASES, staged.where(~merging.is_identifiable()))
+    warehouse.write(UNIDENTIFIED_CASES, merging.unidentified(staged))
     merged = merging.merge_complaints(warehouse.read(COMPLAINTS), merging.latest_entries(staged))
     return warehouse.store(COMPLAINTS, merged)
 
@@ -95,5 +103,5 @@ def merge_cases(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
 def consolidate(customers: DataFrame, complaints: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write the map from each customer id to its surviving id and the complaints under those; return the map."""
     survivors = warehouse.store(SURVIVING_IDS, identities.surviving_ids(current_customers(customers), complaints))
-    warehouse.write(COMPLAINTS, identities.move_complaints(complaints, survivors))
+    warehouse.write(COMPLAINTS, identities.under_surviving_ids(complaints, survivors))
     return survivors

@@ -89,7 +89,10 @@ def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers by region and month, with totals, from a stored table of sketches."""
     sketches = estimates.customer_sketches(inputs.complaints(spark, data_dir))
     stored = Warehouse.fresh(spark, "sketches").store("customer_sketches", sketches)
-    return estimates.estimate_customers(stored.cube("region", "month_start"))
+    groupings = [["region", "month_start"], ["region"], ["month_start"]]
+    parts = estimates.estimate_customers(stored.groupingSets(groupings, "region", "month_start"))
+    # A cube of no rows would have no overall row.
+    return parts.unionByName(estimates.estimate_customers(stored.groupBy()), allowMissingColumns=True)
 
 
 def approx_turnaround_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

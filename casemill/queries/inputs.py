@@ -18,6 +18,11 @@ def sheet_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "sheet_files"), "file_id")
 
 
+def workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The annexes' binary workbooks, one file per row, spread over the cores for opening."""
+    return spread(read_table(spark, data_dir, "workbook_files"), "workbook_id")
+
+
 def case_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The call centre's stacked sheets, every cell as typed."""
     return read_table(spark, data_dir, "case_rows")

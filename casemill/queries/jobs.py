@@ -4,25 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.functions.identifiers import identity_key
+from casemill.functions.measures import is_resolved
 from casemill.operators import model
 from casemill.operators.cleaning import clean_cases
 from casemill.operators.model import SplitRule, in_order, split_cases
 from casemill.plans import full_run as job
+from casemill.plans import incremental_run as upkeep_job
 from casemill.plans import modelling, publishing, staging
 from casemill.plans.modelling import COMPLAINTS, CUSTOMERS
 from casemill.plans.run_log import Run
 from casemill.queries import inputs
-from casemill.schema import CALLER_DETAILS
+from casemill.schema import CALLER_DETAILS, EXTRA
 from casemill.sources.files import table_path
 from casemill.sources.warehouse import Warehouse
 
+# Rows are counted before each join, so that neither a hot customer nor a large region floods one task.
 SLOW_BRANCHES = """
-    SELECT customers.branch, count(*) AS complaints,
-           count_if(summary.turnaround_time > regions.avg_turnaround_time) AS slower_than_region
-    FROM vw_complaint_summary AS summary
-    JOIN customers USING (customer_id)
-    JOIN vw_regional_stats AS regions USING (region)
-    GROUP BY customers.branch
+    WITH by_customer AS (
+        SELECT customer_id, region, turnaround_time, count(*) AS logged FROM vw_complaint_summary GROUP BY ALL
+    ),
+    by_branch AS (
+        SELECT branch, region, turnaround_time, sum(logged) AS logged
+        FROM by_customer JOIN customers USING (customer_id)
+        GROUP BY ALL
+    )
+    SELECT branch, sum(logged) AS complaints,
+           sum(if(turnaround_time > avg_turnaround_time, logged, 0)) AS slower_than_region
+    FROM by_branch JOIN vw_regional_stats USING (region)
+    GROUP BY branch
 """
 
 
@@ -45,6 +54,23 @@ def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.audit_run(_run_job(data_dir, Warehouse.fresh(spark, "audited_run"))).drop("run_id")
 
 
+def incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge this year's cases into the stored model, and return each surviving customer with its complaint counts."""
+    target, cases = Warehouse.fresh(spark, "incremental_run"), inputs.rows_to_clean(spark, data_dir)
+    stored = inputs.customer_records(spark, data_dir), inputs.complaints(spark, data_dir)
+    upkeep_job.incremental_run(cases, *stored, inputs.clients(spark, data_dir), target, run_date=inputs.RUN_DATE)
+    counts = {
+        "total_complaints": F.count("*"),
+        "inserted_complaints": F.count_if(F.col("action") == "inserted"),
+        "resolved_complaints": F.count_if(is_resolved()),
+    }
+    figures = {**counts, "last_complaint_date": F.max("log_date")}
+    activity = target.read(COMPLAINTS).groupBy("customer_id").agg(*(figures[name].alias(name) for name in figures))
+    customers = target.read(CUSTOMERS).join(activity, "customer_id", "left").fillna(0, list(counts))
+    ids = ("identity_key", "record_id", "stored_customer_id", "customer_id", "profile_id")
+    return customers.select(*ids, "name", "number", "number2", *figures)
+
+
 def load_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phase one: the staging table of merged, cleaned, distinct and repaired records of the sheet files."""
     target = Warehouse.fresh(spark, "staging")
@@ -52,6 +78,14 @@ def load_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read(staging.STAGED_CASES)
 
 
+def stage_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phase one with the columns that desks have added: the staging table, with each row's extra names and values."""
+    target, files = Warehouse.fresh(spark, "staging"), inputs.sheet_files(spark, data_dir)
+    Run(target).phase("stage", lambda: staging.stage_sheets(files, target, keep_extra_columns=True))
+    lists = {"extra_names": F.map_keys(EXTRA), "extra_values": F.map_values(EXTRA)}
+    return target.read(staging.STAGED_CASES).withColumns(lists).drop(EXTRA)
+
+
 def build_model_customers(spark: SparkSession, data_dir: str, split: SplitRule = split_cases) -> DataFrame:
     """Phase two: the distinct caller details of the cleaned cases, linked to the client list."""
     target = Warehouse.fresh(spark, "model")

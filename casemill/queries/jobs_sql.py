@@ -1,8 +1,14 @@
 """The results of the whole job and its phases in DuckDB SQL."""
 
 from casemill.queries import reports_sql
-from casemill.queries.cleaning_sql import CASE_LIST, CLEAN_CASES, REPAIRED_CASES, cleaned, repaired
-from casemill.queries.loading_sql import MERGE_SHEETS, SHEET_INVENTORY
+from casemill.queries.cleaning_sql import CASE_LIST, CLEAN_CASES, REPAIRED_CASES, cleaned, repaired, stripped, tidied
+from casemill.queries.loading_sql import (
+    EXPECTED_NAMES,
+    MERGE_SHEETS,
+    NORMALIZE_HEADERS,
+    READ_SHEET_FILES,
+    SHEET_INVENTORY,
+)
 from casemill.schema import CALLER_DETAILS, COMPLAINT_COLUMNS
 
 IDENTITY_KEY = "coalesce(profile_id, 'number:' || number)"
@@ -35,6 +41,23 @@ _FIRST_COPIES = f"""
 
 LOAD_AND_CLEAN = f"WITH merged AS ({MERGE_SHEETS}) SELECT * EXCLUDE (repair) FROM ({repaired(_FIRST_COPIES)})"
 
+_EXTRA_CELLS = f"""
+    SELECT file_id, row_no, list(column_name ORDER BY column_name) AS names,
+           list(CASE WHEN column_name IN ('number2', 'customerId', 'profileId') THEN {stripped("cells[column_no]")}
+                     ELSE {tidied("cells[column_no]")} END ORDER BY column_name) AS texts
+    FROM ({READ_SHEET_FILES}) JOIN ({NORMALIZE_HEADERS}) USING (file_id)
+    WHERE NOT clash AND column_name NOT IN {EXPECTED_NAMES} AND cells[column_no] IS NOT NULL
+    GROUP BY file_id, row_no
+"""
+
+_FIRST_WIDE_COPIES = f"""
+    SELECT * EXCLUDE (names, texts), coalesce(names, []) AS extra_names, coalesce(texts, []) AS extra_values
+    FROM ({cleaned("merged")}) LEFT JOIN ({_EXTRA_CELLS}) USING (file_id, row_no)
+    QUALIFY row_number() OVER (PARTITION BY {CASE_LIST}, names, texts ORDER BY file_id, row_no) = 1
+"""
+
+STAGE_ALL_COLUMNS = f"WITH merged AS ({MERGE_SHEETS}) SELECT * EXCLUDE (repair) FROM ({repaired(_FIRST_WIDE_COPIES)})"
+
 _RUN_COMPLAINTS = f"""
     SELECT * REPLACE ({DATED} AS log_date), {IDENTITY_KEY} AS identity_key
     FROM ({linked(LOAD_AND_CLEAN)}) WHERE number IS NOT NULL

@@ -13,6 +13,7 @@ from casemill.operators import sheets
 from casemill.plans import staging
 from casemill.queries import inputs
 from casemill.schema import EXCLUDED_SHEETS
+from casemill.sources.sheet_files import open_workbooks
 from casemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,6 +26,11 @@ def read_sheet_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.read_records(files)
 
 
+def read_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of every sheet of the binary workbooks as text cells, and a reason for each sheet that gives none."""
+    return sheets.records_or_reasons(open_workbooks(inputs.workbook_files(spark, data_dir)))
+
+
 def sheet_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered sheet with its shape and whether it will be loaded."""
     return sheets.sheet_inventory(inputs.sheet_files(spark, data_dir))

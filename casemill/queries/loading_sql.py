@@ -63,11 +63,11 @@ NORMALIZE_HEADERS = f"""
     FROM named
 """
 
-_EXPECTED = sorted(map(standard_name_of, CASE_COLUMNS))
+EXPECTED_NAMES = sorted(map(standard_name_of, CASE_COLUMNS))
 
 CHECK_SHEET_COLUMNS = f"""
-    SELECT file_id, list_filter({_EXPECTED}, lambda n: NOT list_contains(names, n)) AS missing_columns,
-           list_sort(list_filter(names, lambda n: NOT list_contains({_EXPECTED}, n))) AS unknown_columns,
+    SELECT file_id, list_filter({EXPECTED_NAMES}, lambda n: NOT list_contains(names, n)) AS missing_columns,
+           list_sort(list_filter(names, lambda n: NOT list_contains({EXPECTED_NAMES}, n))) AS unknown_columns,
            list_has_all(names, ['logDate', 'resolutionDate', 'turnaroundTime']) AS can_repair_turnaround
     FROM (SELECT file_id, list_distinct(list(column_name)) AS names FROM ({NORMALIZE_HEADERS}) GROUP BY file_id)
 """
@@ -83,7 +83,7 @@ MERGE_SHEETS = f"""
 
 UNLOADED_CELLS = f"""
     SELECT column_name,
-           CASE WHEN column_name IS NULL THEN 'missing' WHEN column_name NOT IN {_EXPECTED} THEN 'unknown'
+           CASE WHEN column_name IS NULL THEN 'missing' WHEN column_name NOT IN {EXPECTED_NAMES} THEN 'unknown'
                 WHEN clash THEN 'clashing' END AS cause,
            count(DISTINCT file_id) AS file_count, count(*) AS cell_count
     FROM (

@@ -1,7 +1,7 @@
 """The results of the upkeep queries in DuckDB SQL."""
 
 from casemill.queries.cleaning_sql import CLEAN_CASES, REPAIRED_CASES
-from casemill.queries.jobs_sql import DATED
+from casemill.queries.jobs_sql import DATED, IDENTITY_KEY
 from casemill.queries.quality_sql import CLIENT_PHONES
 
 _STORED_ROWS = """
@@ -95,3 +95,36 @@ MERGE_COMPLAINTS = f"""
         ON s.number = k.number AND s.log_date = k.log_date AND s.subject IS NOT DISTINCT FROM k.subject
         AND s.details_of_complaint IS NOT DISTINCT FROM k.details_of_complaint
 """
+
+# Here an inserted customer's phone stands in for its new id, and the result leaves new ids out.
+UPDATED_CUSTOMERS_WITHOUT_NEW_IDS = f"""
+    WITH linked AS MATERIALIZED (
+        SELECT record_id, u.customer_id AS stored_customer_id, coalesce(u.name, 'Unknown') AS name, u.number, number2,
+               coalesce(u.customer_id, 'row:' || record_id, 'phone:' || u.number) AS id,
+               coalesce((SELECT min(profile_id) FROM ({CLIENT_PHONES}) WHERE phone = trim(u.number, ' ')), profile_id)
+                   AS profile_id
+        FROM ({UPSERTED_CUSTOMERS_WITHOUT_NEW_IDS}) AS u LEFT JOIN customer_records USING (record_id)
+        WHERE u.number IS NOT NULL
+    ), customers AS (
+        SELECT *, first(id) OVER (PARTITION BY identity_key ORDER BY record_id NULLS LAST, number) AS survivor
+        FROM (SELECT *, {IDENTITY_KEY} AS identity_key FROM linked
+              QUALIFY row_number() OVER (PARTITION BY id ORDER BY record_id NULLS LAST, number) = 1)
+    ), sole_owners AS (
+        SELECT linked.number, min(survivor) AS owner FROM linked JOIN customers USING (id)
+        GROUP BY linked.number HAVING count(DISTINCT survivor) = 1
+    ), complaints AS (
+        SELECT coalesce(survivor, owner) AS id, action, m.status, coalesce(m.log_date, DATE '2026-01-01') AS log_date
+        FROM ({MERGE_COMPLAINTS}) AS m LEFT JOIN complaint_records AS k USING (complaint_id)
+        LEFT JOIN customers ON customers.id = k.customer_id LEFT JOIN sole_owners ON sole_owners.number = m.number
+        WHERE m.number IS NOT NULL
+    ), second_phones AS (
+        SELECT profile_id AS listed, min(phone_number2) AS second FROM client_profiles GROUP BY profile_id
+    )
+    SELECT identity_key, record_id, stored_customer_id, profile_id, name, number,
+           if(listed IS NULL, number2, second) AS number2, count(action) AS total_complaints,
+           count(*) FILTER (action = 'inserted') AS inserted_complaints,
+           count(*) FILTER (status = 'Resolved') AS resolved_complaints, max(log_date) AS last_complaint_date
+    FROM customers LEFT JOIN complaints USING (id) LEFT JOIN second_phones ON listed = profile_id
+    WHERE id = survivor
+    GROUP BY ALL
+"""

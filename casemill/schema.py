@@ -28,9 +28,15 @@ COMPLAINT_DETAILS = (
 )
 CASE_COLUMNS = ("number", *CALLER_DETAILS, *COMPLAINT_DETAILS)
 
+# The map in which staging can keep the cells of any other columns, by standard header name.
+EXTRA = "extra"
+
 # Sheets carry no case id. Entries that agree in these cleaned columns are about the same case.
 CASE_KEY = ("number", "log_date", "subject", "details_of_complaint")
 
+# The columns that tell rows apart. Which of them a row has depends on how it was loaded, and the others are null.
+ROW_KEY_COLUMNS = ("record_id", "complaint_id", "row_id", "file_id", "row_no")
+
 # Column order of the two model tables.
 CUSTOMER_COLUMNS = (
     "customer_id",

@@ -33,6 +33,12 @@ class Database:
         """Write in batches. Unlike a warehouse write, each connection commits on its own."""
         frame.write.jdbc(self.url, table, _SAVE_MODES[mode], self._properties())
 
+    def create_schema(self, spark: SparkSession, schema: str) -> None:
+        """Make a schema unless it exists. Spark sends a statement only ahead of a read, so one constant is read."""
+        login = {name: value for name, value in self._properties().items() if name in ("user", "password")}
+        statement = {"sessionInitStatement": f"CREATE SCHEMA IF NOT EXISTS {schema}"}
+        spark.read.jdbc(self.url, "(SELECT 1 AS one) AS probe", properties=login | statement).collect()
+
     def _properties(self) -> dict[str, str]:
         properties = {
             "user": self.user,

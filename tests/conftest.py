@@ -28,12 +28,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -66,3 +66,9 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
 def without_broadcast(settings: Callable[[dict[str, str]], None]) -> None:
     """Make every join take the way that it takes when both sides are large."""
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+def _tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{size}"

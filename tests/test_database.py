@@ -3,7 +3,7 @@
 from unittest.mock import Mock
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from casemill import cli
 from casemill.sources.database import Database
@@ -28,9 +28,27 @@ def test_the_password_is_not_printed():
 def test_the_command_line_exports_tables_in_batches(spark, warehouse, tmp_path, monkeypatch, mode, save_mode):
     warehouse.write("staged_cases", spark.range(2))
     monkeypatch.setattr(DataFrameWriter, "jdbc", jdbc := Mock())
+    monkeypatch.setattr(DataFrameReader, "jdbc", probe := Mock())
     monkeypatch.setenv(cli.PASSWORD_VARIABLE, "made-up")
     command = ["export", "staged_cases", "--target", str(tmp_path / "warehouse"), "--url", URL, "--user", "loader"]
     assert cli.main([*command, *mode]) == 0
     *place, properties = jdbc.call_args.args
     assert place == [URL, "support.staged_cases", save_mode]
     assert properties.items() >= {"user": "loader", "password": "made-up", "batchsize": "1000"}.items()
+    assert probe.call_args.kwargs["properties"]["sessionInitStatement"] == "CREATE SCHEMA IF NOT EXISTS support"
+    probe.return_value.collect.assert_called_once()
+
+
+@pytest.mark.parametrize("job", ["full_run", "incremental_run"])
+def test_both_jobs_can_take_the_client_list_from_a_database(spark, awkward_dir, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(DataFrameReader, "jdbc", jdbc := Mock())
+    monkeypatch.setattr(cli, job, started := Mock())
+    started.return_value.has_finished.return_value = False
+    table = f"{awkward_dir}/case_rows.parquet"
+    commands = {
+        "full_run": ["run", "--source", table],
+        "incremental_run": ["update", "--cases", table, "--customers", table, "--complaints", table],
+    }
+    assert cli.main([*commands[job], "--target", str(tmp_path), "--clients", "crm.clients", "--clients-url", URL]) == 0
+    assert jdbc.call_args.args == (URL, "crm.clients")
+    assert any(argument is jdbc.return_value for argument in started.call_args.args)

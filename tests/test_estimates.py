@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from casemill.analytics.estimates import customer_sketches, estimate_customers
 from casemill.analytics.staff import review_sample
 from casemill.queries import analytics, inputs
-from tests.support import frame, rows, run_duckdb
+from tests.support import frame, rows, run_duckdb, write_tables
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir"])
@@ -30,6 +30,10 @@ def test_unique_customers_are_close_to_the_exact_counts(spark, data_dir):
         assert found[3] == pytest.approx(wanted[3], rel=0.05, abs=2)
 
 
+def test_without_complaints_the_overall_row_counts_nobody(spark, tmp_path):
+    assert rows(analytics.approx_unique_customers(spark, write_tables(tmp_path))) == [(None, None, 0, 0)]
+
+
 def test_stored_sketches_answer_other_groupings(spark):
     days = (date(2024, 1, 9), date(2024, 7, 9))
     logged = [{"customer_id": name, "region": "Oti", "log_date": day} for name in ("A", "") for day in days]

@@ -12,6 +12,7 @@ from casemill.errors import (
     NoSheetsError,
     PublishError,
     RunOvertakenError,
+    RunSettingsError,
     SourceMissingError,
 )
 from casemill.plans import full_run as job
@@ -119,6 +120,37 @@ def test_a_run_survives_a_stop_at_each_of_its_writes(spark, warehouse, start, mo
     assert spark.table("support.mv_monthly_complaint_summary").count() == 3
 
 
+def test_a_run_resumes_only_with_its_own_settings_and_tables(spark, warehouse, start, tmp_path):
+    start(run_id="halted", last_phase="stage")
+    with pytest.raises(RunSettingsError, match="source, excluded_sheets"):
+        start(str(tmp_path / "elsewhere"), run_id="halted", excluded_sheets=[])
+    # As if another run had replaced the table and died before its log entry.
+    warehouse.write("staged_cases", warehouse.read("staged_cases").limit(1))
+    with pytest.raises(RunOvertakenError, match="staged_cases"):
+        start(run_id="halted")
+
+
+def test_an_audit_that_does_not_add_up_fails(warehouse):
+    run = Run(warehouse)
+    run.phase("integrate", lambda: dict.fromkeys(job.AUDIT_METRICS, 1))
+    with pytest.raises(IntegrityError, match="merged 1 rows but accounts for 3"):
+        job.audit_run(run)
+
+
+def test_extra_columns_are_staged_under_their_names_on_request(warehouse, start, tmp_path):
+    wide = "NAME,Ticket No,ticketno,Profile Id,sheet,TICKET NO,\nama,a-1,b, p1 ,c,lost,lost\nAMA,A-1,B,p1,C\nama"
+    sheets = [(1, "desk", "May", wide), (2, "desk", "June", "name,Note\nama,\nama, ")]
+    source = f"{write_tables(tmp_path / 'wide', sheet_files=sheets)}/sheet_files.parquet"
+    start(source, keep_extra_columns=True, last_phase="model")
+    staged = warehouse.read("staged_cases")
+    assert rows(staged, "file_id", "row_no", "extra") == [
+        (1, 1, [("profileId", "p1"), ("sheet", "C"), ("ticketNo", "A-1"), ("ticketno", "B")]),
+        (1, 3, []),
+        (2, 2, [("note", "")]),
+    ]
+    assert rows(staged.select("extra.ticketNo").dropna()) == [("A-1",)]
+
+
 def test_a_model_that_breaks_its_constraints_leaves_the_earlier_one_published(spark, warehouse, start, monkeypatch):
     start()
     monkeypatch.setattr(job, "repair_complaint_nulls", lambda complaints, _: complaints)
@@ -171,6 +203,18 @@ def test_the_command_line_loads_csv_exports_and_answers_sql(spark, warehouse, da
     assert cli.main(["sql", "SELECT * FROM no_such_table", *target]) == 1
 
 
+def test_the_command_line_updates_the_model_that_a_run_published(spark, warehouse, start, data_dir, tmp_path):
+    start()
+    ids = rows(spark.table("support.customers"), "customer_id")
+    case = {"row_id": 1, "sheet": "July", "number": "0600000003", "name": "esi", "log_date": "2025-07-01"}
+    cases = f"{write_tables(tmp_path / 'new', case_rows=[case, {'row_id': 2, 'sheet': 'July'}])}/case_rows.parquet"
+    options = ["--cases", cases, "--clients", f"{data_dir}/client_profiles.parquet"]
+    assert cli.main(["update", *options, "--target", str(tmp_path / "warehouse")]) == 0
+    assert overview(spark) == [(None, "Esi", "+233600000003", 2, date(2025, 7, 1)), OVERVIEW[1]]
+    assert rows(spark.table("support.customers"), "customer_id") == ids
+    assert rows(warehouse.read("unidentified_cases"), "row_id", "reason") == [(2, "no_number")]
+
+
 def test_the_command_line_lists_and_runs_queries(spark, data_dir, capsys):
     assert cli.main(["list"]) == 0
     assert "sheet_inventory" in capsys.readouterr().out

@@ -31,6 +31,7 @@ STATEMENTS = {
     jobs.resume_full_run: jobs_sql.FULL_RUN_TRENDS,
     jobs.run_audit: jobs_sql.RUN_AUDIT,
     jobs.load_and_clean: jobs_sql.LOAD_AND_CLEAN,
+    jobs.stage_all_columns: jobs_sql.STAGE_ALL_COLUMNS,
     jobs.build_model_customers: jobs_sql.BUILD_MODEL_CUSTOMERS,
     jobs.build_model_complaints: jobs_sql.BUILD_MODEL_COMPLAINTS,
     jobs.integrate_customers: jobs_sql.INTEGRATE_CUSTOMERS,

@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from casemill.operators.skew import lookup, spread
+from casemill.operators.cleaning import distinct_records
+from casemill.operators.sheets import merge_sheets
+from casemill.operators.skew import lookup, lowest_per_group, spread
 from casemill.plans import publishing
-from casemill.queries import analytics, cleaning, identities, inputs, loading, quality, reports, upkeep
+from casemill.queries import analytics, cleaning, identities, inputs, jobs, loading, quality, reports, upkeep
 from casemill.queries.catalogue import all_queries
-from tests.support import assert_same, rows
+from tests.support import assert_same, frame, rows
 
 LAZY_MODULES = {module.__name__ for module in (analytics, quality, reports)}
 LAZY_QUERIES = [query for query in all_queries().values() if query.__module__ in LAZY_MODULES]
@@ -103,3 +105,41 @@ def test_the_published_complaint_view_splits_a_hot_customer(spark, settings, wit
     view = warehouse.catalog.read("vw_complaint_summary")
     view.collect()
     assert "skew=true" in plan_of(view)
+
+
+def shuffled_bytes(node) -> list[list[int]]:
+    """For each shuffle below a node of a plan that has run, the bytes that each reading task got."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_bytes(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        own = [list(node.mapStats().get().bytesByPartitionId())] if kind.startswith("Shuffle") else []
+        return own + shuffled_bytes(node.plan())
+    children = node.children()
+    return [sizes for at in range(children.size()) for sizes in shuffled_bytes(children.apply(at))]
+
+
+def test_sql_over_the_reports_stays_balanced_without_the_skew_join(spark, settings, without_broadcast, warehouse):
+    settings({"spark.sql.adaptive.skewJoin.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    called = spark.range(60_000).selectExpr("id AS record_id", "md5(string(id)) AS customer_id", "'Main' AS branch")
+    logged = spark.range(90_000, numPartitions=2).selectExpr(
+        "id AS complaint_id", "md5(string(if(id < 60000, id, 0))) AS customer_id", "id % 7 AS turnaround_time"
+    )
+    for table, given in (("customer", called), ("complaint", logged.withColumn("region", F.lit("Oti")))):
+        warehouse.write(f"{table}s", given.unionByName(frame(spark, f"{table}_records", []), allowMissingColumns=True))
+    publishing.publish_model(warehouse)
+
+    result = publishing.run_sql(warehouse, jobs.SLOW_BRANCHES)
+    assert [row.complaints for row in result.collect()] == [90_000]
+    large = [sizes for sizes in shuffled_bytes(result._jdf.queryExecution().executedPlan()) if sum(sizes) > 100_000]
+    assert large and all(max(sizes) < sum(sizes) / 8 for sizes in large)
+    settings({"spark.sql.adaptive.enabled": "false"})
+    per_task = warehouse.catalog.read("vw_complaint_summary").groupBy(F.spark_partition_id()).count()
+    assert max(size for _, size in rows(per_task)) < 12_000
+
+
+def test_staging_drops_repeats_by_hashing(spark, awkward_dir):
+    assert "Sort" not in plan_of(distinct_records(merge_sheets(inputs.sheet_files(spark, awkward_dir))))
+    extremes = [("a", -(2**63), 7), ("a", -(2**63), 5), ("a", 0, 0), ("b", 2**63 - 1, 2**63 - 1)]
+    groups = frame(spark, "name string, file_id bigint, row_no bigint", extremes).groupBy("name")
+    assert rows(lowest_per_group(groups, ["file_id", "row_no"])) == extremes[1::2]

@@ -4,10 +4,12 @@ import io
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from casemill.errors import SourceMissingError
 from casemill.operators.sheets import merge_sheets, rejected_files, screen_files
-from casemill.sources.sheet_files import read_sheet_source
+from casemill.queries import inputs, loading
+from casemill.sources.sheet_files import delivered_files, read_sheet_source
 from casemill.sources.xlsx import Workbook
 from tests.support import rows
 
@@ -104,3 +106,45 @@ def test_csv_exports_are_named_by_folder_and_file(spark, tmp_path):
 def test_a_missing_source_is_named(spark, tmp_path, source_format):
     with pytest.raises(SourceMissingError, match="nowhere"):
         read_sheet_source(spark, str(tmp_path / "nowhere"), source_format)
+
+
+@pytest.mark.parametrize(
+    ("source_format", "content", "reason"),
+    [("csv", b"NAME\nAma Kofi", "no_record"), ("xlsx", workbook({"May": NAMES_SHEET}), "unreadable_workbook")],
+    ids=["csv", "xlsx"],
+)
+def test_every_file_is_loaded_or_rejected_and_read_only_once(spark, tmp_path, source_format, content, reason):
+    contents = dict.fromkeys(("desk/May", "desk/_June", "desk/.April", "_north/May"), content) | {"desk/[July]": b""}
+    paths = {tmp_path / f"{name}.{source_format}": data for name, data in contents.items()}
+    for path, data in paths.items():
+        path.parent.mkdir(exist_ok=True)
+        path.write_bytes(data)
+    files = read_sheet_source(spark, str(tmp_path), source_format)
+    for path in paths:
+        path.write_bytes(b"changed after the delivery was read")
+    assert [found for _, found in rows(screen_files(files), "file_id", "reason")] == [None, None, None, reason, None]
+    assert merge_sheets(files).where("name = 'Ama Kofi'").count() == 4
+
+
+def test_only_the_names_of_delivered_files_are_shuffled(spark, tmp_path, without_broadcast):
+    (tmp_path / "May.csv").write_text("NAME")
+    plan = delivered_files(spark, str(tmp_path), (".csv",))._jdf.queryExecution().executedPlan().toString()
+    after_reading, _, before_reading = plan.partition("MapInArrow")
+    assert "Exchange" not in after_reading and "content" not in before_reading.partition("Exchange")[2]
+
+
+def test_a_workbook_may_have_any_number_of_sheets(spark, tmp_path):
+    (tmp_path / "a.xlsx").write_bytes(workbook({f"tab {number}": "" for number in range(17_000)}))
+    (tmp_path / "b.xlsx").write_bytes(workbook({"last": f'<row><c s="1"/></row>{NAMES_SHEET}'}))
+    files = read_sheet_source(spark, str(tmp_path), "xlsx")
+    assert [sheet for _, sheet in rows(files, "file_id", "sheet")] == [*(f"tab {n}" for n in range(17_000)), "last"]
+    assert merge_sheets(files).where("name = 'Ama Kofi'").count() == 1
+
+
+def test_every_sample_workbook_gives_cases_or_a_reason(spark, sample_dir):
+    found = loading.read_workbook_files(spark, sample_dir)
+    names = {name.removesuffix(".xlsx") for (name,) in rows(inputs.workbook_files(spark, sample_dir), "file_name")}
+    assert {name for (name,) in rows(found, "workbook")} == names
+    assert {"unreadable_workbook", "unreadable_sheet"} < {reason for (reason,) in rows(found, "reason")}
+    headers = found.where("row_no = 0 AND sheet = 'May'").select(F.lower(F.array_join("cells", ",")))
+    assert rows(headers) and all("name" in text for (text,) in rows(headers))

@@ -2,17 +2,23 @@
 
 from datetime import UTC, datetime, timedelta
 from itertools import count
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from casemill.errors import SourceMissingError
 from casemill.plans.modelling import store_phone_directory
+from casemill.plans.publishing import open_for_sql, run_sql
+from casemill.session import STATE_SETTINGS
+from casemill.sources.files import Folder
+from casemill.sources.keyed_table import KeyedTable
 from casemill.sources.warehouse import Warehouse
 from casemill.streaming import cases, figures, intake, sessions
 from casemill.streaming.replay import watch_folder
-from tests.support import SCHEMAS, arrow_table, frame, rows
+from tests.support import SCHEMAS, arrow_table, assert_same, frame, rows
 
 PHONE = "+233600000001"
 
@@ -27,6 +33,15 @@ def entry(row_id: int, hours: float | None, **cells) -> dict:
     return {**origin, "number": PHONE, "log_date": "3/1/2025", **cells}
 
 
+def current(table: KeyedTable) -> DataFrame:
+    """The rows of a keyed table, once SQL in a new session has been seen to give the same."""
+    root = table.warehouse.folder.path.rpartition("/")[0]
+    reopened = Warehouse(table.warehouse.spark.newSession(), root)
+    open_for_sql(reopened)
+    assert_same(run_sql(reopened, f"SELECT * FROM {table.name}"), table.read())
+    return table.read()
+
+
 @pytest.fixture
 def deliver(spark, warehouse, tmp_path, monkeypatch):
     """Put one file into the inbox and run a job on it, optionally failing once just after it writes to a table."""
@@ -48,8 +63,8 @@ def deliver(spark, warehouse, tmp_path, monkeypatch):
             return written
 
         if failing_after:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="killed"):
-                patch.setattr(Warehouse, "write", write_and_fail)
+            with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="killed"):
+                patched.setattr(Warehouse, "write", write_and_fail)
                 run(job, table)
         run(job, table)
 
@@ -82,7 +97,7 @@ def test_a_customer_keeps_one_id_across_batches_and_failures(spark, warehouse, d
     deliver(intake.link_arriving_cases, entry(3, 0, number="0600000002"), entry(4, 0, number="0600000003"))
     linked = warehouse.read(intake.LINKED_CASES)
     assert rows(linked, "row_id", "identity_key") == [(1, "P1"), (3, "P1"), (4, "number:+233600000003")]
-    customers = rows(intake.linked_customers(warehouse).read(), "identity_key", "customer_id")
+    customers = rows(current(intake.linked_customers(warehouse)), "identity_key", "customer_id")
     assert customers == sorted(set(rows(linked, "identity_key", "customer_id")))
     assert rows(warehouse.read(intake.UNLINKED_CASES), "row_id", "number") == [(2, "n/a")]
 
@@ -94,14 +109,14 @@ def test_a_customer_counts_once_per_region(warehouse, deliver):
     job, table = figures.keep_regional_figures, "complaint_records"
     deliver(job, complaint(1, "Oti", "A", "Resolved"), table=table, failing_after="regional_figures")
     deliver(job, complaint(2, "Oti", "A"), complaint(3, "Oti", None), complaint(4, "Volta", "A"), table=table)
-    regions = rows(figures.regional_figures(warehouse).read())
+    regions = rows(current(figures.regional_figures(warehouse)))
     assert regions == [("Oti", 3, 1, None, 1, 33.33), ("Volta", 1, 1, None, 0, 0)]
 
 
 def test_a_late_row_corrects_its_windows(warehouse, deliver):
     deliver(figures.keep_intake_windows, entry(1, 1), entry(2, 900))
     deliver(figures.keep_intake_windows, entry(3, 0.25, number="12"), entry(4, None))
-    windows = rows(figures.intake_windows(warehouse).read(), "window_start", "entries", "without_number")
+    windows = rows(current(figures.intake_windows(warehouse)), "window_start", "entries", "without_number")
     assert len(windows) == 11
     assert windows[2:5] == [(at(0), 1, 1), (at(0.25), 2, 1), (at(0.5), 1, 0)]
 
@@ -109,12 +124,12 @@ def test_a_late_row_corrects_its_windows(warehouse, deliver):
 def test_an_older_entry_never_replaces_a_newer_status(warehouse, deliver):
     deliver(cases.keep_case_statuses, entry(1, 9, status="resolved"), failing_after="case_statuses")
     deliver(cases.keep_case_statuses, entry(2, 1, status="open"), entry(3, None, status="open"))
-    assert rows(cases.case_statuses(warehouse).read(), "entries", "row_id", "status") == [(3, 1, "Resolved")]
+    assert rows(current(cases.case_statuses(warehouse)), "entries", "row_id", "status") == [(3, 1, "Resolved")]
 
 
 def test_a_late_row_joins_two_stored_sessions(warehouse, deliver):
     def stored() -> list[tuple]:
-        return rows(sessions.contact_sessions(warehouse).read(), "first_entry", "last_entry", "entries")
+        return rows(current(sessions.contact_sessions(warehouse)), "first_entry", "last_entry", "entries")
 
     deliver(sessions.keep_contact_sessions, entry(1, 1), entry(2, 2), entry(3, 2.51))
     assert len(stored()) == 3
@@ -128,7 +143,7 @@ def test_a_late_row_joins_two_stored_sessions(warehouse, deliver):
 @pytest.mark.parametrize("failing_after", ["overdue_alerts", cases.WATCHED_CASES])
 def test_alerts_are_raised_by_the_clock_and_withdrawn_by_late_rows(warehouse, deliver, failing_after):
     def alerts() -> list[tuple]:
-        return rows(cases.overdue_alerts(warehouse).read(), "first_row_id", "deadline", "resolved_at")
+        return rows(current(cases.overdue_alerts(warehouse)), "first_row_id", "deadline", "resolved_at")
 
     deliver(cases.keep_overdue_alerts, entry(1, 0, subject="a"), entry(2, 1, subject="b"), entry(3, 72, subject="c"))
     assert alerts() == []
@@ -136,3 +151,29 @@ def test_alerts_are_raised_by_the_clock_and_withdrawn_by_late_rows(warehouse, de
     assert alerts() == [(1, at(72), None), (2, at(73), at(80))]
     deliver(cases.keep_overdue_alerts, entry(5, 72, subject="a", status="Resolved"), entry(6, 2, subject="c"))
     assert alerts() == [(2, at(73), at(80)), (3, at(74), None)]
+
+
+def test_a_reset_makes_a_job_forget_what_it_has_seen(spark, warehouse, tmp_path):
+    for inbox, names in (("before", ["Ama"]), ("after", ["Ama", "Yaw"])):
+        warehouse.reset()
+        arrived = frame(spark, "case_rows", [entry(n, 0, name=name) for n, name in enumerate(names)])
+        arrived.coalesce(1).write.parquet(str(tmp_path / inbox))
+        stream = watch_folder(spark, str(tmp_path / inbox), SCHEMAS["case_rows"], files_per_batch=1)
+        intake.stage_new_cases(stream, warehouse).trigger(availableNow=True).start().awaitTermination()
+    assert rows(warehouse.read("staged_cases"), "name") == [("Ama",), ("Yaw",)]
+
+
+def test_a_long_run_keeps_state_on_disk_and_lists_its_table_only_at_the_start(spark, tmp_path):
+    plain = spark.newSession()
+    for setting in STATE_SETTINGS:
+        plain.conf.unset(setting)
+    (tmp_path / "inbox").mkdir()
+    for number in range(3):
+        pq.write_table(arrow_table("case_rows", [entry(number, number)]), tmp_path / "inbox" / f"{number}.parquet")
+    stream = watch_folder(plain, str(tmp_path / "inbox"), SCHEMAS["case_rows"], files_per_batch=1)
+    writer = cases.keep_case_statuses(stream, Warehouse(plain, str(tmp_path / "warehouse")))
+    with patch.object(Folder, "find") as find, patch.object(Folder, "exists") as exists:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+    assert (query.lastProgress.batchId, find.call_count, exists.call_count) == (2, 0, 0)
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)

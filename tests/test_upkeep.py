@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from casemill.errors import IntegrityError
 from casemill.operators import clients, reports
-from casemill.plans import upkeep
+from casemill.operators.constraints import constraint_violations
+from casemill.plans import publishing, upkeep
 from casemill.plans.monthly_summary import refresh_summary, summary_table
+from casemill.queries import jobs
 from casemill.queries import upkeep as queries
-from casemill.queries.upkeep_sql import UPSERTED_CUSTOMERS_WITHOUT_NEW_IDS
+from casemill.queries.upkeep_sql import UPDATED_CUSTOMERS_WITHOUT_NEW_IDS, UPSERTED_CUSTOMERS_WITHOUT_NEW_IDS
+from casemill.schema import CALLER_DETAILS
 from tests.support import assert_same, frame, numbered, rows, run_duckdb
 
 MAY, JUNE = date(2024, 5, 1), date(2024, 6, 1)
@@ -104,3 +107,45 @@ def test_a_load_changes_only_its_months_and_only_once(warehouse, complaints):
     summary = summary_table(warehouse)
     assert_same(summary.read(), reports.monthly_summary(complaints))
     assert rows(warehouse.read(summary.name), "month_start") == [(MAY,), (MAY,), (JUNE,)]
+
+
+@pytest.mark.parametrize("is_published", [True, False])
+def test_a_refresh_updates_what_sql_sees(spark, warehouse, customers, complaints, is_published):
+    early, late = complaints.where("complaint_id < 5"), complaints.where("complaint_id = 5")
+    if is_published:
+        warehouse.write_all({"customers": customers, "complaints": early})
+        publishing.publish_model(warehouse)
+    else:
+        refresh_summary(early, "early", warehouse)
+    refresh_summary(late, "late", warehouse)
+    warehouse.catalog.clear()
+    publishing.open_for_sql(warehouse)
+    for name in ("monthly_summary", "mv_monthly_complaint_summary"):
+        assert_same(spark.table(name), reports.monthly_summary(complaints))
+
+
+def test_the_upkeep_jobs_work_on_each_others_output(spark, warehouse, customers, complaints):
+    entered = frame(spark, "complaint_records", numbered("complaint_id", ("number",), [("n1",), ("n2",), ("n9",)]))
+    details = {name: F.lit(None).cast(kind) for name, kind in customers.dtypes if name in CALLER_DETAILS}
+    staged = entered.withColumnRenamed("complaint_id", "row_id").withColumns({"log_date": F.lit(JUNE), **details})
+    warehouse.write_all({"customers": customers, "complaints": complaints})
+    merged = upkeep.merge_callers(staged, warehouse)
+    upkeep.relink_orphans(merged, upkeep.merge_cases(staged, warehouse), warehouse)
+    survivors = upkeep.consolidate(merged, warehouse.read("complaints"), warehouse)
+
+    [(new_id,)] = rows(merged.where("number = 'n9'"), "customer_id")
+    assert dict(rows(survivors, "customer_id", "surviving_id")) == {"A": "A", "B": "B", "C": "B", new_id: new_id}
+    final = warehouse.read("complaints")
+    assert rows(final.where("row_id IS NOT NULL"), "row_id", "customer_id") == [(1, "A"), (3, new_id)]
+    assert rows(warehouse.read(upkeep.QUARANTINED_COMPLAINTS).where("row_id IS NOT NULL"), "row_id") == [(2,)]
+    assert constraint_violations(merged, final).where("table_name = 'complaints' AND violations > 0").isEmpty()
+
+
+@pytest.mark.parametrize(("tables", "broadcast_limit"), [("sample_dir", "10m"), ("awkward_dir", "-1")])
+def test_the_incremental_run_matches_sql(spark, request, settings, tables, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    data_dir = request.getfixturevalue(tables)
+    survivors = jobs.incremental_run(spark, data_dir)
+    assert_same(survivors.drop("customer_id"), run_duckdb(UPDATED_CUSTOMERS_WITHOUT_NEW_IDS, data_dir))
+    ids = rows(survivors, "customer_id", "stored_customer_id")
+    assert len(dict(ids)) == len(ids) and all(own is not None and stored in (None, own) for own, stored in ids)
