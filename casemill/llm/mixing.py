@@ -57,7 +57,8 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     A text without words gets the priors. Words are added up within the task that reads them, and never shuffled.
     """
     keyed = docs.select(*document_key(), _words().alias("words"))
-    words = keyed.select(*DOCUMENT_KEY, F.posexplode("words").alias("place", "word"))
+    # For a plain explode Spark would add a filter on the array, and split each text again to evaluate it.
+    words = keyed.select(*DOCUMENT_KEY, F.posexplode_outer("words").alias("place", "word"))
     weighted = words.withColumn("bucket", _bucket()).join(F.broadcast(model.word_weights), "bucket", "left")
     evidence = (F.coalesce(F.sum(F.col("log_likelihoods")[index]), F.lit(0)) for index in range(len(model.domains)))
     sums = weighted.groupBy(*DOCUMENT_KEY).agg(
