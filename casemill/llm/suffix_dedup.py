@@ -30,6 +30,8 @@ from casemill.operators.skew import lookup
 MIN_BYTES = 200
 SHARD_BYTES = 2 << 20
 
+_SHARDS_PER_PARTITION = 4
+_MAX_SHARD_BYTES = 32 << 20
 _ANCHOR_BYTES = 48
 _STRETCH_BYTES = 8192
 # Hashing makes several arrays of eight times this size, which should stay in the processor's cache.
@@ -44,7 +46,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_byt
     Per row of ``docs``: ``doc_id``, ``n_bytes``, the removed ``spans`` as maximal half-open byte ranges, and the
     ``kept`` bytes, which may end inside a character. No occurrence is spared, so repeated rows lose all that is long
     enough. Matches never cross texts. A null text is empty, ids may be null or repeat, and other columns are ignored.
-    ``shard_bytes`` sets the work of one task; its memory does not depend on it.
+    A shard has about ``shard_bytes``, or more where that would make too many; a task's memory stays the same.
     """
     texts = docs.select(*document_key(), utf8("text").alias("data"))
     anchor_bytes = min(_ANCHOR_BYTES, math.ceil(min_bytes / 2))
@@ -79,14 +81,16 @@ def _repeated_spans(texts: DataFrame, home: Column, min_bytes: int, anchor_bytes
     distinct = store(pieces.groupBy("home", *_DIGEST, "data").agg(copies))
 
     load = F.sum(F.col("copies") * F.length("data"))
+    total = distinct.agg(load).first()[0] or 1
+    tasks = _SHARDS_PER_PARTITION * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_shard = max(shard_bytes, min(total // tasks, _MAX_SHARD_BYTES))
     # An anchor as long as the window has next to no different pieces, which ends the recursion.
-    too_many = (F.col("load") > shard_bytes // 2) & F.lit(anchor_bytes < min_bytes)
+    too_many = (F.col("load") > per_shard // 2) & F.lit(anchor_bytes < min_bytes)
     crowded = store(distinct.groupBy("home").agg(load.alias("load")).where(too_many))
     marked = lookup(distinct, crowded, ["home"], salt=_DIGEST)
-    ordinary = marked.where("load IS NULL").drop("load")
-    shards = math.ceil((ordinary.agg(load).first()[0] or 1) / shard_bytes)
+    shards = marked.where("load IS NULL").drop("load").repartition(math.ceil(total / per_shard), "home")
     schema = "digest_high long, digest_low long, start int, end int"
-    found = ordinary.repartition(shards, "home").mapInArrow(partial(_search_shard, min_bytes=min_bytes), schema)
+    found = shards.mapInArrow(partial(_search_shard, min_bytes=min_bytes), schema)
     if not crowded.isEmpty():
         as_texts = marked.where("load IS NOT NULL").withColumnsRenamed(dict(zip(_DIGEST, DOCUMENT_KEY, strict=True)))
         as_texts, longer = as_texts.select(*DOCUMENT_KEY, "data", "copies"), (anchor_bytes + min_bytes + 1) // 2

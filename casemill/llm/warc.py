@@ -19,14 +19,13 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.llm.frames import bounded_sample, store, utf8
 from casemill.operators.skew import lookup
-from casemill.sources.files import Folder
+from casemill.sources.files import Folder, locate
 
 MIN_REVISIT_BYTES = 1000
 
@@ -193,17 +192,13 @@ def _escaped(url: str | None) -> str | None:
     return url and re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), url)
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
-
-
 def _write_file(
     path: str, records: Iterable[bytes], date: str, dictionary: bytes, level: int, file_bytes: int
 ) -> tuple[int, int]:
     """Take records until the file is full. It gets its name only when complete, so a lost task leaves no archive."""
     shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
     compress = zstandard.ZstdCompressor(level, dict_data=shared, write_checksum=True).compress
-    files, name = _locate(path)
+    files, name = locate(path)
     folder = name.rpartition("/")[0]
     draft, count = f"{folder}/.draft-{uuid.uuid4().hex}", 0
     files.create_dir(folder)
@@ -219,7 +214,7 @@ def _write_file(
 
 
 def _read_pages(path: str) -> Iterator[dict[str, Any]]:
-    files, name = _locate(path)
+    files, name = locate(path)
     with io.BufferedReader(files.open_input_stream(name, compression=None), 1 << 20) as source:
         for record in _frames(source, path):
             head, _, rest = record.partition(b"\r\n\r\n")
