@@ -30,6 +30,7 @@ _WIDEST = int(_FILTER_WIDTHS.max())
 _STEM_BYTES = (4, 6)
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 
+_WINDOWS_PER_STEP = 1 << 14
 _TEXTS_PER_STEP = 32
 _THRESHOLD_STEPS = 100
 # Moving a threshold across the whole range of scores has to save this many errors, so few labels move it little.
@@ -49,7 +50,12 @@ class ToxicityModel:
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """The probability that each text is toxic."""
         rows, offsets = _end_to_end(_table_rows(texts))
-        pooled = np.maximum.reduceat(self.convolve(self.embed(rows)), offsets[:-1], axis=1).T
+        owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
+        pooled = np.full((len(texts), len(self.output)), -np.inf, np.float32)
+        for at in range(0, len(owners), _WINDOWS_PER_STEP):
+            responses = self.convolve(self.embed(rows[:, at : at + _WINDOWS_PER_STEP + _WIDEST - 1]))
+            met, starts = np.unique(owners[at : at + _WINDOWS_PER_STEP], return_index=True)
+            pooled[met] = np.maximum(pooled[met], np.maximum.reduceat(responses, starts, axis=1).T)
         return self.classify(pooled)[1].astype(np.float64)
 
     def embed(self, rows: np.ndarray) -> np.ndarray:
