@@ -34,7 +34,9 @@ def connected_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
         ties = materialize(_ties(passes[-1]))
         tasks = math.ceil(ties.count() / links_per_task)
         if tasks:
-            passes.append(_label(ties.repartition(tasks, "token"), seed=len(passes)))
+            # The last pass is complete only because a single task sees all of the few ties that are left.
+            placed = ties.repartition(tasks, "token") if tasks > 1 else ties.repartition(1)
+            passes.append(_label(placed, seed=len(passes)))
 
     groups = None
     for labels in reversed(passes):
