@@ -10,8 +10,10 @@ from casemill.concurrency import concurrently
 from casemill.operators.clients import link_profiles, phone_directory
 from casemill.operators.constraints import enforce_constraints
 from casemill.operators.model import SplitRule, in_order, integrate_complaints, integrate_customers, split_cases
+from casemill.operators.skew import fits_broadcast
 from casemill.plans.run_log import Counts
 from casemill.schema import COMPLAINT_COLUMNS, CUSTOMER_COLUMNS
+from casemill.sources.scratch import materialize
 from casemill.sources.warehouse import Warehouse
 
 CUSTOMERS = "customers"
@@ -52,6 +54,9 @@ def build_model(
     if reset:
         warehouse.reset()
     directory = store_phone_directory(clients, warehouse)
+    if CUSTOMERS in tables and not fits_broadcast(directory):
+        # Looking for hot phones would otherwise repeat the cleaning and the shuffle behind the distinct callers.
+        sides[CUSTOMERS] = materialize(sides[CUSTOMERS])
     counts: dict[str, int] = {}
     for table in tables:
         linked = link_profiles(sides[table], directory)
