@@ -49,14 +49,7 @@ def near_duplicate_groups(
     blank texts link like any others. ``component_id`` is its smallest ``doc_id``, and null only if no member has an
     id. Repeated rows are each returned, and other columns are ignored.
     """
-    prints = store(docs.select(*document_key(), simhash("text", shingle_words).alias("fingerprint")))
-    links = store(close_pairs(prints.select("fingerprint"), max_distance))
-    ends = F.explode(F.array("left", "right")).alias("member")
-    tied = connected_groups(links.select(ends, F.col("left").alias("token")))
-
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    grouped = distinct.join(tied.toDF("fingerprint", "group"), "fingerprint", "left")
-    grouped = store(grouped.withColumn("group", F.coalesce("group", "fingerprint")))
+    prints, grouped = _grouped_fingerprints(docs, shingle_words, max_distance)
     names = store(grouped.groupBy("group").agg(F.min("first_id").alias("component_id")))
     named = lookup(grouped.drop("first_id"), names, ["group"], salt=["fingerprint"])
     return lookup(prints, named, ["fingerprint"], salt=DOCUMENT_KEY)
@@ -69,7 +62,8 @@ def drop_near_duplicates(
 
     Rows that tie on the id are told apart by hashes of their text and of their other columns.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    prints, grouped = _grouped_fingerprints(docs, shingle_words, max_distance)
+    groups = lookup(prints, grouped, ["fingerprint"], salt=DOCUMENT_KEY)
     keepers = first_per_key(groups, ["group"], [F.asc_nulls_last("doc_id"), "text_key"]).select(*DOCUMENT_KEY)
     # Repeated rows collapse before the shuffle, whose partitioning the join then reuses.
     distinct = first_per_key(packed(docs), ["document"], [F.xxhash64(F.to_json(F.col("doc").dropFields("text")))])
@@ -106,6 +100,16 @@ def close_pairs(
     return node_pairs.applyInArrow(join_subtries, "left long, right long")
 
 
+def _grouped_fingerprints(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``fingerprint``, and each distinct fingerprint's ``group`` and smallest id, ``first_id``."""
+    prints = store(docs.select(*document_key(), simhash("text", shingle_words).alias("fingerprint")))
+    ends = F.explode(F.array("left", "right")).alias("member")
+    tied = connected_groups(close_pairs(prints, max_distance).select(ends, F.col("left").alias("token")))
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    grouped = distinct.join(tied.toDF("fingerprint", "group"), "fingerprint", "left")
+    return prints, store(grouped.withColumn("group", F.coalesce("group", "fingerprint")))
+
+
 def _descend(rows: DataFrame, depth: int, max_distance: int) -> DataFrame:
     """Move each row down to ``depth``, once for every child of the other node that the budget still allows."""
     flips = [bits for bits in range(1 << _BITS_PER_DESCENT) if bits.bit_count() <= max_distance]
