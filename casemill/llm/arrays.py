@@ -69,5 +69,6 @@ def sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.nd
 
 
 def gram_hashes(values: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every ``width`` neighbouring unsigned 64-bit values."""
-    return sliding(values, width, lambda left, right: mix(left + _MIXERS[0]) + right)
+    """A hash of every ``width`` neighbouring unsigned 64-bit values: a sum with a factor per place, scrambled once."""
+    factors = iter(mix(np.arange(1, 65, dtype=np.uint64)) | 1)
+    return mix(sliding(values, width, lambda left, right: left * next(factors) + right))

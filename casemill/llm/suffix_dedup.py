@@ -102,7 +102,9 @@ def _repeated_spans(texts: DataFrame, home: Column, min_bytes: int, anchor_bytes
 
 def _pieces(segments: DataFrame, texts: DataFrame, min_bytes: int) -> DataFrame:
     """Join neighbouring segments that have one home, and fetch their bytes with one request per text."""
-    runs = merged_spans(segments, [*DOCUMENT_KEY, "stretch", "home"]).select(*DOCUMENT_KEY, "home", F.inline("spans"))
+    merged = merged_spans(segments, [*DOCUMENT_KEY, "stretch", "home"])
+    # For a plain inline Spark would add a filter on the array, and sort its edges again for each element.
+    runs = merged.select(*DOCUMENT_KEY, "home", F.inline_outer("spans"))
     requests = runs.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("home", "start", "end")).alias("requests"))
     asked = join_by_document(texts, store(requests)).select(*texts.columns, F.inline("requests"))
     data = F.substring("data", F.col("start") + 1, F.col("end") - F.col("start") + min_bytes - 1).alias("data")
