@@ -8,8 +8,9 @@ travels with the tasks, and nothing is shuffled.
 
 import base64
 import heapq
+from array import array
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,9 @@ from casemill.llm.texts import lists_of, over_texts, structs_of
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _BATCH_BYTES = 1 << 21
-_REMEMBERED_BYTES = 1 << 21
+_REMEMBERED_BYTES = 128 << 20
+# What Python spends on a dictionary entry of two byte strings, besides their contents.
+_ENTRY_BYTES = 130
 
 
 @dataclass(frozen=True)
@@ -64,12 +67,20 @@ class PerfectHash:
         return np.where(entry < 0, ~entry, (mix(keys + entry.view(np.uint64)) % len(self.entries)).astype(np.int64))
 
 
-@dataclass
-class _MergeMemory:
-    """The merges of recent pre-tokens. It starts afresh when full, which bounds it at the cost of little work."""
+class _Merges(dict):
+    """The packed ids of recent pre-tokens, merged on first use. It starts afresh when full, which bounds it."""
 
-    ids: dict[bytes, tuple[int, ...]] = field(default_factory=dict)
-    size: int = 0
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        super().__init__()
+        self._ranks, self._size = dict(ranks), 0
+
+    def __missing__(self, piece: bytes) -> bytes:
+        if self._size > _REMEMBERED_BYTES:
+            self.clear()
+            self._size = 0
+        self[piece] = packed = array("i", merge_bytes(piece, self._ranks)).tobytes()
+        self._size += len(piece) + len(packed) + _ENTRY_BYTES
+        return packed
 
 
 class Tokenizer:
@@ -78,7 +89,7 @@ class Tokenizer:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-        self._ranks, self._pattern, self._memory = dict(ranks), pattern, _MergeMemory()
+        self._pattern, self._merges = pattern, _Merges(ranks)
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
         keys = _hashes(pa.array(list(ranks), pa.binary()))
@@ -109,19 +120,11 @@ class Tokenizer:
         """The ids of each of some distinct pre-tokens."""
         guesses = self._id_in_slot[self._table.slots(_hashes(pieces))]
         whole = pc.equal(self._tokens.take(guesses), pieces).to_numpy(zero_copy_only=False)
-        merged = pa.array(map(self._merged, pieces.filter(~whole).to_pylist()), pa.list_(pa.int32()))
+        packed = list(map(self._merges.__getitem__, pieces.filter(~whole).to_numpy(zero_copy_only=False)))
+        merged = lists_of(offsets_of(list(map(len, packed))) // 4, np.frombuffer(b"".join(packed), np.int32))
         both = pa.concat_arrays([lists_of(np.arange(len(pieces) + 1), guesses), merged])
         return both.take(np.where(whole, np.arange(len(pieces)), len(pieces) - 1 + np.cumsum(~whole)))
 
-    def _merged(self, piece: bytes) -> tuple[int, ...]:
-        ids = self._memory.ids.get(piece)
-        if ids is None:
-            if self._memory.size > _REMEMBERED_BYTES:
-                self._memory = _MergeMemory()
-            ids = self._memory.ids[piece] = merge_bytes(piece, self._ranks)
-            self._memory.size += len(piece)
-        return ids
-
 
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer, round_trip: bool = False) -> DataFrame:
     """Add ``token_ids`` and, with ``round_trip``, the bytes ``decoded`` from them in the same pass.
@@ -150,7 +153,7 @@ def decoded(token_ids: Column | str, tokenizer: Tokenizer) -> Column:
     return decode(token_ids)
 
 
-def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> tuple[int, ...]:
+def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """Merge the neighbouring parts with the lowest rank, the leftmost on ties, until no two form a token.
 
     A part is known by where it starts. A heap entry whose parts have changed since is skipped when it comes up.
@@ -174,7 +177,7 @@ def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> tuple[int, ...]:
     while start < size:
         ids.append(ranks[piece[start : following[start]]])
         start = following[start]
-    return tuple(ids)
+    return ids
 
 
 def _hashes(values: pa.BinaryArray) -> np.ndarray:
