@@ -94,10 +94,10 @@ def _bucket_members(paragraphs: DataFrame) -> DataFrame:
 def _wording(paragraphs: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``wording`` of some paragraphs by ``number``, fetched with one request per document."""
     requests = paragraphs.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("number", "line")).alias("requests"))
-    holders = join_by_document(texts.dropDuplicates(list(DOCUMENT_KEY)), store(requests))
+    holders = join_by_document(texts, store(requests))
     lines = holders.select("requests", F.split(F.col("data").cast("string"), "\n").alias("lines"))
     wording = F.col("lines")[F.col("line")].cast("binary").alias("wording")
-    return lines.select("lines", F.inline("requests")).select("number", wording)
+    return lines.select("lines", F.inline("requests")).select("number", wording).distinct()
 
 
 def _compare_with_leaders(members: DataFrame, wording: DataFrame, rule: RepeatRule) -> DataFrame:
