@@ -15,18 +15,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.llm.arrays import mix, offsets_of, span_hashes
 from casemill.llm.frames import utf8
+from casemill.llm.pre_tokens import SPLIT_PATTERN, pre_tokens
 from casemill.llm.texts import lists_of, over_texts, structs_of
 
-# The pre-tokenization that the public 50,000-token byte-level vocabularies were built with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-_BATCH_BYTES = 1 << 21
+_BATCH_BYTES = 1 << 20
 _REMEMBERED_BYTES = 128 << 20
 # What Python spends on a dictionary entry of two byte strings, besides their contents.
 _ENTRY_BYTES = 130
@@ -105,11 +102,10 @@ class Tokenizer:
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
-        split = regex.compile(self._pattern).findall
-        pre_tokens = pa.array((split(text.decode(errors="replace")) for text in texts), pa.list_(pa.string()))
-        occurrences = pre_tokens.values.cast(pa.binary()).dictionary_encode()
+        pieces = pre_tokens(texts, self._pattern)
+        occurrences = pieces.values.dictionary_encode()
         ids = self._look_up(occurrences.dictionary).take(occurrences.indices)
-        return lists_of(ids.offsets.to_numpy()[pre_tokens.offsets.to_numpy()], ids.values)
+        return lists_of(ids.offsets.to_numpy()[pieces.offsets.to_numpy()], ids.values)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids. A null list gives none, and a list that holds a null gives null."""

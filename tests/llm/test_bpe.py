@@ -6,12 +6,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from casemill.llm import queries
-from casemill.llm.bpe import SPLIT_PATTERN, PerfectHash, Tokenizer, decoded, encode_documents
+from casemill.llm.bpe import PerfectHash, Tokenizer, decoded, encode_documents
+from casemill.llm.pre_tokens import SPLIT_PATTERN, pre_tokens
 from tests.llm.support import documents, odd_texts
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -44,6 +46,20 @@ def test_any_text_gets_the_usual_ids_and_comes_back(tokenizer, expected_ids, tex
     assert tokenizer.decode(ids).to_pylist() == encoded
 
 
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"(\w)+|\W"])
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.text("'''srtevlmdS  \n\xa0.1é😀", max_size=20) | st.text(max_size=20), max_size=5))
+def test_pre_tokens_are_the_matches_of_the_pattern(pattern, texts):
+    expected = [[match[0].encode() for match in regex.finditer(pattern, text)] for text in texts]
+    assert pre_tokens([text.encode() for text in texts], pattern).to_pylist() == expected
+
+
+def test_pre_tokens_end_with_their_text_and_replace_invalid_bytes():
+    # The last text is made up to be invalid UTF-8.
+    found = pre_tokens([b"we'", b"ll ", b"", b"go'l", b"l", b"a\xff"]).to_pylist()
+    assert found == [[b"we", b"'"], [b"ll", b" "], [], [b"go", b"'", b"l"], [b"l"], [b"a", "\ufffd".encode()]]
+
+
 def test_a_whole_pre_token_is_found_even_if_no_merge_leads_to_it():
     tokenizer = Tokenizer(BYTES | {b"abc": 256, b"aa": 257})
     assert tokenizer.encode([b"abc", b"abcd", b"aaa"]).to_pylist() == [[256], [97, 98, 99, 100], [257, 97]]
