@@ -3,9 +3,7 @@
 No pair is missed, because each step only rules out pairs that provably score too low:
 
 1. Names with the same words score alike against any other, so each set of words is handled once.
-2. Two similar names share a signature. Either they have a word in common, or their score is that of their sorted
-   texts, and then above 75 there are fewer than two stray letters for every three that match. Somewhere four
-   matching letters therefore follow each other in one name, with at most one letter among them in the other.
+2. Two similar names share one of the keys of ``name_signatures``, on which they are joined.
 3. Bit masks of the letters and words bound the score from above, which settles most pairs inside that join.
 4. What is left is scored exactly.
 """
@@ -16,6 +14,7 @@ from pyspark.sql import functions as F
 from casemill.functions.identifiers import fingerprint
 from casemill.functions.similarity import token_set_score
 from casemill.functions.text import word_set
+from casemill.operators.name_signatures import signatures, with_popularity
 from casemill.operators.skew import join_many, lookup
 from casemill.schema import UNKNOWN
 from casemill.sources.scratch import materialize
@@ -42,22 +41,28 @@ def comparable_names(customers: DataFrame) -> DataFrame:
     return materialize(neighbours.withColumn("name_id", fingerprint("block", "words")))
 
 
-def similar_names(named: DataFrame, threshold: int = NAME_THRESHOLD) -> DataFrame:
-    """Each pair of different ``comparable_names`` in a block that reaches the threshold, once, with its score."""
+def meetings(named: DataFrame, threshold: int = NAME_THRESHOLD) -> DataFrame:
+    """The candidates among ``comparable_names``: ids and masks of ``a`` and ``b``, once per signature in common."""
     if not 67 <= threshold <= 100:
         raise ValueError("The threshold must be from 67 to 100: names that score less need not share a signature")
-    names = named.select("block", "name_id", "words").distinct().withColumn("text", F.array_join("words", " "))
-    masked = materialize(_with_masks(names))
-    # From 67 up to 75, the same argument promises three letters.
-    run_length = 4 if threshold > 75 else 3
-    plain, gapped = _signatures(masked, "a", run_length, gaps=False), _signatures(masked, "b", run_length, gaps=True)
-    met = join_many(plain, gapped, ["signature"], salt="name_id_b").where(_may_reach(threshold))
+    masked = materialize(_with_masks(with_popularity(materialize(_distinct_names(named)))))
+    probes, entries = (
+        keyed.withColumnsRenamed({name: f"{name}_{side}" for name in keyed.columns if name != "signature"})
+        for side, keyed in zip("ab", signatures(masked, threshold), strict=True)
+    )
+    return join_many(probes, entries, ["signature"], salt="name_id_b")
+
+
+def similar_names(named: DataFrame, threshold: int = NAME_THRESHOLD) -> DataFrame:
+    """Each pair of different ``comparable_names`` in a block that reaches the threshold, once, with its score."""
+    met = meetings(named, threshold).where(_may_reach(threshold))
 
     # Storing the candidates keeps Spark from moving the slower conditions below into that join.
     ids = ("name_id_a", "name_id_b")
     pairs = materialize(met.select(F.least(*ids).alias("name_a"), F.greatest(*ids).alias("name_b")).distinct())
+    names = _distinct_names(named)
     for side in "ab":
-        texts = masked.selectExpr(f"name_id AS name_{side}", f"block AS block_{side}", f"text AS text_{side}")
+        texts = names.selectExpr(f"name_id AS name_{side}", f"block AS block_{side}", f"text AS text_{side}")
         pairs = pairs.join(texts, f"name_{side}")
     score = token_set_score("text_a", "text_b").alias("score")
     scored = pairs.where("name_a <> name_b AND block_a = block_b").select("name_a", "name_b", score)
@@ -85,6 +90,10 @@ def similar_customers(customers: DataFrame, threshold: int = NAME_THRESHOLD) ->
     )
 
 
+def _distinct_names(named: DataFrame) -> DataFrame:
+    return named.select("block", "name_id", "words").distinct().withColumn("text", F.array_join("words", " "))
+
+
 def _with_masks(names: DataFrame) -> DataFrame:
     """Add each name's ``length`` and the masks of two sets that have one item per character.
 
@@ -112,28 +121,6 @@ def _bits(items: str, seed: int) -> Column:
     return F.aggregate(items, F.lit(0).cast("bigint"), add)
 
 
-def _signatures(masked: DataFrame, side: str, run_length: int, gaps: bool) -> DataFrame:
-    """One side of the join: a hash of the block with each word and run of letters, beside the name's masks.
-
-    With ``gaps``, a run may also skip one letter. Line breaks, which no word holds, mark both ends of the text.
-    """
-    padded = F.concat(F.lit("\n"), "text", F.lit("\n" * (run_length - 2)))
-
-    def runs(length: int) -> Column:
-        return F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length(padded) - length + 1, F.lit(1))),
-            lambda at: F.substring(padded, at, length),
-        )
-
-    def skipping(place: int) -> Column:
-        return F.transform(runs(run_length + 1), lambda run: F.overlay(run, F.lit(""), place, 1))
-
-    gapped = map(skipping, range(2, run_length + 1)) if gaps else ()
-    pieces = masked.withColumn("piece", F.explode(F.array_distinct(F.concat("words", runs(run_length), *gapped))))
-    traits = (F.col(name).alias(f"{name}_{side}") for name in masked.drop("block", "words", "text").columns)
-    return pieces.select(F.xxhash64("block", "piece").alias("signature"), *traits)
-
-
 def _may_reach(threshold: int) -> Column:
     """Whether ``a`` and ``b`` may reach the threshold against each other, or either against their shared words."""
 

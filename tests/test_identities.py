@@ -4,11 +4,12 @@ import random
 from collections import defaultdict
 from datetime import date
 from itertools import combinations
+from string import ascii_lowercase
 
 import pytest
 
 from casemill.functions.similarity import score_texts
-from casemill.operators import name_matching, skew
+from casemill.operators import name_matching, name_signatures, skew
 from casemill.operators.components import connected_groups
 from tests.support import frame, rows
 
@@ -58,8 +59,9 @@ def mangled_names(count: int) -> list[str]:
     return names
 
 
-@pytest.mark.parametrize("threshold", [67, 80, 95])
-def test_no_similar_pair_in_a_crowded_block_is_missed(spark, monkeypatch, threshold):
+@pytest.mark.parametrize(("threshold", "popular_uses"), [(67, 32), (80, 32), (95, 32), (80, 0), (80, 1000)])
+def test_no_similar_pair_in_a_crowded_block_is_missed(spark, monkeypatch, threshold, popular_uses):
+    monkeypatch.setattr(name_signatures, "POPULAR_USES", popular_uses)
     monkeypatch.setattr(skew, "_MIN_LANE_ROWS", 3)
     people = {f"C{n:03d}": name for n, name in enumerate(mangled_names(400) + ["Ama Kofi"] * 10 + BORDERLINE)}
     block = {"date_of_birth": date(1990, 1, 1), "branch": "Main"}
@@ -70,6 +72,17 @@ def test_no_similar_pair_in_a_crowded_block_is_missed(spark, monkeypatch, thresh
     assert rows(found, "customer_id_a", "customer_id_b", "score") == expected
 
 
+def test_rare_keys_spare_the_bearers_of_one_first_name_most_meetings(spark, monkeypatch):
+    draw, size = random.Random(3), 500
+    names = ["Kwame " + "".join(draw.choices(ascii_lowercase, k=draw.randint(6, 10))).title() for _ in range(size)]
+    block = {"date_of_birth": date(1990, 1, 1), "branch": "Main"}
+    customers = frame(spark, "customer_records", [{"customer_id": name, "name": name, **block} for name in names])
+    named = name_matching.comparable_names(customers)
+    by_rarity = name_matching.meetings(named).count()
+    monkeypatch.setattr(name_signatures, "POPULAR_USES", size)
+    assert 10 * by_rarity < name_matching.meetings(named).count()
+
+
 def test_a_threshold_that_the_filter_cannot_guarantee_is_refused(spark):
     with pytest.raises(ValueError, match="67"):
         name_matching.similar_customers(frame(spark, "customer_records", []), threshold=60)
