@@ -98,6 +98,12 @@ class RepeatRule:
         order = order[starts_run(keys[order]) | starts_run(owner[order])]
         return owner[order], keys[order]
 
+    def shingle_hashes(self, paragraphs: list[bytes]) -> pa.ListArray:
+        """A hash for each of the different shingles of each paragraph."""
+        sets = (set(_shingles(lower_case(text).split(), self.shingle_words)) for text in paragraphs)
+        hashes = ([xxhash.xxh3_64_intdigest(b" ".join(shingle)) >> 1 for shingle in own] for own in sets)
+        return pa.array(hashes, pa.list_(pa.int64()))
+
     def compare(self, earlier: bytes, later: bytes) -> dict:
         """Whether two paragraphs are ``alike`` and, if not, the word ranges of the later that the earlier has too."""
         known, words = lower_case(earlier).split(), lower_case(later).split()

@@ -3,8 +3,10 @@
 Copies of a paragraph are collapsed first, and the different paragraphs are numbered in corpus order. Those that
 share a key form a bucket, whose earliest member is its *leader*. Every member is compared exactly with its leader,
 which settles a bucket of near copies of any size in linear time. Members that are unlike their leader are then
-compared with the rest of their bucket in bounded tiles, so that no colliding pair that is alike is lost. Connected
-components of the confirmed links are the clusters, and only the first occurrence in each cluster stays.
+compared with the rest of their bucket in bounded tiles, so that no colliding pair that is alike is lost. Where they
+are many, as with a form letter filled in a million ways, a count of their shingles first rules out those that have too
+much of their own. Connected components of the confirmed links are the clusters, and only the first occurrence in each
+cluster stays.
 
 A passage pasted into the middle of unrelated paragraphs does not make them alike. Window keys bring these together
 too, and the comparison with the leader then cuts out just the words that they share.
@@ -27,9 +29,11 @@ from casemill.operators.skew import first_per_key, lookup
 
 DEFAULT_RULE = RepeatRule()
 TILE_PARAGRAPHS = 512
+# Counting a paragraph's shingles shuffles about as many bytes as sending it to this many tiles.
+CROWDED_LANES = 8
 
 _PLACE = (*DOCUMENT_KEY, "line")
-_TILE = ("bucket", "stray_lane", "member_lane")
+_TILE = ("bucket", "seeker_lane", "member_lane")
 
 
 def remove_repeated_paragraphs(
@@ -117,28 +121,30 @@ def _compare_with_leaders(members: DataFrame, wording: DataFrame, rule: RepeatRu
 def _links_among_the_rest(
     members: DataFrame, verdicts: DataFrame, wording: DataFrame, rule: RepeatRule, tile_paragraphs: int
 ) -> DataFrame:
-    """Compare the *strays* of each band's bucket, which are unlike its leader, with all its members but the leader.
+    """Compare the *seekers* of each band's bucket with all its members but the leader.
 
-    Both are dealt into lanes, and a tile is one lane of each.
+    Every link that is still missing has a seeker at one end. To begin with they are the members that are unlike the
+    leader. Seekers and members are dealt into lanes, and a tile is one lane of each.
     """
     rest = members.where("bucket % 2 = 0 AND size > 2").join(verdicts, ["number", "leader"])
-    rest = store(rest.select("bucket", "number", "alike"))
-    lanes = rest.groupBy("bucket").agg(
-        F.ceil(F.count_if(~F.col("alike")) / tile_paragraphs).alias("stray_lanes"),
-        F.ceil(F.count("*") / tile_paragraphs).alias("member_lanes"),
-    )
-    open_members = lookup(rest, store(lanes.where("stray_lanes > 0")), ["bucket"], salt=["number"], how="inner")
+    rest = store(rest.select("bucket", "number", (~F.col("alike")).alias("seeks")))
+    lanes = _lanes(rest, tile_paragraphs)
+    crowded = lanes.where(F.col("seeker_lanes") > CROWDED_LANES).select("bucket")
+    if not crowded.isEmpty():
+        rest = store(with_fewer_seekers(rest, crowded, wording, rule))
+        lanes = _lanes(rest, tile_paragraphs)
+    open_members = lookup(rest, lanes, ["bucket"], salt=["number"], how="inner")
 
     def seats(own: str, other: str) -> Column:
         def seat(lane: Column) -> Column:
             at = {own: F.pmod(F.xxhash64("number"), f"{own}_lanes"), other: lane}
-            is_stray = F.lit(own == "stray").alias("is_stray")
-            return F.struct(at["stray"].alias("stray_lane"), at["member"].alias("member_lane"), is_stray)
+            is_seeker = F.lit(own == "seeker").alias("is_seeker")
+            return F.struct(at["seeker"].alias("seeker_lane"), at["member"].alias("member_lane"), is_seeker)
 
         return F.transform(F.sequence(F.lit(0), F.col(f"{other}_lanes") - 1), seat)
 
-    as_member = seats("member", "stray")
-    all_seats = F.when(F.col("alike"), as_member).otherwise(F.concat(as_member, seats("stray", "member")))
+    as_member = seats("member", "seeker")
+    all_seats = F.when(F.col("seeks"), F.concat(as_member, seats("seeker", "member"))).otherwise(as_member)
     seated = open_members.join(wording, "number").select("bucket", "number", "wording", F.inline(all_seats))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,13 +155,45 @@ def _links_among_the_rest(
     return seated.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(link, "number long, leader long")
 
 
+def _lanes(rest: DataFrame, tile_paragraphs: int) -> DataFrame:
+    """The number of ``seeker_lanes`` and of ``member_lanes`` of each bucket that has a seeker."""
+    lanes = rest.groupBy("bucket").agg(
+        F.ceil(F.count_if("seeks") / tile_paragraphs).alias("seeker_lanes"),
+        F.ceil(F.count("*") / tile_paragraphs).alias("member_lanes"),
+    )
+    return store(lanes.where("seeker_lanes > 0"))
+
+
+def with_fewer_seekers(rest: DataFrame, crowded: DataFrame, wording: DataFrame, rule: RepeatRule) -> DataFrame:
+    """In ``crowded`` buckets, let those members seek that can be the smaller of an alike pair, if they are fewer.
+
+    A paragraph of n shingles, of which no other member has u, is at most (n - u) / (n + u) alike to a larger one.
+    """
+    crowd = store(lookup(rest, crowded, ["bucket"], salt=["number"], how="inner"))
+    texts = wording.join(crowd.select("number"), "number", "left_semi")
+    hashed = texts.select("number", over_texts(F.col("wording"), rule.shingle_hashes, "array<long>").alias("shingles"))
+    held = hashed.select("number", F.size("shingles").alias("n"), F.explode_outer("shingles").alias("shingle"))
+    holder = (F.min(name).alias(name) for name in ("number", "n"))
+    holders = held.groupBy("shingle").agg(F.count("*").alias("holders"), *holder)
+    own = holders.where("holders = 1").groupBy("number").agg(F.min("n").alias("n"), F.count("*").alias("u"))
+    too_distinct = own.where(F.expr("(n - u) / (n + u)") < rule.threshold)
+    too_distinct = store(too_distinct.select("number", F.lit(True).alias("too_distinct")))
+
+    may_be_smaller = F.isnull("too_distinct")
+    saves = (F.count_if(may_be_smaller) < F.count_if("seeks")).alias("saves")
+    savings = store(crowd.join(too_distinct, "number", "left").groupBy("bucket").agg(saves))
+    marked = lookup(rest, savings, ["bucket"], salt=["number"]).join(too_distinct, "number", "left")
+    seeks = F.when(F.col("saves"), may_be_smaller).otherwise(F.col("seeks"))
+    return marked.select("bucket", "number", seeks.alias("seeks"))
+
+
 def _links_in_tile(tile: list[dict], rule: RepeatRule) -> pa.RecordBatch:
     """Link each paragraph to one of those that the tile connects it with, which is enough for components."""
     numbers, node = np.unique([row["number"] for row in tile], return_inverse=True)
-    is_stray = np.array([row["is_stray"] for row in tile])
-    sides = ([row["wording"] for row in tile if row["is_stray"] == wanted] for wanted in (True, False))
+    is_seeker = np.array([row["is_seeker"] for row in tile])
+    sides = ([row["wording"] for row in tile if row["is_seeker"] == wanted] for wanted in (True, False))
     left, right = np.nonzero(rule.alike(*sides))
-    lowest = lowest_connected(node[is_stray][left], node[~is_stray][right], len(numbers))
+    lowest = lowest_connected(node[is_seeker][left], node[~is_seeker][right], len(numbers))
     linked = np.flatnonzero(lowest != np.arange(len(numbers)))
     return pa.record_batch({"number": numbers[linked], "leader": numbers[lowest[linked]]})
 

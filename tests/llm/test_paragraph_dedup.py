@@ -4,10 +4,11 @@ from itertools import combinations
 
 import pytest
 
+from casemill.llm import paragraph_dedup
 from casemill.llm.minhash import RepeatRule, tune_bands
 from casemill.llm.paragraph_dedup import cut_words, drop_repeated_paragraphs, remove_repeated_paragraphs
 from tests.llm.support import components, documents, edited, odd_texts, prose
-from tests.support import rows
+from tests.support import frame, rows
 
 
 def jaccard(left, right):
@@ -64,6 +65,32 @@ def test_clusters_in_crowded_buckets_match_brute_force(spark, without_broadcast)
     assert rows(result.where("text != ''"), "doc_id", "text") == [(number, texts[number]) for number in firsts]
 
 
+def form_letters(count):
+    """One made-up form with two fields, filled in differently each time. Any two are 0.77 alike."""
+    return [edited(prose("form", 80), 20, 60, mark=f"v{number}_") for number in range(count)]
+
+
+def test_alike_pairs_among_many_near_misses_match_brute_force(spark, without_broadcast):
+    texts = form_letters(120)
+    texts += [edited(text, 40, mark=f"w{number}_") for number, text in enumerate(texts[50:53])]
+    texts += [f"{texts[60]} {prose('postscript', 19)}", f"{texts[61]} {prose('too long', 20)}"]
+    links = [(a, b) for a, b in combinations(range(len(texts)), 2) if jaccard(texts[a], texts[b]) >= 0.8]
+    assert len(links) == 4
+
+    result = remove_repeated_paragraphs(documents(spark, enumerate(texts)), RepeatRule(min_words=80), tile_paragraphs=4)
+    assert rows(result.where("text = ''"), "doc_id") == [(later,) for _, later in links]
+
+
+def test_near_misses_in_a_crowded_bucket_are_not_compared_with_each_other(spark):
+    letters = form_letters(200)
+    texts = [f"{letters[0]} thanks", *letters]
+    wording = frame(spark, "number bigint, text string", enumerate(texts)).selectExpr("number", "binary(text) wording")
+    members = [(0, number, True) for number in range(len(texts))] + [(2, 7, True)]
+    rest = frame(spark, "bucket bigint, number bigint, seeks boolean", members)
+    fewer = paragraph_dedup.with_fewer_seekers(rest, frame(spark, "bucket bigint", [(0,)]), wording, RepeatRule())
+    assert rows(fewer) == [(bucket, number, bucket == 2 or number < 2) for bucket, number, _ in members]
+
+
 def test_dropping_keeps_all_columns_and_loses_only_emptied_rows(spark):
     text = prose("copied", 40)
     docs = documents(spark, [(1, text), (2, text), (3, f"{text}\nown words"), (4, None), (5, "")])
