@@ -36,23 +36,27 @@ def with_customer_id(rows: DataFrame) -> DataFrame:
     return with_identity_key(rows).withColumn("customer_id", ulid_of(F.col("identity_key")))
 
 
-def integrate_customers(customers: DataFrame, order: Sequence[str]) -> DataFrame:
-    """One customer per profile or phone, taken from its first row, with a new id and required columns filled.
+def first_rows(customers: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The first customer row of each profile or phone, with that ``identity_key``."""
+    keyed = with_identity_key(customers).where(F.col("identity_key").isNotNull())
+    return first_per_key(keyed, ["identity_key"], order)
+
+
+def integrate_customers(firsts: DataFrame) -> DataFrame:
+    """One customer for each of the ``first_rows``, with a new id and required columns filled.
 
     A customer whose first row has no phone is dropped.
     """
-    return repair_customer_nulls(with_customer_id(_first_rows(customers, order)))
+    return repair_customer_nulls(with_customer_id(firsts))
 
 
-def integrate_complaints(
-    complaints: DataFrame, customers: DataFrame, order: Sequence[str], row_key: str, run_date: date
-) -> DataFrame:
+def integrate_complaints(complaints: DataFrame, firsts: DataFrame, row_key: str, run_date: date) -> DataFrame:
     """Tie each complaint to a customer of ``integrate_customers`` by its profile, or else by its phone.
 
     Complaints without such a customer or without a phone are dropped, and undated ones get the ``run_date``.
-    ``order`` ranks the customer rows, and ``row_key`` tells the complaints apart.
+    ``firsts`` are the customers' ``first_rows``, and ``row_key`` tells the complaints apart.
     """
-    known = _first_rows(customers, order).select("identity_key", F.col("number").isNotNull().alias("is_kept"))
+    known = firsts.select("identity_key", F.col("number").isNotNull().alias("is_kept"))
     rows = repair_complaint_nulls(complaints, run_date).drop("identity_key")
     # Resolving takes two joins. The distinct claims go through those, and the wide rows through only one.
     claim = F.struct("profile_id", "number").alias("claim")
@@ -91,11 +95,6 @@ def _present(table: DataFrame, names: Sequence[str]) -> list[str]:
     return [name for name in names if name in table.columns]
 
 
-def _first_rows(customers: DataFrame, order: Sequence[str]) -> DataFrame:
-    keyed = with_identity_key(customers).where(F.col("identity_key").isNotNull())
-    return first_per_key(keyed, ["identity_key"], order)
-
-
 def _resolve(rows: DataFrame, known: DataFrame, salt: Sequence[str]) -> DataFrame:
     """The rows whose profile, or failing that whose phone, is the key of a kept customer, with that key."""
     customer = F.struct("identity_key", "is_kept")

@@ -10,7 +10,7 @@ from casemill.errors import IntegrityError
 from casemill.functions.regions import STANDARD_REGION_RULE, RegionRule
 from casemill.operators.clients import link_profiles
 from casemill.operators.constraints import repair_complaint_nulls
-from casemill.operators.model import integrate_customers, split_cases, with_customer_id
+from casemill.operators.model import first_rows, integrate_customers, split_cases, with_customer_id
 from casemill.operators.sheets import RECORD_ORDER
 from casemill.operators.skew import spread
 from casemill.plans.modelling import PHONE_DIRECTORY, store_linked, store_model, store_phone_directory
@@ -116,4 +116,5 @@ def _integrate(target: Warehouse, run_date: date) -> Counts:
     """Complaints and customers come from the same rows, so a complaint's id needs no join with the customers."""
     _, complaints = split_cases(target.read(STAGED_CASES))
     linked = link_profiles(repair_complaint_nulls(complaints, run_date), target.read(PHONE_DIRECTORY))
-    return store_model(target, integrate_customers(target.read(CUSTOMER_ROWS), RECORD_ORDER), with_customer_id(linked))
+    firsts = first_rows(target.read(CUSTOMER_ROWS), RECORD_ORDER)
+    return store_model(target, integrate_customers(firsts), with_customer_id(linked))

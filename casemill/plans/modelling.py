@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from casemill.concurrency import concurrently
 from casemill.operators.clients import link_profiles, phone_directory
 from casemill.operators.constraints import enforce_constraints
-from casemill.operators.model import SplitRule, in_order, integrate_complaints, integrate_customers, split_cases
+from casemill.operators.model import (
+    SplitRule,
+    first_rows,
+    in_order,
+    integrate_complaints,
+    integrate_customers,
+    split_cases,
+)
 from casemill.operators.skew import fits_broadcast
 from casemill.plans.run_log import Counts
 from casemill.schema import COMPLAINT_COLUMNS, CUSTOMER_COLUMNS
@@ -84,9 +91,9 @@ def integrate_records(customers: DataFrame, complaints: DataFrame, warehouse: Wa
         return {"customer_rows": rows, "customer_rows_with_profile": linked, "complaint_rows": complaints.count()}
 
     def rebuild() -> Counts:
-        order = ["record_id"]
-        tied = integrate_complaints(complaints, customers, order, "complaint_id", run_date)
-        return store_model(warehouse, integrate_customers(customers, order), tied)
+        firsts = materialize(first_rows(customers, ["record_id"]))
+        tied = integrate_complaints(complaints, firsts, "complaint_id", run_date)
+        return store_model(warehouse, integrate_customers(firsts), tied)
 
     before, after = concurrently(warehouse.spark, count, rebuild)
     return {**before, **after}

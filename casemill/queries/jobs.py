@@ -107,7 +107,8 @@ def build_model_complaints(spark: SparkSession, data_dir: str, split: SplitRule
 def integrate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phase three: the checked table of one customer per profile or phone, each with a new id."""
     target = Warehouse.fresh(spark, "integration")
-    modelling.store_model(target, model.integrate_customers(inputs.customer_records(spark, data_dir), ["record_id"]))
+    firsts = model.first_rows(inputs.customer_records(spark, data_dir), ["record_id"])
+    modelling.store_model(target, model.integrate_customers(firsts))
     return target.read(CUSTOMERS)
 
 
