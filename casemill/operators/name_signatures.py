@@ -10,6 +10,8 @@ rarest parts instead, so that a popular word alone brings no two together unless
 filtering (Chaudhuri, Ganti and Kaushik 2006, "A primitive operator for similarity joins in data cleaning").
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,21 +35,24 @@ def with_popularity(names: DataFrame) -> DataFrame:
 def signatures(names: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame]:
     """The probes and the entries of stored ``with_popularity`` names: a ``signature`` beside their other columns."""
     ordinary, popular = names.where("NOT is_popular"), names.where("is_popular")
-    ranked = materialize(_ranked_by_rarity(_with_bigrams(popular), "bigrams"))
+    # From 67 up to 75, the argument for runs promises three letters.
+    plain, gapped = (_words_and_runs(4 if threshold > 75 else 3, gaps) for gaps in (False, True))
+    probes, entries = [(names, plain)], [(ordinary, gapped)]
+    if not popular.isEmpty():
+        ranked = materialize(_ranked_by_rarity(_with_bigrams(popular), "bigrams"))
+        probes += [(ordinary, plain), (ranked, _rare_keys_of_shorter(threshold))]
+        entries += [(popular, gapped), (ranked, _rare_keys_of_longer(threshold))]
     traits = names.drop("block", "words", "text", "is_popular").columns
+    return _keyed(probes, traits), _keyed(entries, traits)
 
-    def keyed(*parts: tuple[DataFrame, Column]) -> DataFrame:
-        first, second, third = (
-            rows.select("block", F.lit(part).alias("part"), F.explode_outer(pieces).alias("piece"), *traits)
-            for part, (rows, pieces) in enumerate(parts)
-        )
-        return first.union(second).union(third).select(F.xxhash64("block", "part", "piece").alias("signature"), *traits)
 
-    # From 67 up to 75, the argument for runs promises three letters.
-    plain, gapped = (_words_and_runs(4 if threshold > 75 else 3, gaps) for gaps in (False, True))
-    probes = keyed((names, plain), (ordinary, plain), (ranked, _rare_keys_of_shorter(threshold)))
-    entries = keyed((ordinary, gapped), (popular, gapped), (ranked, _rare_keys_of_longer(threshold)))
-    return probes, entries
+def _keyed(parts: list[tuple[DataFrame, Column]], traits: list[str]) -> DataFrame:
+    """A row per name and key. The number of the part is hashed in, so probes meet only the entries of their part."""
+    pieces = (
+        names.select("block", F.lit(part).alias("part"), F.explode_outer(keys).alias("piece"), *traits)
+        for part, (names, keys) in enumerate(parts)
+    )
+    return reduce(DataFrame.union, pieces).select(F.xxhash64("block", "part", "piece").alias("signature"), *traits)
 
 
 def _words_and_runs(run_length: int, gaps: bool) -> Column:
