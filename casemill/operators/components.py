@@ -27,25 +27,41 @@ def connected_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
     A group is named by one of its members. Members that stand alone are not listed.
     """
     links = materialize(links.select("member", "token").distinct())
-    tasks = max(math.ceil(links.count() / links_per_task), links.sparkSession.sparkContext.defaultParallelism)
-    placed = _with_lanes(links).repartition(tasks, "token", "lane")
-    passes = [_label(placed, seed=0)]
-    while tasks > 1:
-        ties = materialize(_ties(passes[-1]))
-        tasks = math.ceil(ties.count() / links_per_task)
-        if tasks:
-            # The last pass is complete only because a single task sees all of the few ties that are left.
-            placed = ties.repartition(tasks, "token") if tasks > 1 else ties.repartition(1)
-            passes.append(_label(placed, seed=len(passes)))
-
-    groups = None
-    for labels in reversed(passes):
-        own = labels.groupBy("member").agg(F.min("label").alias("group"))
-        if groups is not None:
-            merged = own.join(groups.toDF("group", "merged_into"), "group", "left")
-            own = merged.select("member", F.coalesce("merged_into", "group").alias("group"))
-        groups = own
-    return groups
+    placed = _with_lanes(links).repartition(_first_tasks(links, links_per_task), "token", "lane")
+    return _contract(placed, links_per_task)
+
+
+def connected_pairs(pairs: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """Like ``connected_groups``, from stored rows that each tie a non-null member ``left`` to a member ``right``.
+
+    A pair is whole in its one row, so any task can take it. The first pass deals pairs out evenly, and needs neither
+    to drop repeats nor to look for hot members.
+    """
+    placed = pairs.repartition(_first_tasks(pairs, links_per_task / 2))
+    ends = F.explode(F.array("left", "right")).alias("member")
+    return _contract(placed.select(ends, F.col("left").alias("token")), links_per_task)
+
+
+def _first_tasks(rows: DataFrame, rows_per_task: float) -> int:
+    return max(math.ceil(rows.count() / rows_per_task), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def _contract(placed: DataFrame, links_per_task: int, seed: int = 0) -> DataFrame:
+    """Label links where they lie, then group the labels. A member has at most one label per task."""
+    labelled = materialize(_label(placed, seed).groupBy("member").agg(F.collect_set("label").alias("labels")))
+    groups = labelled.select("member", F.array_min("labels").alias("group"))
+    several = labelled.where("size(labels) > 1")
+    ties = several.select(F.col("member").alias("token"), F.explode("labels").alias("member"))
+    tasks = math.ceil(ties.count() / links_per_task)
+    if not tasks:
+        return groups
+    if tasks > 1:
+        merges = _contract(ties.repartition(tasks, "token"), links_per_task, seed + 1)
+    else:
+        # These labels are final only because a single task sees all of the few ties that are left.
+        merges = materialize(_label(ties.repartition(1), seed + 1))
+    merged = groups.join(merges.toDF("group", "merged_into"), "group", "left")
+    return merged.select("member", F.coalesce("merged_into", "group").alias("group"))
 
 
 def _with_lanes(links: DataFrame) -> DataFrame:
@@ -56,16 +72,10 @@ def _with_lanes(links: DataFrame) -> DataFrame:
     return dealt.unionByName(anchors.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))))
 
 
-def _ties(labels: DataFrame) -> DataFrame:
-    """The links of the next pass. A member has at most one label per task, so its set of labels is small."""
-    several = labels.groupBy("member").agg(F.collect_set("label").alias("labels")).where("size(labels) > 1")
-    return several.select(F.col("member").alias("token"), F.explode("labels").alias("member"))
-
-
 def _label(links: DataFrame, seed: int) -> DataFrame:
     kind = links.schema["member"].dataType.simpleString()
     ranked = links.select("member", "token", F.xxhash64(F.lit(seed), "member").alias("rank"))
-    return materialize(ranked.mapInArrow(_label_partition, f"member {kind}, label {kind}"))
+    return ranked.mapInArrow(_label_partition, f"member {kind}, label {kind}")
 
 
 def _label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
