@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from casemill.llm.frames import DOCUMENT_KEY, document_key, join_by_document, merged_spans, store, utf8, with_findings
 from casemill.llm.minhash import PARAGRAPHS, RepeatRule
 from casemill.llm.texts import Words, over_texts
-from casemill.operators.components import connected_groups, lowest_connected
+from casemill.operators.components import connected_pairs, lowest_connected
 from casemill.operators.skew import first_per_key, lookup
 
 DEFAULT_RULE = RepeatRule()
@@ -75,8 +75,8 @@ def repeated_spans(docs: DataFrame, rule: RepeatRule, tile_paragraphs: int) -> D
     copies = _later_in_cluster(links).withColumn("is_copy", F.lit(True))
     passages = verdicts.where("size(passages) > 0").groupBy("number")
     passages = passages.agg(F.flatten(F.collect_set("passages")).alias("passages"))
-    faults = store(copies.join(passages, "number", "full"))
-    fates = paragraphs.select("digest", "number", F.struct(*_PLACE).alias("first")).join(faults, "number", "left")
+    fates = paragraphs.select("digest", "number", F.struct(*_PLACE).alias("first"))
+    fates = fates.join(copies, "number", "left").join(passages, "number", "left")
     judged = lookup(places.drop("keys"), fates, ["digest"], salt=_PLACE, how="inner")
 
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("n_words").alias("end")))
@@ -200,8 +200,7 @@ def _links_in_tile(tile: list[dict], rule: RepeatRule) -> pa.RecordBatch:
 
 def _later_in_cluster(links: DataFrame) -> DataFrame:
     """The ``number`` of each paragraph that links connect with an earlier one."""
-    ends = links.select(F.explode(F.array("number", "leader")).alias("member"), F.col("leader").alias("token"))
-    clusters = store(connected_groups(ends))
+    clusters = store(connected_pairs(links.select(F.col("leader").alias("left"), F.col("number").alias("right"))))
     firsts = clusters.groupBy("group").agg(F.min("member").alias("member"))
     return clusters.join(firsts, "member", "left_anti").select(F.col("member").alias("number"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from casemill.llm.frames import DOCUMENT_KEY, document_key, join_by_document, packed, store, utf8
 from casemill.llm.texts import over_texts
-from casemill.operators.components import connected_groups
+from casemill.operators.components import connected_pairs
 from casemill.operators.skew import first_per_key, lookup
 
 SHINGLE_WORDS = 3
@@ -49,9 +49,10 @@ def near_duplicate_groups(
     blank texts link like any others. ``component_id`` is its smallest ``doc_id``, and null only if no member has an
     id. Repeated rows are each returned, and other columns are ignored.
     """
-    prints, grouped = _grouped_fingerprints(docs, shingle_words, max_distance)
-    names = store(grouped.groupBy("group").agg(F.min("first_id").alias("component_id")))
-    named = lookup(grouped.drop("first_id"), names, ["group"], salt=["fingerprint"])
+    prints = _stored_fingerprints(docs, shingle_words)
+    grouped = store(_grouped_fingerprints(prints, max_distance).drop("text_key"))
+    names = store(grouped.groupBy("group").agg(F.min("doc_id").alias("component_id")))
+    named = lookup(grouped.drop("doc_id"), names, ["group"], salt=["fingerprint"])
     return lookup(prints, named, ["fingerprint"], salt=DOCUMENT_KEY)
 
 
@@ -62,9 +63,8 @@ def drop_near_duplicates(
 
     Rows that tie on the id are told apart by hashes of their text and of their other columns.
     """
-    prints, grouped = _grouped_fingerprints(docs, shingle_words, max_distance)
-    groups = lookup(prints, grouped, ["fingerprint"], salt=DOCUMENT_KEY)
-    keepers = first_per_key(groups, ["group"], [F.asc_nulls_last("doc_id"), "text_key"]).select(*DOCUMENT_KEY)
+    grouped = _grouped_fingerprints(_stored_fingerprints(docs, shingle_words), max_distance)
+    keepers = _first_documents(grouped, "group").select(*DOCUMENT_KEY)
     # Repeated rows collapse before the shuffle, whose partitioning the join then reuses.
     distinct = first_per_key(packed(docs), ["document"], [F.xxhash64(F.to_json(F.col("doc").dropFields("text")))])
     return join_by_document(distinct, store(keepers), "left_semi").select("doc.*")
@@ -73,12 +73,17 @@ def drop_near_duplicates(
 def close_pairs(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, per_task: int = FINGERPRINTS_PER_TASK
 ) -> DataFrame:
-    """Every pair of different values of ``fingerprint`` within ``max_distance`` bits, once, as ``left``, ``right``.
+    """Every pair of different values of ``fingerprint`` within ``max_distance`` bits, once, as ``left``, ``right``."""
+    return _join_trie(store(fingerprints.select("fingerprint").dropna().distinct()), max_distance, per_task)
+
+
+def _join_trie(distinct: DataFrame, max_distance: int, per_task: int) -> DataFrame:
+    """The ``close_pairs`` of stored fingerprints that are all different.
 
     A row stands for a fingerprint below one node of a pair. ``differing`` has the bits in which the path to the
     other node differs from its own, and ``low`` and ``high`` are the two paths.
     """
-    rows = store(fingerprints.select("fingerprint").dropna().distinct()).withColumn("differing", F.lit(0).cast("long"))
+    rows = distinct.select("fingerprint", F.lit(0).cast("long").alias("differing"))
     settled = []
     for depth in range(_BITS_PER_DESCENT, _BITS + 1, _BITS_PER_DESCENT):
         rows = _descend(rows, depth, max_distance)
@@ -100,14 +105,20 @@ def close_pairs(
     return node_pairs.applyInArrow(join_subtries, "left long, right long")
 
 
-def _grouped_fingerprints(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``fingerprint``, and each distinct fingerprint's ``group`` and smallest id, ``first_id``."""
-    prints = store(docs.select(*document_key(), simhash("text", shingle_words).alias("fingerprint")))
-    ends = F.explode(F.array("left", "right")).alias("member")
-    tied = connected_groups(close_pairs(prints, max_distance).select(ends, F.col("left").alias("token")))
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+def _stored_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    return store(docs.select(*document_key(), simhash("text", shingle_words).alias("fingerprint")))
+
+
+def _grouped_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its ``group`` and the key of its first document."""
+    distinct = store(_first_documents(prints, "fingerprint"))
+    tied = connected_pairs(store(_join_trie(distinct, max_distance, FINGERPRINTS_PER_TASK)))
     grouped = distinct.join(tied.toDF("fingerprint", "group"), "fingerprint", "left")
-    return prints, store(grouped.withColumn("group", F.coalesce("group", "fingerprint")))
+    return grouped.withColumn("group", F.coalesce("group", "fingerprint"))
+
+
+def _first_documents(rows: DataFrame, key: str) -> DataFrame:
+    return first_per_key(rows, [key], [F.asc_nulls_last("doc_id"), "text_key"])
 
 
 def _descend(rows: DataFrame, depth: int, max_distance: int) -> DataFrame:
