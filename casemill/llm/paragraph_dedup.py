@@ -9,7 +9,8 @@ much of their own. Connected components of the confirmed links are the clusters,
 cluster stays.
 
 A passage pasted into the middle of unrelated paragraphs does not make them alike. Window keys bring these together
-too, and the comparison with the leader then cuts out just the words that they share.
+too, and the comparison with the leader then cuts out just the words that they share. Long passages are also sought in
+each document's whole sequence of words, across line breaks, by ``repeated_passages``.
 """
 
 from collections.abc import Iterator
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from casemill.llm.frames import DOCUMENT_KEY, document_key, join_by_document, merged_spans, store, utf8, with_findings
 from casemill.llm.minhash import PARAGRAPHS, RepeatRule
+from casemill.llm.passages import repeated_passages
 from casemill.llm.texts import Words, over_texts
 from casemill.operators.components import connected_pairs, lowest_connected
 from casemill.operators.skew import first_per_key, lookup
@@ -61,6 +63,7 @@ def drop_repeated_paragraphs(docs: DataFrame, rule: RepeatRule = DEFAULT_RULE) -
 def repeated_spans(docs: DataFrame, rule: RepeatRule, tile_paragraphs: int) -> DataFrame:
     """The word ``spans`` to remove, for each document key that has any."""
     texts = docs.select(*document_key(), utf8("text").alias("data"))
+    long_passages = repeated_passages(texts, rule.min_words)
     places = store(texts.select(*DOCUMENT_KEY, F.inline(over_texts(F.col("data"), rule.paragraphs, PARAGRAPHS))))
     order = [F.asc_nulls_last("doc_id"), "text_key", "line"]
     firsts = first_per_key(places.select("digest", *_PLACE, "keys"), ["digest"], order)
@@ -83,7 +86,7 @@ def repeated_spans(docs: DataFrame, rule: RepeatRule, tile_paragraphs: int) -> D
     goes = F.col("is_copy").isNotNull() | (F.struct(*_PLACE) != F.col("first"))
     cuts = judged.select(*DOCUMENT_KEY, "first_word", F.inline(F.when(goes, whole).otherwise(F.col("passages"))))
     edges = ((F.col("first_word") + F.col(edge)).alias(edge) for edge in ("start", "end"))
-    spans = merged_spans(cuts.select(*DOCUMENT_KEY, *edges))
+    spans = merged_spans(cuts.select(*DOCUMENT_KEY, *edges).union(long_passages))
     long_enough = F.filter("spans", lambda span: span["end"] - span["start"] >= rule.min_words)
     return store(spans.withColumn("spans", long_enough)).where("size(spans) > 0")
 

@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, islice
 
 import pytest
 
@@ -51,6 +51,28 @@ def test_repeats_go_and_first_occurrences_and_clean_texts_stay(spark):
     assert Counter((row.doc_id, row.text, bool(row.spans)) for row in result.collect()) == expected
 
 
+def broken(text, *lengths):
+    """The text with a line break after each of these numbers of words."""
+    words = iter(text.split())
+    return "\n".join([*(" ".join(islice(words, length)) for length in lengths), " ".join(words)])
+
+
+def removed_ranges(spark, texts):
+    result = remove_repeated_paragraphs(documents(spark, enumerate(texts)))
+    return [[tuple(span) for span in row.spans] for row in result.orderBy("doc_id").collect()]
+
+
+def test_passages_go_whole_wherever_their_lines_break(spark):
+    layouts = [(54, (12, 18), (12, 18)), (55, (20,), (20,)), (72, (24, 24), (24, 24)), (50, (), (7,) * 7)]
+    texts, expected = [], []
+    for number, (length, *copies) in enumerate(layouts):
+        for lines in copies:
+            before, after = (prose((side, len(texts)), 30) for side in ("before", "after"))
+            texts.append(f"{before} {broken(prose(number, length), *lines)} {after}")
+        expected += [[], [(30, 30 + length)]]
+    assert removed_ranges(spark, texts) == expected
+
+
 def test_clusters_in_crowded_buckets_match_brute_force(spark, without_broadcast):
     draw, texts = random.Random(0), [prose("root", 80)]
     for number in range(90):
