@@ -44,9 +44,10 @@ def remove_repeated_paragraphs(
     """Per row of ``docs``: ``doc_id``, the remaining ``text``, and the removed ``spans`` as half-open word ranges.
 
     Earlier means a smaller ``doc_id``, nulls last and ties by a hash of the text, and then an earlier line. Every
-    paragraph but the first of its cluster goes. So does a passage that an earlier paragraph has word for word:
-    always if it has twice ``rule.min_words`` words, and from ``rule.min_words`` on if the paragraphs collide. Stretches
-    shorter than ``rule.min_words`` in all, such as a lone heading, stay.
+    paragraph but the first of its cluster goes. So does a passage that occurs earlier word for word, in this
+    document or another: always if it has twice ``rule.min_words`` words, wherever its lines break, and from
+    ``rule.min_words`` on if the leader of one of its paragraph's buckets has it.
+    Stretches shorter than ``rule.min_words`` in all, such as a lone heading, stay.
 
     A text that loses nothing is returned as it is, null and empty ones too. Rows that agree in ``doc_id`` and text
     are one document and all get its result. Other columns are ignored.

@@ -73,6 +73,18 @@ def test_passages_go_whole_wherever_their_lines_break(spark):
     assert removed_ranges(spark, texts) == expected
 
 
+def test_an_earlier_excerpt_does_not_hide_the_rest_of_a_passage(spark, without_broadcast):
+    texts = []
+    for number in range(40):
+        passage = prose(number, 55)
+        for part in (" ".join(passage.split()[7:47]), passage, passage):
+            before, after = (prose((side, len(texts)), 100) for side in ("before", "after"))
+            texts.append(f"{before} {part} {after}")
+    removed = removed_ranges(spark, texts)
+    assert removed[::3] == [[]] * 40
+    assert removed[2::3] == [[(100, 155)]] * 40
+
+
 def test_clusters_in_crowded_buckets_match_brute_force(spark, without_broadcast):
     draw, texts = random.Random(0), [prose("root", 80)]
     for number in range(90):
