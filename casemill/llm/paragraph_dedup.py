@@ -47,7 +47,7 @@ def remove_repeated_paragraphs(
     paragraph but the first of its cluster goes. So does a passage that occurs earlier word for word, in this
     document or another: always if it has twice ``rule.min_words`` words, wherever its lines break, and from
     ``rule.min_words`` on if the leader of one of its paragraph's buckets has it.
-    Stretches shorter than ``rule.min_words`` in all, such as a lone heading, stay.
+    Stretches shorter than ``rule.min_words`` in all, such as a lone heading, stay unless they are the whole text.
 
     A text that loses nothing is returned as it is, null and empty ones too. Rows that agree in ``doc_id`` and text
     are one document and all get its result. Other columns are ignored.
@@ -88,8 +88,11 @@ def repeated_spans(docs: DataFrame, rule: RepeatRule, tile_paragraphs: int) -> D
     cuts = judged.select(*DOCUMENT_KEY, "first_word", F.inline(F.when(goes, whole).otherwise(F.col("passages"))))
     edges = ((F.col("first_word") + F.col(edge)).alias(edge) for edge in ("start", "end"))
     spans = merged_spans(cuts.select(*DOCUMENT_KEY, *edges).union(long_passages))
-    long_enough = F.filter("spans", lambda span: span["end"] - span["start"] >= rule.min_words)
-    return store(spans.withColumn("spans", long_enough)).where("size(spans) > 0")
+    lengths = places.groupBy(*DOCUMENT_KEY).agg(F.max(F.col("first_word") + F.col("n_words")).alias("length"))
+    spans = join_by_document(spans, lengths.where(F.col("length") < rule.min_words), "left")
+    floor = F.coalesce("length", F.lit(rule.min_words))
+    long_enough = F.filter("spans", lambda span: span["end"] - span["start"] >= floor)
+    return store(spans.select(*DOCUMENT_KEY, long_enough.alias("spans"))).where("size(spans) > 0")
 
 
 def _bucket_members(paragraphs: DataFrame) -> DataFrame:

@@ -85,6 +85,12 @@ def test_an_earlier_excerpt_does_not_hide_the_rest_of_a_passage(spark, without_b
     assert removed[2::3] == [[(100, 155)]] * 40
 
 
+def test_a_short_text_goes_only_if_all_of_it_repeats(spark):
+    note, lines = prose("note", 17), broken(prose("lines", 15), 4)
+    texts = [note, note, lines, f"{lines}\n", f"{note}\nown words", f"other words\n{note}", "word", "word"]
+    assert removed_ranges(spark, texts) == [[], [(0, 17)], [], [(0, 15)], [], [], [], [(0, 1)]]
+
+
 def test_clusters_in_crowded_buckets_match_brute_force(spark, without_broadcast):
     draw, texts = random.Random(0), [prose("root", 80)]
     for number in range(90):
