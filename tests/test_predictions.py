@@ -99,16 +99,26 @@ def test_the_case_of_a_text_does_not_change_its_type(spark):
     assert nature == "Pin Reset"
 
 
-def test_stray_types_do_not_grow_the_model(spark):
+def test_a_type_with_a_single_example_can_be_predicted(spark):
     # These complaints are made up.
     texts = [("pin lost", "Pin Reset", 2023), ("menu loops", "App Fault", 2023)] * 2
     texts += [("pin gone", "Pin Rest", 2023), ("pin gone", "Pin Rest", 2024), ("menu", None, 2024)]
     logged = [{"subject": text, "nature_of_complaint": kind, "log_date": date(y, 5, 1)} for text, kind, y in texts]
-    predicted = classify_complaints(frame(spark, "complaint_records", logged), date(2024, 1, 1), max_types=2)
-    expected = [(None, "App Fault"), ("Pin Rest", "Pin Reset")]
+    predicted = classify_complaints(frame(spark, "complaint_records", logged), date(2024, 1, 1))
+    expected = [(None, "App Fault"), ("Pin Rest", "Pin Rest")]
     assert rows(predicted, "nature_of_complaint", "predicted_nature") == expected
 
 
+def test_every_type_is_learnt_however_many_there_are(spark, without_broadcast):
+    # These complaints are made up.
+    words = [first + second for first in "abcdefghijklmno" for second in "abcdefghijklmnopqrst"]
+    # Each type has two terms, since a single one may share its hash bucket with that of another type.
+    texts = [{"subject": word, "details_of_complaint": word, "nature_of_complaint": word.upper()} for word in words]
+    logged = [text | {"log_date": date(year, 5, 1)} for text in texts for year in (2023, 2024)]
+    predicted = classify_complaints(frame(spark, "complaint_records", logged), date(2024, 1, 1))
+    assert rows(predicted, "nature_of_complaint", "predicted_nature") == [(word.upper(),) * 2 for word in words]
+
+
 def test_even_the_oldest_day_reaches_the_forecast(spark):
     start = date(2024, 10, 1)
     steady = [{"region": "Oti", "log_date": start - timedelta(age)} for age in range(1, 1001)]
