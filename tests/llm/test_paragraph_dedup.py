@@ -1,12 +1,16 @@
 import random
 from collections import Counter
 from itertools import combinations, islice
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from casemill.llm import paragraph_dedup
 from casemill.llm.minhash import RepeatRule, tune_bands
 from casemill.llm.paragraph_dedup import cut_words, drop_repeated_paragraphs, remove_repeated_paragraphs
+from casemill.sources.scratch import shared_folder
 from tests.llm.support import components, documents, edited, odd_texts, prose
 from tests.support import frame, rows
 
@@ -85,6 +89,14 @@ def test_an_earlier_excerpt_does_not_hide_the_rest_of_a_passage(spark, without_b
     assert removed[2::3] == [[(100, 155)]] * 40
 
 
+def test_no_keys_are_left_on_disk_once_the_spans_are_known(spark):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    earlier = set(shared.rglob("*.parquet"))
+    assert removed_ranges(spark, [prose("copied", 80)] * 2) == [[], [(0, 80)]]
+    columns = {name for file in set(shared.rglob("*.parquet")) - earlier for name in pq.read_schema(file).names}
+    assert "spans" in columns and not columns & {"key", "keys"}
+
+
 def test_a_short_text_goes_only_if_all_of_it_repeats(spark):
     note, lines = prose("note", 17), broken(prose("lines", 15), 4)
     texts = [note, note, lines, f"{lines}\n", f"{note}\nown words", f"other words\n{note}", "word", "word"]
