@@ -8,8 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from casemill.llm import paragraph_dedup
+from casemill.llm.frames import document_key, utf8
 from casemill.llm.minhash import RepeatRule, tune_bands
 from casemill.llm.paragraph_dedup import cut_words, drop_repeated_paragraphs, remove_repeated_paragraphs
+from casemill.llm.passages import repeated_passages
+from casemill.operators import skew
 from casemill.sources.scratch import shared_folder
 from tests.llm.support import components, documents, edited, odd_texts, prose
 from tests.support import frame, rows
@@ -89,6 +92,23 @@ def test_an_earlier_excerpt_does_not_hide_the_rest_of_a_passage(spark, without_b
     assert removed[2::3] == [[(100, 155)]] * 40
 
 
+def test_the_copies_of_a_very_common_passage_are_cut_without_a_join_on_their_keys(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_MIN_LANE_ROWS", 3)
+    common = prose("common", 120)
+    docs = [(number, f"{prose(number, 9)} before{number} {common} after{number}") for number in range(1, 400)]
+    texts = documents(spark, [*docs, docs[0], (None, common)]).select(*document_key(), utf8("text").alias("data"))
+    join, joined = type(texts).join, set()
+
+    def watched_join(left, right, *options):
+        joined.update(left.columns, right.columns)
+        return join(left, right, *options)
+
+    monkeypatch.setattr(type(texts), "join", watched_join)
+    cut = rows(repeated_passages(texts, 25), "doc_id", "start", "end")
+    assert cut == [(None, 0, 120), *((number, 10, 130) for number in range(2, 400))]
+    assert "key" not in joined
+
+
 def test_no_keys_are_left_on_disk_once_the_spans_are_known(spark):
     shared = Path(urlparse(shared_folder(spark)).path)
     earlier = set(shared.rglob("*.parquet"))
