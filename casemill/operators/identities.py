@@ -8,7 +8,8 @@ from casemill.functions.phones import format_phone
 from casemill.operators.clients import CLIENT_PHONES, identified
 from casemill.operators.components import connected_groups
 from casemill.operators.name_matching import NAME_THRESHOLD, comparable_names, similar_names
-from casemill.operators.skew import lookup, row_salt
+from casemill.operators.sieves import sieve_of, sift
+from casemill.operators.skew import fits_broadcast, lookup, row_salt
 from casemill.sources.scratch import materialize
 
 
@@ -59,8 +60,16 @@ def surviving_ids(customers: DataFrame, complaints: DataFrame, threshold: int =
 def under_surviving_ids(rows: DataFrame, survivors: DataFrame) -> DataFrame:
     """Complaints or customer rows under the ``surviving_id`` of their customers. Ids that are not listed stay."""
     moves = survivors.where("customer_id <> surviving_id").select("customer_id", "surviving_id")
-    moved = lookup(rows, moves, ["customer_id"], row_salt(rows))
-    return moved.withColumn("customer_id", F.coalesce("surviving_id", "customer_id")).drop("surviving_id")
+
+    def moved(some: DataFrame) -> DataFrame:
+        joined = lookup(some, moves, ["customer_id"], row_salt(some))
+        return joined.withColumn("customer_id", F.coalesce("surviving_id", "customer_id")).drop("surviving_id")
+
+    if fits_broadcast(moves):
+        return moved(rows)
+    id_type = rows.schema["customer_id"].dataType
+    moving, staying = sift(rows, ["customer_id"], sieve_of(moves, [F.col("customer_id").try_cast(id_type)]))
+    return staying.unionByName(materialize(moved(moving)))
 
 
 def _token(kind: str, value: Column | str) -> Column:

@@ -1,9 +1,10 @@
-"""Customers with the same birth date and branch whose names are alike, found by equi-joins on signatures.
+"""Customers with the same birth date and branch whose names are alike, found by equi-joins.
 
 No pair is missed, because each step only rules out pairs that provably score too low:
 
 1. Names with the same words score alike against any other, so each set of words is handled once.
-2. Two similar names share one of the keys of ``name_signatures``, on which they are joined.
+2. The few names of a small block all meet. In a crowded block, two similar names share one of the keys of
+   ``name_signatures``, on which they are joined.
 3. Bit masks of the letters and words bound the score from above, which settles most pairs inside that join.
 4. What is left is scored exactly.
 """
@@ -24,6 +25,9 @@ NAME_THRESHOLD = 80
 # What staff enter when a caller's birth date is not known.
 PLACEHOLDER_BIRTH_DATE = "1900-01-01"
 
+# A name has about ninety signatures. Up to this many names, comparing all their masks is cheaper than shuffling those.
+SMALL_BLOCK_NAMES = 128
+
 # Each mask is made under several hashes, because a collision in it only ever loosens the bound.
 _SEEDS = range(3)
 
@@ -42,15 +46,20 @@ def comparable_names(customers: DataFrame) -> DataFrame:
 
 
 def meetings(named: DataFrame, threshold: int = NAME_THRESHOLD) -> DataFrame:
-    """The candidates among ``comparable_names``: ids and masks of ``a`` and ``b``, once per signature in common."""
+    """The candidates among ``comparable_names``: ids and masks of ``a`` and ``b``.
+
+    A pair is listed once in a small block, and once per signature in common in a crowded one.
+    """
     if not 67 <= threshold <= 100:
         raise ValueError("The threshold must be from 67 to 100: names that score less need not share a signature")
-    masked = materialize(_with_masks(with_popularity(materialize(_distinct_names(named)))))
-    probes, entries = (
-        keyed.withColumnsRenamed({name: f"{name}_{side}" for name in keyed.columns if name != "signature"})
-        for side, keyed in zip("ab", signatures(masked, threshold), strict=True)
-    )
-    return join_many(probes, entries, ["signature"], salt="name_id_b")
+    names = _distinct_names(named)
+    sizes = named.groupBy("block").agg(F.count_distinct("name_id").alias("crowd"))
+    crowded = materialize(sizes.where(F.col("crowd") > SMALL_BLOCK_NAMES))
+    if crowded.isEmpty():
+        return _meet_by_block(names)
+    sized = lookup(names, crowded, ["block"], ["name_id"])
+    few, many = (sized.where(test).drop("crowd") for test in ("crowd IS NULL", "crowd IS NOT NULL"))
+    return _meet_by_block(few).unionByName(_meet_by_signature(many, threshold))
 
 
 def similar_names(named: DataFrame, threshold: int = NAME_THRESHOLD) -> DataFrame:
@@ -90,6 +99,22 @@ def similar_customers(customers: DataFrame, threshold: int = NAME_THRESHOLD) ->
     )
 
 
+def _meet_by_block(names: DataFrame) -> DataFrame:
+    masked = materialize(_with_masks(names).drop("words", "text"))
+    firsts, seconds = (_as_side(masked, side, "block") for side in "ab")
+    return firsts.join(seconds, "block").where("name_id_a < name_id_b").drop("block")
+
+
+def _meet_by_signature(names: DataFrame, threshold: int) -> DataFrame:
+    probes, entries = signatures(materialize(_with_masks(with_popularity(materialize(names)))), threshold)
+    probes, entries = _as_side(probes, "a", "signature"), _as_side(entries, "b", "signature")
+    return join_many(probes, entries, ["signature"], salt="name_id_b").drop("signature")
+
+
+def _as_side(names: DataFrame, side: str, key: str) -> DataFrame:
+    return names.withColumnsRenamed({name: f"{name}_{side}" for name in names.columns if name != key})
+
+
 def _distinct_names(named: DataFrame) -> DataFrame:
     return named.select("block", "name_id", "words").distinct().withColumn("text", F.array_join("words", " "))
 

@@ -38,6 +38,7 @@ _EXPOSED = "_EXPOSED"
 _NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
 _TAG = re.compile(r"[\w.-]*", re.ASCII)
 _WRITE_OPTIONS = {
+    "compression": "zstd",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
     "parquet.bloom.filter.adaptive.enabled": True,
 }

@@ -72,6 +72,27 @@ def test_no_similar_pair_in_a_crowded_block_is_missed(spark, monkeypatch, thresh
     assert rows(found, "customer_id_a", "customer_id_b", "score") == expected
 
 
+def test_the_names_of_a_small_block_meet_only_once(spark):
+    names = ["Akosua Boateng", "Akosua Boatang", "Akosuah Boateng"]
+    block = {"date_of_birth": date(1990, 1, 1), "branch": "Main"}
+    customers = frame(spark, "customer_records", [{"customer_id": name, "name": name, **block} for name in names])
+    assert name_matching.meetings(name_matching.comparable_names(customers)).count() == 3
+
+
+def test_no_similar_pair_is_missed_in_small_blocks_beside_a_crowded_one(spark):
+    names = mangled_names(300)
+    branches = {"Main": names, "Annex": names[::3], "Market": BORDERLINE}
+    people = [
+        {"customer_id": f"{branch}{n:03d}", "name": name, "date_of_birth": date(1990, 1, 1), "branch": branch}
+        for branch in sorted(branches)
+        for n, name in enumerate(branches[branch])
+    ]
+    pairs = ((a, b) for a, b in combinations(people, 2) if a["branch"] == b["branch"])
+    scores = ((a["customer_id"], b["customer_id"], score_texts(a["name"], b["name"])) for a, b in pairs)
+    found = name_matching.similar_customers(frame(spark, "customer_records", people))
+    assert rows(found, "customer_id_a", "customer_id_b", "score") == [pair for pair in scores if pair[2] >= 80]
+
+
 def test_rare_keys_spare_the_bearers_of_one_first_name_most_meetings(spark, monkeypatch):
     draw, size = random.Random(3), 500
     names = ["Kwame " + "".join(draw.choices(ascii_lowercase, k=draw.randint(6, 10))).title() for _ in range(size)]
