@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import AtomicType, StringType
 
 from casemill.functions.cells import cell_text, parse_date, parse_whole_number
 from casemill.functions.headers import standard_name_of
@@ -13,8 +13,10 @@ from casemill.functions.phones import format_phone
 from casemill.functions.regions import STANDARD_REGION_RULE, RegionRule
 from casemill.functions.text import strip_space, tidy_name, tidy_text, tidy_text_keys
 from casemill.operators.sheets import RECORD_ORDER, is_excluded
+from casemill.operators.sieves import sift_repeats
 from casemill.operators.skew import lowest_per_group
 from casemill.schema import EXCLUDED_SHEETS, EXTRA
+from casemill.sources.scratch import materialize
 
 Rule = Callable[[Column], Column]
 
@@ -98,16 +100,19 @@ def clean_cases(
     keep: Sequence[str] | None = None,
     excluded_sheets: Sequence[str] = EXCLUDED_SHEETS,
     regions: RegionRule = STANDARD_REGION_RULE,
+    sifted: bool = False,
 ) -> DataFrame:
     """Cleaned, distinct cases from stacked sheets, each under its lowest ``row_id`` and with its ``copies``.
 
-    With ``keep``, only those columns are returned, although all of them still tell cases apart.
+    With ``keep``, only those columns are returned, although all of them still tell cases apart. With ``sifted``, the
+    cleaned rows are written to scratch space at once, and only those that may repeat are shuffled.
     """
     if "sheet" in rows.columns:
         rows = rows.where(~is_excluded(excluded_sheets))
+    distinct = _drop_sifted_repeats if sifted else drop_repeats
     if keep is None:
-        return drop_repeats(clean_columns(rows, regions), ["row_id"])
-    return drop_repeats(clean_for_comparison(rows, keep, regions), ["row_id"]).drop("rest")
+        return distinct(clean_columns(rows, regions), ["row_id"])
+    return distinct(clean_for_comparison(rows, keep, regions), ["row_id"]).drop("rest")
 
 
 def content_columns(rows: DataFrame) -> list[str]:
@@ -115,6 +120,13 @@ def content_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in ORIGIN_COLUMNS]
 
 
+def _drop_sifted_repeats(cases: DataFrame, order: Sequence[str]) -> DataFrame:
+    content = content_columns(cases)
+    hashable = [_column(name) for name in content if isinstance(cases.schema[name].dataType, AtomicType)]
+    repeated, alone = sift_repeats(materialize(cases.select(*order, *map(_column, content))), hashable)
+    return drop_repeats(repeated, order).union(alone.withColumn("copies", F.lit(1)))
+
+
 def _apply(rows: DataFrame, rules: dict[str, Rule]) -> DataFrame:
     cleaned = {}
     for name in content_columns(rows):

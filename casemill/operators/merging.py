@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.identifiers import fingerprint, phone_key, ulid_of
+from casemill.operators.sieves import sieve_of, sieve_of_repeats, sift, sifted_first_per_key
 from casemill.operators.skew import first_per_key, lookup, row_salt
 from casemill.schema import CALLER_DETAILS, CASE_KEY, UNKNOWN
 from casemill.sources.scratch import materialize
@@ -14,6 +15,9 @@ from casemill.sources.scratch import materialize
 # What a follow-up entry changes in a stored complaint.
 OUTCOME_COLUMNS = ("status", "resolution_date", "turnaround_time")
 
+# What ties a complaint to a customer and a client. Many complaints agree in all of these, and so have one *link*.
+LINK_COLUMNS = ("customer_id", "profile_id", "number", "number2")
+
 
 def is_identifiable() -> Column:
     """Whether a cleaned entry has the phone and the date by which a case is recognized."""
@@ -33,8 +37,8 @@ def latest_callers(cases: DataFrame) -> DataFrame:
 
 
 def latest_entries(cases: DataFrame) -> DataFrame:
-    """Per identifiable case, its last entry."""
-    return first_per_key(cases.where(is_identifiable()), CASE_KEY, [F.desc("row_id")])
+    """Per identifiable case, its last entry. The cases are read several times, so they should be stored."""
+    return sifted_first_per_key(cases.where(is_identifiable()), CASE_KEY, [F.desc("row_id")])
 
 
 def upsert_customers(customers: DataFrame, callers: DataFrame) -> DataFrame:
@@ -61,11 +65,13 @@ def upsert_customers(customers: DataFrame, callers: DataFrame) -> DataFrame:
 def merge_complaints(complaints: DataFrame, entries: DataFrame) -> DataFrame:
     """The stored complaints merged with ``latest_entries``, each row with its ``action`` and the entry's ``row_id``.
 
-    Every stored row of a case takes the entry's outcome, nulls included; a case without one is inserted.
+    Every stored row of a case takes the entry's outcome, nulls included; a case without one is inserted. Only the
+    rows of cases that may be on both sides are joined.
     """
-    case = fingerprint(*CASE_KEY)
-    stored = complaints.drop("row_id", "action").withColumn("case", case)
-    source = entries.withColumn("case", case)
+    case, key = fingerprint(*CASE_KEY), [F.col(name).cast("string") for name in CASE_KEY]
+    sieve = sieve_of_repeats([complaints, entries], key)
+    stored, unmatched = sift(complaints.drop("row_id", "action").withColumn("case", case), key, sieve)
+    source, fresh = sift(entries.withColumn("case", case), key, sieve)
     outcomes = source.select("case", "row_id", F.struct(*OUTCOME_COLUMNS).alias("outcome"))
     is_matched = F.col("row_id").isNotNull()
     taken = {name: F.when(is_matched, F.col("outcome")[name]).otherwise(F.col(name)) for name in OUTCOME_COLUMNS}
@@ -73,9 +79,11 @@ def merge_complaints(complaints: DataFrame, entries: DataFrame) -> DataFrame:
         {**taken, "action": F.when(is_matched, "matched").otherwise("kept")}
     )
     shared_columns = [name for name in stored.columns if name in source.columns]
-    newcomers = source.join(stored.select("case").distinct(), "case", "anti")
+    newcomers = source.join(stored.select("case").distinct(), "case", "anti").unionByName(fresh)
     inserted = newcomers.select(*shared_columns, "row_id", F.lit("inserted").alias("action"))
-    return updated.unionByName(inserted, allowMissingColumns=True).drop("case", "outcome")
+    kept = unmatched.withColumn("action", F.lit("kept"))
+    others = kept.unionByName(inserted, allowMissingColumns=True)
+    return updated.unionByName(others, allowMissingColumns=True).drop("case", "outcome")
 
 
 def split_orphans(complaints: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -85,15 +93,40 @@ def split_orphans(complaints: DataFrame, customers: DataFrame) -> tuple[DataFram
     customer if there is just one.
     """
     identified = customers.dropna(subset=["customer_id"])
-    known = identified.select("customer_id", F.lit(True).alias("is_known")).distinct()
+    cited, known = (rows.select("customer_id").dropna().distinct() for rows in (complaints, identified))
+    unknown = materialize(cited.join(known, "customer_id", "anti").withColumn("is_unknown", F.lit(True)))
     owners = identified.groupBy("number").agg(
         F.count_distinct("customer_id").alias("candidates"), F.min("customer_id").alias("owner")
     )
-    judged = lookup(complaints, known, ["customer_id"], row_salt(complaints))
-    orphans = materialize(judged.where(F.isnull("is_known")).drop("is_known"))
-    return judged.where("is_known").drop("is_known"), lookup(orphans, owners, ["number"], row_salt(orphans)).select(
+    judged = lookup(complaints, unknown, ["customer_id"], row_salt(complaints))
+    is_orphan = F.isnull("customer_id") | F.isnotnull("is_unknown")
+    sound, orphans = judged.where(~is_orphan).drop("is_unknown"), materialize(judged.where(is_orphan))
+    return sound, lookup(orphans, owners, ["number"], row_salt(orphans)).select(
         *complaints.columns,
         F.when(F.isnull("customer_id"), "missing_id").otherwise("unknown_id").alias("reason"),
         F.coalesce("candidates", F.lit(0)).alias("candidates"),
         F.when(F.col("candidates") == 1, F.col("owner")).alias("new_customer_id"),
     )
+
+
+def distinct_links(complaints: DataFrame) -> DataFrame:
+    """Each combination of ``LINK_COLUMNS`` once, to be updated in place of its complaints, and as it was in ``link``."""
+    return materialize(complaints.select(*LINK_COLUMNS).distinct()).withColumn("link", F.struct(*LINK_COLUMNS))
+
+
+def split_by_links(complaints: DataFrame, links: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``split_orphans`` for complaints that first take the values of their updated ``distinct_links``.
+
+    However many joins the links went through, a complaint goes through one, and only if its link may have changed.
+    """
+    current, findings = F.struct(*LINK_COLUMNS), ("reason", "candidates", "new_customer_id")
+    sound, orphans = split_orphans(links, customers)
+    changes = orphans.unionByName(sound.where(current != F.col("link")), allowMissingColumns=True)
+    changes = materialize(changes.select(F.col("link").alias("_link"), current.alias("_updated"), *findings))
+
+    touched, untouched = sift(complaints, [current], sieve_of(changes, ["_link"]))
+    keyed = touched.withColumn("_link", current).drop(*LINK_COLUMNS)
+    values = {name: F.coalesce("_updated", "_link")[name] for name in LINK_COLUMNS}
+    updated = lookup(keyed, changes, ["_link"], row_salt(keyed)).withColumns(values)
+    judged = materialize(updated.select(*complaints.columns, *findings))
+    return untouched.unionByName(judged.where("reason IS NULL").drop(*findings)), judged.where("reason IS NOT NULL")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from casemill.functions.identifiers import identity_key, phone_key, ulid_of
 from casemill.operators.cleaning import ORIGIN_COLUMNS
 from casemill.operators.constraints import repair_complaint_nulls, repair_customer_nulls
+from casemill.operators.sieves import sift_repeats, sifted_first_per_key
 from casemill.operators.skew import first_per_key, lookup, lowest_per_group
 from casemill.schema import CALLER_DETAILS, COMPLAINT_DETAILS
 from casemill.sources.scratch import materialize
@@ -66,9 +67,13 @@ def integrate_complaints(complaints: DataFrame, firsts: DataFrame, row_key: str,
     return keyed.drop("claim").withColumn("customer_id", ulid_of(F.col("identity_key")))
 
 
-def current_customers(records: DataFrame) -> DataFrame:
-    """One row per ``customer_id`` of a stored table that may repeat ids: the one that was stored first."""
-    return first_per_key(records.where(F.col("customer_id").isNotNull()), ["customer_id"], seniority())
+def current_customers(records: DataFrame, sifted: bool = False) -> DataFrame:
+    """One row per ``customer_id`` of a stored table that may repeat ids: the one that was stored first.
+
+    With ``sifted``, the repeated ids are looked for at once, and only their rows are shuffled.
+    """
+    firsts = sifted_first_per_key if sifted else first_per_key
+    return firsts(records.where(F.col("customer_id").isNotNull()), ["customer_id"], seniority())
 
 
 def seniority() -> list[Column]:
@@ -78,7 +83,7 @@ def seniority() -> list[Column]:
 
 def retired_ids(records: DataFrame) -> DataFrame:
     """Each ``customer_id`` whose profile or phone is that of a more senior customer, with the ``surviving_id``."""
-    keyed = with_identity_key(current_customers(records))
+    keyed, _ = sift_repeats(with_identity_key(current_customers(records, sifted=True)), ["identity_key"])
     customers = materialize(keyed.select("identity_key", "customer_id", "record_id", "number"))
     firsts = first_per_key(customers, ["identity_key"], seniority())
     survivors = firsts.select("identity_key", F.col("customer_id").alias("surviving_id"))

@@ -20,6 +20,7 @@ from casemill.sources.warehouse import Warehouse
 
 MERGED_CUSTOMERS = "merged_customers"
 MERGED_COMPLAINTS = "merged_complaints"
+COMPLAINT_LINKS = "complaint_links"
 RETIRED_IDS = "retired_ids"
 
 
@@ -43,7 +44,7 @@ def incremental_run(
     run = Run(target, run_id, {"run_date": run_date})
     if run.has_finished("publish"):
         open_for_sql(target)
-    run.phase("stage", lambda: stage_cases(clean_cases(case_rows), target))
+    run.phase("stage", lambda: stage_cases(clean_cases(case_rows, sifted=True), target))
     run.phase("merge", lambda: _merge(customers, complaints, clients, target, run_date or date.today()))
     run.phase("reconcile", lambda: _reconcile(target))
     run.phase("publish", lambda: publish_model(target))
@@ -51,33 +52,40 @@ def incremental_run(
 
 
 def _merge(customers: DataFrame, complaints: DataFrame, clients: DataFrame, target: Warehouse, today: date) -> Counts:
-    """Fold the staged cases into both tables, bring their client links up to date and fill required columns."""
+    """Fold the staged cases into both tables, bring their client links up to date and fill required columns.
+
+    The complaints' links are updated in a narrow table of their own, and reach the complaints in the next phase.
+    """
     staged, clients = target.read(STAGED_CASES), materialize(clients.select("profile_id", *CLIENT_PHONES))
 
-    def linked(table: str, merged: DataFrame) -> DataFrame:
-        # Finding the hot keys of each join reads its input again, which should not repeat the merge.
-        with_profiles = sync_profile_ids(materialize(merged), clients, ROW_KEYS[table])
-        return sync_second_numbers(with_profiles, clients, ROW_KEYS[table]).drop("changed", "identity_key")
+    def linked(rows: DataFrame, row_key: str) -> DataFrame:
+        with_profiles = sync_profile_ids(rows, clients, row_key)
+        return sync_second_numbers(with_profiles, clients, row_key).drop("changed", "identity_key")
 
     stored = _with_row_key(customers, CUSTOMERS).withColumn("stored_customer_id", F.col("customer_id"))
-    callers = linked(CUSTOMERS, merging.upsert_customers(stored, materialize(merging.latest_callers(staged))))
-    entries = merging.latest_entries(staged)
-    cases = linked(COMPLAINTS, merging.merge_complaints(_with_row_key(complaints, COMPLAINTS), entries))
+    # Finding the hot keys of each join reads its input again, which should not repeat the merge.
+    callers = materialize(merging.upsert_customers(stored, materialize(merging.latest_callers(staged))))
+    callers = linked(callers, ROW_KEYS[CUSTOMERS])
+    cases = merging.merge_complaints(_with_row_key(complaints, COMPLAINTS), merging.latest_entries(staged))
+    unlinked = {name: F.lit(None).cast("string") for name in merging.LINK_COLUMNS if name not in cases.columns}
+    cases = cases.withColumns(unlinked).drop("changed", "identity_key")
     tables = {
         MERGED_CUSTOMERS: constraints.fill_customer_ids(constraints.repair_customer_nulls(callers), "record_id"),
         MERGED_COMPLAINTS: constraints.repair_complaint_nulls(cases, today),
         UNIDENTIFIED_CASES: merging.unidentified(staged),
     }
-    return target.write_all(tables)
+    counts = target.write_all(tables)
+    target.write(COMPLAINT_LINKS, linked(merging.distinct_links(target.read(MERGED_COMPLAINTS)), "link"))
+    return counts
 
 
 def _reconcile(target: Warehouse) -> Counts:
     """Leave one customer per identity and give every complaint one. The phones of retired rows still relink orphans."""
     records = target.read(MERGED_CUSTOMERS)
     retired = target.store(RETIRED_IDS, retired_ids(records))
-    records, complaints = (under_surviving_ids(rows, retired) for rows in (records, target.read(MERGED_COMPLAINTS)))
-    complaints = quarantine_orphans(records, complaints, target)
-    return store_model(target, with_identity_key(current_customers(records)), complaints)
+    records, links = (under_surviving_ids(rows, retired) for rows in (records, target.read(COMPLAINT_LINKS)))
+    complaints = quarantine_orphans(records, target.read(MERGED_COMPLAINTS), target, links)
+    return store_model(target, with_identity_key(current_customers(records, sifted=True)), complaints)
 
 
 def _with_row_key(rows: DataFrame, table: str) -> DataFrame:

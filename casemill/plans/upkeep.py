@@ -76,9 +76,17 @@ def relink_orphans(customers: DataFrame, complaints: DataFrame, warehouse: Wareh
     return warehouse.read(ORPHAN_LOG)
 
 
-def quarantine_orphans(customers: DataFrame, complaints: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Log all orphans, quarantine those whose phone does not identify a customer, and return the other complaints."""
-    sound, orphans = merging.split_orphans(complaints, customers)
+def quarantine_orphans(
+    customers: DataFrame, complaints: DataFrame, warehouse: Warehouse, links: DataFrame | None = None
+) -> DataFrame:
+    """Log all orphans, quarantine those whose phone does not identify a customer, and return the other complaints.
+
+    ``links`` are the complaints' updated ``distinct_links``, whose values they take first.
+    """
+    if links is None:
+        sound, orphans = merging.split_orphans(complaints, customers)
+    else:
+        sound, orphans = merging.split_by_links(complaints, links, customers)
     logged = [name for name in complaints.columns if name in (*ROW_KEY_COLUMNS, "customer_id", "number")]
     lost = orphans.where(F.isnull("new_customer_id")).select(*complaints.columns, "reason")
     findings = orphans.select(*logged, "reason", "candidates", "new_customer_id")

@@ -1,11 +1,13 @@
 """The properties of plans that decide whether they hold up on large, skewed tables."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from casemill.operators.cleaning import distinct_records
+from casemill.operators import merging, sieves
+from casemill.operators.cleaning import clean_cases, distinct_records
 from casemill.operators.sheets import merge_sheets
 from casemill.operators.skew import lookup, lowest_per_group, spread
 from casemill.plans import publishing
@@ -143,3 +145,34 @@ def test_staging_drops_repeats_by_hashing(spark, awkward_dir):
     extremes = [("a", -(2**63), 7), ("a", -(2**63), 5), ("a", 0, 0), ("b", 2**63 - 1, 2**63 - 1)]
     groups = frame(spark, "name string, file_id bigint, row_no bigint", extremes).groupBy("name")
     assert rows(lowest_per_group(groups, ["file_id", "row_no"])) == extremes[1::2]
+
+
+def test_a_merge_does_not_shuffle_the_cases_that_are_on_one_side_only(spark, without_broadcast):
+    def cases(first, last, row_key, status):
+        key = ["string(id) AS number", "DATE'2024-05-01' AS log_date", "'Late' AS subject"]
+        outcome = [f"'{status}' AS status", "date(NULL) AS resolution_date", "1L AS turnaround_time"]
+        details = "sha2(string(id), 512) AS details_of_complaint"
+        return spark.range(first, last).selectExpr(f"id AS {row_key}", *key, details, *outcome)
+
+    stored, entries = cases(0, 10_000, "complaint_id", "Pending"), cases(9_990, 20_000, "row_id", "Resolved")
+    merged = merging.merge_complaints(stored, merging.latest_entries(entries))
+    fates = Counter((row.action, row.status) for row in merged.collect())
+    assert fates == {("kept", "Pending"): 9_990, ("matched", "Resolved"): 10, ("inserted", "Resolved"): 10_000}
+    assert sum(map(sum, shuffled_bytes(merged._jdf.queryExecution().executedPlan()))) < 100_000
+
+
+@pytest.mark.parametrize("words", [1, 1 << 20])
+def test_sifting_changes_no_case_however_full_the_sieve(spark, monkeypatch, awkward_dir, words):
+    monkeypatch.setattr(sieves, "_SIEVE_WORDS", words)
+    entered = inputs.case_rows(spark, awkward_dir)
+    assert_same(clean_cases(entered, sifted=True), clean_cases(entered))
+
+
+def test_updating_the_links_equals_updating_every_complaint(spark, monkeypatch, without_broadcast, awkward_dir):
+    monkeypatch.setattr(sieves, "_SIEVE_WORDS", 4)
+    customers, complaints = inputs.customer_records(spark, awkward_dir), inputs.complaints(spark, awkward_dir)
+    update = {"profile_id": F.expr("elt(pmod(hash(number), 3) + 1, profile_id, NULL, 'P-new')")}
+    by_links = merging.split_by_links(complaints, merging.distinct_links(complaints).withColumns(update), customers)
+    for found, expected in zip(by_links, merging.split_orphans(complaints.withColumns(update), customers), strict=True):
+        assert not expected.isEmpty()
+        assert_same(found, expected)
