@@ -1,8 +1,6 @@
 import random
 from collections import Counter
 from itertools import combinations, islice
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +11,7 @@ from casemill.llm.minhash import RepeatRule, tune_bands
 from casemill.llm.paragraph_dedup import cut_words, drop_repeated_paragraphs, remove_repeated_paragraphs
 from casemill.llm.passages import repeated_passages
 from casemill.operators import skew
-from casemill.sources.scratch import shared_folder
+from casemill.sources import scratch
 from tests.llm.support import components, documents, edited, odd_texts, prose
 from tests.support import frame, rows
 
@@ -109,11 +107,10 @@ def test_the_copies_of_a_very_common_passage_are_cut_without_a_join_on_their_key
     assert "key" not in joined
 
 
-def test_no_keys_are_left_on_disk_once_the_spans_are_known(spark):
-    shared = Path(urlparse(shared_folder(spark)).path)
-    earlier = set(shared.rglob("*.parquet"))
+def test_no_keys_are_left_on_disk_once_the_spans_are_known(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
     assert removed_ranges(spark, [prose("copied", 80)] * 2) == [[], [(0, 80)]]
-    columns = {name for file in set(shared.rglob("*.parquet")) - earlier for name in pq.read_schema(file).names}
+    columns = {name for file in tmp_path.rglob("*.parquet") for name in pq.read_schema(file).names}
     assert "spans" in columns and not columns & {"key", "keys"}
 
 
