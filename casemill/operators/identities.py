@@ -69,7 +69,8 @@ def under_surviving_ids(rows: DataFrame, survivors: DataFrame) -> DataFrame:
         return moved(rows)
     id_type = rows.schema["customer_id"].dataType
     moving, staying = sift(rows, ["customer_id"], sieve_of(moves, [F.col("customer_id").try_cast(id_type)]))
-    return staying.unionByName(materialize(moved(moving)))
+    # The search for hot ids reads the copy of the moving rows, and not all rows once more.
+    return staying.unionByName(materialize(moved(materialize(moving))))
 
 
 def _token(kind: str, value: Column | str) -> Column:

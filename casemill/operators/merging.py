@@ -36,9 +36,10 @@ def latest_callers(cases: DataFrame) -> DataFrame:
     return first_per_key(callers, ["number"], [F.desc("row_id")]).drop("row_id")
 
 
-def latest_entries(cases: DataFrame) -> DataFrame:
-    """Per identifiable case, its last entry. The cases are read several times, so they should be stored."""
-    return sifted_first_per_key(cases.where(is_identifiable()), CASE_KEY, [F.desc("row_id")])
+def latest_entries(cases: DataFrame, sifted: bool = True) -> DataFrame:
+    """Per identifiable case, its last entry. With ``sifted`` the cases are read several times, so store them first."""
+    lasts = sifted_first_per_key if sifted else first_per_key
+    return lasts(cases.where(is_identifiable()), CASE_KEY, [F.desc("row_id")])
 
 
 def upsert_customers(customers: DataFrame, callers: DataFrame) -> DataFrame:
@@ -63,15 +64,18 @@ def upsert_customers(customers: DataFrame, callers: DataFrame) -> DataFrame:
 
 
 def merge_complaints(complaints: DataFrame, entries: DataFrame) -> DataFrame:
-    """The stored complaints merged with ``latest_entries``, each row with its ``action`` and the entry's ``row_id``.
+    """The stored complaints merged with each case's last entry, each row with its ``action`` and that ``row_id``.
 
-    Every stored row of a case takes the entry's outcome, nulls included; a case without one is inserted. Only the
-    rows of cases that may be on both sides are joined.
+    Every stored row of a case takes the entry's outcome, nulls included; a case without one is inserted. One sieve
+    finds the cases that may have several entries or be on both sides. Only their rows are ranked and joined, from a
+    copy, so that these steps do not each read the whole tables again.
     """
     case, key = fingerprint(*CASE_KEY), [F.col(name).cast("string") for name in CASE_KEY]
-    sieve = sieve_of_repeats([complaints, entries], key)
+    identifiable = entries.where(is_identifiable())
+    sieve = sieve_of_repeats([complaints, identifiable], key)
     stored, unmatched = sift(complaints.drop("row_id", "action").withColumn("case", case), key, sieve)
-    source, fresh = sift(entries.withColumn("case", case), key, sieve)
+    repeated, fresh = sift(identifiable.withColumn("case", case), key, sieve)
+    stored, source = materialize(stored), materialize(latest_entries(repeated, sifted=False))
     outcomes = source.select("case", "row_id", F.struct(*OUTCOME_COLUMNS).alias("outcome"))
     is_matched = F.col("row_id").isNotNull()
     taken = {name: F.when(is_matched, F.col("outcome")[name]).otherwise(F.col(name)) for name in OUTCOME_COLUMNS}
@@ -129,4 +133,6 @@ def split_by_links(complaints: DataFrame, links: DataFrame, customers: DataFrame
     values = {name: F.coalesce("_updated", "_link")[name] for name in LINK_COLUMNS}
     updated = lookup(keyed, changes, ["_link"], row_salt(keyed)).withColumns(values)
     judged = materialize(updated.select(*complaints.columns, *findings))
-    return untouched.unionByName(judged.where("reason IS NULL").drop(*findings)), judged.where("reason IS NOT NULL")
+    # A complaint without a customer is always touched. Saying so lets the scan skip the files of inserted complaints.
+    kept = untouched.where(F.isnotnull("customer_id"))
+    return kept.unionByName(judged.where("reason IS NULL").drop(*findings)), judged.where("reason IS NOT NULL")

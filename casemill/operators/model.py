@@ -81,10 +81,17 @@ def seniority() -> list[Column]:
     return [F.asc_nulls_last("record_id"), F.asc("number")]
 
 
-def retired_ids(records: DataFrame) -> DataFrame:
-    """Each ``customer_id`` whose profile or phone is that of a more senior customer, with the ``surviving_id``."""
-    keyed, _ = sift_repeats(with_identity_key(current_customers(records, sifted=True)), ["identity_key"])
-    customers = materialize(keyed.select("identity_key", "customer_id", "record_id", "number"))
+def split_by_identity(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``current_customers`` who may share their ``identity_key``, as a stored copy, and those who do not."""
+    sharing, alone = sift_repeats(with_identity_key(current_customers(records, sifted=True)), ["identity_key"])
+    return materialize(sharing), alone
+
+
+def retired_ids(customers: DataFrame) -> DataFrame:
+    """Each ``customer_id`` whose ``identity_key`` is that of a more senior customer, with the ``surviving_id``.
+
+    ``customers`` has one row per id and is read several times, so pass the first part of ``split_by_identity``.
+    """
     firsts = first_per_key(customers, ["identity_key"], seniority())
     survivors = firsts.select("identity_key", F.col("customer_id").alias("surviving_id"))
     paired = lookup(customers, survivors, ["identity_key"], ["customer_id"], "inner")

@@ -9,7 +9,7 @@ from casemill.operators import constraints, merging
 from casemill.operators.cleaning import clean_cases
 from casemill.operators.clients import CLIENT_PHONES, sync_profile_ids, sync_second_numbers
 from casemill.operators.identities import under_surviving_ids
-from casemill.operators.model import current_customers, retired_ids, with_identity_key
+from casemill.operators.model import retired_ids, split_by_identity
 from casemill.plans.modelling import COMPLAINTS, CUSTOMERS, store_model
 from casemill.plans.publishing import open_for_sql, publish_model
 from casemill.plans.run_log import Counts, Run
@@ -59,14 +59,14 @@ def _merge(customers: DataFrame, complaints: DataFrame, clients: DataFrame, targ
     staged, clients = target.read(STAGED_CASES), materialize(clients.select("profile_id", *CLIENT_PHONES))
 
     def linked(rows: DataFrame, row_key: str) -> DataFrame:
-        with_profiles = sync_profile_ids(rows, clients, row_key)
+        with_profiles = materialize(sync_profile_ids(rows, clients, row_key).drop("changed"))
         return sync_second_numbers(with_profiles, clients, row_key).drop("changed", "identity_key")
 
     stored = _with_row_key(customers, CUSTOMERS).withColumn("stored_customer_id", F.col("customer_id"))
-    # Finding the hot keys of each join reads its input again, which should not repeat the merge.
+    # Finding the hot keys of each join reads its input again, which should not repeat the join before it.
     callers = materialize(merging.upsert_customers(stored, materialize(merging.latest_callers(staged))))
     callers = linked(callers, ROW_KEYS[CUSTOMERS])
-    cases = merging.merge_complaints(_with_row_key(complaints, COMPLAINTS), merging.latest_entries(staged))
+    cases = merging.merge_complaints(_with_row_key(complaints, COMPLAINTS), staged)
     unlinked = {name: F.lit(None).cast("string") for name in merging.LINK_COLUMNS if name not in cases.columns}
     cases = cases.withColumns(unlinked).drop("changed", "identity_key")
     tables = {
@@ -80,12 +80,20 @@ def _merge(customers: DataFrame, complaints: DataFrame, clients: DataFrame, targ
 
 
 def _reconcile(target: Warehouse) -> Counts:
-    """Leave one customer per identity and give every complaint one. The phones of retired rows still relink orphans."""
+    """Leave one customer per identity and give every complaint one. The phones of retired rows still relink orphans.
+
+    A survivor's first row is senior to all the rows that take its id, so the first rows are picked only once.
+    """
     records = target.read(MERGED_CUSTOMERS)
-    retired = target.store(RETIRED_IDS, retired_ids(records))
-    records, links = (under_surviving_ids(rows, retired) for rows in (records, target.read(COMPLAINT_LINKS)))
-    complaints = quarantine_orphans(records, target.read(MERGED_COMPLAINTS), target, links)
-    return store_model(target, with_identity_key(current_customers(records, sifted=True)), complaints)
+    sharing, alone = split_by_identity(records)
+    retired = target.store(RETIRED_IDS, retired_ids(sharing))
+    # Stacked, the customers' phones and the complaints' links take their surviving ids in one step.
+    phones = records.select("customer_id", "number", F.lit(False).alias("is_link"))
+    links = target.read(COMPLAINT_LINKS).withColumn("is_link", F.lit(True))
+    moved = under_surviving_ids(links.unionByName(phones, allowMissingColumns=True), retired)
+    phones, links = moved.where("NOT is_link"), moved.where("is_link").drop("is_link")
+    complaints = quarantine_orphans(phones, target.read(MERGED_COMPLAINTS), target, links)
+    return store_model(target, alone.unionByName(sharing.join(retired, "customer_id", "anti")), complaints)
 
 
 def _with_row_key(rows: DataFrame, table: str) -> DataFrame:

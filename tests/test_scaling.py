@@ -161,6 +161,14 @@ def test_a_merge_does_not_shuffle_the_cases_that_are_on_one_side_only(spark, wit
     assert sum(map(sum, shuffled_bytes(merged._jdf.queryExecution().executedPlan()))) < 100_000
 
 
+def test_a_merge_passes_over_each_whole_table_once(spark, without_broadcast, warehouse, awkward_dir):
+    staged = warehouse.store("entries", clean_cases(inputs.case_rows(spark, awkward_dir)))
+    merged = merging.merge_complaints(inputs.complaints(spark, awkward_dir), staged)
+    leaves = merged._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scanned = " ".join(leaves.apply(at).relation().location().rootPaths().mkString() for at in range(leaves.size()))
+    assert (scanned.count("/complaint_records.parquet"), scanned.count("/entries/")) == (1, 1)
+
+
 @pytest.mark.parametrize("words", [1, 1 << 20])
 def test_sifting_changes_no_case_however_full_the_sieve(spark, monkeypatch, awkward_dir, words):
     monkeypatch.setattr(sieves, "_SIEVE_WORDS", words)

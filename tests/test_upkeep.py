@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from casemill.errors import IntegrityError
-from casemill.operators import clients, reports
+from casemill.operators import clients, merging, reports, sieves
 from casemill.operators.constraints import constraint_violations
 from casemill.plans import publishing, upkeep
+from casemill.plans.incremental_run import incremental_run
 from casemill.plans.monthly_summary import refresh_summary, summary_table
 from casemill.queries import jobs
 from casemill.queries import upkeep as queries
@@ -69,6 +70,18 @@ def test_follow_ups_update_every_copy_and_merging_again_adds_nothing(spark, ware
     assert_same(upkeep.merge_cases(staged, warehouse).drop("action"), first.drop("action"))
 
 
+@pytest.mark.parametrize("words", [1, 1 << 20])
+def test_a_merge_takes_the_last_entry_of_each_identifiable_case(spark, monkeypatch, complaints, words):
+    monkeypatch.setattr(sieves, "_SIEVE_WORDS", words)
+    entered = [("n2", MAY), ("n2", MAY), ("n7", MAY), ("n7", MAY), ("", JUNE), (None, JUNE), ("n2", None)]
+    records = numbered("complaint_id", ("number", "log_date"), entered)
+    staged = frame(spark, "complaint_records", records * 2).withColumnRenamed("complaint_id", "row_id")
+    merged = merging.merge_complaints(complaints, staged)
+    inserted, stored = [(None, 4), (None, 5)], [(1, 2), (2, None), (3, None), (4, None), (5, 2)]
+    assert rows(merged, "complaint_id", "row_id") == inserted + stored
+    assert_same(merging.merge_complaints(complaints, staged.limit(0)).drop("row_id", "action"), complaints)
+
+
 def test_orphans_are_relinked_or_quarantined(warehouse, customers, complaints):
     upkeep.relink_orphans(customers, complaints, warehouse)
     assert warehouse.read("complaints").columns == complaints.columns
@@ -149,3 +162,16 @@ def test_the_incremental_run_matches_sql(spark, request, settings, tables, broad
     assert_same(survivors.drop("customer_id"), run_duckdb(UPDATED_CUSTOMERS_WITHOUT_NEW_IDS, data_dir))
     ids = rows(survivors, "customer_id", "stored_customer_id")
     assert len(dict(ids)) == len(ids) and all(own is not None and stored in (None, own) for own, stored in ids)
+
+
+def test_survivors_keep_their_first_rows_and_retired_phones_still_relink(spark, without_broadcast, warehouse):
+    stored = [("A", "n1", "Ama"), ("B", "n1", "Abena"), ("B", "n2", "Yaw"), ("A", "n3", None), ("C", None, "Esi")]
+    customers = frame(spark, "customer_records", numbered("record_id", ("customer_id", "number", "name"), stored) * 2)
+    logged = [("A", "n1"), ("B", "n1"), (None, "n2"), (None, "n9"), ("C", "n3")]
+    complaints = frame(spark, "complaint_records", numbered("complaint_id", ("customer_id", "number"), logged))
+    no_cases, no_clients = frame(spark, "case_rows", []), frame(spark, "client_profiles", [])
+    incremental_run(no_cases, customers, complaints, no_clients, warehouse, run_date=JUNE)
+    assert rows(warehouse.read("customers"), "customer_id", "record_id", "name") == [("A", 1, "Ama")]
+    assert rows(warehouse.read("retired_ids")) == [("B", "A")]
+    assert rows(warehouse.read("complaints"), "complaint_id", "customer_id") == [(1, "A"), (2, "A"), (3, "A"), (5, "A")]
+    assert rows(warehouse.read(upkeep.QUARANTINED_COMPLAINTS), "complaint_id") == [(4,)]
