Shuffle each case once in stream_clean_cases

Symptom: stream_clean_cases sent every cleaned case, with all its texts, through two shuffles and two state stores.
Evidence: On 43 MB of input it wrote and read 622 MB of shuffle: 200 MB into the lanes that guard against a hot case, 198 MB by case, and 224 MB in the replay that feeds the stream.
Fix: Repeats are thinned out within each Arrow batch where they are read, so a hot case still cannot flood one task and the lanes are not needed. The saved state loses its lane store, so a stream begun before this change needs a new or reset target.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1435 -> 1432 s, shuffle 6.28 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.24 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5219 -> 4296 s, shuffle 23.99 -> 11.64 GB, spill 0.00 -> 0.00 GB, read 7.56 -> 7.36 GB, longest task 65 -> 58 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2032 -> 1204 s, shuffle 6.26 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.24 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -64,12 +65,15 @@ def append_batch(table: str, batch: DataFrame, target: Warehouse, tag: str) -> N
     target.fold(table)
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
+def first_sightings(stream: DataFrame, keys: Sequence[str], salt: str | None = None) -> DataFrame:
     """The first row of each key, however late its copies come.
 
-    Streaming deduplication does not combine rows before its shuffle. Copies are therefore thinned out in lanes
-    first, and a key that fills a third of a batch reaches its own task with one row per lane.
+    Streaming deduplication does not combine rows before its shuffle. Copies are therefore thinned out where they
+    are read, and a key that fills a third of a batch reaches its own task with one row per Arrow batch. With a
+    ``salt`` they are thinned out in lanes instead, which needs no Python but a second shuffle and a second state.
     """
+    if salt is None:
+        return _thinned_in_place(stream, list(keys)).dropDuplicates(list(keys))
     dealt = stream.withColumn("_lane", F.pmod(F.hash(salt), F.lit(_DEDUPLICATION_LANES)))
     return dealt.dropDuplicates([*keys, "_lane"]).dropDuplicates(list(keys)).drop("_lane")
 
@@ -81,3 +85,15 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch.persist()
     finally:
         batch.unpersist()
+
+
+def _thinned_in_place(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """The first row of each key within each Arrow batch. Nothing is kept from one batch to the next."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            placed = pa.table(batch).append_column("_place", pa.array(range(batch.num_rows), pa.int64()))
+            firsts = placed.group_by(keys, use_threads=False).aggregate([("_place", "min")])
+            yield batch.take(firsts["_place_min"].combine_chunks())
+
+    return stream.mapInArrow(thin, stream.schema)

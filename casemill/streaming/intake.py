@@ -45,7 +45,7 @@ def stage_new_cases(
     """Append each distinct cleaned case to the staging table once, repaired. The state holds fingerprints only."""
     columns = content_columns(rows)
     cases = clean_columns(rows.where(~is_excluded(excluded_sheets))).withColumn("case", fingerprint(*columns))
-    new_cases = repair_turnaround(first_sightings(cases, ["case"], "row_id")).select(*columns)
+    new_cases = repair_turnaround(first_sightings(cases.select(*columns, "case"), ["case"])).select(*columns)
     return batch_writer(new_cases, warehouse, STAGED_CASES, partial(append_batch, STAGED_CASES))
 
 

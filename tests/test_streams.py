@@ -91,6 +91,25 @@ def test_repeats_are_dropped_across_batches_and_failures(warehouse, deliver):
     assert rows(warehouse.read("staged_cases"), "name") == [("Ama",), ("Yaw",)]
 
 
+def test_new_cases_are_shuffled_once_and_a_hot_case_is_thinned_out_before(spark, settings, warehouse, tmp_path):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"})
+    hot = [entry(row_id, 0, name=("ama", " AMA")[row_id % 2]) for row_id in range(3000)]
+    odd = [entry(1, None, comment=""), entry(1, None), {"row_id": None, "sheet": "March"}]
+    (inbox := tmp_path / "inbox").mkdir()
+    pq.write_table(arrow_table("case_rows", hot + odd * 2), inbox / "0.parquet")
+    stream = watch_folder(spark, str(inbox), SCHEMAS["case_rows"], files_per_batch=1)
+    query = intake.stage_new_cases(stream, warehouse).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+    staged = rows(warehouse.read("staged_cases"), "number", "name", "comment")
+    assert staged == [(None, "Unknown", None), (PHONE, "Ama", None), (PHONE, "Unknown", None), (PHONE, "Unknown", "")]
+    node = query._jsq.streamingQuery().lastExecution().executedPlan()
+    assert (node.toString().count("Exchange"), node.toString().count("FileScan")) == (1, 1)
+    while node.nodeName() != "Exchange":
+        node = node.children().head()
+    assert node.metrics().apply("shuffleRecordsWritten").value() == 3 + len(odd)
+
+
 def test_a_customer_keeps_one_id_across_batches_and_failures(spark, warehouse, deliver):
     store_phone_directory(frame(spark, "client_profiles", [("P1", PHONE, "+233600000002")]), warehouse)
     deliver(intake.link_arriving_cases, entry(1, 0), entry(2, 0, number="n/a"), failing_after=intake.LINKED_CASES)
