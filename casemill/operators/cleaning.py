@@ -82,16 +82,20 @@ def drop_repeats(cases: DataFrame, order: Sequence[str]) -> DataFrame:
     return firsts.select(*order, *content, "copies")
 
 
-def distinct_records(records: DataFrame, regions: RegionRule = STANDARD_REGION_RULE) -> DataFrame:
-    """Clean the rows of ``merge_sheets`` and drop repeats. Extra cells, if kept, are tidied and must agree too."""
-    cases = clean_columns(records, regions)
+def distinct_records(records: DataFrame, regions: RegionRule = STANDARD_REGION_RULE, sifted: bool = False) -> DataFrame:
+    """Clean the rows of ``merge_sheets`` and drop repeats. Extra cells, if kept, are tidied and must agree too.
+
+    A record without a ``file_id`` has no ``row_no`` either. ``sifted`` means the same as in ``clean_cases``.
+    """
+    without_repeats = _drop_sifted_repeats if sifted else drop_repeats
+    cases = clean_columns(records, regions).withColumn("row_no", F.when(F.isnotnull("file_id"), F.col("row_no")))
     if EXTRA not in records.columns:
-        return drop_repeats(cases, RECORD_ORDER)
+        return without_repeats(cases, RECORD_ORDER)
     codes = [standard_name_of(name) for name, rule in TEXT_RULES.items() if rule is strip_space]
     tidied = F.transform_values(
         EXTRA, lambda name, cell: F.when(name.isin(codes), strip_space(cell)).otherwise(tidy_text(cell))
     )
-    distinct = drop_repeats(cases.withColumn(EXTRA, F.map_entries(tidied)), RECORD_ORDER)
+    distinct = without_repeats(cases.withColumn(EXTRA, F.map_entries(tidied)), RECORD_ORDER)
     return distinct.withColumn(EXTRA, F.map_from_entries(EXTRA))
 
 

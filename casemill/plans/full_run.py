@@ -12,13 +12,14 @@ from casemill.operators.clients import link_profiles
 from casemill.operators.constraints import repair_complaint_nulls
 from casemill.operators.model import first_rows, integrate_customers, split_cases, with_customer_id
 from casemill.operators.sheets import RECORD_ORDER
-from casemill.operators.skew import spread
+from casemill.operators.skew import fits_broadcast, spread
 from casemill.plans.modelling import PHONE_DIRECTORY, store_linked, store_model, store_phone_directory
 from casemill.plans.publishing import open_for_sql, publish_model
 from casemill.plans.run_log import Counts, Run
 from casemill.plans.staging import STAGED_CASES, stage_sheets
 from casemill.schema import EXCLUDED_SHEETS
 from casemill.sources.files import Folder
+from casemill.sources.scratch import materialize
 from casemill.sources.sheet_files import SourceFormat, read_sheet_source
 from casemill.sources.warehouse import Warehouse
 
@@ -109,7 +110,11 @@ def audit_run(run: Run) -> DataFrame:
 
 def _link_callers(clients: DataFrame, target: Warehouse) -> Counts:
     callers, _ = split_cases(target.read(STAGED_CASES), RECORD_ORDER)
-    return store_linked(link_profiles(callers, store_phone_directory(clients, target)), target, CUSTOMER_ROWS)
+    directory = store_phone_directory(clients, target)
+    if not fits_broadcast(directory):
+        # Looking for hot phones would otherwise repeat the shuffle behind the distinct callers.
+        callers = materialize(callers)
+    return store_linked(link_profiles(callers, directory), target, CUSTOMER_ROWS)
 
 
 def _integrate(target: Warehouse, run_date: date) -> Counts:

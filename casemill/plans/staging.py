@@ -62,7 +62,7 @@ def stage_sheets(
     def load() -> Counts:
         # In a small delivery, a single file can hold most of the records.
         records = spread(merge_sheets(files, excluded_sheets, keep_extra_columns=keep_extra_columns), *RECORD_ORDER)
-        return stage_cases(distinct_records(records, regions), warehouse)
+        return stage_cases(distinct_records(records, regions, sifted=True), warehouse)
 
     file_counts, row_counts = concurrently(warehouse.spark, screen, load)
     return {**file_counts, **row_counts}

@@ -2,18 +2,21 @@
 
 import re
 from collections import Counter
+from hashlib import sha512
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from casemill.operators import merging, sieves
+from casemill.operators import merging, sieves, skew
 from casemill.operators.cleaning import clean_cases, distinct_records
 from casemill.operators.sheets import merge_sheets
 from casemill.operators.skew import lookup, lowest_per_group, spread
-from casemill.plans import publishing
+from casemill.plans import publishing, staging
+from casemill.plans.full_run import full_run
 from casemill.queries import analytics, cleaning, identities, inputs, jobs, loading, quality, reports, upkeep
 from casemill.queries.catalogue import all_queries
-from tests.support import assert_same, frame, rows
+from tests.support import assert_same, frame, rows, write_tables
 
 LAZY_MODULES = {module.__name__ for module in (analytics, quality, reports)}
 LAZY_QUERIES = [query for query in all_queries().values() if query.__module__ in LAZY_MODULES]
@@ -147,6 +150,33 @@ def test_staging_drops_repeats_by_hashing(spark, awkward_dir):
     assert rows(lowest_per_group(groups, ["file_id", "row_no"])) == extremes[1::2]
 
 
+def test_a_run_shuffles_only_repeated_cases_and_groups_its_callers_once(spark, without_broadcast, warehouse, tmp_path):
+    lines = [f"Caller {at},{sha512(str(at).encode()).hexdigest()}" for at in range(3000)]
+    sheet = (1, "desk", "May", "\n".join(["NAME,COMMENT", *lines, *[lines[0]] * 1500]))
+    source = f"{write_tables(tmp_path / 'data', sheet_files=[sheet])}/sheet_files.parquet"
+    with (
+        patch.object(staging, "stage_cases", wraps=staging.stage_cases) as stage,
+        patch.object(skew, "lane_count", wraps=skew.lane_count) as find_hot_keys,
+    ):
+        full_run(source, frame(spark, "client_profiles", []), warehouse, last_phase="model")
+
+    cases, callers = stage.call_args.args[0], find_hot_keys.call_args.args[0]
+    assert Counter(case.copies for case in cases.collect()) == {1: 2999, 1501: 1}
+    assert sum(map(sum, shuffled_bytes(cases._jdf.queryExecution().executedPlan()))) < 20_000
+    assert "name" in callers.columns and "Exchange" not in plan_of(callers)
+
+
+@pytest.mark.parametrize("keep_extra_columns", [False, True])
+def test_sifting_changes_no_record_of_odd_or_repeated_files(spark, keep_extra_columns):
+    # The sheets, including the one that is cut off, are made up for the test.
+    texts = ["NAME,COMMENT,Ticket\nama,,t1\n AMA,,t2\nAma, ,t1\n,,\nYaw", "NAME", "", None, 'NAME\n"Am']
+    sheets = [(file_id, "desk", "May", text) for file_id, text in enumerate(texts)]
+    others = [(None, "desk", "May", "NAME\nEsi\nyaw"), (0, "desk", "June", "NAME\nKofi")]
+    files = frame(spark, "sheet_files", sheets * 2 + others)
+    records = merge_sheets(files, columns=("name", "comment"), keep_extra_columns=keep_extra_columns)
+    assert_same(distinct_records(records, sifted=True), distinct_records(records))
+
+
 def test_a_merge_does_not_shuffle_the_cases_that_are_on_one_side_only(spark, without_broadcast):
     def cases(first, last, row_key, status):
         key = ["string(id) AS number", "DATE'2024-05-01' AS log_date", "'Late' AS subject"]
